@@ -1,0 +1,11 @@
+"""Writing a fictitious register as three linked CSV exports."""
+
+from __future__ import annotations
+
+from chartveil.sources.csv import write_csv
+from chartveil.sources.synthetic import SyntheticRegister
+
+
+def write_synthetic_register(register: SyntheticRegister, output_dir: str) -> dict[str, str]:
+    """Export patients, medical records and insurance. Returns the folder of each table's files."""
+    return {name: write_csv(rows, f"{output_dir}/{name}") for name, rows in register.tables().items()}
