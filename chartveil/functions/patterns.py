@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartveil.functions.text import WHITE_SPACE, contains_any, labels_where
-from chartveil.rules import RuleSet
+from chartveil.functions.text import WHITE_SPACE, labels_where, with_value
+from chartveil.rules import PATTERNS, RuleSet
 
 # Java's shorthand classes know ASCII only. Rules mean them in the Unicode sense.
 _UNICODE_CLASSES = {
@@ -20,18 +24,27 @@ _UNICODE_CLASSES = {
     r"\S": f"[^{WHITE_SPACE}]",
 }
 
+# Cheap tests that every match of a default pattern passes. They spare most values the regular expression.
+_PRECHECKS: dict[str, Callable[[Column], Column]] = {
+    PATTERNS["SSN"]: lambda text: F.length(text) == 11,
+    PATTERNS["Phone/Fax"]: lambda text: F.length(text).between(10, 14),
+    PATTERNS["Email"]: lambda text: text.contains("@"),
+    PATTERNS["Date"]: lambda text: F.length(text).between(8, 10),
+    PATTERNS["ZIP"]: lambda text: F.length(text).isin(5, 10),
+    PATTERNS["IP Address"]: lambda text: text.contains("."),
+    PATTERNS["URL"]: lambda text: text.startswith("http"),
+}
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole of ``text`` has the shape ``pattern``."""
     widened = re.sub(r"\\.", lambda escape: _UNICODE_CLASSES.get(escape[0], escape[0]), pattern)
-    return F.rlike(text, F.lit(rf"\A(?:{widened})\z"))
+    shaped = F.rlike(text, F.lit(rf"\A(?:{widened})\z"))
+    return _PRECHECKS[pattern](text) & shaped if pattern in _PRECHECKS else shaped
 
 
 def matches_any(text: Column, rules: RuleSet) -> Column:
-    """Whether ``text`` has any of the rules' shapes, at the price of a single test."""
-    if not rules.patterns:
-        return F.lit(False)
-    return matches(text, "|".join(f"(?:{pattern})" for pattern in rules.patterns.values()))
+    return reduce(or_, (matches(text, pattern) for pattern in rules.patterns.values()), F.lit(False))
 
 
 def pattern_categories(text: Column, rules: RuleSet) -> Column:
@@ -52,7 +65,7 @@ def counts_by_category(counts: Column, rules: RuleSet) -> Column:
 
 def keyword_categories(column_name: Column, rules: RuleSet) -> Column:
     """The categories with a keyword inside the lower-cased name, in rule order. A null name has none."""
-    lowered = F.lower(column_name)
-    return labels_where(
-        {category: contains_any(lowered, words) for category, words in rules.keywords.items() if words}
-    )
+    pairs = [{"category": category, "word": word} for category, words in rules.keywords.items() for word in words]
+    keywords = F.from_json(F.lit(json.dumps(pairs)), "array<struct<category: string, word: string>>")
+    found = with_value(F.lower(column_name), lambda name: F.filter(keywords, lambda rule: F.contains(name, rule.word)))
+    return F.array_distinct(found.category)

@@ -61,8 +61,13 @@ def normalize_text(value: Column) -> Column:
 
 def missing_to_null(markers: Sequence[str] = MISSING_MARKERS) -> Callable[[Column], Column]:
     """A function that gives null for text that spells one of ``markers`` exactly, and keeps other text."""
-    spellings = F.lit(list(markers)).cast("array<string>")
-    return lambda text: F.when(~F.array_contains(spellings, text), text)
+    spellings = [F.lit(marker) for marker in markers]
+    return lambda text: F.when(~text.isin(spellings), text) if spellings else text
+
+
+def with_value(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with ``value`` computed once however often the function mentions it."""
+    return F.get(F.transform(F.array(value), lambda bound: function(bound)), 0)
 
 
 def ascii_digits(text: Column) -> Column:

@@ -37,6 +37,8 @@ def grant_analysts(warehouse: Warehouse, group: str | None = None) -> Role:
 
     Without a ``group``, the one that the analytics folder already has is used. Returns an analyst's role.
     """
+    for zone in (warehouse.raw, warehouse.analytics):
+        files.make_folder(warehouse.spark, zone.folder)
     files.set_access(warehouse.spark, warehouse.raw.folder, _OWNER_ONLY)
     files.set_access(warehouse.spark, warehouse.analytics.folder, _OWNER_AND_READING_GROUP, group)
     return Role("analyst", [files.get_access(warehouse.spark, warehouse.analytics.folder).group])

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartveil.functions.text import MISSING_MARKERS, quoted
 from chartveil.operators.actions import mask_table
 from chartveil.operators.detection import FINDING_DDL
 from chartveil.operators.reports import compliance_reports
 from chartveil.operators.table_scan import Dataset, scan_datasets
 from chartveil.rules import DEFAULT_RULES, FULL, RuleSet, check_mode
 from chartveil.sources import commits
-from chartveil.sources.csv import read_csv, write_csv
+from chartveil.sources.csv import null_missing, read_csv, write_csv
 from chartveil.sources.store import StoredTable
 from chartveil.sources.tables import small_frame
 
@@ -53,16 +54,17 @@ def deidentify_csv(
     column is kept and not scanned. Pass reviewed or earlier ``findings`` to mask by them without scanning.
     """
     check_mode(mode)
-    if row_key is None:
-        rows = read_csv(spark, source, multiline=multiline, position_column=_FILE_POSITION)
-    else:
-        rows = read_csv(spark, source, multiline=multiline)
-        rows = rows.withColumn(row_key, rows[row_key].cast("bigint"))
+    order = row_key or _FILE_POSITION
+    rows = read_csv(spark, source, (), multiline, position_column=None if row_key else order)
+    if row_key:
+        rows = rows.withColumn(row_key, F.col(quoted(row_key)).cast("bigint"))
     name = name or source.rstrip("/").rpartition("/")[2]
+    texts = [column for column in rows.columns if column != order]
     if findings is None:
-        order = row_key or _FILE_POSITION
-        findings = scan_datasets([Dataset(name, rows, order, unscanned=[order])], rules)
-    return release(name, rows.drop(_FILE_POSITION), findings, output_dir, mode)
+        findings = scan_datasets([Dataset(name, rows, order, [order], MISSING_MARKERS)], rules)
+    elif unjudged := set(texts) - {row.column_name for row in findings.select("column_name").collect()}:
+        raise ValueError(f"the findings say nothing about the columns {sorted(unjudged)}")
+    return release(name, null_missing(rows, texts).drop(_FILE_POSITION), findings, output_dir, mode)
 
 
 def deidentify_tables(

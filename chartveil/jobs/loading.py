@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,29 @@ from chartveil.operators.changes import deciding_changes
 from chartveil.operators.constraints import enforce_foreign_key, enforce_primary_key
 from chartveil.operators.landing import data_lines, typed_lines
 from chartveil.operators.numbering import assign_serial
+from chartveil.operators.skew import lookup
 from chartveil.schemas import PATIENTS, RAW_TABLES, TableSpec
+from chartveil.sources.inbox import land_files
 from chartveil.sources.scratch import materialize
 from chartveil.sources.store import DELETED, StoredTable
 from chartveil.sources.tables import union_all
 from chartveil.sources.zones import Warehouse
 
 
+def land_new_files(warehouse: Warehouse, paths: Mapping[TableSpec, str], multiline: bool = True) -> DataFrame:
+    """Add the CSV files at each table's path to the landed lines, and return all landed lines.
+
+    A file is known by its path and is landed once. Line ids go on from the highest one so far.
+    """
+    landed = warehouse.landed_lines()
+    earlier = landed.read()
+    highest = earlier.agg(F.max("line_id")).first()[0] or 0
+    lines = land_files(warehouse.spark, paths, highest + 1, multiline)
+    known = earlier.select("file_name", F.lit(True).alias("known")).distinct()
+    landed.append(lookup(lines, known, "file_name", spread_by="line_id").where("known IS NULL"))
+    return landed.read()
+
+
 def load_landing(warehouse: Warehouse, lines: DataFrame) -> None:
     """Load all three tables, patients first, so that it does not matter which file arrived first."""
     for table in RAW_TABLES:
@@ -85,7 +103,8 @@ def merge_patient_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame
     decided = deciding_changes(changes, PATIENTS.key, [*PATIENTS.field_names[1:], "changed_at", "change_id"])
     newest = decided.join(earlier, PATIENTS.key, "left").where(f"applied IS NULL OR {version} >= applied")
     landed = target.read().where("line_id IS NOT NULL").select(PATIENTS.key, "line_id")
-    applied.merge(newest.join(landed, PATIENTS.key, "left").withColumn("line_id", F.coalesce("line_id", "first_line_id")))
+    remembered = newest.drop(DELETED).join(landed, PATIENTS.key, "left")
+    applied.merge(remembered.withColumn("line_id", F.coalesce("line_id", "first_line_id")))
     target.merge(newest.withColumn("line_id", F.lit(None)))
     warehouse.raw.expose(PATIENTS.name, target, PATIENTS.columns)
     return newest.select(*PATIENTS.columns, DELETED)

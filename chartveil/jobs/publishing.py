@@ -86,31 +86,39 @@ def refresh(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     patient is deleted. Returns those rows as ``relation_name``, ``row_token``, ``token_before`` and ``token_after``.
     """
     merged = materialize(merge_patient_changes(warehouse, changes))
-    patients = masked_table(warehouse, MASKED_PATIENTS)
-    patients.merge(apply_policy(merged, [*MASKED_PATIENTS.policy, PolicyEntry(DELETED)]))
-    warehouse.analytics.expose(MASKED_PATIENTS.name, patients)
-    return union_all(_relink(warehouse, relation, merged.select(PATIENTS.key, DELETED)) for relation in MASKED_CHILDREN)
+    _merge_differences(warehouse, MASKED_PATIENTS, apply_policy(merged, [*MASKED_PATIENTS.policy, PolicyEntry(DELETED)]))
+    presence = merged.select(PATIENTS.key, DELETED)
+    return union_all(_relink(warehouse, relation, presence) for relation in MASKED_CHILDREN)
 
 
 def _relink(warehouse: Warehouse, relation: MaskedRelation, presence: DataFrame) -> DataFrame:
-    table = masked_table(warehouse, relation)
-    affected = lookup(warehouse.raw_rows(relation.table), presence, "patient_id", relation.table.key, how="inner")
-    relinked = affected.withColumn("patient_id", F.when(~F.col(DELETED), F.col("patient_id")))
-    published = table.read().select(relation.token, F.col("patient_token").alias("token_before"))
-    changed = materialize(
-        apply_policy(relinked, relation.policy).join(published, relation.token).where("NOT patient_token <=> token_before")
-    )
-    if not changed.isEmpty():
-        table.merge(changed)
-    warehouse.analytics.expose(relation.name, table)
-    return changed.select(
+    affected = lookup(warehouse.raw_rows(relation.table), presence, PATIENTS.key, relation.table.key, how="inner")
+    relinked = affected.withColumn(PATIENTS.key, F.when(~F.col(DELETED), F.col(PATIENTS.key)))
+    remasked = materialize(apply_policy(relinked, relation.policy)).withColumn(DELETED, F.lit(False))
+    return _merge_differences(warehouse, relation, remasked).select(
         F.lit(relation.name).alias("relation_name"),
         F.col(relation.token).alias("row_token"),
-        "token_before",
+        F.col("before.patient_token").alias("token_before"),
         F.col("patient_token").alias("token_after"),
     )
 
 
+def _merge_differences(warehouse: Warehouse, relation: MaskedRelation, rows: DataFrame) -> DataFrame:
+    """Merge those of ``rows`` that differ from the published ones, and return them with the row ``before``.
+
+    ``rows`` are stored, so Spark knows their size and, if they are few, spares the published table a shuffle.
+    """
+    table = masked_table(warehouse, relation)
+    content = F.struct(*table.schema.names)
+    published = table.read().join(rows, relation.token, "left_semi").select(relation.token, content.alias("before"))
+    differs = ~F.when(~F.col(DELETED), content).eqNullSafe(F.col("before"))
+    changed = materialize(rows.join(published, relation.token, "left").where(differs))
+    if not changed.isEmpty():
+        table.merge(changed)
+    warehouse.analytics.expose(relation.name, table)
+    return changed
+
+
 def release_to_recipients(
     patients: DataFrame, records: DataFrame, salts: Mapping[str, str], output_dir: str
 ) -> dict[str, dict[str, DataFrame]]:

@@ -16,7 +16,7 @@ from chartveil.schemas import UPLOAD_ROWS_DDL
 from chartveil.sources.store import StoredTable
 
 _MANIFEST_DDL = """
-    upload_id bigint, column_names array<string>, mode_used string,
+    upload_id bigint, file_name string, column_names array<string>, mode_used string,
     rows_written bigint, cells_changed bigint, run_no int, wave string
 """
 

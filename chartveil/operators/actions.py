@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.functions import masks
-from chartveil.functions.text import as_text, first_match, normalize_text, switch
+from chartveil.functions.text import as_text, first_match, normalize_text, switch, with_value
 from chartveil.functions.tokens import token_sha256, token_short
 from chartveil.operators.detection import has_category
 from chartveil.rules import AUDIT, FULL, GENERALIZE, HIGH, ID_CATEGORIES, check_mode
@@ -76,8 +77,10 @@ def mask_table(rows: DataFrame, findings: DataFrame, mode: str = FULL) -> DataFr
     unknown = sorted(set(action_of) - set(rows.columns))
     if unknown:
         raise ValueError(f"the findings belong to another table; it has no columns {unknown}")
+    # Binding each value also keeps the masks out of one fused method. For a wide table that method grows
+    # beyond what the JVM compiles, and the projection runs five times slower.
     masked = {
-        field.name: _MASKS[action_of[field.name]](as_text(field), requested)
+        field.name: with_value(as_text(field), partial(_MASKS[action_of[field.name]], mode=requested))
         for field in rows.schema
         if action_of.get(field.name) in _MASKS
     }

@@ -15,6 +15,7 @@ from chartveil.operators.scoring import UNSHAREABLE_GRADES, column_points, score
 from chartveil.operators.skew import lookup
 from chartveil.operators.uploads import UPLOAD_COLUMN, Uploads
 from chartveil.rules import AUDIT, DEFAULT_RULES, RuleSet
+from chartveil.sources.tables import small_frame
 
 
 def detected_categories(uploads: Uploads, findings: DataFrame) -> DataFrame:
@@ -29,19 +30,21 @@ def risk_rollup(uploads: Uploads, findings: DataFrame) -> DataFrame:
     """Scores summed up by department and month, by department, and overall, as ``total_level`` says."""
     scores = score_datasets(uploads.with_row_counts(), findings, "upload_id")
     level = F.when(F.grouping("department") == 1, "all").when(F.grouping("upload_month") == 1, "department")
+    # A rollup of nothing has no overall row. This blank one, which no aggregate counts, ensures it.
+    blank = small_frame(scores.sparkSession, [(0,)], "row_count bigint")
     totals = (
-        scores.withColumn("upload_month", date_to_month(F.col("uploaded_at")))
+        union_all([scores.withColumn("upload_month", date_to_month(F.col("uploaded_at"))), blank])
         .rollup("department", "upload_month")
         .agg(
             level.otherwise("month").alias("total_level"),
-            F.count("*").alias("upload_count"),
+            F.count("upload_id").alias("upload_count"),
             F.sum("row_count").alias("row_count"),
             F.avg("score").alias("mean_score"),
             F.min("score").alias("worst_score"),
             F.count_if(F.col("grade").isin(*UNSHAREABLE_GRADES)).alias("unshareable_count"),
         )
     )
-    return totals.selectExpr("total_level", "* EXCEPT (total_level)")
+    return totals.where("upload_count > 0 OR total_level = 'all'").selectExpr("total_level", "* EXCEPT (total_level)")
 
 
 def riskiest_uploads(uploads: Uploads, findings: DataFrame, per_department: int = 3) -> DataFrame:

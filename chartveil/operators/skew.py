@@ -44,11 +44,20 @@ def lookup(
         return facts.join(dimension, keys, how)
 
     hot = F.broadcast(small_frame(facts.sparkSession, slices.items(), "_key_hash bigint, _slices bigint"))
-    is_hot = F.xxhash64(*keys) == F.col("_key_hash")
     count = F.coalesce("_slices", F.lit(1))
-    spread = facts.join(hot, is_hot, "left").withColumn("_slice", F.pmod(F.xxhash64(*_names(spread_by)), count))
-    repeated = dimension.join(hot, is_hot, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread.drop(*hot.columns).join(repeated.drop(*hot.columns), [*keys, "_slice"], how).drop("_slice")
+    # Equal keys hash alike only if they have the same type.
+    dimension_keys = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
+    spread = (
+        facts.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        .withColumn("_slice", F.pmod(F.xxhash64(*_names(spread_by)), count))
+        .drop(*hot.columns)
+    )
+    repeated = (
+        dimension.join(hot, F.xxhash64(*dimension_keys) == F.col("_key_hash"), "left")
+        .withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1)))
+        .drop(*hot.columns)
+    )
+    return spread.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str], fraction: float = 1.0) -> dict[int, int]:

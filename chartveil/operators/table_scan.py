@@ -12,9 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import IntegralType, StructField
 
-from chartveil.functions.text import as_text, quoted
+from chartveil.functions.text import as_text, missing_to_null, quoted
 from chartveil.operators.detection import gather_evidence, judge_columns
 from chartveil.rules import DEFAULT_RULES, RuleSet
 from chartveil.sources.tables import small_frame, union_all
@@ -31,12 +31,14 @@ class Dataset:
 
     ``order_by`` is a unique key that says which values come first. Without one the stored order is used,
     and the findings may change with the file layout. ``unscanned`` columns get no finding and so no mask.
+    Text that spells one of the ``missing_markers`` counts as null.
     """
 
     name: str
     rows: DataFrame
     order_by: str | None = None
     unscanned: Collection[str] = ()
+    missing_markers: Sequence[str] = ()
 
     @cached_property
     def fields(self) -> dict[int, StructField]:
@@ -85,17 +87,29 @@ def scan_datasets(datasets: Sequence[Dataset], rules: RuleSet = DEFAULT_RULES) -
 def _evidence(
     dataset: Dataset, fields: Mapping[int, StructField], rules: RuleSet, leading_rows: int | None = None
 ) -> DataFrame:
-    position = F.col(quoted(dataset.order_by)) if dataset.order_by else F.monotonically_increasing_id()
-    texts = F.array(*map(as_text, fields.values())).cast("array<string>")
-    rows = dataset.rows.select(position.alias("position"), texts.alias("texts"))
+    position = F.col(quoted(dataset.order_by)) if dataset.order_by else F.struct(F.monotonically_increasing_id())
+    rows = dataset.rows.withColumn("_position", position)
     if leading_rows is not None:
-        # One candidate list per core keeps the final merge independent of the size of the table.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        rows = rows.coalesce(cores).orderBy("position").limit(leading_rows)
-    values = rows.select("position", F.posexplode_outer("texts").alias("index", "value")).where("value IS NOT NULL")
-    return gather_evidence(values, ["index"], "position", rules).select(
+        rows = _first_rows(rows, leading_rows)
+    texts = F.array(*map(as_text, fields.values())).cast("array<string>")
+    values = rows.select("_position", F.posexplode(texts).alias("index", "value")).where(
+        F.isnotnull(missing_to_null(dataset.missing_markers)(F.col("value")))
+    )
+    return gather_evidence(values, ["index"], "_position", rules).select(
         F.lit(dataset.name).alias("table_name"),
         F.get(F.lit(list(fields)).cast("array<int>"), "index").alias("column_no"),
         "sample_size",
         "match_counts",
     )
+
+
+def _first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest ``_position``.
+
+    One candidate list per core keeps the final merge independent of the size of the table. An integer key is
+    ranked on its own and then pushed into the scan, so the other columns are read only where they are needed.
+    """
+    first = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).orderBy("_position").limit(count)
+    if isinstance(rows.schema["_position"].dataType, IntegralType):
+        return rows.where(F.col("_position") <= first.select(F.max("_position")).scalar())
+    return first

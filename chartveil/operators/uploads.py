@@ -81,10 +81,9 @@ class Uploads:
 
     def pattern_matches(self, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
         """One row per cell and ``category`` whose shape the cell has. The value is not shown."""
-        text = normalize_text(F.col("value"))
-        matching = self.within_headers().values().where(matches_any(text, rules)).withColumn("value", text)
+        stripped = self.within_headers().values().withColumn("value", normalize_text(F.col("value")))
         category = F.explode(pattern_categories(F.col("value"), rules))
-        return matching.select("upload_id", "row_no", "column_no", category.alias("category"))
+        return stripped.select("upload_id", "row_no", "column_no", category.alias("category"))
 
     def evidence(self, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
         return gather_evidence(self.values(), UPLOAD_COLUMN, "row_no", rules)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartveil import schemas
+from chartveil.functions.text import MISSING_MARKERS
 from chartveil.jobs.deidentify import findings_table
 from chartveil.jobs.publishing import masked_table
 from chartveil.operators.table_scan import Dataset, scan_datasets
@@ -82,8 +83,8 @@ def stream_upload_findings(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _stored_form_findings(inputs: Inputs, folder: str) -> DataFrame:
     """The forms' findings, worked out from the table at rest unless they are stored already."""
-    forms = inputs.forms()
-    table = findings_table(forms.sparkSession, folder)
+    forms = Dataset("intake_forms", inputs["intake_forms"], "form_no", ["form_no", "submitted_at"], MISSING_MARKERS)
+    table = findings_table(forms.rows.sparkSession, folder)
     if not table.commits():
-        table.replace(scan_datasets([Dataset("intake_forms", forms, "form_no", unscanned=["form_no"])]).coalesce(1))
+        table.replace(scan_datasets([forms]).coalesce(1))
     return table.read()

@@ -10,12 +10,9 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chartveil.functions.text import quoted
 from chartveil.sources.commits import ADDED, MERGED, WHOLE, Commit, commit, current, latest
-from chartveil.sources.tables import as_struct, small_frame
+from chartveil.sources.tables import as_struct, small_frame, union_all
 
 DELETED = "deleted"
-
-# Commit folders begin with their number, so the highest path holds the newest version of a row.
-_NEWEST = "max_by(struct(*), _metadata.file_path) AS newest"
 _ALIVE = f"{DELETED} IS NOT TRUE"
 
 
@@ -63,9 +60,12 @@ class StoredTable:
             return rows
         changes = newest = self._read(overlay, self._change_schema)
         if len(overlay) > 1:
-            newest = changes.groupBy(*self.key).agg(F.expr(_NEWEST)).select("newest.*")
+            versions = union_all(
+                self._read([part], self._change_schema).withColumn("_version", F.lit(part.number)) for part in overlay
+            )
+            newest = versions.groupBy(*self.key).agg(*map(F.expr, self._newest_values()))
         untouched = rows.join(changes, self.key, "left_anti").select(*self.schema.names)
-        return untouched.union(newest.where(_ALIVE).drop(DELETED))
+        return untouched.union(newest.where(_ALIVE).select(*self.schema.names))
 
     def read_labelled(self, labels: Collection[str]) -> DataFrame:
         """Only the rows that were appended under one of ``labels``."""
@@ -78,12 +78,22 @@ class StoredTable:
         rows = f"SELECT {columns} FROM {self._source(base)}"
         if not overlay:
             return rows
-        newest = f"SELECT newest.* FROM (SELECT {_NEWEST} FROM {self._source(overlay)} GROUP BY {key})"
+        versions = " UNION ALL ".join(
+            f"SELECT {columns}, {DELETED if part.kind == MERGED else 'false'} AS {DELETED}, {part.number} AS _version "
+            f"FROM {self._source([part])}"
+            for part in overlay
+        )
+        newest = f"SELECT {key}, {', '.join(self._newest_values())} FROM ({versions}) GROUP BY {key}"
         return (
             f"{rows} LEFT ANTI JOIN {self._source(overlay)} USING ({key}) "
             f"UNION ALL SELECT {columns} FROM ({newest}) WHERE {_ALIVE}"
         )
 
+    def _newest_values(self) -> list[str]:
+        """Aggregates that pick a key's newest version, column by column so that unused ones are not read."""
+        values = (quoted(name) for name in self._change_schema.names if name not in self.key)
+        return [f"max_by({name}, _version) AS {name}" for name in values]
+
     def _layers(self) -> tuple[list[Commit], list[Commit]]:
         """The commits before the first merge, which share no key, and those from it on."""
         parts = self.commits()

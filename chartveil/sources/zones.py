@@ -57,6 +57,10 @@ class Warehouse:
     def raw_rows(self, table: TableSpec) -> DataFrame:
         return self.raw_table(table).read().select(*table.columns)
 
+    def landed_lines(self) -> StoredTable:
+        """Every record of every CSV file that was sent in for loading."""
+        return StoredTable(self.spark, f"{self.raw.folder}/landed_lines", LANDING_LINES_DDL)
+
     def applied_changes(self) -> StoredTable:
         """Per changed patient: the change that decided, and the landed line of the row that it replaced."""
         schema = "patient_id bigint, changed_at timestamp_ntz, change_id bigint, line_id bigint"

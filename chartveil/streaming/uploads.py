@@ -13,28 +13,30 @@ from chartveil.operators.scoring import score_datasets
 from chartveil.operators.uploads import UPLOAD_COLUMN, Uploads, header_columns
 from chartveil.rules import DEFAULT_RULES, RuleSet
 from chartveil.sources.store import StoredTable
-from chartveil.sources.tables import union_all
 from chartveil.streaming.replay import each_batch
 
 _SCORES_DDL = "upload_id bigint, row_count bigint, high_count int, medium_count int, score int, grade string"
 _SAMPLES_DDL = """
-    upload_id bigint, row_count bigint, sample array<struct<column_no: int, row_no: bigint, matched: array<boolean>>>
+    upload_id bigint, column_no int, sample array<struct<row_no: bigint, matched: bigint>>,
+    sample_size int, match_counts array<int>
 """
+# The patterns that a value matched are kept as the bits of one integer.
+_MAX_PATTERNS = 63
 
 
 class UploadScores:
     """Updates ``scores`` after each batch, for the uploads that the batch touched.
 
-    Between batches, an upload is remembered by its row count and its sample: for the lowest row numbers of
-    each column, which patterns the value matched. That is bounded by the header, holds no cell value, and
-    lets a late row with a low number displace another.
+    Between batches, a column is remembered by its sample: its lowest row numbers, and which patterns the
+    values there matched. That is of fixed size, holds no cell value, and lets a late row with a low number
+    displace another.
     """
 
     def __init__(self, headers: DataFrame, folder: str, rules: RuleSet = DEFAULT_RULES) -> None:
-        if rules.sample_size is None:
-            raise ValueError("the rules need a sample size, which bounds what is kept per upload")
+        if rules.sample_size is None or len(rules.patterns) > _MAX_PATTERNS:
+            raise ValueError(f"the rules need a sample size, and can have at most {_MAX_PATTERNS} patterns")
         self.scores = StoredTable(headers.sparkSession, f"{folder}/scores", _SCORES_DDL, ["upload_id"])
-        self._samples = StoredTable(headers.sparkSession, f"{folder}/samples", _SAMPLES_DDL, ["upload_id"])
+        self._samples = StoredTable(headers.sparkSession, f"{folder}/samples", _SAMPLES_DDL, UPLOAD_COLUMN)
         self._checkpoint = f"{folder}/checkpoint"
         self._headers = headers
         self._rules = rules
@@ -43,35 +45,36 @@ class UploadScores:
         return each_batch(rows, self._checkpoint, self._update)
 
     def _update(self, batch: DataFrame, label: str) -> None:
-        arrivals = batch.groupBy("upload_id").agg(F.count("*").alias("row_count"))
-        self._samples.merge(self._resample(batch, arrivals), label)
-        self.scores.merge(self._score(self._samples.read().join(arrivals, "upload_id", "left_semi")), label)
+        self._samples.merge(self._resample(batch), label)
+        self.scores.merge(self._rescore(batch), label)
 
-    def _resample(self, batch: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """The touched uploads with their new row count and sample."""
+    def _resample(self, batch: DataFrame) -> DataFrame:
+        """The columns that got values in this batch, with their new sample and its evidence."""
         size, value = self._rules.sample_size, F.col("value")
-        remembered = self._samples.read().join(arrivals, "upload_id", "left_semi")
+        patterns = list(enumerate(self._rules.patterns.values()))
+        matched = sum((F.when(matches(value, pattern), 1 << bit).otherwise(0) for bit, pattern in patterns), F.lit(0))
         arrived = (
             first_values(Uploads(self._headers, batch).values(), UPLOAD_COLUMN, "row_no", size)
             .withColumn("value", normalize_text(value))
-            .withColumn("matched", F.array(*(matches(value, pattern) for pattern in self._rules.patterns.values())))
-            .select(*UPLOAD_COLUMN, "row_no", "matched")
+            .select(*UPLOAD_COLUMN, F.struct("row_no", matched.cast("bigint").alias("matched")).alias("entry"))
+            .groupBy(*UPLOAD_COLUMN)
+            .agg(F.collect_list("entry").alias("arrived"))
         )
-        kept = first_values(arrived.union(remembered.select("upload_id", F.inline("sample"))), UPLOAD_COLUMN, "row_no", size)
-        entries = kept.select("upload_id", F.struct("column_no", "row_no", "matched").alias("entry"))
+        counts = F.array(*(F.expr(f"size(filter(sample, entry -> getbit(entry.matched, {bit}) = 1))") for bit, _ in patterns))
         return (
-            union_all([entries, arrivals, remembered.select("upload_id", "row_count")])
-            .groupBy("upload_id")
-            .agg(F.sum("row_count").alias("row_count"), F.collect_list("entry").alias("sample"))
+            arrived.join(self._samples.read(), list(UPLOAD_COLUMN), "left")
+            .withColumn("sample", F.expr(f"slice(sort_array(concat(arrived, coalesce(sample, array()))), 1, {size})"))
+            .withColumns({"sample_size": F.size("sample"), "match_counts": counts})
         )
 
-    def _score(self, samples: DataFrame) -> DataFrame:
-        counts = F.array(*(F.expr(f"count_if(matched[{index}])") for index in range(len(self._rules.patterns))))
-        evidence = (
-            samples.select("upload_id", F.inline("sample"))
-            .groupBy(*UPLOAD_COLUMN)
-            .agg(F.count("*").alias("sample_size"), counts.alias("match_counts"))
+    def _rescore(self, batch: DataFrame) -> DataFrame:
+        """The known uploads that got rows in this batch, with their new row count and score."""
+        touched = (
+            batch.groupBy("upload_id")
+            .count()
+            .join(self._headers, "upload_id")
+            .join(self.scores.read().select("upload_id", "row_count"), "upload_id", "left")
+            .withColumn("row_count", F.expr("count + zeroifnull(row_count)"))
         )
-        known = self._headers.join(samples.select("upload_id", "row_count"), "upload_id")
-        findings = judge_columns(header_columns(known), evidence, UPLOAD_COLUMN, self._rules)
-        return score_datasets(known, findings, "upload_id")
+        findings = judge_columns(header_columns(touched), self._samples.read(), UPLOAD_COLUMN, self._rules)
+        return score_datasets(touched, findings, "upload_id")
