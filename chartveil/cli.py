@@ -14,8 +14,8 @@ from pyspark.sql import SparkSession
 
 from chartveil.functions.tokens import salted, token_sha256
 from chartveil.jobs.access import grant_analysts
-from chartveil.jobs.deidentify import deidentify_csv, findings_table
-from chartveil.jobs.generate import write_synthetic_register
+from chartveil.jobs.deidentify import deidentify_csv, findings_table, write_reports
+from chartveil.jobs.exporting import export_synthetic_register
 from chartveil.jobs.loading import land_new_files, load_account
 from chartveil.jobs.publishing import load_and_publish
 from chartveil.jobs.uploads import UploadArchive
@@ -28,7 +28,6 @@ from chartveil.session import build_session
 from chartveil.sources.csv import read_csv, write_csv
 from chartveil.sources.inbox import read_upload_files
 from chartveil.sources.store import save_table
-from chartveil.sources.synthetic import SyntheticRegister
 from chartveil.sources.zones import Warehouse
 
 
@@ -61,7 +60,8 @@ def _mask_uploads(spark: SparkSession, args: Namespace) -> None:
     archive = UploadArchive(spark, args.archive)
     archive.scan(uploads, _rules(args))
     archive.mask(uploads, args.waves)
-    archive.manifest.read().select("upload_id", "file_name", "rows_written", "cells_changed").show(truncate=False)
+    reports = write_reports(archive.reports(), f"{args.archive}/reports")
+    reports.select("upload_id", "summary.*", "scores.grade_before").show(truncate=False)
 
 
 def _export_upload(spark: SparkSession, args: Namespace) -> None:
@@ -79,8 +79,7 @@ def _apply_policy(spark: SparkSession, args: Namespace) -> None:
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
     """Write fictitious patients, admissions and policies as three linked CSV exports."""
-    register = SyntheticRegister(spark, args.count, args.seed, args.as_of)
-    print(*write_synthetic_register(register, args.output).values(), sep="\n")
+    print(*export_synthetic_register(spark, args.output, args.count, args.seed, args.as_of).values(), sep="\n")
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -115,7 +114,9 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     reading = ArgumentParser(add_help=False)
-    reading.add_argument("--single-line", action="store_true", help="no value holds a line break, so files can be split")
+    reading.add_argument(
+        "--single-line", action="store_true", help="no value holds a line break, so files can be split"
+    )
     scanning = ArgumentParser(add_help=False, parents=[reading])
     scanning.add_argument("input", help="a CSV file, a folder or a glob")
     scanning.add_argument("--mode", choices=MODES, default=FULL)
@@ -153,7 +154,7 @@ def _parser() -> ArgumentParser:
     generate.add_argument("output")
     generate.add_argument("--count", type=int, default=50)
     generate.add_argument("--seed", type=int, default=42)
-    generate.add_argument("--as-of", type=date.fromisoformat, default=date.today())
+    generate.add_argument("--as-of", type=date.fromisoformat, help="the last day that occurs; today by default")
 
     load = add("load", _load, reading)
     load.add_argument("warehouse")

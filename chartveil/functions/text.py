@@ -95,5 +95,5 @@ def first_match(cases: Iterable[tuple[Column, Column | str | int]]) -> Column:
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true, in the given order."""
-    labels = F.array(*(F.when(condition, label) for label, condition in conditions.items()))
-    return F.array_compact(labels.cast("array<string>"))
+    labels = F.array(*(F.when(condition, label).otherwise("") for label, condition in conditions.items()))
+    return F.array_remove(labels, "")

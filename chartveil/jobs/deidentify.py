@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.functions.text import MISSING_MARKERS, quoted
+from chartveil.jobs.together import map_together
 from chartveil.operators.actions import mask_table
 from chartveil.operators.detection import FINDING_DDL
 from chartveil.operators.reports import compliance_reports
@@ -73,16 +74,12 @@ def deidentify_tables(
     """De-identify several tables, each by its own findings and into the subfolder of its name."""
     check_mode(mode)
     findings = scan_datasets(datasets, rules)
-    return {
-        dataset.name: release(
-            dataset.name,
-            dataset.rows,
-            findings.where(F.col("table_name") == dataset.name),
-            f"{output_dir}/{dataset.name}",
-            mode,
-        )
-        for dataset in datasets
-    }
+
+    def treat(dataset: Dataset) -> tuple[str, Outcome]:
+        own = findings.where(F.col("table_name") == dataset.name)
+        return dataset.name, release(dataset.name, dataset.rows, own, f"{output_dir}/{dataset.name}", mode)
+
+    return dict(map_together(findings.sparkSession, treat, datasets))
 
 
 def release(name: str, rows: DataFrame, findings: DataFrame, output_dir: str, mode: str = FULL) -> Outcome:

@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartveil.jobs.together import map_together
 from chartveil.operators.changes import deciding_changes
 from chartveil.operators.constraints import enforce_foreign_key, enforce_primary_key
 from chartveil.operators.landing import data_lines, typed_lines
 from chartveil.operators.numbering import assign_serial
 from chartveil.operators.skew import lookup
-from chartveil.schemas import PATIENTS, RAW_TABLES, TableSpec
+from chartveil.schemas import CHILD_TABLES, PATIENTS, RAW_TABLES, TableSpec
 from chartveil.sources.inbox import land_files
 from chartveil.sources.scratch import materialize
 from chartveil.sources.store import DELETED, StoredTable
@@ -36,8 +37,8 @@ def land_new_files(warehouse: Warehouse, paths: Mapping[TableSpec, str], multili
 
 def load_landing(warehouse: Warehouse, lines: DataFrame) -> None:
     """Load all three tables, patients first, so that it does not matter which file arrived first."""
-    for table in RAW_TABLES:
-        load_table(warehouse, table, lines)
+    load_table(warehouse, PATIENTS, lines)
+    map_together(warehouse.spark, lambda table: load_table(warehouse, table, lines), CHILD_TABLES)
 
 
 def load_table(warehouse: Warehouse, table: TableSpec, lines: DataFrame) -> None:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.functions.tokens import salted
+from chartveil.jobs.exporting import export_tables
 from chartveil.jobs.loading import load_landing, merge_patient_changes
+from chartveil.jobs.together import map_together
 from chartveil.operators.migration import migrate_record_tokens
 from chartveil.operators.policies import PolicyEntry, apply_policy
 from chartveil.operators.skew import lookup
 from chartveil.operators.views import MASKED_CHILDREN, MASKED_PATIENTS, MASKED_RECORDS, MASKED_RELATIONS, MaskedRelation
 from chartveil.schemas import PATIENTS
-from chartveil.sources.csv import write_csv
 from chartveil.sources.scratch import materialize
 from chartveil.sources.store import DELETED, StoredTable, save_table
 from chartveil.sources.tables import small_frame, union_all
@@ -29,10 +30,13 @@ def masked_table(warehouse: Warehouse, relation: MaskedRelation) -> StoredTable:
 def publish(warehouse: Warehouse) -> None:
     """Write the three masked relations afresh from the raw zone, and check that analysts see nothing else."""
     patients = warehouse.raw_rows(PATIENTS)
-    for relation in MASKED_RELATIONS:
+
+    def write(relation: MaskedRelation) -> None:
         table = masked_table(warehouse, relation)
         table.replace(relation.over(warehouse.raw_rows(relation.table), patients))
         warehouse.analytics.expose(relation.name, table)
+
+    map_together(warehouse.spark, write, MASKED_RELATIONS)
     strays = set(warehouse.analytics.relations()) - {relation.name for relation in MASKED_RELATIONS}
     if strays:
         raise RuntimeError(f"{warehouse.analytics.name} holds more than the masked relations: {sorted(strays)}")
@@ -45,10 +49,8 @@ def load_and_publish(warehouse: Warehouse, lines: DataFrame, export_dir: str) ->
     """
     load_landing(warehouse, lines)
     publish(warehouse)
-    return {
-        relation.name: write_csv(masked_table(warehouse, relation).read(), f"{export_dir}/{relation.name}")
-        for relation in MASKED_RELATIONS
-    }
+    relations = {relation.name: masked_table(warehouse, relation).read() for relation in MASKED_RELATIONS}
+    return export_tables(warehouse.spark, relations, export_dir)
 
 
 def zone_profile(zone: Zone) -> DataFrame:
@@ -86,9 +88,11 @@ def refresh(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     patient is deleted. Returns those rows as ``relation_name``, ``row_token``, ``token_before`` and ``token_after``.
     """
     merged = materialize(merge_patient_changes(warehouse, changes))
-    _merge_differences(warehouse, MASKED_PATIENTS, apply_policy(merged, [*MASKED_PATIENTS.policy, PolicyEntry(DELETED)]))
+    _merge_differences(
+        warehouse, MASKED_PATIENTS, apply_policy(merged, [*MASKED_PATIENTS.policy, PolicyEntry(DELETED)])
+    )
     presence = merged.select(PATIENTS.key, DELETED)
-    return union_all(_relink(warehouse, relation, presence) for relation in MASKED_CHILDREN)
+    return union_all(map_together(warehouse.spark, lambda child: _relink(warehouse, child, presence), MASKED_CHILDREN))
 
 
 def _relink(warehouse: Warehouse, relation: MaskedRelation, presence: DataFrame) -> DataFrame:
@@ -129,13 +133,15 @@ def release_to_recipients(
     if len(set(salts.values())) < len(salts):
         raise ValueError("recipients who share a salt could link their releases")
     tokenizers = {recipient: salted(salt) for recipient, salt in salts.items()}
-    return {
-        recipient: {
-            relation.name: save_table(relation.over(rows, patients, tokenizer), f"{output_dir}/{recipient}/{relation.name}")
+
+    def write(recipient: str) -> dict[str, DataFrame]:
+        folder, tokenizer = f"{output_dir}/{recipient}", tokenizers[recipient]
+        return {
+            relation.name: save_table(relation.over(rows, patients, tokenizer), f"{folder}/{relation.name}")
             for relation, rows in ((MASKED_PATIENTS, patients), (MASKED_RECORDS, records))
         }
-        for recipient, tokenizer in tokenizers.items()
-    }
+
+    return dict(zip(salts, map_together(patients.sparkSession, write, salts)))
 
 
 def migrate_release(release: DataFrame, records: DataFrame, patients: DataFrame, output_dir: str) -> DataFrame:

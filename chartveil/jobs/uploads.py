@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.operators.actions import mode_used
+from chartveil.operators.reports import compliance_reports
 from chartveil.operators.reviews import corrected_findings, latest_verdicts
 from chartveil.operators.uploads import UPLOAD_COLUMN, UPLOAD_FINDINGS_DDL, Uploads
 from chartveil.rules import DEFAULT_RULES, RuleSet
 from chartveil.schemas import UPLOAD_ROWS_DDL
+from chartveil.sources.scratch import materialize
 from chartveil.sources.store import StoredTable
 
 _MANIFEST_DDL = """
-    upload_id bigint, file_name string, column_names array<string>, mode_used string,
+    upload_id bigint, file_name string, column_names array<string>, mask_mode string, mode_used string,
     rows_written bigint, cells_changed bigint, run_no int, wave string
 """
 
@@ -54,11 +56,8 @@ class UploadArchive:
         """
         finished, findings = self.manifest.read(), self.findings.read()
         scanned = findings.where("column_no = 1").selectExpr("upload_id", "true AS scanned")
-        pending = uploads.of(
-            uploads.headers.join(finished, "upload_id", "left_anti")
-            .join(scanned, "upload_id", "left")
-            .where("scanned OR size(column_names) = 0")
-        )
+        unfinished = uploads.headers.join(finished, "upload_id", "left_anti").join(scanned, "upload_id", "left")
+        pending = uploads.of(materialize(unfinished.where("scanned OR size(column_names) = 0")))
         last_run = finished.agg(F.max("run_no")).first()[0] if self.manifest.commits() else None
         for in_wave in id_ranges(pending.headers, waves)[:stop_after]:
             self._finish(pending.where(in_wave), findings.where(in_wave), (last_run or 0) + 1)
@@ -67,6 +66,11 @@ class UploadArchive:
         """The masked rows of all finished uploads."""
         return self._rows.read_labelled({wave.label for wave in self.manifest.commits()})
 
+    def reports(self) -> DataFrame:
+        """The compliance report of every finished upload, from the manifest and the findings alone."""
+        datasets = self.manifest.read().withColumnsRenamed({"file_name": "dataset_name", "rows_written": "row_count"})
+        return compliance_reports(datasets, self.findings.read(), "upload_id")
+
     def fetch(self, upload_id: int) -> DataFrame:
         """One masked upload as a table with its own header and row order. Other uploads' data is skipped."""
         wanted = F.col("upload_id") == upload_id

@@ -24,33 +24,40 @@ from chartveil.rules import HARMLESS
 from chartveil.sources.store import open_table, save_table
 from chartveil.sources.tables import small_frame
 
+MAX_CATEGORIES = 1000
 HASH_BUCKETS = 1 << 11
 ITERATIONS = 25
 PENALTY = 0.05
 # A value term is repeated once per tenth of the column that has it, so rare terms drop out.
 SHARE_STEPS = 10
 
+# Value terms are counted by hash, which bounds the terms that one column can have.
+_COUNTED_BUCKETS = 1 << 14
 _TERM_GROUPS = ("name_terms", "value_terms")
 
 
 def describe_columns(uploads: Uploads, findings: DataFrame) -> DataFrame:
     """Per upload column: ``name_terms``, ``value_terms``, and the rules' answer as ``rule_category``."""
-    terms = (
+    value = F.col("value")
+    outline = F.regexp_replace(F.regexp_replace(value, r"\p{L}[\p{L} ]*", "a"), r"\p{Nd}+", "9")
+    bucket = F.pmod(F.xxhash64("kind", "term"), F.lit(_COUNTED_BUCKETS))
+    counted = (
         uploads.values()
-        .select(*UPLOAD_COLUMN, normalize_text(F.col("value")).alias("value"))
-        .select(*UPLOAD_COLUMN, F.posexplode(_value_terms(F.col("value"))).alias("kind", "term"))
-        .groupBy(*UPLOAD_COLUMN, F.pmod(F.xxhash64("kind", "term"), F.lit(HASH_BUCKETS * 8)).cast("string").alias("term"))
+        .select(*UPLOAD_COLUMN, normalize_text(value).alias("value"))
+        .withColumn("outline", outline)
+        .select(*UPLOAD_COLUMN, F.posexplode(_value_terms(value, F.col("outline"))).alias("kind", "term"))
+        .where("term IS NOT NULL")
+        .groupBy(*UPLOAD_COLUMN, bucket.alias("term"))
         .agg(F.count("*").alias("uses"), F.count_if(F.col("kind") == 0).alias("values"))
         .groupBy(*UPLOAD_COLUMN)
         .agg(F.collect_list(F.struct("term", "uses")).alias("terms"), F.sum("values").alias("value_count"))
     )
-    weighted = F.transform(
-        "terms", lambda entry: F.array_repeat(entry.term, F.round(entry.uses * SHARE_STEPS / F.col("value_count")).cast("int"))
-    )
-    return findings.join(terms, list(UPLOAD_COLUMN), "left").select(
+    repeats = f"int(rint(entry.uses * {SHARE_STEPS} / value_count))"
+    weighted = F.expr(f"flatten(transform(terms, entry -> array_repeat(string(entry.term), {repeats})))")
+    return findings.join(counted, list(UPLOAD_COLUMN), "left").select(
         *UPLOAD_COLUMN,
         F.concat(_name_terms(F.col("column_name")), "phi_types").alias("name_terms"),
-        F.coalesce(F.flatten(weighted), F.array()).alias("value_terms"),
+        F.coalesce(weighted, F.array()).alias("value_terms"),
         detected_or_harmless()[0].alias("rule_category"),
     )
 
@@ -61,16 +68,15 @@ def _name_terms(column_name: Column) -> Column:
     return F.concat(F.split(F.trim(words), " "), triples)
 
 
-def _value_terms(value: Column) -> Column:
-    """A value's outline with and without the number of its digits, its size, and how it starts and ends."""
-    digits_hidden = F.regexp_replace(value, r"\p{Nd}", "9")
-    outline = F.regexp_replace(F.regexp_replace(digits_hidden, r"\p{Ll}[\p{Ll} ]*", "a"), r"\p{Lu}", "A")
+def _value_terms(value: Column, outline: Column) -> Column:
+    """A value's ``outline`` of words, numbers and signs, its length, and the letters it starts and ends with."""
+    length = F.length(value)
     return F.array(
         outline,
-        F.regexp_replace(outline, "9+", "9"),
-        F.floor(F.log2(F.length(value) + 1) * 2).cast("string"),
-        F.substring(digits_hidden, 1, 3),
-        F.substring(digits_hidden, -3, 3),
+        F.when(outline.contains("9"), F.concat_ws(" ", outline, length)),
+        F.floor(F.log2(length + 1) * 2).cast("string"),
+        F.when(outline.startswith("a"), F.substring(value, 1, 2)),
+        F.when(outline.endswith("a"), F.substring(value, -3, 3)),
     )
 
 
@@ -84,11 +90,14 @@ class ColumnClassifier:
     @classmethod
     def train(cls, labelled: DataFrame) -> ColumnClassifier:
         """Learn from described columns with a ``verdict``. Without any, every column is called harmless."""
-        counts = dict(labelled.groupBy("verdict").count().collect())
+        counts = dict(labelled.groupBy("verdict").count().take(MAX_CATEGORIES + 1))
+        if len(counts) > MAX_CATEGORIES:
+            raise ValueError(f"the verdicts name more than {MAX_CATEGORIES} categories; they look like free text")
         categories = sorted(counts) or [HARMLESS]
         if len(categories) == 1:
             return cls(categories, None)
-        examples = _with_features(labelled).withColumn("label", F.array_position(F.lit(categories), F.col("verdict")) - 1)
+        label = F.array_position(F.lit(categories), F.col("verdict")) - 1
+        examples = _with_features(labelled).withColumns({"label": label, "weight": F.lit(1)})
         return cls(categories, fit_logistic(examples, sum(counts.values()), "multinomial", PENALTY, ITERATIONS))
 
     def predict(self, described: DataFrame) -> DataFrame:

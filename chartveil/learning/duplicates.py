@@ -64,7 +64,9 @@ class MatchModel:
             for name in COMPARISONS
             for chances in zip(LEVELS, self.same_person[name], self.strangers[name])
         ]
-        return small_frame(spark, rows, "field string, level string, same_person double, strangers double, prior_odds double")
+        return small_frame(
+            spark, rows, "field string, level string, same_person double, strangers double, prior_odds double"
+        )
 
 
 def learn_matches(patients: DataFrame) -> tuple[MatchModel, DataFrame]:
@@ -138,7 +140,11 @@ def _random_pairs(people: DataFrame, population: int) -> DataFrame:
     bucket = F.pmod(F.xxhash64("patient_id"), F.lit(population // 3 + 1))
     return (
         people.groupBy(bucket)
-        .agg(F.min_by("details", "patient_id").alias("one"), F.max_by("details", "patient_id").alias("other"), F.count("*").alias("size"))
+        .agg(
+            F.min_by("details", "patient_id").alias("one"),
+            F.max_by("details", "patient_id").alias("other"),
+            F.count("*").alias("size"),
+        )
         .where("size > 1")
     )
 

@@ -6,14 +6,16 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame
 
 
-def fit_logistic(examples: DataFrame, count: int, family: str, penalty: float, iterations: int) -> LogisticRegressionModel:
-    """Fit ``label`` on ``features`` over ``count`` examples.
+def fit_logistic(
+    examples: DataFrame, count: int, family: str, penalty: float, iterations: int
+) -> LogisticRegressionModel:
+    """Fit ``label`` on ``features``. A row stands for ``weight`` equal examples, and there are ``count`` in all.
 
     The L2 ``penalty`` applies to the summed loss and to the features as they are, so it restrains rarely seen
     features and fades as the examples grow.
     """
     regression = LogisticRegression(family=family, maxIter=iterations, regParam=penalty / count, standardization=False)
-    model = regression.fit(examples)
+    model = regression.setWeightCol("weight").fit(examples)
     # The training summary would travel to every task together with its session, which Spark 4.1 can no
     # longer serialize once anyone has used an Observation in it.
     model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())

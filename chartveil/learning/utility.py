@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartveil.jobs.together import map_together
 from chartveil.learning.fitting import fit_logistic
 from chartveil.operators.policies import PolicyEntry, apply_policy
 from chartveil.operators.views import MASKED_PATIENTS
@@ -24,6 +26,13 @@ PENALTY = 25.0
 # Birth years are counted in decades from this one. Absurd years are pulled in to the span around it.
 MIDDLE_YEAR, SPAN_YEARS = 1970, 70
 
+# What each model may see: the time of birth in years, then the categories.
+_INPUTS = {
+    "raw_probability": ("exact_year", "gender", "state", "zip"),
+    "masked_probability": ("birth_year", "gender", "state", "zip_region"),
+}
+_OUTCOME = ("patient_token", "held_out", "frequent")
+
 
 def predict_frequent_admission(patients: DataFrame, records: DataFrame, held_out: Column) -> DataFrame:
     """Per patient token: whether they are ``frequent``, and a ``raw_probability`` and ``masked_probability`` of it.
@@ -31,38 +40,42 @@ def predict_frequent_admission(patients: DataFrame, records: DataFrame, held_out
     Patients who meet the condition ``held_out`` are scored but not learned from.
     """
     admissions = records.groupBy("patient_id").count()
-    labelled = patients.join(admissions, "patient_id", "left").withColumns(
-        {"held_out": held_out, "frequent": F.zeroifnull("count") >= FREQUENT_FROM}
-    )
-    raw_too = [PolicyEntry(name) for name in ("held_out", "frequent", "dob", "zip")]
-    examples = materialize(
-        apply_policy(labelled, [*MASKED_PATIENTS.policy, *raw_too]).select(
-            "patient_token", "birth_year", "gender", "state", "zip_region", *(entry.name for entry in raw_too)
-        )
-    )
-    training_size = examples.where("NOT held_out").count()
-    exact_year = F.year("dob") + F.dayofyear("dob") / 366
-    scored = _with_probability(examples, "raw_probability", exact_year, ["gender", "state", "zip"], training_size)
-    scored = _with_probability(
-        scored, "masked_probability", F.col("birth_year"), ["gender", "state", "zip_region"], training_size
-    )
-    return scored.select("patient_token", "held_out", "frequent", "raw_probability", "masked_probability")
+    derived = {
+        "held_out": held_out,
+        "frequent": F.zeroifnull("count") >= FREQUENT_FROM,
+        "exact_year": F.year("dob") + F.dayofyear("dob") / 366,
+    }
+    labelled = patients.join(admissions, "patient_id", "left").withColumns(derived)
+    masked_and_raw = apply_policy(labelled, [*MASKED_PATIENTS.policy, *map(PolicyEntry, [*derived, "zip"])])
+    examples = materialize(masked_and_raw.select(*_OUTCOME, *sorted(set().union(*_INPUTS.values()))))
+    training = examples.where("NOT held_out")
+    training_size = training.count()
+    if not training_size:
+        return examples.withColumns(dict.fromkeys(_INPUTS, F.lit(0.5))).select(*_OUTCOME, *_INPUTS)
 
+    models = map_together(examples.sparkSession, lambda inputs: _fit(training, training_size, inputs), _INPUTS.values())
+    for (name, inputs), model in zip(_INPUTS.items(), models):
+        scored = model.transform(_with_features(examples, inputs))
+        examples = scored.select(*examples.columns, vector_to_array("probability")[1].alias(name))
+    return examples.select(*_OUTCOME, *_INPUTS)
 
-def _with_probability(
-    examples: DataFrame, name: str, born: Column, categories: Sequence[str], training_size: int
-) -> DataFrame:
-    if not training_size:
-        return examples.withColumn(name, F.lit(0.5))
-    decades = F.greatest(F.lit(-SPAN_YEARS), F.least(F.lit(SPAN_YEARS), F.zeroifnull(born - MIDDLE_YEAR))) / 10
-    numbers = {"decades": decades, "unknown_birth": F.isnull(born).cast("double")}
-    hashed = FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=HASH_BUCKETS).transform(
-        examples.withColumns({**numbers, "label": F.col("frequent").cast("double")})
+
+def _fit(training: DataFrame, training_size: int, inputs: Sequence[str]) -> LogisticRegressionModel:
+    """Equal examples are counted first, so the iterations run over the distinct profiles and not the patients."""
+    profiles = training.groupBy(*inputs, F.col("frequent").cast("double").alias("label")).agg(
+        F.count("*").alias("weight")
     )
-    featured = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features").transform(hashed)
-    model = fit_logistic(featured.where("NOT held_out"), training_size, "binomial", PENALTY, ITERATIONS)
-    scored = model.transform(featured)
-    return scored.select(*examples.columns, vector_to_array("probability")[1].alias(name))
+    return fit_logistic(_with_features(profiles, inputs), training_size, "binomial", PENALTY, ITERATIONS)
+
+
+def _with_features(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    born, *categories = inputs
+    years = F.greatest(F.lit(-SPAN_YEARS), F.least(F.lit(SPAN_YEARS), F.zeroifnull(F.col(born) - MIDDLE_YEAR)))
+    numbers = {"decades": years / 10, "unknown_birth": F.isnull(born).cast("double")}
+    terms = F.array(*(F.concat_ws("=", F.lit(name), name) for name in categories))
+    hashing = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=HASH_BUCKETS)
+    hashed = hashing.transform(rows.withColumns({**numbers, "terms": terms}))
+    return VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features").transform(hashed)
 
 
 def utility_report(predictions: DataFrame) -> DataFrame:

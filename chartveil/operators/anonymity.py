@@ -100,7 +100,11 @@ def search_generalization_levels(
     outcomes = (
         union_all([tried, sizes])
         .groupBy("band_years", "zip_length")
-        .agg(F.count("size").alias("class_count"), _patients_in_small_classes(F.col("size")), F.sum("size").alias("total"))
+        .agg(
+            F.count("size").alias("class_count"),
+            _patients_in_small_classes(F.col("size")),
+            F.sum("size").alias("total"),
+        )
         .withColumn("acceptable", F.col("patients_below_five") * 100 <= F.zeroifnull("total") * tolerated_percent)
     )
     # There is one row per level by now, so a window over all of them is small.
@@ -126,7 +130,9 @@ def coarsen_until_anonymous(
     classes = patients.groupBy(*QUASI_IDENTIFIERS).count().withColumn("release", F.lit(None))
     for number, (width, length) in enumerate(steps, 1):
         birth_from, gender, zip_part = _generalized(F.lit(width), F.lit(length))
-        offer = F.struct(F.lit(number).alias("release_round"), birth_from, F.lit(width).alias("band_years"), gender, zip_part)
+        offer = F.struct(
+            F.lit(number).alias("release_round"), birth_from, F.lit(width).alias("band_years"), gender, zip_part
+        )
         waiting = F.sum(F.expr("if(release IS NULL, count, 0)")).over(Window.partitionBy("offer"))
         classes = classes.withColumn("offer", offer).withColumn(
             "release", F.coalesce("release", F.when(waiting >= k, F.col("offer")))

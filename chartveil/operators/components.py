@@ -58,8 +58,8 @@ def _roots(links: DataFrame) -> DataFrame:
     roots = steps.pop().withColumnRenamed("leader", "root")
     for leaders in reversed(steps):
         merged = lookup(leaders, roots.withColumnRenamed("node", "leader"), "leader", spread_by="node")
-        roots = materialize(merged.select("node", F.coalesce("root", "leader").alias("root")))
-    return roots
+        roots = merged.select("node", F.coalesce("root", "leader").alias("root"))
+    return materialize(roots)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

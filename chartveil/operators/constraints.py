@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartveil.operators.views import mark_known_parents
+from chartveil.operators.skew import lookup
+
+
+def mark_known_parents(children: DataFrame, parents: DataFrame, key: str, row_id: str) -> DataFrame:
+    """``children`` with ``has_parent``. Only the key of ``parents``, which must be unique, is read."""
+    known = parents.select(key, F.lit(True).alias("has_parent"))
+    return lookup(children, known, key, spread_by=row_id).fillna(False, "has_parent")
 
 
 def primary_key_violations(rows: DataFrame, key: str, row_id: str) -> DataFrame:

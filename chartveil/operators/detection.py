@@ -1,6 +1,6 @@
 """Deciding which columns identify people, from their names and the shape of their values.
 
-The operators work on values in long form, one row per non-missing ``value``, so that a single job can judge
+The operators work on values in long form, one row per non-missing ``value``, so that a single job can assess
 any number of columns from any number of datasets. ``column_key`` lists the fields that identify a column.
 
 Their product is the findings, one row per column: ``phi_types`` and ``methods`` (arrays), ``confidence``

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from chartveil.functions.draws import Draws
 from chartveil.functions.patterns import counts_by_category, match_counts
 from chartveil.functions.periods import period_year
-from chartveil.functions.text import missing_to_null, normalize_text, quoted
+from chartveil.functions.text import normalize_text
 from chartveil.functions.tokens import token_sha256
+from chartveil.operators.table_scan import text_values
 from chartveil.operators.uploads import UPLOAD_COLUMN, Uploads
 from chartveil.rules import DEFAULT_RULES, RuleSet
 from chartveil.sources.tables import small_frame
@@ -31,13 +32,9 @@ def column_cardinality(uploads: Uploads, findings: DataFrame) -> DataFrame:
         F.count("*").alias("value_count"), F.hll_sketch_estimate(sketch).alias("estimate")
     )
     columns = findings.join(counts, list(UPLOAD_COLUMN), "left").fillna(0, ["value_count", "estimate"])
-    return columns.selectExpr(*UPLOAD_COLUMN, "flagged", "value_count", "least(estimate, value_count) AS distinct_estimate")
-
-
-def text_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The non-missing values of a wide table's text ``columns``, as rows of ``column_name`` and ``value``."""
-    values = rows.unpivot(list(keep), [quoted(name) for name in columns], "column_name", "value")
-    return values.where(F.isnotnull(missing_to_null()(F.col("value"))))
+    return columns.selectExpr(
+        *UPLOAD_COLUMN, "flagged", "value_count", "least(estimate, value_count) AS distinct_estimate"
+    )
 
 
 def sampled_match_rates(
@@ -55,7 +52,9 @@ def sampled_match_rates(
     """
     values = text_values(rows, [key], columns)
     totals = dict(values.groupBy("column_name").count().collect())
-    sizes = small_frame(rows.sparkSession, [(name, totals.get(name, 1)) for name in columns], "column_name string, total bigint")
+    sizes = small_frame(
+        rows.sparkSession, [(name, totals.get(name, 1)) for name in columns], "column_name string, total bigint"
+    )
     drawn = Draws(seed, key).integer(F.col("column_name"), 1, F.col("total")) <= sample_size
     evidence = (
         values.join(F.broadcast(sizes), "column_name")
@@ -68,13 +67,20 @@ def sampled_match_rates(
     return (
         sizes.join(evidence, "column_name", "left")
         .select("column_name", "examined", counts_by_category(counts, rules))
-        .selectExpr("column_name", "category", "match_count / examined AS rate_estimate", "zeroifnull(examined) AS values_examined")
+        .selectExpr(
+            "column_name",
+            "category",
+            "match_count / examined AS rate_estimate",
+            "zeroifnull(examined) AS values_examined",
+        )
     )
 
 
 def medication_sketches(masked_records: DataFrame) -> DataFrame:
     """Per medication and year: the ``record_count`` and a ``sketch`` of the patients that can be combined."""
-    usable = masked_records.where("patient_token IS NOT NULL AND medication IS NOT NULL AND admissions_period IS NOT NULL")
+    usable = masked_records.where(
+        "patient_token IS NOT NULL AND medication IS NOT NULL AND admissions_period IS NOT NULL"
+    )
     return usable.groupBy("medication", period_year(F.col("admissions_period")).alias("admission_year")).agg(
         F.count("*").alias("record_count"), F.hll_sketch_agg("patient_token", SKETCH_BITS).alias("sketch")
     )
@@ -92,12 +98,13 @@ def distinct_patients(sketches: DataFrame) -> DataFrame:
 def frequent_tokens(identifiers: DataFrame, share: float = 0.01) -> DataFrame:
     """The tokens of values on more than ``share`` of their column's rows, and of none on fewer than half that.
 
-    One pass with a frequent-items sketch per task. Its counts are off by less than a tenth of ``share``,
+    One pass with a frequent-items sketch per core. Its counts are off by less than a tenth of ``share``,
     so a cut halfway between the two bounds keeps both. Only the values that make the cut are hashed.
     """
     top = F.call_function("approx_top_k", F.col("value"), F.lit(round(2 / share)), F.lit(round(40 / share)))
     return (
-        identifiers.groupBy("id_column")
+        identifiers.coalesce(identifiers.sparkSession.sparkContext.defaultParallelism)
+        .groupBy("id_column")
         .agg(F.count("*").alias("total"), top.alias("top"))
         .select("id_column", "total", F.inline("top"))
         .where(F.col("count") > F.col("total") * (0.75 * share))

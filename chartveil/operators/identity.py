@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartveil.functions.text import ascii_digits
+from chartveil.functions.text import ascii_digits, with_value
 from chartveil.functions.tokens import Tokenizer, token_sha256
 from chartveil.operators.components import connected_groups, links_by_shared_key
 
@@ -21,7 +21,10 @@ def usable_phone(phone: Column) -> Column:
 
 
 def _unless_placeholder(digits: Column, length: int) -> Column:
-    return F.regexp_substr(digits, F.lit(rf"\A(?!(.)\1*\z).{{{length}}}\z"))
+    def checked(found: Column) -> Column:
+        return F.when((F.length(found) == length) & (found != F.repeat(F.substring(found, 1, 1), length)), found)
+
+    return with_value(digits, checked)
 
 
 def link_identities(patients: DataFrame, tokenizer: Tokenizer = token_sha256) -> DataFrame:

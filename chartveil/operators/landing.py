@@ -86,7 +86,9 @@ def _problems(tables: Sequence[TableSpec]) -> Column:
     checks = {
         table.name: F.array(
             *(
-                F.struct(F.lit(field.name).alias("column_name"), field_problem(F.get(fields, index), field).alias("problem"))
+                F.struct(
+                    F.lit(field.name).alias("column_name"), field_problem(F.get(fields, index), field).alias("problem")
+                )
                 for index, field in enumerate(table.fields)
             )
         )

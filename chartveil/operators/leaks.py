@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartveil.functions.masks import PHONE_PREFIX, first_year, last_four_digits, zip_prefix
-from chartveil.functions.text import labels_where, missing_to_null, normalize_text
+from chartveil.functions.masks import HIDDEN_REST, PHONE_PREFIX, first_year, last_four_digits, zip_prefix
+from chartveil.functions.text import labels_where, missing_to_null, normalize_text, with_value
 from chartveil.functions.tokens import token_sha256
 from chartveil.operators.anonymity import QUASI_IDENTIFIERS
 from chartveil.operators.skew import lookup
@@ -21,28 +21,50 @@ MIN_DETAIL_LENGTH = 5
 
 # Shapes that are a leak whoever they belong to.
 LEAK_SHAPES = {
-    "ssn_shape": "[0-9]{3}-[0-9]{2}-[0-9]{4}",
-    "date_shape": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "ssn_shape": "(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
+    "date_shape": "(?<![0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])",
 }
 
 
 def free_text_leaks(records: DataFrame, patients: DataFrame) -> DataFrame:
     """One row per ``record_token`` and kind of ``leak`` anywhere in its diagnosis, which is published verbatim."""
-    details = patients.select("patient_id", *(_searchable(F.col(name)).alias(name) for name in OWN_DETAILS))
-    texts = records.where("diagnosis IS NOT NULL").select("record_id", "patient_id", F.lower("diagnosis").alias("text"))
-    text = F.col("text")
-    leaks = {name: F.contains(text, name) for name in OWN_DETAILS} | {
-        name: text.contains("-") & text.rlike(f"(?<![0-9]){shape}(?![0-9])") for name, shape in LEAK_SHAPES.items()
-    }
-    found = lookup(texts, details, "patient_id", spread_by="record_id").select(
-        "record_id", F.explode(labels_where(leaks)).alias("leak")
-    )
+    texts = _with_own_details(records.where("diagnosis IS NOT NULL"), patients).withColumn("text", F.lower("diagnosis"))
+    found = texts.select("record_id", F.explode(_leaks_in(F.col("text"))).alias("leak"))
     return found.select(token_sha256(F.col("record_id")).alias("record_token"), "leak")
 
 
-def _searchable(detail: Column) -> Column:
-    stripped = normalize_text(detail)
-    return F.when(F.length(stripped) >= MIN_DETAIL_LENGTH, F.lower(stripped))
+def scrub_free_text(records: DataFrame, patients: DataFrame) -> DataFrame:
+    """``records`` with everything that ``free_text_leaks`` finds in a diagnosis blanked out.
+
+    Only the few diagnoses with a leak are rewritten. Should one still leak afterwards, it is blanked whole.
+    """
+    diagnosis = F.col("diagnosis")
+    literals = (F.regexp_replace(name, r"([^\p{L}\p{N}])", r"\\$1") for name in OWN_DETAILS)
+    any_leak = F.concat(F.lit("(?iu)"), F.concat_ws("|", *literals, *map(F.lit, LEAK_SHAPES.values())))
+
+    def unless_leaking(text: Column, instead: Column) -> Column:
+        return F.when(
+            with_value(F.lower(text), lambda lowered: F.size(_leaks_in(lowered)) > 0), instead
+        ).otherwise(text)
+
+    blanked = F.regexp_replace(diagnosis, any_leak, F.lit(HIDDEN_REST))
+    scrubbed = unless_leaking(diagnosis, with_value(blanked, lambda text: unless_leaking(text, F.lit(HIDDEN_REST))))
+    return _with_own_details(records, patients).withColumn("diagnosis", scrubbed).select(*records.columns)
+
+
+def _with_own_details(records: DataFrame, patients: DataFrame) -> DataFrame:
+    """``records`` with their patient's details, stripped and lower-cased; null where one is too short."""
+    stripped = patients.select("patient_id", *(normalize_text(F.col(name)).alias(name) for name in OWN_DETAILS))
+    details = stripped.withColumns(
+        {name: F.when(F.length(name) >= MIN_DETAIL_LENGTH, F.lower(name)) for name in OWN_DETAILS}
+    )
+    return lookup(records, details, "patient_id", spread_by="record_id")
+
+
+def _leaks_in(lowered: Column) -> Column:
+    own = {name: F.contains(lowered, name) for name in OWN_DETAILS}
+    shaped = {name: lowered.contains("-") & lowered.rlike(shape) for name, shape in LEAK_SHAPES.items()}
+    return labels_where(own | shaped)
 
 
 def linkage_exposure(forms: DataFrame, masked_patients: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from chartveil.operators.scoring import UNSHAREABLE_GRADES, column_points, score
 from chartveil.operators.skew import lookup
 from chartveil.operators.uploads import UPLOAD_COLUMN, Uploads
 from chartveil.rules import AUDIT, DEFAULT_RULES, RuleSet
-from chartveil.sources.tables import small_frame
+from chartveil.sources.tables import small_frame, union_all
 
 
 def detected_categories(uploads: Uploads, findings: DataFrame) -> DataFrame:
@@ -112,7 +112,9 @@ def residual_exposure(uploads: Uploads, findings: DataFrame, rules: RuleSet = DE
     values = uploads.values().withColumn("shaped", matches_any(normalize_text(F.col("value")), rules))
     tallies = values.groupBy(*UPLOAD_COLUMN).agg(
         F.expr("named_struct('exposed_cells', count(*), 'first_row_no', min(row_no)) AS every"),
-        F.expr("named_struct('exposed_cells', count_if(shaped), 'first_row_no', min(if(shaped, row_no, NULL))) AS stray"),
+        F.expr(
+            "named_struct('exposed_cells', count_if(shaped), 'first_row_no', min(if(shaped, row_no, NULL))) AS stray"
+        ),
     )
     unmasked = resolve_actions(findings.where(~F.col("mask_mode").eqNullSafe(AUDIT))).where(
         F.col("mask_action").isin(NO_ACTION, PASSTHROUGH)

@@ -12,8 +12,9 @@ from chartveil.sources.tables import small_frame
 
 # A key is hot when it would fill more than this part of an average shuffle partition.
 HOT_PART_OF_PARTITION = 0.25
-# Hot keys are looked for in a random sample worth about this much stored data.
+# Hot keys are looked for in a random sample worth about this much stored data, but of no smaller a share.
 SAMPLE_BYTES = 32 << 20
+MIN_SAMPLE_SHARE = 1e-4
 # Fewer sampled rows than this say nothing about a key.
 MIN_SAMPLED_ROWS = 20
 
@@ -39,7 +40,8 @@ def lookup(
     if _estimated_bytes(dimension) <= limit:
         return facts.join(F.broadcast(dimension), keys, how)
     stored = _stored_bytes(facts)
-    slices = hot_keys(facts, keys, min(1.0, SAMPLE_BYTES / max(stored, 1))) if stored > limit else {}
+    share = min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / max(stored, 1)))
+    slices = hot_keys(facts, keys, share) if stored > limit else {}
     if not slices:
         return facts.join(dimension, keys, how)
 
@@ -69,8 +71,10 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], fraction: float = 1.0) -> di
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = math.ceil(partitions / HOT_PART_OF_PARTITION)
     sampled = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
-    counts = dict(sampled.rollup("key_hash").count().orderBy(F.desc("count")).take(most + 1))
-    rows_per_slice = max(counts.pop(None, 0) / most, MIN_SAMPLED_ROWS)
+    frequent = sampled.rollup("key_hash").count().where(F.col("count") > MIN_SAMPLED_ROWS)
+    counts = dict(frequent.orderBy(F.desc("count")).take(most + 1))
+    total = counts.pop(None, 0)
+    rows_per_slice = max(total / most, MIN_SAMPLED_ROWS)
     return {key: math.ceil(rows / rows_per_slice) for key, rows in counts.items() if rows > rows_per_slice}
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartveil.functions.patterns import matches
 from chartveil.functions.text import normalize_text, switch
 from chartveil.functions.tokens import token_short
-from chartveil.operators.views import mark_known_parents
+from chartveil.operators.constraints import mark_known_parents
 from chartveil.sources.tables import union_all
 
 # The published formats of policy identifiers: MEM100000 to MEM999999 and GRP1000 to GRP9999.
@@ -81,7 +81,9 @@ def join_integrity(
         "count_if(patient_id IS NULL) AS raw_null_keys",
         "count_if(patient_id IS NOT NULL AND NOT has_parent) AS raw_orphans",
     )
-    masked = masked_children.agg(F.count("*").alias("masked_rows"), F.count_distinct(row_token).alias("distinct_row_tokens"))
+    masked = masked_children.agg(
+        F.count("*").alias("masked_rows"), F.count_distinct(row_token).alias("distinct_row_tokens")
+    )
     sides = [
         masked_children.selectExpr("patient_token", "true AS is_child"),
         masked_patients.selectExpr("patient_token", "false AS is_child"),
@@ -89,7 +91,10 @@ def join_integrity(
     linked = (
         union_all(sides)
         .groupBy("patient_token")
-        .agg(F.expr("count_if(is_child AND patient_token IS NOT NULL) AS rows"), F.expr("count_if(NOT is_child) AS patients"))
+        .agg(
+            F.expr("count_if(is_child AND patient_token IS NOT NULL) AS rows"),
+            F.expr("count_if(NOT is_child) AS patients"),
+        )
         .selectExpr("sum(rows * patients) AS joined_rows", "sum(if(rows = 0, patients, 0)) AS patients_without_rows")
     )
     parts = union_all([raw, masked, linked])
@@ -97,4 +102,6 @@ def join_integrity(
         raw_rows = masked_rows AND raw_rows = distinct_row_tokens
         AND raw_rows = joined_rows + raw_null_keys + raw_orphans
     """
-    return parts.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in parts.columns)).withColumn("intact", F.expr(intact))
+    return parts.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in parts.columns)).withColumn(
+        "intact", F.expr(intact)
+    )

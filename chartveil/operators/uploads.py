@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartveil.functions.patterns import matches_any, pattern_categories
+from chartveil.functions.patterns import pattern_categories
 from chartveil.functions.text import MISSING_MARKERS, missing_to_null, normalize_text
 from chartveil.operators.actions import TOKEN_ACTIONS, apply_action, resolve_actions
 from chartveil.operators.detection import FINDING_DDL, first_values, gather_evidence, judge_columns
@@ -65,7 +65,9 @@ class Uploads:
     def cells(self) -> DataFrame:
         """One row per data row and header position: ``cell_value``, null if missing, and ``stripped_value``."""
         rows = self._rows_with(self.headers.select("upload_id", "column_names"))
-        pairs = F.arrays_zip(F.col("column_names").alias("column_name"), self._aligned("column_names").alias("cell_value"))
+        pairs = F.arrays_zip(
+            F.col("column_names").alias("column_name"), self._aligned("column_names").alias("cell_value")
+        )
         cells = _by_position(rows, ["upload_id", "row_no"], pairs, "cell").select("*", "cell.*").drop("cell")
         return cells.withColumn("stripped_value", normalize_text(F.col("cell_value")))
 
@@ -102,7 +104,9 @@ class Uploads:
         if in_order:
             rows = rows.repartitionByRange("upload_id", "row_no").sortWithinPartitions("upload_id", "row_no")
         changed = "size(filter(zip_with(before, after, (was, now) -> was <> now), differs -> differs))"
-        masked = self._before_and_after(rows).selectExpr("upload_id", "row_no", "after AS cells", f"{changed} AS cells_changed")
+        masked = self._before_and_after(rows).selectExpr(
+            "upload_id", "row_no", "after AS cells", f"{changed} AS cells_changed"
+        )
         return Uploads(self.headers, masked, missing_markers=())
 
     def preview(self, findings: DataFrame, row_count: int = 5) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chartveil.functions.masks import PHONE_PREFIX, SSN_PREFIX
 from chartveil.functions.tokens import Tokenizer, token_sha256
+from chartveil.operators.constraints import mark_known_parents
 from chartveil.operators.policies import PolicyEntry, apply_policy
-from chartveil.operators.skew import lookup
 from chartveil.schemas import INSURANCE, MEDICAL_RECORDS, PATIENTS, TableSpec
 
 
@@ -85,12 +85,6 @@ MASKED_CHILDREN = (MASKED_RECORDS, MASKED_INSURANCE)
 MASKED_RELATIONS = (MASKED_PATIENTS, *MASKED_CHILDREN)
 
 
-def mark_known_parents(children: DataFrame, parents: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """``children`` with ``has_parent``. Only the key of ``parents``, which must be unique, is read."""
-    known = parents.select(key, F.lit(True).alias("has_parent"))
-    return lookup(children, known, key, spread_by).fillna(False, "has_parent")
-
-
 def link_parent(children: DataFrame, parents: DataFrame, key: str, spread_by: str) -> DataFrame:
     """All ``children``, with a null ``key`` where it names no parent, so that no token points to nobody."""
     marked = mark_known_parents(children, parents, key, spread_by)

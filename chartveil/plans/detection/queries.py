@@ -28,8 +28,12 @@ def read_upload_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifier categories that each column name suggests, with the number of their rule."""
     categories = keyword_categories(F.col("column_name"), DEFAULT_RULES)
-    hits = header_columns(Inputs(spark, data_dir)["uploads"]).select(*UPLOAD_COLUMN, F.explode(categories).alias("category"))
-    return hits.withColumn("rule_no", F.array_position(F.lit(list(DEFAULT_RULES.keywords)), F.col("category")).cast("int"))
+    hits = header_columns(Inputs(spark, data_dir)["uploads"]).select(
+        *UPLOAD_COLUMN, F.explode(categories).alias("category")
+    )
+    return hits.withColumn(
+        "rule_no", F.array_position(F.lit(list(DEFAULT_RULES.keywords)), F.col("category")).cast("int")
+    )
 
 
 def match_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +79,9 @@ def detect_columns_full_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = detection.mark_differences(
         uploads.findings(DEFAULT_RULES.full_scan()), uploads.findings(), UPLOAD_COLUMN, "sample_differs"
     )
-    return flatten_findings(compared).selectExpr(*UPLOAD_COLUMN, "sample_size AS value_count", *FINDING_COLUMNS, "sample_differs")
+    return flatten_findings(compared).selectExpr(
+        *UPLOAD_COLUMN, "sample_size AS value_count", *FINDING_COLUMNS, "sample_differs"
+    )
 
 
 def detect_custom_rules(spark: SparkSession, data_dir: str, rules: RuleSet = SITE_RULES) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartveil.jobs.loading import store_table
+from chartveil.jobs.together import map_together
 from chartveil.operators import views
 from chartveil.operators.token_audits import identifier_values
 from chartveil.operators.uploads import Uploads
@@ -47,9 +48,8 @@ class Inputs:
     def warehouse(self, output_dir: str | None, *tables: TableSpec) -> Warehouse:
         """The warehouse in ``output_dir``, with a copy of each of ``tables`` that its raw zone still lacks."""
         warehouse = Warehouse(self._spark, output_folder(self._spark, output_dir))
-        for table in tables:
-            if not warehouse.raw_table(table).commits():
-                store_table(warehouse, table, self[table.name])
+        lacking = [table for table in tables if not warehouse.raw_table(table).commits()]
+        map_together(self._spark, lambda table: store_table(warehouse, table, self[table.name]), lacking)
         return warehouse
 
 

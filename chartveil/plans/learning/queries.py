@@ -41,7 +41,9 @@ def learn_masked_utility(spark: SparkSession, data_dir: str, output_dir: str | N
     return predictions
 
 
-def learn_synthetic_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42) -> DataFrame:
+def learn_synthetic_patients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42
+) -> DataFrame:
     """As many fictitious patients as the register has, drawn from its stored demographic distribution."""
     folder = output_folder(spark, output_dir)
     learned = demographics.learn_distribution(Inputs(spark, data_dir).masked_patients())

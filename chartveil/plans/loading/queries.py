@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartveil.jobs import loading
 from chartveil.operators import constraints, landing, numbering
 from chartveil.plans.inputs import Inputs
-from chartveil.schemas import CHILD_TABLES, INSURANCE, MEDICAL_RECORDS, PATIENTS, RAW_TABLES, TableSpec
+from chartveil.schemas import CHILD_TABLES, INSURANCE, MEDICAL_RECORDS, PATIENTS, TableSpec
 from chartveil.sources.tables import union_all
 
 
@@ -41,7 +41,9 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions and policies whose patient is not in the register."""
     inputs = Inputs(spark, data_dir)
     children = union_all(
-        inputs[table.name].select(F.lit(table.name).alias("child_table"), F.col(table.key).alias("child_id"), PATIENTS.key)
+        inputs[table.name].select(
+            F.lit(table.name).alias("child_table"), F.col(table.key).alias("child_id"), PATIENTS.key
+        )
         for table in CHILD_TABLES
     )
     return constraints.foreign_key_violations(children, inputs["patients"], PATIENTS.key, "child_id")

@@ -61,7 +61,9 @@ def apply_reviewed_findings(spark: SparkSession, data_dir: str, output_dir: str
     return cells.selectExpr("* EXCEPT (reviewed)", "array_contains(reviewed, column_no) IS TRUE AS reviewed")
 
 
-def token_crosswalk_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
+def token_crosswalk_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """The restricted table from tokens back to identifiers, after merging the uploads in ``batches``."""
     inputs = Inputs(spark, data_dir)
     crosswalk = TokenCrosswalk(inputs.warehouse(output_dir))

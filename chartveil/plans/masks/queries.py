@@ -74,7 +74,9 @@ def mask_keep_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_keep_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phone numbers cut down to their last four characters, digits or not."""
-    return _masked(spark, data_dir, "patients", "phone", lambda value: masks.mask_keep_suffix(value, masks.PHONE_PREFIX))
+    return _masked(
+        spark, data_dir, "patients", "phone", lambda value: masks.mask_keep_suffix(value, masks.PHONE_PREFIX)
+    )
 
 
 def mask_constant(spark: SparkSession, data_dir: str) -> DataFrame:

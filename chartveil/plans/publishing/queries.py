@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from chartveil.jobs import access, publishing
 from chartveil.operators.anonymity import strict_release
+from chartveil.operators.leaks import scrub_free_text
 from chartveil.operators.research import linked_records
-from chartveil.operators.views import MASKED_CHILDREN, MASKED_RELATIONS
+from chartveil.operators.views import MASKED_CHILDREN, MASKED_RECORDS, MASKED_RELATIONS
 from chartveil.plans.inputs import Inputs, output_folder
 from chartveil.schemas import RAW_TABLES
 from chartveil.sources.csv import read_export
@@ -36,6 +37,12 @@ def view_insurance(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).masked_insurance()
 
 
+def scrubbed_medical_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The masked admissions with the identifiers inside their diagnosis text blanked out as well."""
+    inputs = Inputs(spark, data_dir)
+    return MASKED_RECORDS.over(scrub_free_text(inputs["medical_records"], inputs["patients"]), inputs["patients"])
+
+
 def link_parent_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links alone: every admission's and policy's token with that of its patient, null if unknown."""
     inputs = Inputs(spark, data_dir)

@@ -18,7 +18,9 @@ _BEFORE_AND_AFTER = ("score_before", "grade_before", "score_after", "grade_after
 def compliance_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload's score and grade before masking, with the points lost and a verdict on sharing."""
     uploads = Inputs(spark, data_dir).uploads()
-    return scoring.with_risk_status(scoring.score_datasets(uploads.headers.select("upload_id"), uploads.findings(), "upload_id"))
+    return scoring.with_risk_status(
+        scoring.score_datasets(uploads.headers.select("upload_id"), uploads.findings(), "upload_id")
+    )
 
 
 def grade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,11 @@ def grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         compliance_score(spark, data_dir)
         .groupBy("grade")
-        .agg(F.count("*").alias("upload_count"), F.min("score").alias("lowest_score"), F.max("score").alias("highest_score"))
+        .agg(
+            F.count("*").alias("upload_count"),
+            F.min("score").alias("lowest_score"),
+            F.max("score").alias("highest_score"),
+        )
     )
 
 
@@ -35,7 +41,9 @@ def risk_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         compliance_score(spark, data_dir)
         .groupBy("severity")
-        .agg(F.count("*").alias("upload_count"), *(F.sum(name).alias(name) for name in ("high_points", "medium_points")))
+        .agg(
+            F.count("*").alias("upload_count"), *(F.sum(name).alias(name) for name in ("high_points", "medium_points"))
+        )
     )
 
 
@@ -59,7 +67,11 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload's name and its numbers of rows, columns and flagged columns."""
     uploads = Inputs(spark, data_dir).uploads()
     return scoring.score_datasets(uploads.with_row_counts(), uploads.findings(), "upload_id").selectExpr(
-        "upload_id", "file_name", "row_count", "size(column_names) AS column_count", "high_count + medium_count AS flagged_count"
+        "upload_id",
+        "file_name",
+        "row_count",
+        "size(column_names) AS column_count",
+        "high_count + medium_count AS flagged_count",
     )
 
 
@@ -88,7 +100,8 @@ def compliance_report(spark: SparkSession, data_dir: str, output_dir: str | None
     uploads = Inputs(spark, data_dir).uploads()
     datasets = uploads.with_row_counts().withColumnRenamed("file_name", "dataset_name")
     written = write_reports(
-        reports.compliance_reports(datasets, uploads.findings(), "upload_id"), f"{output_folder(spark, output_dir)}/reports"
+        reports.compliance_reports(datasets, uploads.findings(), "upload_id"),
+        f"{output_folder(spark, output_dir)}/reports",
     )
     return reports.report_overview(written, "upload_id").selectExpr(
         "upload_id",

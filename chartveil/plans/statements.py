@@ -29,7 +29,9 @@ def expand(sql: str) -> str:
     _define_used(sql, defined)
     if not defined:
         return sql
-    return "WITH " + ",\n".join(f"{name} AS (\n{text})" for name, text in defined.items()) + f"\nSELECT * FROM (\n{sql})"
+    return "WITH " + ",\n".join(
+        f"{name} AS (\n{text})" for name, text in defined.items()
+    ) + f"\nSELECT * FROM (\n{sql})"
 
 
 def _define_used(sql: str, defined: dict[str, str]) -> None:

@@ -53,6 +53,12 @@ def latest(spark: SparkSession, folder: str) -> str:
     return commits[-1].path
 
 
+def latest_or_same(spark: SparkSession, path: str) -> str:
+    """The newest commit if ``path`` is a folder of commits; otherwise ``path``, be it a file, folder or glob."""
+    is_plain = not re.search(r"[*?\[{]", path)
+    return latest(spark, path) if is_plain and finished(spark, path) else path
+
+
 def superseded(spark: SparkSession, folder: str) -> list[str]:
     """Replaced commits and abandoned attempts, for a retention job to remove once no reader needs them."""
     live = current(spark, folder)

@@ -30,13 +30,17 @@ def read_csv(
     multiline: bool = True,
     position_column: str | None = None,
 ) -> DataFrame:
-    """A headered CSV file, or a folder of them, with every field as text and missing markers as null.
+    """A CSV file, an export, or files with one header, with every field as text and missing markers as null.
 
     Files whose values may hold line breaks cannot be split, so each is read by one task. Pass
     ``multiline=False`` to read a large file without such values in parallel. ``position_column`` names
     an added column that sorts the rows into file order.
     """
-    rows = spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(path)
+    reader, path = spark.read.options(**READ_OPTIONS, multiLine=multiline), commits.latest_or_same(spark, path)
+    rows = reader.csv(path)
+    if len(rows.inputFiles()) > 1:
+        # By default Spark reads all files by the first header, which could put identifiers in a clean column.
+        rows = reader.csv(path, schema=rows.schema, enforceSchema=False)
     names = rows.columns
     if position_column is not None:
         rows = rows.withColumn(position_column, file_position())

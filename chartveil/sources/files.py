@@ -17,40 +17,41 @@ class Access(NamedTuple):
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
-    system, path = _resolve(spark, pattern)
+    system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its file system spelled out, so that it means the same to every session."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     system.mkdirs(path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    system, path = _resolve(spark, source)
-    if not system.rename(path, _resolve(spark, target)[1]):
+    system, path = resolve(spark, source)
+    if not system.rename(path, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
 def get_access(spark: SparkSession, location: str) -> Access:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     status = system.getFileStatus(path)
     return Access(status.getOwner(), status.getGroup(), status.getPermission().toShort())
 
 
 def set_access(spark: SparkSession, location: str, bits: int, group: str | None = None) -> None:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     if group is not None:
         system.setOwner(path, None, group)
     system.setPermission(path, spark._jvm.org.apache.hadoop.fs.permission.FsPermission(f"{bits:03o}"))
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

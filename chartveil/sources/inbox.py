@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from chartveil.operators.skew import lookup
 from chartveil.operators.uploads import Uploads
 from chartveil.rules import FULL, check_mode
 from chartveil.schemas import TableSpec
+from chartveil.sources.commits import latest_or_same
 from chartveil.sources.csv import READ_OPTIONS, file_position
 from chartveil.sources.tables import union_all
 
@@ -29,9 +30,8 @@ def land_files(
     """
     landed = []
     for table, path in paths.items():
-        schema = ", ".join(f"{name} string" for name in (*table.field_names, "broken"))
         fields = (F.expr(f"""coalesce('"' || replace({name}, '"', '""') || '"', '')""") for name in table.field_names)
-        records = spark.read.options(**_RECORD_OPTIONS, multiLine=multiline).csv(path, schema=schema)
+        records = _read_records(spark, path, [*table.field_names, "broken"], multiline)
         landed.append(
             records.select(
                 file_position().alias("position"),
@@ -52,9 +52,7 @@ def read_upload_files(
     more than ``max_columns`` names fails the job.
     """
     names = [f"c{index}" for index in range(max_columns + 1)]
-    records = spark.read.options(**_RECORD_OPTIONS, multiLine=multiline).csv(
-        path, schema=", ".join(f"{name} string" for name in names)
-    )
+    records = _read_records(spark, path, names, multiline)
     width = "coalesce(array_max(transform(cells, (cell, index) -> if(cell IS NULL, NULL, index + 1))), 0)"
     cells = records.select(
         file_position().alias("position"),
@@ -75,6 +73,11 @@ def read_upload_files(
     return Uploads(headers, lines.where("line_no > 1").selectExpr("upload_id", "line_no - 1 AS row_no", "cells"))
 
 
+def _read_records(spark: SparkSession, path: str, names: Sequence[str], multiline: bool) -> DataFrame:
+    reader = spark.read.options(**_RECORD_OPTIONS, multiLine=multiline)
+    return reader.csv(latest_or_same(spark, path), schema=", ".join(f"{name} string" for name in names))
+
+
 def _number_lines(records: DataFrame, first_line_id: int = 1) -> DataFrame:
     """``records`` with their ``file_name``, a ``line_id`` over all files and a ``line_no`` within each."""
     numbered = assign_serial(records, ["position"], "line_id", first_line_id)

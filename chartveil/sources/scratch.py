@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartveil.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -29,8 +31,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, and return that table.
 
     The result outlives any executor and carries no lineage. Unlike a checkpoint it can be read column
-    by column, and Spark knows its true size when it chooses a join.
+    by column, and Spark knows its true size when it chooses a join. It may hold identifiers, so the folder
+    that is made for it here is removed when the application ends.
     """
-    path = new_folder(df.sparkSession, "staged")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    own_folder = new_folder(spark, "staged")
+    df.write.parquet(own_folder)
+    system, path = files.resolve(spark, own_folder)
+    system.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(own_folder)

@@ -15,7 +15,9 @@ from chartveil.sources.zones import Warehouse
 from chartveil.streaming.replay import each_batch
 
 
-def append_masked_records(records: DataFrame, patients: Callable[[], DataFrame], warehouse: Warehouse) -> DataStreamWriter:
+def append_masked_records(
+    records: DataFrame, patients: Callable[[], DataFrame], warehouse: Warehouse
+) -> DataStreamWriter:
     """Append arriving admissions to the masked relation.
 
     ``patients`` reads the register. It is called for every batch, so patients added meanwhile are known,

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from chartveil.functions.patterns import counts_by_category, match_counts
 from chartveil.functions.text import normalize_text
 from chartveil.operators.actions import mask_table
-from chartveil.operators.estimates import text_values
+from chartveil.operators.table_scan import text_values
 from chartveil.rules import DEFAULT_RULES, FULL, RuleSet
 from chartveil.sources.csv import null_missing
 from chartveil.sources.store import StoredTable

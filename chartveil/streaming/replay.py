@@ -30,7 +30,9 @@ def replay(
     A replay that is run again with the same ``inbox`` carries on and delivers nothing twice.
     """
     spark, struct = rows.sparkSession, as_struct(schema)
-    dealt = rows.select(*struct.names).to(struct).withColumn("delivery", F.pmod(F.xxhash64(*split_by), F.lit(deliveries)))
+    dealt = rows.select(*struct.names).to(struct).withColumn(
+        "delivery", F.pmod(F.xxhash64(*split_by), F.lit(deliveries))
+    )
     waiting = commit(spark, dealt.write.format("parquet").partitionBy("delivery"), f"{inbox}/waiting", label="dealt")
     files.make_folder(spark, f"{inbox}/arrived")
     writer = job(spark.readStream.schema(struct).option("recursiveFileLookup", True).parquet(f"{inbox}/arrived"))

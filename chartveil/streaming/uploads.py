@@ -60,7 +60,9 @@ class UploadScores:
             .groupBy(*UPLOAD_COLUMN)
             .agg(F.collect_list("entry").alias("arrived"))
         )
-        counts = F.array(*(F.expr(f"size(filter(sample, entry -> getbit(entry.matched, {bit}) = 1))") for bit, _ in patterns))
+        counts = F.array(
+            *(F.expr(f"size(filter(sample, entry -> getbit(entry.matched, {bit}) = 1))") for bit, _ in patterns)
+        )
         return (
             arrived.join(self._samples.read(), list(UPLOAD_COLUMN), "left")
             .withColumn("sample", F.expr(f"slice(sort_array(concat(arrived, coalesce(sample, array()))), 1, {size})"))

@@ -5,7 +5,7 @@ import hashlib
 import io
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -77,7 +77,9 @@ def uploads_of(spark: SparkSession, *files: tuple[str | None, Sequence, Sequence
 
 def lines_of(spark: SparkSession, target: str, texts: Mapping[int, str | None]) -> DataFrame:
     """Landed data lines for one table, by ``line_id``."""
-    return small_frame(spark, [(line_id, "sent.csv", target, line_id + 1, text) for line_id, text in texts.items()], LANDING_LINES_DDL)
+    return small_frame(
+        spark, [(line_id, "sent.csv", target, line_id + 1, text) for line_id, text in texts.items()], LANDING_LINES_DDL
+    )
 
 
 def csv_files(folder: str) -> list[list[list[str]]]:
@@ -96,9 +98,7 @@ def sha256(value: object) -> str:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

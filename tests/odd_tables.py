@@ -20,9 +20,15 @@ PATIENT_IDS = [-(2**63), -3, 0, *range(1, 150), 2**53 + 1, 2**53 + 2, 2**63 - 1]
 UNKNOWN_IDS = [900, 901, 902]
 
 BLANKS = [None, "", " ", "\t", "NA", " NA", "n/a", "null", "unknown"]
-NAMES = ["Ada", "ßeta", "\u2003émile", "\U0001f600x", "O'Quill, Jr.", 'the "Kid"', "back\\slash", "two\r\nlines", "Thornby"]
-SSNS = [f"900-{group:02d}-1234" for group in range(40)] + ["900011234", " 900-02-1234\x1f", "000-00-0000", "12x", "９００-１２-３４５６"]
-PHONES = ["(555) 010-0001", "555.010.0002", "+1 5550100001", "555\xa0010\xa00003", "555-010-0004 x12", "(000) 000-0000", "x31"]
+NAMES = [
+    "Ada", "ßeta", "\u2003émile", "\U0001f600x", "O'Quill, Jr.", 'the "Kid"', "back\\slash", "two\r\nlines", "Thornby"
+]
+SSNS = [f"900-{group:02d}-1234" for group in range(40)] + [
+    "900011234", " 900-02-1234\x1f", "000-00-0000", "12x", "９００-１２-３４５６"
+]
+PHONES = [
+    "(555) 010-0001", "555.010.0002", "+1 5550100001", "555\xa0010\xa00003", "555-010-0004 x12", "(000) 000-0000", "x31"
+]
 ZIPS = ["02134", "02139-0001", "02199", " 10001", "10002", "9", "K1A 0B1", "99999"]
 DATE_TEXTS = ["1984-03-07", "3/7/1984", "7-3-1985", "1899-12-31", "01192020", "2020-13-45", "soon"]
 EMAILS = ["a@example.org", "é½@clinic.example", "a@b", "two words@example.org"]
@@ -57,7 +63,9 @@ CONTENT = {
     "portal_url": URLS,
     "ip_address": ["192.0.2.1", "999.999.999.999", "192.0.2"],
 }
-OTHER_NAMES = [None, "", "City", "town_district", "city_address", "Ethnicity", "name_change_date", "born", "a.b", "`x`", "None"]
+OTHER_NAMES = [
+    None, "", "City", "town_district", "city_address", "Ethnicity", "name_change_date", "born", "a.b", "`x`", "None"
+]
 
 _TYPES = {
     pa.int64(): "patient_id record_id insurance_id change_id line_id line_no form_no upload_id row_no review_id "
@@ -92,7 +100,9 @@ def _tables(random: Random) -> dict[str, list[dict]]:
         return datetime(2025, 12, 30, 23, 59, 59) + timedelta(days=random.randrange(4))
 
     def day() -> date | None:
-        return pick([None, date(1, 1, 1), date(9999, 12, 31), *[date(2023, 10, 1) + timedelta(random.randrange(500))] * 12])
+        return pick(
+            [None, date(1, 1, 1), date(9999, 12, 31), *[date(2023, 10, 1) + timedelta(random.randrange(500))] * 12]
+        )
 
     def parent() -> int | None:
         return pick([HOT_PATIENT, pick(PATIENT_IDS), pick([None, pick(UNKNOWN_IDS), *PATIENT_IDS[:12]])])
@@ -127,7 +137,9 @@ def _tables(random: Random) -> dict[str, list[dict]]:
             "review_id": number,
             "upload_id": pick([*(upload["upload_id"] for upload in uploads), 999]),
             "column_no": random.randrange(7),
-            "category": pick([None, "none", "None", "", "SSN", "Name", "Geographic", "Email", "Unique ID", "SSN, Name"]),
+            "category": pick(
+                [None, "none", "None", "", "SSN", "Name", "Geographic", "Email", "Unique ID", "SSN, Name"]
+            ),
             "reviewed_at": moment(),
         }
         for number in range(120)

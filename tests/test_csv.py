@@ -51,7 +51,7 @@ def test_an_export_replaces_the_earlier_one_only_once_it_is_complete(spark, tmp_
         write_csv(spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS id"), folder)
     assert rows_of(read_export(spark, folder)) == [("0",), ("1",)]
     second = write_csv(spark.range(5, 6), folder)
-    assert rows_of(read_export(spark, folder)) == [("5",)]
+    assert rows_of(read_export(spark, folder)) == rows_of(read_csv(spark, folder)) == [("5",)]
     assert first in commits.superseded(spark, folder) and second not in commits.superseded(spark, folder)
 
 
@@ -61,6 +61,15 @@ def test_reading_keeps_zeros_and_knows_missing_markers(spark, tmp_path):
     assert rows_of(frame, "zip", "note") == [(" 9 ", "two\nlines"), ("02134", None)]
 
 
+def test_files_read_together_must_have_the_same_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ssn,pulse\n900-12-3456,61\n")
+    (tmp_path / "b.csv").write_text("ssn,pulse\n900-12-3457,72\n")
+    assert read_csv(spark, str(tmp_path)).count() == 2
+    (tmp_path / "c.csv").write_text("pulse,ssn\n83,900-12-3458\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_a_split_file_can_be_put_back_in_order(spark, tmp_path):
     (tmp_path / "in.csv").write_text("n\n" + "".join(f"{number}\n" for number in range(3000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
@@ -85,7 +94,11 @@ def test_broken_quoting_is_not_repaired(spark):
     ("field", "valid", "invalid"),
     [
         (Field("id", "bigint"), {" +007 ": 7, str(-(2**63)): -(2**63)}, ["", "7.0", "\t7", "7\n", "٧", str(2**63)]),
-        (Field("day", "date"), {" 2024-02-29": date(2024, 2, 29)}, ["", "2023-02-29", "2024-2-9", "0000-01-01", "2024"]),
+        (
+            Field("day", "date"),
+            {" 2024-02-29": date(2024, 2, 29)},
+            ["", "2023-02-29", "2024-2-9", "0000-01-01", "2024"],
+        ),
         (Field("state", max_length=2), {"\U0001f600é": "\U0001f600é", "": ""}, ["OH "]),
     ],
 )
@@ -111,7 +124,9 @@ def test_files_of_different_layouts_become_uploads(spark, tmp_path):
     (tmp_path / "a.csv").write_text("ssn,,ssn\n1,2,3\n4\n")
     (tmp_path / "b.csv").write_text('"x,y"\n')
     uploads = read_upload_files(spark, str(tmp_path), "audit")
-    assert rows_of(uploads.headers, "column_names", "mask_mode") == [(["ssn", None, "ssn"], "audit"), (["x,y"], "audit")]
+    assert rows_of(uploads.headers, "column_names", "mask_mode") == [
+        (["ssn", None, "ssn"], "audit"), (["x,y"], "audit")
+    ]
     assert rows_of(uploads.rows, "row_no", "cells") == [(1, ["1", "2", "3"]), (2, ["4"])]
     with pytest.raises(Exception, match="more than 2 columns"):
         read_upload_files(spark, str(tmp_path), max_columns=2).headers.collect()
@@ -122,7 +137,9 @@ def source(tmp_path) -> Path:
     """A file whose ``ref`` column holds words at first and social security numbers further down."""
     path = tmp_path / "visits.csv"
     refs = ["box"] * 50 + ["900-12-3456"] * 100
-    path.write_text("first_name,zip,ref\n" + "".join(f"Quillon,{'NA' if n % 2 else '02134'},{ref}\n" for n, ref in enumerate(refs)))
+    path.write_text(
+        "first_name,zip,ref\n" + "".join(f"Quillon,{'NA' if n % 2 else '02134'},{ref}\n" for n, ref in enumerate(refs))
+    )
     return path
 
 

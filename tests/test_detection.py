@@ -31,7 +31,9 @@ def findings_of(spark, *columns: tuple[str, list[str], str], mode: str = "full")
         ("t", mode, number, name, types, ["keyword"], confidence, bool(types))
         for number, (name, types, confidence) in enumerate(columns, 1)
     ]
-    return small_frame(spark, rows, f"table_name string, mask_mode string, column_no int, column_name string, {FINDING_DDL}")
+    return small_frame(
+        spark, rows, f"table_name string, mask_mode string, column_no int, column_name string, {FINDING_DDL}"
+    )
 
 
 def dataset_of(spark, mode: str):
@@ -115,7 +117,9 @@ def test_the_three_standard_tables_get_their_known_scores(spark):
     ],
 )
 def test_the_first_category_in_masking_order_chooses_the_mask(spark, name, types, confidence, value, generalized, full):
-    rows, findings = small_frame(spark, [(None,), (value,)], f"{name} string"), findings_of(spark, (name, types, confidence))
+    rows, findings = small_frame(spark, [(None,), (value,)], f"{name} string"), findings_of(
+        spark, (name, types, confidence)
+    )
     assert [rows_of(mask_table(rows, findings, mode)) for mode in MODES] == [
         [(None,), (expected,)] for expected in (value, generalized, full)
     ]
@@ -157,7 +161,9 @@ def test_scores_before_and_after(spark, columns, mode, expected):
 
 
 def test_descriptions_depend_only_on_mode_and_topics(spark):
-    columns = [(name, types, "High") for name in "ab" for types in (["Name", "SSN"], ["Email"], ["Photo"], ["Unique ID"])]
+    columns = [
+        (name, types, "High") for name in "ab" for types in (["Name", "SSN"], ["Email"], ["Photo"], ["Unique ID"])
+    ]
     findings = findings_of(spark, *columns).withColumn("mask_mode", F.explode(F.lit([*MODES, "hash"])))
     wordings = rows_of(describe_actions(findings).select("mask_mode", "topics", "description").distinct())
     assert [topics for _, topics, _ in wordings] == ["SSN", "general", "all", "ID", "SSN, Name", "general", "undefined"]
@@ -165,15 +171,23 @@ def test_descriptions_depend_only_on_mode_and_topics(spark):
 
 
 def test_a_report_names_what_its_perfect_score_overlooks(spark):
-    findings = findings_of(spark, ("ssn", ["SSN"], "High"), ("device_id", ["Device ID"], "Medium"), ("pulse", [], "Low"))
-    reports = compliance_reports(dataset_of(spark, "full"), findings, "table_name", datetime(2026, 2, 1, tzinfo=timezone.utc))
+    findings = findings_of(
+        spark, ("ssn", ["SSN"], "High"), ("device_id", ["Device ID"], "Medium"), ("pulse", [], "Low")
+    )
+    reports = compliance_reports(
+        dataset_of(spark, "full"), findings, "table_name", datetime(2026, 2, 1, tzinfo=timezone.utc)
+    )
     report = reports.first()
-    assert report.summary.asDict() == {"dataset_name": "t.csv", "mode": "full", "row_count": 3, "column_count": 3, "flagged_count": 2}
+    assert report.summary.asDict() == {
+        "dataset_name": "t.csv", "mode": "full", "row_count": 3, "column_count": 3, "flagged_count": 2
+    }
     assert (report.scores.score_after, report.scores.left_unmasked) == (100, ["device_id"])
     assert [column.mask_action for column in report.actions.columns] == ["mask_ssn", "passthrough"]
     assert "professional review" in report.disclaimer
     text = reports.select(report_text()).first()[0]
-    for part in ("2026-02-01", "Before: 85 (B)", "Change: +15", "- ssn: SSN (High, by keyword)", "Clean columns: pulse"):
+    for part in (
+        "2026-02-01", "Before: 85 (B)", "Change: +15", "- ssn: SSN (High, by keyword)", "Clean columns: pulse"
+    ):
         assert part in text
 
 

@@ -41,14 +41,18 @@ def test_distinct_patients(spark, data_dir):
 
 
 def test_match_rates(spark, data_dir):
-    pairs = side_by_side(queries.approx_match_rates(spark, data_dir), "exact_match_rates", data_dir, "column_name", "category")
+    pairs = side_by_side(
+        queries.approx_match_rates(spark, data_dir), "exact_match_rates", data_dir, "column_name", "category"
+    )
     assert len(pairs) == 210
     for row, exact in pairs:
         assert row.rate_estimate == (pytest.approx(exact["rate"], abs=0.03) if exact["rate"] else exact["rate"])
 
 
 def test_frequent_tokens(spark, data_dir):
-    reported = {(column, token): count for column, token, count in queries.approx_frequent_tokens(spark, data_dir).collect()}
+    reported = {
+        (column, token): count for column, token, count in queries.approx_frequent_tokens(spark, data_dir).collect()
+    }
     for exact in run_sql(statement("exact_token_counts"), data_dir).to_pylist():
         estimate, share = reported.pop((exact["id_column"], exact["token"]), None), exact["row_count"] / exact["total"]
         if estimate is None:
@@ -60,7 +64,9 @@ def test_frequent_tokens(spark, data_dir):
 
 def test_a_long_column_is_sampled_all_over_and_a_sparse_one_tested_whole(spark):
     rows = spark.range(200_000).selectExpr(
-        "id", "if(id < 140000, 'box', '02134') AS drifting", "CASE id % 1000 WHEN 0 THEN '02134' WHEN 1 THEN 'box' END AS sparse"
+        "id",
+        "if(id < 140000, 'box', '02134') AS drifting",
+        "CASE id % 1000 WHEN 0 THEN '02134' WHEN 1 THEN 'box' END AS sparse",
     )
     rates = [
         rows_of(estimates.sampled_match_rates(layout, "id", ["drifting", "sparse"]).where("category = 'ZIP'"))
@@ -78,6 +84,10 @@ def test_sketches_stay_within_their_bounds_on_far_more_values_than_they_hold(spa
     ((_, token, count),) = estimates.frequent_tokens(skewed).collect()
     assert (token, count) == (sha256(-1), pytest.approx(2021, abs=1000))
 
-    records = rows.selectExpr("string(id % 70000) AS patient_token", "'m' AS medication", "(2020 + id DIV 100000) || '-01' AS admissions_period")
+    records = rows.selectExpr(
+        "string(id % 70000) AS patient_token",
+        "'m' AS medication",
+        "(2020 + id DIV 100000) || '-01' AS admissions_period",
+    )
     estimated = rows_of(estimates.distinct_patients(estimates.medication_sketches(records)), "patient_estimate")
     assert len(estimated) == 3 and all(is_close(estimate, 70_000) for (estimate,) in estimated)

@@ -44,7 +44,9 @@ def test_the_classifier_beats_the_rules_and_serves_later_uploads(spark, medium_d
 
     # Made-up values under names that say nothing.
     later = uploads_of(spark, ("full", ["q1", "q2"], [["900-12-3456", "2024-05-06"]] * 5))
-    classified = ColumnClassifier.load(spark, str(tmp_path / "model")).predict(describe_columns(later, later.findings()))
+    classified = ColumnClassifier.load(spark, str(tmp_path / "model")).predict(
+        describe_columns(later, later.findings())
+    )
     assert rows_of(classified, "column_no", "predicted_category") == [(1, "SSN"), (2, "Date")]
 
 
@@ -69,7 +71,8 @@ def test_both_admission_models_rank_as_well_as_age_does(spark, medium_dir, tmp_p
     assert len(both) == len(outcomes) == len(predicted)
     tested = both[both.held_out]
     by_age, raw, masked = (
-        area_under_curve(tested[name], tested.frequent) for name in ("age_rank", "raw_probability", "masked_probability")
+        area_under_curve(tested[name], tested.frequent)
+        for name in ("age_rank", "raw_probability", "masked_probability")
     )
     assert min(raw, masked) > by_age - 0.02
     report = open_table(spark, str(tmp_path / "utility")).first()

@@ -19,13 +19,17 @@ from chartveil.rules import DEFAULT_RULES, PATTERNS
 from tests.helpers import evaluate, sha256
 
 CASES = {
-    "ssn": (masks.mask_ssn, {"900-12-3456": "XXX-XX-3456", "1a2b3c4\n": "XXX-XX-1234", "12x": "XXX-XX-XXXX", None: None}),
+    "ssn": (
+        masks.mask_ssn, {"900-12-3456": "XXX-XX-3456", "1a2b3c4\n": "XXX-XX-1234", "12x": "XXX-XX-XXXX", None: None}
+    ),
     "phone": (
         masks.mask_phone,
         {"555-010-0199 x12": "###-###-9912", "unlisted": "###-###-####", "５５５０": "###-###-####", None: None},
     ),
     "year": (masks.year_from_text, {"3/7/1984": "1984", "01192020": "1920", "1899-01-01": "REDACTED", None: None}),
-    "initial": (masks.name_initial, {"\tada": "A***", "ßeta": "SS***", "\U0001f600x": "\U0001f600***", "  ": "***", None: None}),
+    "initial": (
+        masks.name_initial, {"\tada": "A***", "ßeta": "SS***", "\U0001f600x": "\U0001f600***", "  ": "***", None: None}
+    ),
     "redact": (masks.redact, {"": "REDACTED", None: None}),
     "zip": (masks.zip_prefix, {"02134-0001": "021", "9": "9", None: None}),
     "prefix": (masks.mask_keep_prefix, {"ada": "a***", " a": " ***", "": "***", None: None}),
@@ -46,10 +50,13 @@ def test_text_function(spark, name):
 
 
 @pytest.mark.parametrize(
-    ("column_name", "expected"), [("City", "Salem"), ("town", "Salem"), ("city_address", "REDACTED"), ("county", "REDACTED")]
+    ("column_name", "expected"),
+    [("City", "Salem"), ("town", "Salem"), ("city_address", "REDACTED"), ("county", "REDACTED")],
 )
 def test_only_cities_stay_readable(spark, column_name, expected):
-    assert evaluate(spark, lambda value: masks.generalize_geo(value, F.lit(column_name)), [" Salem", None]) == [expected, None]
+    assert evaluate(
+        spark, lambda value: masks.generalize_geo(value, F.lit(column_name)), [" Salem", None]
+    ) == [expected, None]
 
 
 def test_dates_keep_their_calendar_year_and_month(spark):
@@ -89,7 +96,10 @@ def test_any_substring_of_a_name_is_a_keyword_hit(spark):
 _ALPHABET = "0123456789٣７-./() +@_%aZé½:htps\t\n\x1c\xa0\u0301"
 _SHAPED = st.one_of(*(st.from_regex(pattern, fullmatch=True, alphabet=_ALPHABET) for pattern in PATTERNS.values()))
 _NEARLY_SHAPED = st.builds(
-    lambda text, cut, extra: text[:cut] + extra + text[cut + 1 :], _SHAPED, st.integers(0, 16), st.text(_ALPHABET, max_size=2)
+    lambda text, cut, extra: text[:cut] + extra + text[cut + 1 :],
+    _SHAPED,
+    st.integers(0, 16),
+    st.text(_ALPHABET, max_size=2),
 )
 
 

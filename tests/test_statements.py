@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from chartveil.plans.catalog import all_queries
 from chartveil.plans.statements import has_statement, statement
-from tests.helpers import assert_same_table, plan_of, run_sql
+from tests.helpers import assert_same_table, plan_of, run_sql, settings
 
 QUERIES = all_queries()
 
@@ -18,6 +21,16 @@ PARTLY_STATED = {
 }
 STATED = sorted([*filter(has_statement, QUERIES), *PARTLY_STATED])
 
+# These queries publish under the same catalog names, so they must not run at the same time.
+SHARE_ZONES = """
+    append_medical_records load_and_publish load_insurance load_medical_records load_patients load_typed
+    merge_patient_changes publish_zone refresh_masked_records stream_masked_patients stream_masked_records
+    token_crosswalk_upsert
+""".split()
+
+# The data folders and their settings. Without broadcasts, the awkward tables take the paths that large ones take.
+FOLDERS = {"small_dir": {}, "odd_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"}, "empty_dir": {}}
+
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
@@ -29,16 +42,16 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_same_table(result.select(*expected.column_names) if name in PARTLY_STATED else result, expected)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_ordinary_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_without_broadcast(spark, odd_dir, no_broadcast, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module", params=FOLDERS)
+def checks(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected checks on one data folder, started side by side because each keeps only one core busy."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    names = [case["name"] for case in cases if case["checks"] == request.param]
+    with settings(spark, FOLDERS[request.param]), ThreadPoolExecutor(3) as pool, ThreadPoolExecutor(1) as in_turn:
+        yield {name: (in_turn if name in SHARE_ZONES else pool).submit(check, spark, name, data_dir) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_a_query_returns_what_its_statement_does(checks, name):
+    checks[name].result()

@@ -36,7 +36,9 @@ def test_a_label_is_appended_once(spark, tmp_path):
 def test_a_write_without_its_marker_does_not_count(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     table.replace(changes(spark, (1, "kept", None)))
-    unfinished = changes(spark, (2, "half", None)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished = changes(spark, (2, "half", None)).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
     unfinished.parquet(str(tmp_path / "00000002-0abc-whole"))
     assert content(table) == [(1, "kept")]
 

@@ -34,7 +34,9 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def first_forms(spark):
-    return small_frame(spark, [(1, datetime(2025, 11, 1), "Ada", "box"), (2, datetime(2025, 12, 31), "NA", "box")], FORMS)
+    return small_frame(
+        spark, [(1, datetime(2025, 11, 1), "Ada", "box"), (2, datetime(2025, 12, 31), "NA", "box")], FORMS
+    )
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +44,9 @@ def findings(first_forms):
     return scan_datasets([Dataset("forms", first_forms, "form_no", ["form_no", "submitted_at"])])
 
 
-def test_forms_are_masked_by_the_stored_findings_and_a_repeated_replay_adds_nothing(spark, tmp_path, first_forms, findings):
+def test_forms_are_masked_by_the_stored_findings_and_a_repeated_replay_adds_nothing(
+    spark, tmp_path, first_forms, findings
+):
     forms = first_forms.union(small_frame(spark, [(3, None, "Bo", SSN)], FORMS))
     job = FormMasking(findings, str(tmp_path))
     for _ in range(2):
@@ -81,7 +85,10 @@ def test_an_older_change_neither_overwrites_nor_revives(spark, warehouse, delive
             | {"changed_at": datetime(2026, 1, day)}
             for key, kind, name in changes
         )
-        deliver(sparse_frame(spark, schemas.PATIENT_CHANGES_DDL, rows), lambda feed: maintain_masked_patients(feed, warehouse))
+        deliver(
+            sparse_frame(spark, schemas.PATIENT_CHANGES_DDL, rows),
+            lambda feed: maintain_masked_patients(feed, warehouse),
+        )
 
     send(20, (1, "delete", None), (2, "insert", "New"), (3, "delete", None))
     send(1, (1, "update", "Stale"), (2, "update", "Stale"))
@@ -104,9 +111,13 @@ def test_each_batch_of_admissions_sees_the_register_of_its_time(spark, warehouse
     ]
 
 
-def test_late_rows_with_low_numbers_displace_the_sample_also_after_a_failed_batch(spark, tmp_path, deliver, monkeypatch):
+def test_late_rows_with_low_numbers_displace_the_sample_also_after_a_failed_batch(
+    spark, tmp_path, deliver, monkeypatch
+):
     def rows(numbers: range, value: str):
-        return small_frame(spark, [(upload, number, [value]) for upload in (1, 99) for number in numbers], schemas.UPLOAD_ROWS_DDL)
+        return small_frame(
+            spark, [(upload, number, [value]) for upload in (1, 99) for number in numbers], schemas.UPLOAD_ROWS_DDL
+        )
 
     job = UploadScores(uploads_of(spark, ("full", ["ref"], []), ("full", ["ssn"], [])).headers, str(tmp_path))
     deliver(rows(range(100, 200), SSN), job)

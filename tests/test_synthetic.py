@@ -19,7 +19,9 @@ COUNT = 20_000
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    return {name: rows.toArrow().to_pydict() for name, rows in SyntheticRegister(spark, COUNT, as_of=AS_OF).tables().items()}
+    return {
+        name: rows.toArrow().to_pydict() for name, rows in SyntheticRegister(spark, COUNT, as_of=AS_OF).tables().items()
+    }
 
 
 def assert_shares(values, expected: dict | int) -> None:
@@ -29,7 +31,9 @@ def assert_shares(values, expected: dict | int) -> None:
     if isinstance(expected, int):
         assert len(counts) == expected
         expected = dict.fromkeys(counts, 1 / expected)
-    assert counts == {value: pytest.approx(total * share, abs=4.5 * (total * share) ** 0.5) for value, share in expected.items()}
+    assert counts == {
+        value: pytest.approx(total * share, abs=4.5 * (total * share) ** 0.5) for value, share in expected.items()
+    }
 
 
 def assert_shaped(values, pattern: str) -> None:
@@ -84,5 +88,7 @@ def test_a_stand_in_is_as_large_as_the_register_and_is_exported(spark, odd_dir,
     rows = getattr(queries, f"synth_{name}")(spark, odd_dir, str(tmp_path))
     written = csv_files(commits.latest(spark, str(tmp_path / name)))
     assert all(records[0] == rows.columns for records in written)
-    assert sorted(row for records in written for row in records[1:]) == sorted(list(map(str, row)) for row in rows.collect())
+    assert sorted(row for records in written for row in records[1:]) == sorted(
+        list(map(str, row)) for row in rows.collect()
+    )
     assert rows.select("patient_id").distinct().count() == len(PATIENT_IDS)

@@ -73,7 +73,9 @@ def test_the_crosswalk_is_the_same_for_overlapping_and_repeated_batches(warehous
     for ids in ([2], [1, 2, 3, 4], [2]):
         in_batch = F.col("upload_id").isin(ids)
         crosswalk.merge(uploads.where(in_batch), findings.where(in_batch))
-    assert rows_of(warehouse.raw.read("token_crosswalk"), "raw_identifier", "token", "upload_count", "first_upload_id") == [
+    assert rows_of(
+        warehouse.raw.read("token_crosswalk"), "raw_identifier", "token", "upload_count", "first_upload_id"
+    ) == [
         ("A-1", sha256("A-1"), 2, 1),
         ("A-2", sha256("A-2"), 1, 1),
     ]

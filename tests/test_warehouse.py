@@ -17,7 +17,7 @@ from tests.helpers import Stop, csv_files, files_under, lines_of, rows_of, sha25
 
 
 def patient_line(patient_id: object, first_name: str = "Ada", state: str = "OH") -> str:
-    return f"{patient_id},{first_name},Quill,900-12-3456,1984-03-07,Female,1 Heron Way,Amberlow,{state},02134,555-010-0001"
+    return f"{patient_id},{first_name},Quill,900-12-3456,1984-03-07,Female,1 Elm Way,Salem,{state},02134,555-010-0001"
 
 
 def record_line(patient_id: object, diagnosis: str) -> str:
@@ -65,7 +65,9 @@ def test_every_patient_line_is_loaded_or_quarantined_once(spark, warehouse):
 def test_an_append_continues_the_serial_and_takes_in_lines_whose_patient_came_late(spark, warehouse, patients, records):
     loading.store_table(warehouse, PATIENTS, patients)
     loading.store_table(warehouse, MEDICAL_RECORDS, records.where("record_id = 10"))
-    lines = lines_of(spark, "medical_records", {1: record_line(9, "early"), 2: record_line(1, "b"), 3: record_line("", "c")})
+    lines = lines_of(
+        spark, "medical_records", {1: record_line(9, "early"), 2: record_line(1, "b"), 3: record_line("", "c")}
+    )
     loading.load_table(warehouse, MEDICAL_RECORDS, lines)
     assert rows_of(warehouse.quarantine(MEDICAL_RECORDS).read(), "line_id", "reason") == [(1, "patient_id: unknown")]
 
@@ -104,7 +106,9 @@ def test_older_changes_and_reruns_of_a_load_do_not_undo_newer_changes(spark, war
 def test_a_refresh_equals_publishing_afresh_and_a_second_one_changes_nothing(spark, warehouse, patients, records):
     loading.store_table(warehouse, PATIENTS, patients)
     loading.store_table(warehouse, MEDICAL_RECORDS, records)
-    loading.store_table(warehouse, INSURANCE, sparse_frame(spark, INSURANCE.ddl, [{"insurance_id": 5, "patient_id": 2}]))
+    loading.store_table(
+        warehouse, INSURANCE, sparse_frame(spark, INSURANCE.ddl, [{"insurance_id": 5, "patient_id": 2}])
+    )
     publishing.publish(warehouse)
     changes = feed(spark, (1, 1, "update", 1, "Bo"), (2, 2, "delete", 1, None), (3, 3, "insert", 1, "Cy"))
 
@@ -142,7 +146,9 @@ def test_only_the_analysts_group_reads_analytics_and_only_the_owner_the_raw_zone
 
 def test_the_access_audit_reads_the_masked_relations_and_is_refused_the_raw_ones(spark, odd_dir):
     audit = analyst_access_control(spark, odd_dir)
-    assert rows_of(audit.where("allowed"), "zone", "rows_read") == [("analytics", 155), ("analytics", 200), ("analytics", 500)]
+    assert rows_of(audit.where("allowed"), "zone", "rows_read") == [
+        ("analytics", 155), ("analytics", 200), ("analytics", 500)
+    ]
     assert rows_of(audit.where("refusal IS NOT NULL"), "zone", "allowed") == [("raw_data", False)] * 3
     assert all("/analytics/" in path for path in spark.table("analytics.medical_records").inputFiles())
 
@@ -160,6 +166,8 @@ def test_salted_releases_join_within_and_share_nothing(spark, tmp_path, patients
 
 def test_a_migrated_release_equals_a_new_one_and_holds_no_old_token(spark, tmp_path, patients, records):
     remaining = patients.where("patient_id = 1")
-    migrated = publishing.migrate_release(view_medical_records(records, patients, token_md5), records, remaining, str(tmp_path))
+    migrated = publishing.migrate_release(
+        view_medical_records(records, patients, token_md5), records, remaining, str(tmp_path)
+    )
     assert rows_of(migrated.where("untranslated"), "record_token") == [(sha256(11),)]
     assert rows_of(open_table(spark, str(tmp_path))) == rows_of(view_medical_records(records, remaining))
