@@ -17,7 +17,7 @@ from chartveil.jobs.access import grant_analysts
 from chartveil.jobs.deidentify import deidentify_csv, findings_table, write_reports
 from chartveil.jobs.exporting import export_synthetic_register
 from chartveil.jobs.loading import land_new_files, load_account
-from chartveil.jobs.publishing import load_and_publish
+from chartveil.jobs.publishing import attach, load_and_publish
 from chartveil.jobs.uploads import UploadArchive
 from chartveil.operators.policies import PolicyEntry, apply_policy
 from chartveil.operators.reports import report_text
@@ -95,6 +95,12 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     print(*exports.values(), sep="\n")
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Query the masked relations of a warehouse, as analytics.patients and so on."""
+    attach(Warehouse(spark, args.warehouse))
+    spark.sql(args.statement).show(truncate=False)
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     query = all_queries()[args.query]
@@ -163,6 +169,10 @@ def _parser() -> ArgumentParser:
     load.add_argument("--export", metavar="FOLDER")
     load.add_argument("--analyst-group", help="the file-system group that may read the analytics zone")
 
+    sql = add("sql", _sql)
+    sql.add_argument("warehouse")
+    sql.add_argument("statement")
+
     run = add("run", _run)
     run.add_argument("data_dir")
     run.add_argument("query", nargs="?", default="deidentify_patients", choices=sorted(all_queries()), metavar="query")

@@ -42,6 +42,15 @@ def publish(warehouse: Warehouse) -> None:
         raise RuntimeError(f"{warehouse.analytics.name} holds more than the masked relations: {sorted(strays)}")
 
 
+def attach(warehouse: Warehouse) -> None:
+    """Name the published relations in a session that shares no catalog with the one that published them."""
+    for relation in MASKED_RELATIONS:
+        table = masked_table(warehouse, relation)
+        if not table.commits():
+            raise FileNotFoundError(f"nothing has been published in {table.folder}")
+        warehouse.analytics.expose(relation.name, table)
+
+
 def load_and_publish(warehouse: Warehouse, lines: DataFrame, export_dir: str) -> dict[str, str]:
     """From landed lines to CSV exports of the masked relations. Returns the folder of each export's files.
 
@@ -88,9 +97,8 @@ def refresh(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     patient is deleted. Returns those rows as ``relation_name``, ``row_token``, ``token_before`` and ``token_after``.
     """
     merged = materialize(merge_patient_changes(warehouse, changes))
-    _merge_differences(
-        warehouse, MASKED_PATIENTS, apply_policy(merged, [*MASKED_PATIENTS.policy, PolicyEntry(DELETED)])
-    )
+    remasked = apply_policy(merged, [*MASKED_PATIENTS.policy, PolicyEntry(DELETED)])
+    _merge_differences(warehouse, MASKED_PATIENTS, remasked)
     presence = merged.select(PATIENTS.key, DELETED)
     return union_all(map_together(warehouse.spark, lambda child: _relink(warehouse, child, presence), MASKED_CHILDREN))
 

@@ -39,7 +39,7 @@ def anonymity_classes(patients: DataFrame, records: DataFrame, known: Sequence[s
         .groupBy(*known, "diagnosis")
         .agg(F.count("*").alias("records"))
     )
-    classes = (
+    return (
         union_all([members.select(*known), per_diagnosis.drop("diagnosis")])
         .groupBy(*known)
         .agg(
@@ -49,7 +49,6 @@ def anonymity_classes(patients: DataFrame, records: DataFrame, known: Sequence[s
             (F.max("records") / F.sum("records")).alias("top_diagnosis_share"),
         )
     )
-    return classes
 
 
 def uniqueness(masked: DataFrame, knowledge: Mapping[str, Sequence[str]]) -> DataFrame:

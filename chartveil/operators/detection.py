@@ -26,7 +26,7 @@ def first_values(values: DataFrame, column_key: Sequence[str], order_by: str, co
     """The first ``count`` values of each column, numbered in ``sample_no``.
 
     Spark applies the limit inside each task before the shuffle, so a column of any length sends at most
-    ``count`` values per task.
+    ``count`` values per task. That holds up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
     """
     sample_no = F.row_number().over(Window.partitionBy(*column_key).orderBy(order_by))
     return values.withColumn("sample_no", sample_no).where(F.col("sample_no") <= count)

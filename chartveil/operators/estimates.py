@@ -52,9 +52,8 @@ def sampled_match_rates(
     """
     values = text_values(rows, [key], columns)
     totals = dict(values.groupBy("column_name").count().collect())
-    sizes = small_frame(
-        rows.sparkSession, [(name, totals.get(name, 1)) for name in columns], "column_name string, total bigint"
-    )
+    per_column = [(name, totals.get(name, 1)) for name in columns]
+    sizes = small_frame(rows.sparkSession, per_column, "column_name string, total bigint")
     drawn = Draws(seed, key).integer(F.col("column_name"), 1, F.col("total")) <= sample_size
     evidence = (
         values.join(F.broadcast(sizes), "column_name")

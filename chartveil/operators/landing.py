@@ -7,13 +7,14 @@ and ``csv_text``. Fields are matched to columns by position, whatever the header
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.functions.csv_fields import field_problem, split_record, typed_value
 from chartveil.functions.text import switch
-from chartveil.schemas import MEDICAL_RECORDS, RAW_TABLES, TableSpec
+from chartveil.schemas import MEDICAL_RECORDS, RAW_TABLES, Field, TableSpec
 
 MALFORMED = "malformed"
 LINE_COLUMNS = ("line_id", "file_name", "target_table", "line_no", "csv_text")
@@ -82,16 +83,10 @@ def typed_lines(lines: DataFrame, table: TableSpec) -> DataFrame:
 
 def _problems(tables: Sequence[TableSpec]) -> Column:
     """An array with the ``column_name`` and ``problem`` of each failing field of a split line."""
-    fields = F.col("fields")
-    checks = {
-        table.name: F.array(
-            *(
-                F.struct(
-                    F.lit(field.name).alias("column_name"), field_problem(F.get(fields, index), field).alias("problem")
-                )
-                for index, field in enumerate(table.fields)
-            )
-        )
-        for table in tables
-    }
-    return F.filter(switch(F.col("target_table"), checks), lambda check: F.isnotnull(check.problem))
+
+    def check(index: int, field: Field) -> Column:
+        problem = field_problem(F.get("fields", index), field)
+        return F.struct(F.lit(field.name).alias("column_name"), problem.alias("problem"))
+
+    checks = {table.name: F.array(*starmap(check, enumerate(table.fields))) for table in tables}
+    return F.filter(switch(F.col("target_table"), checks), lambda checked: F.isnotnull(checked.problem))

@@ -111,10 +111,8 @@ def residual_exposure(uploads: Uploads, findings: DataFrame, rules: RuleSet = DE
     """What masking leaves readable: flagged columns without a mask, and stray identifiers in clean columns."""
     values = uploads.values().withColumn("shaped", matches_any(normalize_text(F.col("value")), rules))
     tallies = values.groupBy(*UPLOAD_COLUMN).agg(
-        F.expr("named_struct('exposed_cells', count(*), 'first_row_no', min(row_no)) AS every"),
-        F.expr(
-            "named_struct('exposed_cells', count_if(shaped), 'first_row_no', min(if(shaped, row_no, NULL))) AS stray"
-        ),
+        F.expr("struct(count(*) AS exposed_cells, min(row_no) AS first_row_no) AS every"),
+        F.expr("struct(count_if(shaped) AS exposed_cells, min(row_no) FILTER (WHERE shaped) AS first_row_no) AS stray"),
     )
     unmasked = resolve_actions(findings.where(~F.col("mask_mode").eqNullSafe(AUDIT))).where(
         F.col("mask_action").isin(NO_ACTION, PASSTHROUGH)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.sources.tables import small_frame
 
+# The most that is broadcast, measured after decompression, and what a row costs there beyond its content.
+MAX_BROADCAST_BYTES = 256 << 20
+ROW_OVERHEAD_BYTES = 48
+
 # A key is hot when it would fill more than this part of an average shuffle partition.
 HOT_PART_OF_PARTITION = 0.25
 # Hot keys are looked for in a random sample worth about this much stored data, but of no smaller a share.
@@ -20,49 +24,35 @@ MIN_SAMPLED_ROWS = 20
 
 
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: str | Sequence[str],
-    spread_by: str | Sequence[str],
-    how: str = "left",
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
     """Give each row of ``facts`` the columns of its row in ``dimension``, which has one row per key.
 
-    The dimension is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise
-    the rows of each hot key, null included, are spread over several tasks by the hash of ``spread_by``,
-    columns that tell those rows apart, and only the dimension rows of hot keys are repeated. The result is
-    that of a plain ``left`` or ``inner`` join either way.
+    The result is always that of a plain ``left`` or ``inner`` join. How it is reached depends on the sizes,
+    small meaning within ``spark.sql.autoBroadcastJoinThreshold``:
+
+    - Small facts cannot overload a task, so they are simply joined.
+    - A small dimension is broadcast, once its real size has been measured too: Spark's estimate is that of
+      the compressed files.
+    - Otherwise the rows of each hot key, null included, are spread over several tasks by the hash of
+      ``spread_by``, a column that tells them apart. Only the dimension rows of hot keys are repeated.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
-    keys = _names(on)
-    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(dimension) <= limit:
-        return facts.join(F.broadcast(dimension), keys, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    small = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     stored = _stored_bytes(facts)
-    share = min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / max(stored, 1)))
-    slices = hot_keys(facts, keys, share) if stored > limit else {}
-    if not slices:
+    if stored <= small:
         return facts.join(dimension, keys, how)
-
-    hot = F.broadcast(small_frame(facts.sparkSession, slices.items(), "_key_hash bigint, _slices bigint"))
-    count = F.coalesce("_slices", F.lit(1))
-    # Equal keys hash alike only if they have the same type.
-    dimension_keys = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
-    spread = (
-        facts.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left")
-        .withColumn("_slice", F.pmod(F.xxhash64(*_names(spread_by)), count))
-        .drop(*hot.columns)
-    )
-    repeated = (
-        dimension.join(hot, F.xxhash64(*dimension_keys) == F.col("_key_hash"), "left")
-        .withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1)))
-        .drop(*hot.columns)
-    )
-    return spread.join(repeated, [*keys, "_slice"], how).drop("_slice")
+    if _estimated_bytes(dimension) <= small:
+        if _measured_bytes(dimension) <= MAX_BROADCAST_BYTES:
+            return facts.join(F.broadcast(dimension), keys, how)
+        dimension = dimension.hint("merge")
+    slices = hot_keys(facts, keys, min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / max(stored, 1))))
+    return _salted_join(facts, dimension, keys, spread_by, slices, how) if slices else facts.join(dimension, keys, how)
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str], fraction: float = 1.0) -> dict[int, int]:
+def hot_keys(facts: DataFrame, keys: Sequence[str], sample_share: float = 1.0) -> dict[int, int]:
     """The number of slices that each hot key needs, by the hash of the key.
 
     Shares add up to one, so there are at most ``1 / HOT_PART_OF_PARTITION`` hot keys per shuffle partition,
@@ -70,7 +60,7 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], fraction: float = 1.0) -> di
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = math.ceil(partitions / HOT_PART_OF_PARTITION)
-    sampled = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
+    sampled = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(sample_share, seed=0)
     frequent = sampled.rollup("key_hash").count().where(F.col("count") > MIN_SAMPLED_ROWS)
     counts = dict(frequent.orderBy(F.desc("count")).take(most + 1))
     total = counts.pop(None, 0)
@@ -78,14 +68,34 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], fraction: float = 1.0) -> di
     return {key: math.ceil(rows / rows_per_slice) for key, rows in counts.items() if rows > rows_per_slice}
 
 
-def _names(columns: str | Sequence[str]) -> list[str]:
-    return [columns] if isinstance(columns, str) else list(columns)
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, slices: Mapping[int, int], how: str
+) -> DataFrame:
+    hot = F.broadcast(small_frame(facts.sparkSession, slices.items(), "_key_hash bigint, _slices bigint"))
+    count = F.coalesce("_slices", F.lit(1))
+    # Equal keys hash alike only if they have the same type.
+    dimension_keys = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
+    spread = (
+        facts.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        .withColumn("_slice", F.pmod(F.xxhash64(spread_by), count))
+        .drop(*hot.columns)
+    )
+    repeated = (
+        dimension.join(hot, F.xxhash64(*dimension_keys) == F.col("_key_hash"), "left")
+        .withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1)))
+        .drop(*hot.columns)
+    )
+    return spread.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
 def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _measured_bytes(df: DataFrame) -> int:
+    return df.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES)).first()[0] or 0
+
+
 def _stored_bytes(df: DataFrame) -> int:
     """The size of everything that ``df`` reads. Spark's own estimate multiplies the sides of a join."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()

@@ -102,6 +102,5 @@ def join_integrity(
         raw_rows = masked_rows AND raw_rows = distinct_row_tokens
         AND raw_rows = joined_rows + raw_null_keys + raw_orphans
     """
-    return parts.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in parts.columns)).withColumn(
-        "intact", F.expr(intact)
-    )
+    side_by_side = parts.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in parts.columns))
+    return side_by_side.withColumn("intact", F.expr(intact))

@@ -65,9 +65,8 @@ class Uploads:
     def cells(self) -> DataFrame:
         """One row per data row and header position: ``cell_value``, null if missing, and ``stripped_value``."""
         rows = self._rows_with(self.headers.select("upload_id", "column_names"))
-        pairs = F.arrays_zip(
-            F.col("column_names").alias("column_name"), self._aligned("column_names").alias("cell_value")
-        )
+        values = self._aligned("column_names").alias("cell_value")
+        pairs = F.arrays_zip(F.col("column_names").alias("column_name"), values)
         cells = _by_position(rows, ["upload_id", "row_no"], pairs, "cell").select("*", "cell.*").drop("cell")
         return cells.withColumn("stripped_value", normalize_text(F.col("cell_value")))
 
@@ -134,8 +133,12 @@ class Uploads:
             "upload_id", "mask_mode", F.struct("column_no", "mask_action", *carried).alias("column")
         )
         without_columns = self.headers.where("size(column_names) = 0").select("upload_id", "mask_mode")
-        layout = F.sort_array(F.collect_list("column")).alias("layout")
-        return union_all([columns, without_columns]).groupBy("upload_id", "mask_mode").agg(layout)
+        layout = F.sort_array(F.collect_list("column"))
+        # With a position left out, every later column would get its neighbour's mask.
+        has_gap = F.max("column.column_no") != F.count("column")
+        gap = F.raise_error(F.format_string("the findings of upload %d do not cover each column once", "upload_id"))
+        per_upload = union_all([columns, without_columns]).groupBy("upload_id", "mask_mode")
+        return per_upload.agg(F.when(has_gap, gap).otherwise(layout).alias("layout"))
 
     def _before_and_after(self, rows: DataFrame) -> DataFrame:
         """Rows that carry their ``layout``, with their cells ``before`` and ``after`` masking."""

@@ -7,7 +7,8 @@ WITH RECURSIVE steps(step, width, length) AS (
     FROM view_patients
     UNION ALL
     SELECT *, count(*) OVER (PARTITION BY band_start, gender, prefix) >= 5
-    FROM (SELECT patient_token, birth_year, gender, zip_region, step, (floor(birth_year / width) * width)::INT AS band_start,
+    FROM (SELECT patient_token, birth_year, gender, zip_region, step,
+        (floor(birth_year / width) * width)::INT AS band_start,
                  width, if(length = 0, '', left(zip_region, length)) AS prefix
           FROM attempts JOIN steps ON step = release_round + 1 WHERE NOT released)
 )

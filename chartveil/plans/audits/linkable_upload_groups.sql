@@ -8,6 +8,7 @@ WITH RECURSIVE held AS (
     SELECT upload_id, upload_id FROM uploads
     UNION SELECT b, other FROM reach JOIN links ON a = upload_id WHERE other < b
 )
-SELECT upload_id, group_id, count(*) OVER same_group AS group_size, count(DISTINCT department) OVER same_group AS department_count
+SELECT upload_id, group_id, count(*) OVER same_group AS group_size,
+       count(DISTINCT department) OVER same_group AS department_count
 FROM (SELECT upload_id, min(other) AS group_id FROM reach GROUP BY upload_id) JOIN uploads USING (upload_id)
 WINDOW same_group AS (PARTITION BY group_id)

@@ -7,7 +7,8 @@ WITH by_name AS (
     GROUP BY ALL
 ), rates AS (
     SELECT dataset, column_no, rule_no, category, count(*) AS value_count,
-           avg((category IN shapes)::INT) FILTER (sample_no <= 50) AS in_sample, avg((category IN shapes)::INT) AS in_all
+           avg((category IN shapes)::INT) FILTER (sample_no <= 50) AS in_sample,
+           avg((category IN shapes)::INT) AS in_all
     FROM shaped_cells, pattern_rules GROUP BY ALL
 ), by_value AS (
     SELECT dataset, column_no, value_count,

@@ -9,8 +9,8 @@ WITH site_keywords AS (
     GROUP BY ALL
 ), site_shapes AS (
     SELECT dataset, column_no,
-           if(avg((regexp_full_match(plain, 'MR-[0-9]+'))::INT) >= 0.5, ['Medical Record #'], [])
-           || if(avg((regexp_full_match(plain, 'MEM[0-9]{6}'))::INT) >= 0.5, ['Health Plan ID'], []) AS shaped
+           if(avg(regexp_full_match(plain, 'MR-[0-9]+')::INT) >= 0.5, ['Medical Record #'], [])
+           || if(avg(regexp_full_match(plain, 'MEM[0-9]{6}')::INT) >= 0.5, ['Health Plan ID'], []) AS shaped
     FROM shaped_cells WHERE sample_no <= 50 GROUP BY ALL
 ), rescanned AS (
     SELECT *, coalesce(named, []) AS name_hits, by_sample || coalesce(shaped, []) AS value_hits,
@@ -18,7 +18,8 @@ WITH site_keywords AS (
            concat_ws(', ', if(name_hits <> [], 'keyword', NULL), if(value_hits <> [], 'regex', NULL)) AS new_methods,
            CASE new_methods WHEN 'keyword, regex' THEN 'High' WHEN '' THEN 'Low' ELSE 'Medium' END AS new_confidence,
            new_types <> types OR new_confidence <> confidence AS changed
-    FROM upload_findings LEFT JOIN site_names USING (dataset, column_no) LEFT JOIN site_shapes USING (dataset, column_no)
+    FROM upload_findings LEFT JOIN site_names USING (dataset, column_no)
+    LEFT JOIN site_shapes USING (dataset, column_no)
 )
 SELECT upload_id, column_no, coalesce(array_to_string(new_types, ', '), '') AS phi_types,
        new_methods AS methods, new_confidence AS confidence, new_types <> [] AS flagged, changed

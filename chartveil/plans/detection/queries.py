@@ -27,13 +27,10 @@ def read_upload_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifier categories that each column name suggests, with the number of their rule."""
-    categories = keyword_categories(F.col("column_name"), DEFAULT_RULES)
-    hits = header_columns(Inputs(spark, data_dir)["uploads"]).select(
-        *UPLOAD_COLUMN, F.explode(categories).alias("category")
-    )
-    return hits.withColumn(
-        "rule_no", F.array_position(F.lit(list(DEFAULT_RULES.keywords)), F.col("category")).cast("int")
-    )
+    category = F.explode(keyword_categories(F.col("column_name"), DEFAULT_RULES))
+    rule_no = F.array_position(F.lit(list(DEFAULT_RULES.keywords)), F.col("category")).cast("int")
+    columns = header_columns(Inputs(spark, data_dir)["uploads"])
+    return columns.select(*UPLOAD_COLUMN, category.alias("category")).withColumn("rule_no", rule_no)
 
 
 def match_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ WITH written AS (
     FROM (SELECT line_id, regexp_extract_all(csv_text || ',', '("([^"]|"")*"|[^",\r\n]*),', 1) AS fields
           FROM data_lines WHERE well_formed)
 )
-SELECT line_id, field_no, if(field LIKE '"%', replace(field[2:-2], '""', '"'), nullif(field, '')) AS field_value, 'ok' AS status
+SELECT line_id, field_no, if(field LIKE '"%', replace(field[2:-2], '""', '"'), nullif(field, '')) AS field_value,
+       'ok' AS status
 FROM written
 UNION ALL SELECT line_id, 0, NULL, 'malformed' FROM data_lines WHERE NOT well_formed

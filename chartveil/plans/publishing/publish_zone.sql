@@ -1,7 +1,9 @@
 -- uses: view_patients, view_medical_records, view_insurance
 WITH listed AS (
-    SELECT 'patients' AS relation_name, (row_number() OVER ())::INT AS column_no, column_name FROM (DESCRIBE FROM view_patients)
-    UNION ALL SELECT 'medical_records', (row_number() OVER ())::INT, column_name FROM (DESCRIBE FROM view_medical_records)
+    SELECT 'patients' AS relation_name, (row_number() OVER ())::INT AS column_no, column_name
+    FROM (DESCRIBE FROM view_patients)
+    UNION ALL SELECT 'medical_records', (row_number() OVER ())::INT, column_name
+    FROM (DESCRIBE FROM view_medical_records)
     UNION ALL SELECT 'insurance', (row_number() OVER ())::INT, column_name FROM (DESCRIBE FROM view_insurance)
 ), cells AS (
     FROM (SELECT 'patients' AS relation_name, COLUMNS(*)::VARCHAR FROM view_patients

@@ -1,6 +1,7 @@
 -- uses: upload_findings, verdicts
 WITH judged AS (
-    SELECT verdict, if(flagged, types, ['none']) AS detected FROM upload_findings JOIN verdicts USING (dataset, column_no)
+    SELECT verdict, if(flagged, types, ['none']) AS detected
+    FROM upload_findings JOIN verdicts USING (dataset, column_no)
 ), categories AS (
     SELECT verdict AS category FROM judged UNION SELECT unnest(detected) FROM judged
 )

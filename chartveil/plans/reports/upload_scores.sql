@@ -5,7 +5,8 @@ WITH tallies AS (
            coalesce(sum(value_count) FILTER (flagged), 0)::BIGINT AS flagged_cells,
            coalesce(sum(4 * ('Name' IN types)::INT + 3 * ('SSN' IN types)::INT + 2 * ('Date' IN types)::INT
                         + 2 * ('ZIP' IN types)::INT
-                        + if('Geographic' IN types AND regexp_matches(lower(column_name), 'city|town|municipality'), 3, 0)),
+                        + if('Geographic' IN types AND regexp_matches(lower(column_name), 'city|town|municipality'), 3,
+                            0)),
                     0)::INT AS generalized_points
     FROM uploads LEFT JOIN upload_findings USING (upload_id) GROUP BY upload_id
 )

@@ -1,6 +1,7 @@
 -- uses: view_patients, view_medical_records
 WITH linked AS (
-    SELECT state, admissions_period, patient_token, min(admissions_period) OVER (PARTITION BY patient_token) AS first_period
+    SELECT state, admissions_period, patient_token,
+           min(admissions_period) OVER (PARTITION BY patient_token) AS first_period
     FROM view_medical_records LEFT JOIN view_patients USING (patient_token) WHERE admissions_period IS NOT NULL
 ), months AS (
     SELECT state, admissions_period, count(*) AS record_count, count(DISTINCT patient_token) AS patient_count,

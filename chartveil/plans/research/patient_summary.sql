@@ -1,7 +1,8 @@
 -- uses: view_patients, view_medical_records, view_insurance
 WITH admissions AS (
     SELECT patient_token, birth_year, gender, zip_region, count(record_token) AS record_count,
-           count(DISTINCT diagnosis) AS diagnosis_count, min(admissions_period) AS first_period, max(admissions_period) AS last_period
+           count(DISTINCT diagnosis) AS diagnosis_count, min(admissions_period) AS first_period,
+           max(admissions_period) AS last_period
     FROM view_patients LEFT JOIN view_medical_records USING (patient_token) GROUP BY ALL
 ), cover AS (
     SELECT patient_token, count(insurance_token) AS policy_count,

@@ -27,11 +27,8 @@ def expand(sql: str) -> str:
     """``sql`` preceded by everything that it uses, directly or not, as common table expressions."""
     defined: dict[str, str] = {}
     _define_used(sql, defined)
-    if not defined:
-        return sql
-    return "WITH " + ",\n".join(
-        f"{name} AS (\n{text})" for name, text in defined.items()
-    ) + f"\nSELECT * FROM (\n{sql})"
+    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in defined.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{sql})" if defined else sql
 
 
 def _define_used(sql: str, defined: dict[str, str]) -> None:

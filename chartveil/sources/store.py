@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chartveil.functions.text import quoted
-from chartveil.sources.commits import ADDED, MERGED, WHOLE, Commit, commit, current, latest
+from chartveil.sources.commits import ADDED, MERGED, WHOLE, Commit, commit, current, finished, latest
 from chartveil.sources.tables import as_struct, small_frame, union_all
 
 DELETED = "deleted"
@@ -53,6 +53,9 @@ class StoredTable:
     def commits(self) -> list[Commit]:
         return current(self.spark, self.folder)
 
+    def has_label(self, label: str) -> bool:
+        return any(part.label == label for part in finished(self.spark, self.folder))
+
     def read(self) -> DataFrame:
         base, overlay = self._layers()
         rows = self._read(base, self.schema)

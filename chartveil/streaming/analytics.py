@@ -12,7 +12,7 @@ from chartveil.operators.changes import deciding_changes
 from chartveil.operators.policies import PolicyEntry, apply_policy
 from chartveil.operators.views import MASKED_PATIENTS, MASKED_RECORDS
 from chartveil.sources.zones import Warehouse
-from chartveil.streaming.replay import each_batch
+from chartveil.streaming.sinks import each_batch
 
 
 def append_masked_records(
@@ -29,7 +29,7 @@ def append_masked_records(
         table.append(MASKED_RECORDS.over(batch, patients()), label)
         warehouse.analytics.expose(MASKED_RECORDS.name, table)
 
-    return each_batch(records, f"{warehouse.root}/checkpoints/{MASKED_RECORDS.name}", write)
+    return each_batch(records, f"{warehouse.root}/checkpoints/{MASKED_RECORDS.name}", write, table)
 
 
 def maintain_masked_patients(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -48,4 +48,4 @@ def maintain_masked_patients(changes: DataFrame, warehouse: Warehouse) -> DataSt
         warehouse.analytics.expose(MASKED_PATIENTS.name, table)
 
     checkpoint = f"{warehouse.root}/checkpoints/{MASKED_PATIENTS.name}"
-    return each_batch(deciding_changes(masked, token, values), checkpoint, write).outputMode("update")
+    return each_batch(deciding_changes(masked, token, values), checkpoint, write, table).outputMode("update")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chartveil.functions.patterns import counts_by_category, match_counts
-from chartveil.functions.text import normalize_text
+from chartveil.functions.text import normalize_text, quoted
 from chartveil.operators.actions import mask_table
 from chartveil.operators.table_scan import text_values
 from chartveil.rules import DEFAULT_RULES, FULL, RuleSet
 from chartveil.sources.csv import null_missing
 from chartveil.sources.store import StoredTable
-from chartveil.streaming.replay import each_batch
+from chartveil.streaming.sinks import each_batch
 
 _COUNTS_DDL = """
     submitted_day date, column_name string, category string, value_count bigint, match_count bigint, alert boolean
@@ -40,7 +40,7 @@ class FormMasking:
 
     def read(self) -> DataFrame:
         """The masked forms of all finished batches."""
-        schema = ", ".join(["form_no bigint", *(f"{name} string" for name in self._columns)])
+        schema = ", ".join(["form_no bigint", *(f"{quoted(name)} string" for name in self._columns)])
         return self._findings.sparkSession.read.schema(schema).parquet(f"{self._folder}/masked")
 
 
@@ -70,4 +70,4 @@ class PatternMonitor:
             .where("match_count > 0")
             .withColumn("alert", found_clean & (F.col("match_count") >= F.col("value_count") * self._rules.threshold))
         )
-        return each_batch(daily, self._checkpoint, self.counts.merge).outputMode("update")
+        return each_batch(daily, self._checkpoint, self.counts.merge, self.counts).outputMode("update")

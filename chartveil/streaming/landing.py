@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from chartveil.operators.landing import MALFORMED, check_lines, data_lines
 from chartveil.schemas import LANDING_LINES_DDL
 from chartveil.sources.store import StoredTable
-from chartveil.streaming.replay import each_batch
+from chartveil.streaming.sinks import each_batch
 
 _FILE = ("file_name", "target_table")
 _TALLIES = {
@@ -35,7 +35,7 @@ class LandingValidation:
         self._checkpoint = f"{folder}/checkpoint"
 
     def __call__(self, lines: DataFrame) -> DataStreamWriter:
-        return each_batch(check_lines(data_lines(lines)), self._checkpoint, self._route)
+        return each_batch(check_lines(data_lines(lines)), self._checkpoint, self._route, self._batch_counts)
 
     def counts(self) -> DataFrame:
         """The lines seen so far per file: all of them, and how many were valid, invalid and malformed."""

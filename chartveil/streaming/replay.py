@@ -30,9 +30,8 @@ def replay(
     A replay that is run again with the same ``inbox`` carries on and delivers nothing twice.
     """
     spark, struct = rows.sparkSession, as_struct(schema)
-    dealt = rows.select(*struct.names).to(struct).withColumn(
-        "delivery", F.pmod(F.xxhash64(*split_by), F.lit(deliveries))
-    )
+    number = F.pmod(F.xxhash64(*split_by), F.lit(deliveries))
+    dealt = rows.select(*struct.names).to(struct).withColumn("delivery", number)
     waiting = commit(spark, dealt.write.format("parquet").partitionBy("delivery"), f"{inbox}/waiting", label="dealt")
     files.make_folder(spark, f"{inbox}/arrived")
     writer = job(spark.readStream.schema(struct).option("recursiveFileLookup", True).parquet(f"{inbox}/arrived"))
@@ -42,13 +41,3 @@ def replay(
         catch_up(writer)
     if not undelivered:
         catch_up(writer)
-
-
-def each_batch(stream: DataFrame, checkpoint_dir: str, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """A writer that calls ``write`` with every micro-batch and a label for it.
-
-    Spark repeats the last batch after a failure, under the same label. Stored tables commit a label only
-    once, which makes the output exactly-once. A checkpoint and its tables therefore belong together.
-    """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir)
-    return writer.foreachBatch(lambda batch, batch_id: write(batch, f"batch_{batch_id}"))

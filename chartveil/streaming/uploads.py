@@ -13,7 +13,7 @@ from chartveil.operators.scoring import score_datasets
 from chartveil.operators.uploads import UPLOAD_COLUMN, Uploads, header_columns
 from chartveil.rules import DEFAULT_RULES, RuleSet
 from chartveil.sources.store import StoredTable
-from chartveil.streaming.replay import each_batch
+from chartveil.streaming.sinks import each_batch
 
 _SCORES_DDL = "upload_id bigint, row_count bigint, high_count int, medium_count int, score int, grade string"
 _SAMPLES_DDL = """
@@ -42,7 +42,7 @@ class UploadScores:
         self._rules = rules
 
     def __call__(self, rows: DataFrame) -> DataStreamWriter:
-        return each_batch(rows, self._checkpoint, self._update)
+        return each_batch(rows, self._checkpoint, self._update, self.scores)
 
     def _update(self, batch: DataFrame, label: str) -> None:
         self._samples.merge(self._resample(batch), label)

@@ -23,9 +23,8 @@ BLANKS = [None, "", " ", "\t", "NA", " NA", "n/a", "null", "unknown"]
 NAMES = [
     "Ada", "ßeta", "\u2003émile", "\U0001f600x", "O'Quill, Jr.", 'the "Kid"', "back\\slash", "two\r\nlines", "Thornby"
 ]
-SSNS = [f"900-{group:02d}-1234" for group in range(40)] + [
-    "900011234", " 900-02-1234\x1f", "000-00-0000", "12x", "９００-１２-３４５６"
-]
+SSNS = [f"900-{group:02d}-1234" for group in range(40)]
+SSNS += ["900011234", " 900-02-1234\x1f", "000-00-0000", "12x", "９００-１２-３４５６"]
 PHONES = [
     "(555) 010-0001", "555.010.0002", "+1 5550100001", "555\xa0010\xa00003", "555-010-0004 x12", "(000) 000-0000", "x31"
 ]

@@ -33,6 +33,8 @@ def test_generated_files_load_without_a_rejection_also_in_two_deliveries(run, tm
     exports = run("load", tmp_path / "warehouse", "--medical-records", records, "--insurance", policies)[-3:]
     assert [len(data_rows(folder)) for folder in exports] == [40, len(data_rows(records)), 40]
     assert {row[1] for row in data_rows(exports[2])} == {sha256(number) for number in range(1, 41)}
+    linked = "SELECT count(*) AS n FROM analytics.patients JOIN analytics.insurance USING (patient_token)"
+    assert "|40 |" in run("sql", tmp_path / "warehouse", linked)
 
 
 def test_a_file_is_deidentified_under_a_sites_rules(run, tmp_path):

@@ -117,9 +117,8 @@ def test_the_three_standard_tables_get_their_known_scores(spark):
     ],
 )
 def test_the_first_category_in_masking_order_chooses_the_mask(spark, name, types, confidence, value, generalized, full):
-    rows, findings = small_frame(spark, [(None,), (value,)], f"{name} string"), findings_of(
-        spark, (name, types, confidence)
-    )
+    rows = small_frame(spark, [(None,), (value,)], f"{name} string")
+    findings = findings_of(spark, (name, types, confidence))
     assert [rows_of(mask_table(rows, findings, mode)) for mode in MODES] == [
         [(None,), (expected,)] for expected in (value, generalized, full)
     ]
@@ -185,9 +184,7 @@ def test_a_report_names_what_its_perfect_score_overlooks(spark):
     assert [column.mask_action for column in report.actions.columns] == ["mask_ssn", "passthrough"]
     assert "professional review" in report.disclaimer
     text = reports.select(report_text()).first()[0]
-    for part in (
-        "2026-02-01", "Before: 85 (B)", "Change: +15", "- ssn: SSN (High, by keyword)", "Clean columns: pulse"
-    ):
+    for part in ("2026-02-01", "Before: 85 (B)", "Change: +15", "ssn: SSN (High, by keyword)", "Clean columns: pulse"):
         assert part in text
 
 

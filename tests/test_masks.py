@@ -54,9 +54,8 @@ def test_text_function(spark, name):
     [("City", "Salem"), ("town", "Salem"), ("city_address", "REDACTED"), ("county", "REDACTED")],
 )
 def test_only_cities_stay_readable(spark, column_name, expected):
-    assert evaluate(
-        spark, lambda value: masks.generalize_geo(value, F.lit(column_name)), [" Salem", None]
-    ) == [expected, None]
+    masked = evaluate(spark, lambda value: masks.generalize_geo(value, F.lit(column_name)), [" Salem", None])
+    assert masked == [expected, None]
 
 
 def test_dates_keep_their_calendar_year_and_month(spark):

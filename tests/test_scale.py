@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import re
 from itertools import accumulate, pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from chartveil.operators import skew
 from chartveil.operators.components import connected_groups, links_by_shared_key
 from chartveil.operators.numbering import assign_serial, running_total
 from chartveil.operators.skew import lookup
 from chartveil.plans.catalog import all_queries
 from chartveil.sources.tables import small_frame
-from tests.helpers import plan_of, rows_of
+from tests.helpers import plan_of, rows_of, settings
 
 
 def largest_share(frame) -> float:
@@ -45,10 +45,14 @@ def test_a_lookup_finds_hot_keys_across_integer_widths(facts, dimension, no_broa
     assert rows_of(lookup(facts, narrow, "key", "id")) == rows_of(facts.join(narrow, "key", "left"))
 
 
-def test_a_lookup_broadcasts_only_a_small_dimension(spark, facts, dimension):
-    large = spark.range(10**9).selectExpr("id AS key")
-    assert "BroadcastHashJoin" in plan_of(lookup(facts, dimension, "key", "id"))
-    assert "Broadcast" not in plan_of(lookup(facts, large, "key", "id"))
+def test_a_lookup_broadcasts_only_what_is_small_once_decompressed(spark, facts, tmp_path, monkeypatch):
+    spark.range(100).selectExpr("id AS key", "repeat('x', 50000) AS value").coalesce(1).write.parquet(f"{tmp_path}/d")
+    dimension = spark.read.parquet(f"{tmp_path}/d")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        assert "SortMergeJoin" not in plan_of(lookup(facts, dimension, "key", "id"))
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1 << 20)
+        for rows in (facts, facts.where("key > 7")):
+            assert "SortMergeJoin" in plan_of(lookup(rows, dimension, "key", "id"))
 
 
 def test_serials_and_running_totals_follow_the_key_across_partitions(spark, many_partitions):
@@ -89,9 +93,11 @@ def test_a_shared_key_costs_one_link_per_holder(spark):
     assert rows_of(links_by_shared_key(holders, "id", ["key"])) == [(0, holder) for holder in range(1, 1500)]
 
 
-def test_detection_cuts_each_column_down_before_the_shuffle(spark, small_dir):
-    plan = plan_of(all_queries()["detect_columns"](spark, small_dir))
-    assert re.search(r"row_number\(\), 50, Partial", plan)
+@pytest.mark.parametrize(
+    ("name", "limit"), [("detect_columns", 50), ("preview", 5), ("riskiest_uploads", 3), ("top_medications", 3)]
+)
+def test_a_large_group_is_cut_down_before_the_shuffle(spark, small_dir, name, limit):
+    assert f"row_number(), {limit}, Partial" in plan_of(all_queries()[name](spark, small_dir))
 
 
 def test_masked_admissions_read_only_the_key_of_the_register(spark, small_dir):

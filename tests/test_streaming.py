@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from chartveil import schemas
 from chartveil.operators.table_scan import Dataset, scan_datasets
 from chartveil.sources.tables import small_frame
+from chartveil.sources.zones import Zone
 from chartveil.streaming.analytics import append_masked_records, maintain_masked_patients
 from chartveil.streaming.forms import FormMasking, PatternMonitor
 from chartveil.streaming.landing import LandingValidation
@@ -78,7 +79,7 @@ def test_a_line_counts_once_across_a_failed_batch_and_a_later_repeat(spark, tmp_
     assert rows_of(job.quarantine.read(), "line_id", "reason") == [(2, "patient_id: bad_integer"), (3, "malformed")]
 
 
-def test_an_older_change_neither_overwrites_nor_revives(spark, warehouse, deliver):
+def test_an_older_change_neither_overwrites_nor_revives_also_after_a_failure(spark, warehouse, deliver, monkeypatch):
     def send(day: int, *changes: tuple[int, str, str | None]) -> None:
         rows = (
             {"change_id": day * 10 + key, "patient_id": key, "change_type": kind, "first_name": name}
@@ -90,7 +91,9 @@ def test_an_older_change_neither_overwrites_nor_revives(spark, warehouse, delive
             lambda feed: maintain_masked_patients(feed, warehouse),
         )
 
-    send(20, (1, "delete", None), (2, "insert", "New"), (3, "delete", None))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Zone, "expose", stop)
+        send(20, (1, "delete", None), (2, "insert", "New"), (3, "delete", None))
     send(1, (1, "update", "Stale"), (2, "update", "Stale"))
     send(21, (3, "update", "Back"))
     assert rows_of(warehouse.analytics.read("patients"), "first_name", "patient_token") == [

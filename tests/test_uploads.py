@@ -68,6 +68,11 @@ def test_uploads_wait_for_their_findings_and_can_then_be_fetched_alone(spark, tm
     assert (fetched.columns, [list(row) for row in fetched.collect()]) == (["name", "mrn", "name"], [MASKED[2][2]])
 
 
+def test_findings_with_a_gap_are_refused_instead_of_shifting_the_masks(uploads):
+    with pytest.raises(Exception, match="do not cover each column"):
+        uploads.masked(uploads.findings().where("column_no > 1")).rows.collect()
+
+
 def test_the_crosswalk_is_the_same_for_overlapping_and_repeated_batches(warehouse, uploads):
     crosswalk, findings = TokenCrosswalk(warehouse), uploads.findings()
     for ids in ([2], [1, 2, 3, 4], [2]):

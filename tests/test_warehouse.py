@@ -9,6 +9,7 @@ import pytest
 
 from chartveil.functions.tokens import token_md5
 from chartveil.jobs import access, loading, publishing
+from chartveil.operators.changes import apply_changes
 from chartveil.operators.views import MASKED_RELATIONS, view_medical_records
 from chartveil.plans.publishing.queries import analyst_access_control
 from chartveil.schemas import INSURANCE, MEDICAL_RECORDS, PATIENT_CHANGES_DDL, PATIENTS
@@ -103,6 +104,12 @@ def test_older_changes_and_reruns_of_a_load_do_not_undo_newer_changes(spark, war
     assert rows_of(warehouse.raw.read("patients"), "patient_id", "first_name") == [(2, "New"), (3, "Ada"), (4, "Added")]
 
 
+def test_the_latest_change_decides_and_an_update_restores_a_deleted_patient(spark, patients):
+    changes = feed(spark, (1, 1, "update", 5, "Back"), (2, 1, "delete", 4, None), (3, 9, "delete", 1, None))
+    changed = apply_changes(patients, changes.union(changes))
+    assert rows_of(changed, "patient_id", "first_name") == [(1, "Back"), (2, None)]
+
+
 def test_a_refresh_equals_publishing_afresh_and_a_second_one_changes_nothing(spark, warehouse, patients, records):
     loading.store_table(warehouse, PATIENTS, patients)
     loading.store_table(warehouse, MEDICAL_RECORDS, records)
