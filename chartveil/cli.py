@@ -46,7 +46,6 @@ def _deidentify(spark: SparkSession, args: Namespace) -> None:
         row_key=args.row_key,
         rules=_rules(args),
         findings=findings_table(spark, args.findings_from).read() if args.findings_from else None,
-        multiline=not args.single_line,
     )
     print(outcome.report.select(report_text()).first()[0])
     if args.preview:
@@ -56,7 +55,7 @@ def _deidentify(spark: SparkSession, args: Namespace) -> None:
 
 def _mask_uploads(spark: SparkSession, args: Namespace) -> None:
     """Mask a folder of CSV files with different layouts into an archive. Finished files are skipped."""
-    uploads = read_upload_files(spark, args.input, args.mode, args.max_columns, multiline=not args.single_line)
+    uploads = read_upload_files(spark, args.input, args.mode, args.max_columns)
     archive = UploadArchive(spark, args.archive)
     archive.scan(uploads, _rules(args))
     archive.mask(uploads, args.waves)
@@ -73,7 +72,7 @@ def _apply_policy(spark: SparkSession, args: Namespace) -> None:
     """Mask a CSV file by a hand-written policy."""
     policy = [PolicyEntry(**entry) for entry in json.loads(args.policy.read_text("utf-8"))]
     tokenizer = salted(args.salt_file.read_text("utf-8").strip()) if args.salt_file else token_sha256
-    rows = read_csv(spark, args.input, missing_markers=(), multiline=not args.single_line)
+    rows = read_csv(spark, args.input, missing_markers=())
     print(write_csv(apply_policy(rows, policy, tokenizer), args.output))
 
 
@@ -89,7 +88,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("give the files of at least one table")
     warehouse = Warehouse(spark, args.warehouse)
     grant_analysts(warehouse, args.analyst_group)
-    lines = land_new_files(warehouse, paths, multiline=not args.single_line)
+    lines = land_new_files(warehouse, paths)
     exports = load_and_publish(warehouse, lines, args.export or f"{warehouse.root}/exports")
     load_account(warehouse).orderBy("target_table", "outcome").show(100, truncate=False)
     print(*exports.values(), sep="\n")
@@ -119,11 +118,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or this machine")
     commands = parser.add_subparsers(required=True)
 
-    reading = ArgumentParser(add_help=False)
-    reading.add_argument(
-        "--single-line", action="store_true", help="no value holds a line break, so files can be split"
-    )
-    scanning = ArgumentParser(add_help=False, parents=[reading])
+    scanning = ArgumentParser(add_help=False)
     scanning.add_argument("input", help="a CSV file, a folder or a glob")
     scanning.add_argument("--mode", choices=MODES, default=FULL)
     scanning.add_argument("--rules", type=Path, help="JSON with drop_keywords, add_keywords and add_patterns")
@@ -150,7 +145,7 @@ def _parser() -> ArgumentParser:
     export_upload.add_argument("upload_id", type=int)
     export_upload.add_argument("output")
 
-    policy = add("apply-policy", _apply_policy, reading)
+    policy = add("apply-policy", _apply_policy)
     policy.add_argument("input")
     policy.add_argument("policy", type=Path, help="a JSON list of entries with source, mask, output and options")
     policy.add_argument("output")
@@ -162,7 +157,7 @@ def _parser() -> ArgumentParser:
     generate.add_argument("--seed", type=int, default=42)
     generate.add_argument("--as-of", type=date.fromisoformat, help="the last day that occurs; today by default")
 
-    load = add("load", _load, reading)
+    load = add("load", _load)
     load.add_argument("warehouse")
     for table in RAW_TABLES:
         load.add_argument(f"--{table.name.replace('_', '-')}", metavar="PATH")

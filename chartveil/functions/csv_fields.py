@@ -34,6 +34,11 @@ def split_record(record: Column) -> Column:
     return F.transform(as_written, _unquote)
 
 
+def is_whole_record(line: Column) -> Column:
+    """Whether a line of a file is a record of its own, with every quote that it opens closed again."""
+    return ~line.contains('"') | line.rlike(_RECORD)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).when(field != "", field)

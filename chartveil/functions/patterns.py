@@ -52,17 +52,6 @@ def pattern_categories(text: Column, rules: RuleSet) -> Column:
     return labels_where({category: matches(text, pattern) for category, pattern in rules.patterns.items()})
 
 
-def match_counts(text: Column, rules: RuleSet) -> Column:
-    """Aggregate: an array with the number of matching values per pattern, in rule order."""
-    counts = F.array(*(F.count_if(matches(text, pattern)) for pattern in rules.patterns.values()))
-    return counts.cast("array<bigint>")
-
-
-def counts_by_category(counts: Column, rules: RuleSet) -> Column:
-    """Generator: one ``category`` and ``match_count`` row per entry of a ``match_counts`` array."""
-    return F.explode(F.map_from_arrays(F.lit(list(rules.patterns)), counts)).alias("category", "match_count")
-
-
 def keyword_categories(column_name: Column, rules: RuleSet) -> Column:
     """The categories with a keyword inside the lower-cased name, in rule order. A null name has none."""
     pairs = [{"category": category, "word": word} for category, words in rules.keywords.items() for word in words]

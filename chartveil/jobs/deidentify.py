@@ -46,7 +46,6 @@ def deidentify_csv(
     row_key: str | None = None,
     rules: RuleSet = DEFAULT_RULES,
     findings: DataFrame | None = None,
-    multiline: bool = True,
     name: str | None = None,
 ) -> Outcome:
     """De-identify a headered CSV file, or a folder of files with one layout.
@@ -56,7 +55,7 @@ def deidentify_csv(
     """
     check_mode(mode)
     order = row_key or _FILE_POSITION
-    rows = read_csv(spark, source, (), multiline, position_column=None if row_key else order)
+    rows = read_csv(spark, source, (), position_column=None if row_key else order)
     if row_key:
         rows = rows.withColumn(row_key, F.col(quoted(row_key)).cast("bigint"))
     name = name or source.rstrip("/").rpartition("/")[2]

@@ -21,7 +21,7 @@ from chartveil.sources.tables import union_all
 from chartveil.sources.zones import Warehouse
 
 
-def land_new_files(warehouse: Warehouse, paths: Mapping[TableSpec, str], multiline: bool = True) -> DataFrame:
+def land_new_files(warehouse: Warehouse, paths: Mapping[TableSpec, str]) -> DataFrame:
     """Add the CSV files at each table's path to the landed lines, and return all landed lines.
 
     A file is known by its path and is landed once. Line ids go on from the highest one so far.
@@ -29,7 +29,7 @@ def land_new_files(warehouse: Warehouse, paths: Mapping[TableSpec, str], multili
     landed = warehouse.landed_lines()
     earlier = landed.read()
     highest = earlier.agg(F.max("line_id")).first()[0] or 0
-    lines = land_files(warehouse.spark, paths, highest + 1, multiline)
+    lines = land_files(warehouse.spark, paths, highest + 1)
     known = earlier.select("file_name", F.lit(True).alias("known")).distinct()
     landed.append(lookup(lines, known, "file_name", spread_by="line_id").where("known IS NULL"))
     return landed.read()

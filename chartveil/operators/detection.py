@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartveil.functions.patterns import counts_by_category, keyword_categories, match_counts
+from chartveil.functions.patterns import keyword_categories, matches
 from chartveil.functions.text import labels_where, normalize_text
 from chartveil.rules import HIGH, LOW, MEDIUM, RuleSet
 
@@ -32,27 +32,38 @@ def first_values(values: DataFrame, column_key: Sequence[str], order_by: str, co
     return values.withColumn("sample_no", sample_no).where(F.col("sample_no") <= count)
 
 
-def gather_evidence(values: DataFrame, column_key: Sequence[str], order_by: str, rules: RuleSet) -> DataFrame:
-    """Per column with values: ``sample_size``, the values tested, and ``match_counts`` in pattern order."""
-    if rules.sample_size is not None:
-        values = first_values(values, column_key, order_by, rules.sample_size)
+def sample_of(values: DataFrame, column_key: Sequence[str], order_by: str, rules: RuleSet) -> DataFrame:
+    """The values that ``rules`` test."""
+    return values if rules.sample_size is None else first_values(values, column_key, order_by, rules.sample_size)
+
+
+def count_matches(values: DataFrame, column_key: Sequence[str], rules: RuleSet) -> DataFrame:
+    """The evidence for each column with values: their number, ``sample_size``, and ``match_counts`` by pattern."""
     stripped = values.select(*column_key, normalize_text(F.col("value")).alias("value"))
+    value = F.col("value")
+    counts = F.array(*(F.count_if(matches(value, pattern)) for pattern in rules.patterns.values()))
     return stripped.groupBy(*column_key).agg(
-        F.count("*").alias("sample_size"), match_counts(F.col("value"), rules).alias("match_counts")
+        F.count("*").alias("sample_size"), counts.cast("array<bigint>").alias("match_counts")
     )
 
 
-def pattern_hits(columns: DataFrame, evidence: DataFrame, column_key: Sequence[str], rules: RuleSet) -> DataFrame:
-    """One row per column and pattern with its ``match_rate``, and whether that is a ``hit``."""
+def per_pattern(evidence: DataFrame, column_key: Sequence[str], rules: RuleSet) -> DataFrame:
+    """Evidence as one row per column and pattern, with its ``match_rate`` and whether that is a ``hit``."""
     counts = F.coalesce("match_counts", F.array_repeat(F.lit(0), len(rules.patterns)))
-    per_pattern = columns.join(evidence, list(column_key), "left").select(
-        *column_key, F.zeroifnull("sample_size").alias("sample_size"), counts_by_category(counts, rules)
-    )
-    return per_pattern.select(*column_key, "category", "sample_size", "match_count").withColumns(
-        {"match_rate": F.try_divide("match_count", "sample_size"), "hit": F.col("match_count") >= _quorum(rules)}
+    entries = F.explode(F.map_from_arrays(F.lit(list(rules.patterns)), counts)).alias("category", "match_count")
+    return (
+        evidence.select(*column_key, F.zeroifnull("sample_size").alias("sample_size"), entries)
+        .select(*column_key, "category", "sample_size", "match_count")
+        .withColumn("match_rate", F.try_divide("match_count", "sample_size"))
+        .withColumn("hit", F.col("match_count") >= _quorum(rules))
     )
 
 
+def pattern_hits(columns: DataFrame, evidence: DataFrame, column_key: Sequence[str], rules: RuleSet) -> DataFrame:
+    """``per_pattern`` for all ``columns``, those without values too."""
+    return per_pattern(columns.join(evidence, list(column_key), "left"), column_key, rules)
+
+
 def judge_columns(columns: DataFrame, evidence: DataFrame, column_key: Sequence[str], rules: RuleSet) -> DataFrame:
     """``columns``, which carry a ``column_name``, with their findings and ``sample_size``.
 

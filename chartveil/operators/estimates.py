@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.functions.draws import Draws
-from chartveil.functions.patterns import counts_by_category, match_counts
 from chartveil.functions.periods import period_year
 from chartveil.functions.text import normalize_text
 from chartveil.functions.tokens import token_sha256
+from chartveil.operators.detection import count_matches, pattern_hits
 from chartveil.operators.table_scan import text_values
 from chartveil.operators.uploads import UPLOAD_COLUMN, Uploads
 from chartveil.rules import DEFAULT_RULES, RuleSet
@@ -47,31 +47,17 @@ def sampled_match_rates(
 ) -> DataFrame:
     """Each text column's match rate per pattern, from about ``sample_size`` values drawn from all over it.
 
-    Values are counted first, so that a sparse column is sampled as well as a full one. The draw is a hash
-    of the unique ``key``, which makes the estimates repeatable.
+    Values are counted first, so that a sparse column is sampled as well as a full one; one count per column
+    is broadcast. The draw is a hash of the unique ``key``, which makes the estimates repeatable.
     """
     values = text_values(rows, [key], columns)
     totals = dict(values.groupBy("column_name").count().collect())
     per_column = [(name, totals.get(name, 1)) for name in columns]
     sizes = small_frame(rows.sparkSession, per_column, "column_name string, total bigint")
     drawn = Draws(seed, key).integer(F.col("column_name"), 1, F.col("total")) <= sample_size
-    evidence = (
-        values.join(F.broadcast(sizes), "column_name")
-        .where(drawn)
-        .withColumn("value", normalize_text(F.col("value")))
-        .groupBy("column_name")
-        .agg(F.count("*").alias("examined"), match_counts(F.col("value"), rules).alias("match_counts"))
-    )
-    counts = F.coalesce("match_counts", F.array_repeat(F.lit(0), len(rules.patterns)))
-    return (
-        sizes.join(evidence, "column_name", "left")
-        .select("column_name", "examined", counts_by_category(counts, rules))
-        .selectExpr(
-            "column_name",
-            "category",
-            "match_count / examined AS rate_estimate",
-            "zeroifnull(examined) AS values_examined",
-        )
+    evidence = count_matches(values.join(F.broadcast(sizes), "column_name").where(drawn), ["column_name"], rules)
+    return pattern_hits(sizes, evidence, ["column_name"], rules).selectExpr(
+        "column_name", "category", "match_rate AS rate_estimate", "sample_size AS values_examined"
     )
 
 

@@ -114,5 +114,8 @@ def _patient_id(table: DataFrame) -> Column:
 
 def _spelled_id(text: Column) -> Column:
     """The number whose decimal text is the stripped ``text``. Signs and leading zeros spell another id."""
-    stripped = normalize_text(text)
-    return F.when(stripped.rlike(r"\A(?:0|-?[1-9][0-9]*)\z"), stripped.try_cast("bigint"))
+
+    def number(stripped: Column) -> Column:
+        return F.when(stripped.rlike(r"\A(?:0|-?[1-9][0-9]*)\z"), stripped.try_cast("bigint"))
+
+    return with_value(normalize_text(text), number)

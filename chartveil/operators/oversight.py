@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chartveil.functions.masks import date_to_month
 from chartveil.functions.patterns import matches_any
 from chartveil.functions.text import normalize_text
-from chartveil.operators.actions import NO_ACTION, PASSTHROUGH, resolve_actions
+from chartveil.operators.actions import NO_ACTION, PASSTHROUGH, apply_action, resolve_actions
 from chartveil.operators.components import connected_groups, links_by_shared_key
+from chartveil.operators.detection import count_matches, judge_columns, sample_of
 from chartveil.operators.numbering import assign_serial
 from chartveil.operators.scoring import UNSHAREABLE_GRADES, column_points, score_after_deducting, score_datasets
 from chartveil.operators.skew import lookup
@@ -126,11 +127,23 @@ def residual_exposure(uploads: Uploads, findings: DataFrame, rules: RuleSet = DE
     return exposed.select(*UPLOAD_COLUMN, "column_name", "exposure", "tally.*").where("exposed_cells > 0")
 
 
-def rescan_masked(masked: Uploads, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
-    """Findings for masked uploads from their values alone, with the ``measured_score`` of each upload."""
+def findings_after_masking(uploads: Uploads, findings: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+    """What the masked uploads show by their values alone, with the ``measured_score`` of each upload.
+
+    A mask neither fills a missing cell nor blanks a value, so the sample of a masked column is its sample,
+    masked. Cells that the rescan would not look at are therefore not masked for it.
+    """
+    actions = resolve_actions(findings).select(*UPLOAD_COLUMN, "mask_action", "mask_mode")
+    masked = apply_action(F.col("value"), F.col("mask_action"), F.col("mask_mode"))
+    sample = sample_of(uploads.values(), UPLOAD_COLUMN, "row_no", rules).join(actions, list(UPLOAD_COLUMN), "left")
+    evidence = count_matches(sample.withColumn("value", masked), UPLOAD_COLUMN, rules)
     deductions = F.sum(column_points()).over(Window.partitionBy("upload_id"))
-    findings = masked.findings(rules.values_only()).withColumn("deductions", deductions)
-    return findings.withColumn("measured_score", score_after_deducting(F.col("deductions"))).drop("deductions")
+    return (
+        judge_columns(uploads.columns(), evidence, UPLOAD_COLUMN, rules.values_only())
+        .withColumn("deductions", deductions)
+        .withColumn("measured_score", score_after_deducting(F.col("deductions")))
+        .drop("deductions")
+    )
 
 
 def linkable_groups(uploads: Uploads, findings: DataFrame) -> DataFrame:

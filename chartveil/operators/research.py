@@ -21,7 +21,7 @@ def monthly_admissions(records: DataFrame, patients: DataFrame) -> DataFrame:
     first_period = F.min("admissions_period").over(Window.partitionBy("patient_token"))
     visits = _visit_months(records).withColumn("is_first", F.col("admissions_period") == first_period)
     months = (
-        visits.join(patients.select("patient_token", "state"), "patient_token", "left")
+        visits.join(_packed(patients).select("patient_token", "state"), "patient_token", "left")
         .groupBy("state", "admissions_period")
         .agg(
             F.sum("record_count").alias("record_count"),
@@ -36,13 +36,13 @@ def monthly_admissions(records: DataFrame, patients: DataFrame) -> DataFrame:
 
 def return_visit_rates(records: DataFrame, patients: DataFrame, within_months: int = 3) -> DataFrame:
     """Per month and birth decade: how many admitted patients came back in one of the following months."""
-    visits = _visit_months(records.where("patient_token IS NOT NULL")).withColumn(
-        "month", month_number(F.col("admissions_period"))
-    )
+    decades = _packed(patients).select("patient_token", decade(F.col("birth_year")).alias("birth_decade"))
+    month = month_number(F.col("admissions_period"))
+    visits = _visit_months(records.where("patient_token IS NOT NULL")).withColumn("month", month)
     gap = F.lead("month").over(Window.partitionBy("patient_token").orderBy("month")) - F.col("month")
     return (
         visits.withColumn("returned", gap <= within_months)
-        .join(patients.select("patient_token", decade(F.col("birth_year")).alias("birth_decade")), "patient_token")
+        .join(decades, "patient_token")
         .groupBy("admissions_period", "birth_decade")
         .agg(F.count("*").alias("patient_count"), F.count_if("returned").alias("returned_count"))
         .withColumn("return_rate", F.expr("returned_count / patient_count"))
@@ -50,10 +50,15 @@ def return_visit_rates(records: DataFrame, patients: DataFrame, within_months: i
 
 
 def _visit_months(records: DataFrame) -> DataFrame:
-    dated = records.where("admissions_period IS NOT NULL")
+    dated = _packed(records.where("admissions_period IS NOT NULL"))
     return dated.groupBy("patient_token", "admissions_period").agg(F.count("*").alias("record_count"))
 
 
+def _packed(relation: DataFrame) -> DataFrame:
+    """The relation with its hex patient token as bytes, which halves the key that is shuffled."""
+    return relation.withColumn("patient_token", F.to_binary("patient_token", F.lit("hex")))
+
+
 def patient_summary(patients: DataFrame, records: DataFrame, policies: DataFrame) -> DataFrame:
     """One row per patient with their admissions and insurance summed up."""
     admissions = (
@@ -119,7 +124,7 @@ def insurer_at_admission(records: DataFrame, policies: DataFrame) -> DataFrame:
 def top_medications(records: DataFrame, per_diagnosis: int = 3) -> DataFrame:
     """The medications given to the most patients for each diagnosis."""
     usage = (
-        records.where("patient_token IS NOT NULL AND diagnosis IS NOT NULL AND medication IS NOT NULL")
+        _packed(records.where("patient_token IS NOT NULL AND diagnosis IS NOT NULL AND medication IS NOT NULL"))
         .groupBy("diagnosis", "medication")
         .agg(F.count_distinct("patient_token").alias("patient_count"), F.count("*").alias("record_count"))
     )

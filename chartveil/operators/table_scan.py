@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from chartveil.functions.text import as_text, missing_to_null, quoted
-from chartveil.operators.detection import gather_evidence, judge_columns
+from chartveil.operators.detection import count_matches, judge_columns, sample_of
 from chartveil.rules import DEFAULT_RULES, RuleSet
 from chartveil.sources.tables import small_frame, union_all
 
@@ -101,7 +101,7 @@ def _evidence(
     values = rows.select("_position", F.posexplode(texts).alias("index", "value")).where(
         F.isnotnull(missing_to_null(dataset.missing_markers)(F.col("value")))
     )
-    return gather_evidence(values, ["index"], "_position", rules).select(
+    return count_matches(sample_of(values, ["index"], "_position", rules), ["index"], rules).select(
         F.lit(dataset.name).alias("table_name"),
         F.get(F.lit(list(fields)).cast("array<int>"), "index").alias("column_no"),
         "sample_size",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartveil.functions.patterns import pattern_categories
 from chartveil.functions.text import MISSING_MARKERS, missing_to_null, normalize_text
 from chartveil.operators.actions import TOKEN_ACTIONS, apply_action, resolve_actions
-from chartveil.operators.detection import FINDING_DDL, first_values, gather_evidence, judge_columns
+from chartveil.operators.detection import FINDING_DDL, count_matches, first_values, judge_columns, sample_of
 from chartveil.operators.skew import lookup
 from chartveil.rules import DEFAULT_RULES, RuleSet
 from chartveil.sources.tables import union_all
@@ -65,10 +65,13 @@ class Uploads:
     def cells(self) -> DataFrame:
         """One row per data row and header position: ``cell_value``, null if missing, and ``stripped_value``."""
         rows = self._rows_with(self.headers.select("upload_id", "column_names"))
-        values = self._aligned("column_names").alias("cell_value")
-        pairs = F.arrays_zip(F.col("column_names").alias("column_name"), values)
-        cells = _by_position(rows, ["upload_id", "row_no"], pairs, "cell").select("*", "cell.*").drop("cell")
-        return cells.withColumn("stripped_value", normalize_text(F.col("cell_value")))
+        value = missing_to_null(self.missing_markers)(F.try_element_at("cells", "column_no"))
+        return (
+            _by_position(rows, ["upload_id", "row_no", "cells"], F.col("column_names"), "column_name")
+            .withColumn("cell_value", value)
+            .withColumn("stripped_value", normalize_text(F.col("cell_value")))
+            .drop("cells")
+        )
 
     def with_row_counts(self) -> DataFrame:
         """The headers with the ``row_count`` of each upload."""
@@ -87,7 +90,7 @@ class Uploads:
         return stripped.select("upload_id", "row_no", "column_no", category.alias("category"))
 
     def evidence(self, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
-        return gather_evidence(self.values(), UPLOAD_COLUMN, "row_no", rules)
+        return count_matches(sample_of(self.values(), UPLOAD_COLUMN, "row_no", rules), UPLOAD_COLUMN, rules)
 
     def findings(self, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
         """The findings for every header position, also of uploads without rows."""
@@ -141,19 +144,15 @@ class Uploads:
         return per_upload.agg(F.when(has_gap, gap).otherwise(layout).alias("layout"))
 
     def _before_and_after(self, rows: DataFrame) -> DataFrame:
-        """Rows that carry their ``layout``, with their cells ``before`` and ``after`` masking."""
-        mode = F.col("mask_mode")
+        """Rows that carry their ``layout``, with one cell per column ``before`` and ``after`` masking."""
+        cells, mode, unless_missing = F.col("cells"), F.col("mask_mode"), missing_to_null(self.missing_markers)
+        before = F.transform("layout", lambda _, index: unless_missing(F.get(cells, index)))
         after = F.zip_with("before", "layout", lambda text, column: apply_action(text, column.mask_action, mode))
-        return rows.withColumn("before", self._aligned("layout")).withColumn("after", after)
+        return rows.withColumn("before", before).withColumn("after", after)
 
     def _rows_with(self, per_upload: DataFrame) -> DataFrame:
         return lookup(self.rows, per_upload, "upload_id", spread_by="row_no", how="inner")
 
-    def _aligned(self, header: str) -> Column:
-        """A row's cells, cut or filled up to the length of the array ``header``, with missing ones null."""
-        cells, unless_missing = F.col("cells"), missing_to_null(self.missing_markers)
-        return F.transform(header, lambda _, index: unless_missing(F.get(cells, index)))
-
 
 def header_columns(headers: DataFrame) -> DataFrame:
     """One row per header position. Repeated and null names stay separate columns."""

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from chartveil.operators import anonymity
 from chartveil.operators.actions import mask_table
+from chartveil.operators.policies import apply_policy
 from chartveil.operators.table_scan import scan_table
+from chartveil.operators.views import MASKED_PATIENTS, MASKED_RECORDS
 from chartveil.plans.inputs import Inputs
 from chartveil.rules import FULL, GENERALIZE
 from chartveil.schemas import PATIENTS
@@ -17,7 +19,12 @@ from chartveil.sources.tables import union_all
 def anonymity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every group of look-alikes, and whether its diagnoses give its members away."""
     inputs = Inputs(spark, data_dir)
-    return anonymity.anonymity_classes(inputs.masked_patients(), inputs.masked_records())
+    # No token comes out, so the ids stand in for their tokens and spare the join the hashing and long keys.
+    patients, records = (
+        apply_policy(inputs[relation.name], relation.policy, tokenizer=lambda key: key)
+        for relation in (MASKED_PATIENTS, MASKED_RECORDS)
+    )
+    return anonymity.anonymity_classes(patients, records)
 
 
 def policy_risk_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

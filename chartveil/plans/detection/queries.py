@@ -91,5 +91,5 @@ def detect_custom_rules(spark: SparkSession, data_dir: str, rules: RuleSet = SIT
 def detect_values_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """What still looks identifying in the masked uploads, judged by values alone."""
     uploads = Inputs(spark, data_dir).uploads()
-    rescanned = oversight.rescan_masked(uploads.masked(uploads.findings()))
+    rescanned = oversight.findings_after_masking(uploads, uploads.findings())
     return flatten_findings(rescanned).select(*UPLOAD_COLUMN, "phi_types", "confidence", "flagged", "measured_score")

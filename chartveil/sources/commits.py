@@ -8,6 +8,7 @@ stopped job leaves behind is ignored. Nothing is overwritten or deleted. A folde
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -15,15 +16,17 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from chartveil.sources import files
 
+# What a commit holds: everything; new rows; changed rows; or all rows changed since the first merge.
 WHOLE = "whole"
 ADDED = "added"
 MERGED = "merged"
+FOLDED = "folded"
 
-_NAME = re.compile(rf"(\d+)-[0-9a-f]+-({WHOLE}|{ADDED}|{MERGED})(?:-(\w+))?", re.ASCII)
+_NAME = re.compile(rf"(\d+)-[0-9a-f]+-({WHOLE}|{ADDED}|{MERGED}|{FOLDED})(?:-(\w+))?", re.ASCII)
 
 
 class Commit(NamedTuple):
-    """One finished write. A ``WHOLE`` commit replaces all earlier ones; the other kinds build on them."""
+    """One finished write."""
 
     number: int
     kind: str
@@ -39,10 +42,19 @@ def finished(spark: SparkSession, folder: str) -> list[Commit]:
 
 
 def current(spark: SparkSession, folder: str) -> list[Commit]:
-    """The commits that make up the present content: the newest whole one and those after it."""
-    commits = finished(spark, folder)
-    start = max((index for index, commit in enumerate(commits) if commit.kind == WHOLE), default=0)
-    return commits[start:]
+    """The commits that make up the present content, oldest first."""
+    live: list[Commit] = []
+    for done in finished(spark, folder):
+        if done.kind == WHOLE:
+            live = []
+        elif done.kind == FOLDED:
+            live = before_merges(live)
+        live.append(done)
+    return live
+
+
+def before_merges(commits: list[Commit]) -> list[Commit]:
+    return list(takewhile(lambda done: done.kind in (WHOLE, ADDED), commits))
 
 
 def latest(spark: SparkSession, folder: str) -> str:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartveil.functions.csv_fields import is_whole_record
 from chartveil.functions.text import MISSING_MARKERS, missing_to_null, quoted
 from chartveil.sources import commits
 
@@ -19,24 +20,19 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-READ_OPTIONS = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
+_READ_OPTIONS = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
 _WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    missing_markers: Sequence[str] = MISSING_MARKERS,
-    multiline: bool = True,
-    position_column: str | None = None,
+    spark: SparkSession, path: str, missing_markers: Sequence[str] = MISSING_MARKERS, position_column: str | None = None
 ) -> DataFrame:
     """A CSV file, an export, or files with one header, with every field as text and missing markers as null.
 
-    Files whose values may hold line breaks cannot be split, so each is read by one task. Pass
-    ``multiline=False`` to read a large file without such values in parallel. ``position_column`` names
-    an added column that sorts the rows into file order.
+    ``position_column`` names an added column that sorts the rows into file order.
     """
-    reader, path = spark.read.options(**READ_OPTIONS, multiLine=multiline), commits.latest_or_same(spark, path)
+    path = commits.latest_or_same(spark, path)
+    reader = reader_for(spark, path)
     rows = reader.csv(path)
     if len(rows.inputFiles()) > 1:
         # By default Spark reads all files by the first header, which could put identifiers in a clean column.
@@ -47,6 +43,19 @@ def read_csv(
     return null_missing(rows, names, missing_markers)
 
 
+def reader_for(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader that shares the large files at ``path`` among many tasks, if it safely can.
+
+    A file with line breaks inside its values has to be read from its start by one task. Where a file is large
+    enough for that to matter, a parallel scan of the lines finds out whether there are any.
+    """
+    lines = spark.read.text(path)
+    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    all_small = lines.where(F.col("_metadata.file_size") > split_size).isEmpty()
+    whole_files = all_small or not lines.where(~is_whole_record(F.col("value"))).isEmpty()
+    return spark.read.options(**_READ_OPTIONS, multiLine=whole_files)
+
+
 def file_position() -> Column:
     """For rows just read from files: a value that sorts them by file, and within a file as they are stored."""
     return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
@@ -69,5 +78,5 @@ def write_csv(rows: DataFrame, folder: str) -> str:
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
     """What the present export in ``folder`` holds, as text unless a ``schema`` is given."""
-    reader = spark.read.options(**READ_OPTIONS, multiLine=True, lineSep="\n")
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=True, lineSep="\n")
     return reader.csv(commits.latest(spark, folder), schema=schema)

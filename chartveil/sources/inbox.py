@@ -13,16 +13,14 @@ from chartveil.operators.uploads import Uploads
 from chartveil.rules import FULL, check_mode
 from chartveil.schemas import TableSpec
 from chartveil.sources.commits import latest_or_same
-from chartveil.sources.csv import READ_OPTIONS, file_position
+from chartveil.sources.csv import file_position, reader_for
 from chartveil.sources.tables import union_all
 
 # With a null marker that no file holds, the reader tells a quoted empty field from an absent one.
-_RECORD_OPTIONS = {**READ_OPTIONS, "header": False, "nullValue": "\x00", "columnNameOfCorruptRecord": "broken"}
+_RECORD_OPTIONS = {"header": False, "nullValue": "\x00", "columnNameOfCorruptRecord": "broken"}
 
 
-def land_files(
-    spark: SparkSession, paths: Mapping[TableSpec, str], first_line_id: int = 1, multiline: bool = True
-) -> DataFrame:
+def land_files(spark: SparkSession, paths: Mapping[TableSpec, str], first_line_id: int = 1) -> DataFrame:
     """The records of the headered CSV files at each table's path, as landed lines.
 
     Lines are numbered from ``first_line_id`` by file and position, so the same files always get the same
@@ -31,7 +29,7 @@ def land_files(
     landed = []
     for table, path in paths.items():
         fields = (F.expr(f"""coalesce('"' || replace({name}, '"', '""') || '"', '')""") for name in table.field_names)
-        records = _read_records(spark, path, [*table.field_names, "broken"], multiline)
+        records = _read_records(spark, path, [*table.field_names, "broken"])
         landed.append(
             records.select(
                 file_position().alias("position"),
@@ -43,16 +41,14 @@ def land_files(
     return lines.select("line_id", "file_name", "target_table", "line_no", "csv_text")
 
 
-def read_upload_files(
-    spark: SparkSession, path: str, mode: str = FULL, max_columns: int = 256, multiline: bool = True
-) -> Uploads:
+def read_upload_files(spark: SparkSession, path: str, mode: str = FULL, max_columns: int = 256) -> Uploads:
     """Headered CSV files of any layouts as uploads to be treated in ``mode``.
 
     An ``upload_id`` is a hash of the file's path, so it stays the same when more files arrive. A header of
     more than ``max_columns`` names fails the job.
     """
     names = [f"c{index}" for index in range(max_columns + 1)]
-    records = _read_records(spark, path, names, multiline)
+    records = _read_records(spark, path, names)
     width = "coalesce(array_max(transform(cells, (cell, index) -> if(cell IS NULL, NULL, index + 1))), 0)"
     cells = records.select(
         file_position().alias("position"),
@@ -73,9 +69,10 @@ def read_upload_files(
     return Uploads(headers, lines.where("line_no > 1").selectExpr("upload_id", "line_no - 1 AS row_no", "cells"))
 
 
-def _read_records(spark: SparkSession, path: str, names: Sequence[str], multiline: bool) -> DataFrame:
-    reader = spark.read.options(**_RECORD_OPTIONS, multiLine=multiline)
-    return reader.csv(latest_or_same(spark, path), schema=", ".join(f"{name} string" for name in names))
+def _read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    path = latest_or_same(spark, path)
+    schema = ", ".join(f"{name} string" for name in names)
+    return reader_for(spark, path).options(**_RECORD_OPTIONS).csv(path, schema=schema)
 
 
 def _number_lines(records: DataFrame, first_line_id: int = 1) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chartveil.functions.text import quoted
-from chartveil.sources.commits import ADDED, MERGED, WHOLE, Commit, commit, current, finished, latest
+from chartveil.sources import commits
+from chartveil.sources.commits import ADDED, FOLDED, MERGED, WHOLE, Commit
 from chartveil.sources.tables import as_struct, small_frame, union_all
 
 DELETED = "deleted"
@@ -20,11 +21,12 @@ class StoredTable:
     """A table with a declared schema. It reads as empty until something is written to it.
 
     A table with a ``key`` also takes merges. A merge writes only the changed rows, and readers lay them over
-    the rest. After ``max_merges`` of them the table is written whole again, which keeps reading cheap.
+    the rest. More than ``max_merges`` are folded into one, so the cost of writing follows the changes and
+    never the size of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str] = (), max_merges: int = 32
+        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str] = (), max_merges: int = 16
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -47,28 +49,29 @@ class StoredTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         self._write(changes, self._change_schema, MERGED, label)
-        if len(self._layers()[1]) > self.max_merges:
-            self.replace(self.read())
+        _, overlay = self._layers()
+        if len(overlay) > self.max_merges:
+            self._write(self._newest(overlay), self._change_schema, FOLDED)
+
+    def compact(self) -> None:
+        """Write the table whole again. Reading then needs no join, and deleted rows are in no current file."""
+        self.replace(self.read())
 
     def commits(self) -> list[Commit]:
-        return current(self.spark, self.folder)
+        return commits.current(self.spark, self.folder)
 
     def has_label(self, label: str) -> bool:
-        return any(part.label == label for part in finished(self.spark, self.folder))
+        return any(part.label == label for part in commits.finished(self.spark, self.folder))
 
     def read(self) -> DataFrame:
+        """The present content. Later writes do not change what the returned frame holds."""
         base, overlay = self._layers()
         rows = self._read(base, self.schema)
         if not overlay:
             return rows
-        changes = newest = self._read(overlay, self._change_schema)
-        if len(overlay) > 1:
-            versions = union_all(
-                self._read([part], self._change_schema).withColumn("_version", F.lit(part.number)) for part in overlay
-            )
-            newest = versions.groupBy(*self.key).agg(*map(F.expr, self._newest_values()))
-        untouched = rows.join(changes, self.key, "left_anti").select(*self.schema.names)
-        return untouched.union(newest.where(_ALIVE).select(*self.schema.names))
+        untouched = rows.join(self._read(overlay, self.schema), self.key, "left_anti")
+        changed = self._newest(overlay).where(_ALIVE)
+        return untouched.select(*self.schema.names).union(changed.select(*self.schema.names))
 
     def read_labelled(self, labels: Collection[str]) -> DataFrame:
         """Only the rows that were appended under one of ``labels``."""
@@ -82,7 +85,7 @@ class StoredTable:
         if not overlay:
             return rows
         versions = " UNION ALL ".join(
-            f"SELECT {columns}, {DELETED if part.kind == MERGED else 'false'} AS {DELETED}, {part.number} AS _version "
+            f"SELECT {columns}, {'false' if part.kind == ADDED else DELETED} AS {DELETED}, {part.number} AS _version "
             f"FROM {self._source([part])}"
             for part in overlay
         )
@@ -92,17 +95,26 @@ class StoredTable:
             f"UNION ALL SELECT {columns} FROM ({newest}) WHERE {_ALIVE}"
         )
 
+    def _layers(self) -> tuple[list[Commit], list[Commit]]:
+        """The commits before the first merge, which share no key, and those from it on."""
+        parts = self.commits()
+        base = commits.before_merges(parts)
+        return base, parts[len(base) :]
+
+    def _newest(self, overlay: Sequence[Commit]) -> DataFrame:
+        """The newest version of each key in ``overlay``, deleted ones included."""
+        if len(overlay) == 1:
+            return self._read(overlay, self._change_schema)
+        versions = union_all(
+            self._read([part], self._change_schema).withColumn("_version", F.lit(part.number)) for part in overlay
+        )
+        return versions.groupBy(*self.key).agg(*map(F.expr, self._newest_values()))
+
     def _newest_values(self) -> list[str]:
         """Aggregates that pick a key's newest version, column by column so that unused ones are not read."""
         values = (quoted(name) for name in self._change_schema.names if name not in self.key)
         return [f"max_by({name}, _version) AS {name}" for name in values]
 
-    def _layers(self) -> tuple[list[Commit], list[Commit]]:
-        """The commits before the first merge, which share no key, and those from it on."""
-        parts = self.commits()
-        first_merge = next((index for index, part in enumerate(parts) if part.kind == MERGED), len(parts))
-        return parts[:first_merge], parts[first_merge:]
-
     def _read(self, parts: Sequence[Commit], schema: StructType) -> DataFrame:
         if not parts:
             return small_frame(self.spark, [], schema)
@@ -116,7 +128,8 @@ class StoredTable:
         return "parquet." + quoted(f"{self.folder}/{{{names}}}")
 
     def _write(self, rows: DataFrame, schema: StructType, kind: str, label: str | None = None) -> None:
-        commit(self.spark, rows.select(*schema.names).to(schema).write.format("parquet"), self.folder, kind, label)
+        writer = rows.select(*schema.names).to(schema).write.format("parquet")
+        commits.commit(self.spark, writer, self.folder, kind, label)
 
 
 def save_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -128,7 +141,7 @@ def save_table(rows: DataFrame, folder: str) -> DataFrame:
 
 def open_table(spark: SparkSession, folder: str) -> DataFrame:
     """The content of a table written by ``save_table``."""
-    return spark.read.parquet(latest(spark, folder))
+    return spark.read.parquet(commits.latest(spark, folder))
 
 
 def _listed(names: Sequence[str]) -> str:

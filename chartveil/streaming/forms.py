@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chartveil.functions.patterns import counts_by_category, match_counts
-from chartveil.functions.text import normalize_text, quoted
+from chartveil.functions.text import quoted
 from chartveil.operators.actions import mask_table
+from chartveil.operators.detection import count_matches, per_pattern
 from chartveil.operators.table_scan import text_values
 from chartveil.rules import DEFAULT_RULES, FULL, RuleSet
 from chartveil.sources.csv import null_missing
@@ -61,13 +61,11 @@ class PatternMonitor:
     def __call__(self, forms: DataFrame) -> DataStreamWriter:
         dated = forms.where("submitted_at IS NOT NULL").withColumn("submitted_day", F.to_date("submitted_at"))
         found_clean = F.col("column_name").isin([name for name, flagged in self._flagged.items() if not flagged])
+        day_and_column = ["submitted_day", "column_name"]
+        values = text_values(dated, ["submitted_day"], sorted(self._flagged))
         daily = (
-            text_values(dated, ["submitted_day"], sorted(self._flagged))
-            .withColumn("value", normalize_text(F.col("value")))
-            .groupBy("submitted_day", "column_name")
-            .agg(F.count("*").alias("value_count"), match_counts(F.col("value"), self._rules).alias("counts"))
-            .select("submitted_day", "column_name", "value_count", counts_by_category(F.col("counts"), self._rules))
+            per_pattern(count_matches(values, day_and_column, self._rules), day_and_column, self._rules)
             .where("match_count > 0")
-            .withColumn("alert", found_clean & (F.col("match_count") >= F.col("value_count") * self._rules.threshold))
+            .withColumns({"value_count": F.col("sample_size"), "alert": found_clean & F.col("hit")})
         )
         return each_batch(daily, self._checkpoint, self.counts.merge, self.counts).outputMode("update")

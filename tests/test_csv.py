@@ -70,11 +70,12 @@ def test_files_read_together_must_have_the_same_header(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-def test_a_split_file_can_be_put_back_in_order(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("n\n" + "".join(f"{number}\n" for number in range(3000)))
+@pytest.mark.parametrize(("note", "is_split"), [('"a ""b"", c"', True), ('"two\nlines"', False)])
+def test_a_large_file_is_split_if_that_is_safe_and_keeps_its_order(spark, tmp_path, note, is_split):
+    (tmp_path / "in.csv").write_text("n,note\n" + "".join(f"{n},{note if n == 2500 else ''}\n" for n in range(3000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        frame = read_csv(spark, str(tmp_path / "in.csv"), multiline=False, position_column="position")
-        assert frame.rdd.getNumPartitions() > 5
+        frame = read_csv(spark, str(tmp_path / "in.csv"), position_column="position")
+        assert (frame.select("position.file_block_start").distinct().count() > 5) == is_split
         assert [int(row.n) for row in frame.orderBy("position").collect()] == list(range(3000))
 
 

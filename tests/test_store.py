@@ -44,7 +44,7 @@ def test_a_write_without_its_marker_does_not_count(spark, tmp_path):
 
 
 @pytest.mark.parametrize("max_merges", [1, 32])
-def test_merges_upsert_and_delete_with_or_without_compaction(spark, tmp_path, max_merges):
+def test_merges_upsert_and_delete_whether_or_not_they_are_folded(spark, tmp_path, max_merges):
     table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], max_merges)
     table.replace(changes(spark, (1, "a", None), (2, "b", None), (3, "c", None)))
     reader = table.read()
@@ -54,6 +54,9 @@ def test_merges_upsert_and_delete_with_or_without_compaction(spark, tmp_path, ma
     table.append(changes(spark, (2, "again", None)))
     table.merge(changes(spark, (1, "repeated batch", False)), "one")
     assert content(table) == [(1, None), (2, "again"), (3, "C")]
+    assert len(table.commits()) == min(max_merges, 3) + 1
+    table.compact()
+    assert content(table) == [(1, None), (2, "again"), (3, "C")]
     assert rows_of(reader) == [(1, "a"), (2, "b"), (3, "c")]
 
 
