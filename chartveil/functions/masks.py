@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartveil.functions.text import ascii_digits, contains_any, normalize_text, with_value
+from chartveil.functions.text import ascii_digits, contains_any, normalize_text
 from chartveil.rules import CITY_WORDS, STREET_WORDS
 
 # The fixed parts of masked values.
@@ -26,16 +26,14 @@ YEAR_PATTERN = "(19|20)[0-9]{2}"
 
 def last_four_digits(text: Column) -> Column:
     """The last four ASCII digits, whatever stands between them; null if there are fewer."""
-    return _if_four_long(F.substring(ascii_digits(text), -4, 4))
+    tail, digits = F.substring(text, -4, 4), ascii_digits(text)
+    # Most values end in four digits, and are spared the search for the others.
+    return F.when(tail.rlike("^[0-9]{4}"), tail).when(F.length(digits) >= 4, F.substring(digits, -4, 4))
 
 
 def first_year(text: Column) -> Column:
     """The leftmost four digits that read as a year; null if there are none. No date is parsed."""
-    return _if_four_long(F.regexp_extract(text, YEAR_PATTERN, 0))
-
-
-def _if_four_long(digits: Column) -> Column:
-    return with_value(digits, lambda found: F.when(F.length(found) == 4, found))
+    return F.regexp_substr(text, F.lit(YEAR_PATTERN))
 
 
 def mask_ssn(text: Column) -> Column:

@@ -98,7 +98,8 @@ class ColumnClassifier:
             return cls(categories, None)
         label = F.array_position(F.lit(categories), F.col("verdict")) - 1
         examples = _with_features(labelled).withColumns({"label": label, "weight": F.lit(1)})
-        return cls(categories, fit_logistic(examples, sum(counts.values()), "multinomial", PENALTY, ITERATIONS))
+        regression = fit_logistic(examples, sum(counts.values()), "multinomial", PENALTY, ITERATIONS)
+        return cls(categories, regression.setProbabilityCol(""))
 
     def predict(self, described: DataFrame) -> DataFrame:
         """Described columns with their ``predicted_category``."""

@@ -19,4 +19,4 @@ def fit_logistic(
     # The training summary would travel to every task together with its session, which Spark 4.1 can no
     # longer serialize once anyone has used an Observation in it.
     model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-    return model
+    return model.setRawPredictionCol("")

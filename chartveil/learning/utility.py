@@ -55,7 +55,7 @@ def predict_frequent_admission(patients: DataFrame, records: DataFrame, held_out
 
     models = map_together(examples.sparkSession, lambda inputs: _fit(training, training_size, inputs), _INPUTS.values())
     for (name, inputs), model in zip(_INPUTS.items(), models):
-        scored = model.transform(_with_features(examples, inputs))
+        scored = model.setPredictionCol("").transform(_with_features(examples, inputs))
         examples = scored.select(*examples.columns, vector_to_array("probability")[1].alias(name))
     return examples.select(*_OUTCOME, *_INPUTS)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,15 +76,26 @@ def mask_table(rows: DataFrame, findings: DataFrame, mode: str = FULL) -> DataFr
     unknown = sorted(set(action_of) - set(rows.columns))
     if unknown:
         raise ValueError(f"the findings belong to another table; it has no columns {unknown}")
-    # Binding each value also keeps the masks out of one fused method. For a wide table that method grows
-    # beyond what the JVM compiles, and the projection runs five times slower.
     masked = {
-        field.name: with_value(as_text(field), partial(_MASKS[action_of[field.name]], mode=requested))
+        field.name: _MASKS[action_of[field.name]](as_text(field), requested)
         for field in rows.schema
         if action_of.get(field.name) in _MASKS
     }
+    if masked and _too_long_to_fuse(len(rows.columns), [action_of[name] for name in masked]):
+        # One lambda among the columns makes Spark generate several short methods instead.
+        first = next(iter(masked))
+        masked[first] = with_value(masked[first], lambda value: value)
     return rows.withColumns(masked)
 
 
+def _too_long_to_fuse(column_count: int, actions: list[str]) -> bool:
+    """Whether the one method that Spark generates for a projection could exceed 8000 bytes.
+
+    The JVM does not compile such a method, and masking then runs five times slower. A column takes up to
+    150 bytes, and any mask but redaction up to 1000 more.
+    """
+    return 150 * column_count + 1000 * (len(actions) - actions.count("redact")) > 8000
+
+
 def _by_mode(mode: Column, generalized: Column | str, full: str) -> Column:
     return F.when(mode == GENERALIZE, generalized).otherwise(full)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.functions.masks import HIDDEN_REST, PHONE_PREFIX, first_year, last_four_digits, zip_prefix
-from chartveil.functions.text import labels_where, missing_to_null, normalize_text, with_value
+from chartveil.functions.text import WHITE_SPACE, labels_where, missing_to_null, normalize_text, with_value
 from chartveil.functions.tokens import token_sha256
 from chartveil.operators.anonymity import QUASI_IDENTIFIERS
 from chartveil.operators.skew import lookup
@@ -42,14 +42,16 @@ def scrub_free_text(records: DataFrame, patients: DataFrame) -> DataFrame:
     literals = (F.regexp_replace(name, r"([^\p{L}\p{N}])", r"\\$1") for name in OWN_DETAILS)
     any_leak = F.concat(F.lit("(?iu)"), F.concat_ws("|", *literals, *map(F.lit, LEAK_SHAPES.values())))
 
-    def unless_leaking(text: Column, instead: Column) -> Column:
-        return F.when(
-            with_value(F.lower(text), lambda lowered: F.size(_leaks_in(lowered)) > 0), instead
-        ).otherwise(text)
+    def blank_if_leaking(text: Column) -> Column:
+        return F.when(F.size(_leaks_in(F.lower(text))) > 0, HIDDEN_REST).otherwise(text)
 
-    blanked = F.regexp_replace(diagnosis, any_leak, F.lit(HIDDEN_REST))
-    scrubbed = unless_leaking(diagnosis, with_value(blanked, lambda text: unless_leaking(text, F.lit(HIDDEN_REST))))
-    return _with_own_details(records, patients).withColumn("diagnosis", scrubbed).select(*records.columns)
+    scrubbed = with_value(F.regexp_replace(diagnosis, any_leak, F.lit(HIDDEN_REST)), blank_if_leaking)
+    return (
+        _with_own_details(records, patients)
+        .withColumn("lowered", F.lower(diagnosis))
+        .withColumn("diagnosis", F.when(F.size(_leaks_in(F.col("lowered"))) > 0, scrubbed).otherwise(diagnosis))
+        .select(*records.columns)
+    )
 
 
 def _with_own_details(records: DataFrame, patients: DataFrame) -> DataFrame:
@@ -93,12 +95,13 @@ def locate_patients(wanted: DataFrame, tables: Mapping[str, DataFrame], uploads:
     ``tables`` are searched by their ``patient_id``, a number or text. Uploads are searched in every column,
     and each is a place of its own.
     """
-    ids_in_row = F.array_distinct(F.array_compact(F.transform("cells", _spelled_id)))
+    ids_in_row = F.array_distinct(F.array_remove(F.transform("cells", _spelled_id), ""))
+    in_uploads = uploads.within_headers().rows.select(F.explode(ids_in_row).alias("id"), "upload_id")
     places = {
         name: table.select(_patient_id(table).alias("patient_id"), F.lit(None).cast("bigint").alias("upload_id"))
         for name, table in tables.items()
     }
-    places["upload_rows"] = uploads.within_headers().rows.select(F.explode(ids_in_row).alias("patient_id"), "upload_id")
+    places["upload_rows"] = in_uploads.selectExpr("try_cast(id AS bigint) AS patient_id", "upload_id")
     mentions = (
         union_all(rows.withColumn("found_in", F.lit(name)) for name, rows in places.items())
         .groupBy("patient_id", "found_in", "upload_id")
@@ -109,13 +112,9 @@ def locate_patients(wanted: DataFrame, tables: Mapping[str, DataFrame], uploads:
 
 def _patient_id(table: DataFrame) -> Column:
     patient_id = F.col("patient_id")
-    return _spelled_id(patient_id) if dict(table.dtypes)["patient_id"] == "string" else patient_id
+    return _spelled_id(patient_id).try_cast("bigint") if dict(table.dtypes)["patient_id"] == "string" else patient_id
 
 
 def _spelled_id(text: Column) -> Column:
-    """The number whose decimal text is the stripped ``text``. Signs and leading zeros spell another id."""
-
-    def number(stripped: Column) -> Column:
-        return F.when(stripped.rlike(r"\A(?:0|-?[1-9][0-9]*)\z"), stripped.try_cast("bigint"))
-
-    return with_value(normalize_text(text), number)
+    """The stripped ``text`` if it is a number's decimal form, without plus or leading zeros; else empty text."""
+    return F.regexp_extract(text, rf"\A[{WHITE_SPACE}]*+(0|-?[1-9][0-9]*+)[{WHITE_SPACE}]*+\z", 1)

@@ -97,8 +97,8 @@ def sha256(value: object) -> str:
     return hashlib.sha256(str(value).encode()).hexdigest()
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import accumulate, pairwise
 from random import Random
 
@@ -9,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartveil.operators import skew
+from chartveil.operators.actions import mask_table
 from chartveil.operators.components import connected_groups, links_by_shared_key
 from chartveil.operators.numbering import assign_serial, running_total
 from chartveil.operators.skew import lookup
+from chartveil.operators.table_scan import scan_table
 from chartveil.plans.catalog import all_queries
+from chartveil.sources.scratch import materialize
 from chartveil.sources.tables import small_frame
 from tests.helpers import plan_of, rows_of, settings
 
@@ -100,6 +104,15 @@ def test_a_large_group_is_cut_down_before_the_shuffle(spark, small_dir, name, li
     assert f"row_number(), {limit}, Partial" in plan_of(all_queries()[name](spark, small_dir))
 
 
+@pytest.mark.parametrize("width", [8, 11, 14, 60])
+@pytest.mark.parametrize("kinds", [("ssn", "dob", "name", "mrn", "phone", "zip"), ("ssn",)])
+def test_masking_generates_no_method_too_long_for_the_jvm_to_compile(spark, kinds, width):
+    columns = (f"string(id) AS {kinds[number % len(kinds)]}_{number}" for number in range(width))
+    rows = materialize(spark.range(3).selectExpr(*columns))
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(mask_table(rows, scan_table(rows)), "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_masked_admissions_read_only_the_key_of_the_register(spark, small_dir):
     assert "ReadSchema: struct<patient_id:bigint>" in plan_of(all_queries()["view_medical_records"](spark, small_dir))
 
