@@ -25,6 +25,7 @@ from chartveil.plans.catalog import all_queries
 from chartveil.rules import DEFAULT_RULES, FULL, MODES, RuleSet
 from chartveil.schemas import RAW_TABLES
 from chartveil.session import build_session
+from chartveil.sources.commits import commit
 from chartveil.sources.csv import read_csv, write_csv
 from chartveil.sources.inbox import read_upload_files
 from chartveil.sources.store import save_table
@@ -47,7 +48,9 @@ def _deidentify(spark: SparkSession, args: Namespace) -> None:
         rules=_rules(args),
         findings=findings_table(spark, args.findings_from).read() if args.findings_from else None,
     )
-    print(outcome.report.select(report_text()).first()[0])
+    document = outcome.report.select(report_text())
+    commit(spark, document.write.format("text"), f"{args.output}/report_text")
+    print(document.first()[0])
     if args.preview:
         outcome.masked.show(5)
     print(f"\nThe copy is in {outcome.data_path}")

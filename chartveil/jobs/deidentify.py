@@ -82,22 +82,30 @@ def deidentify_tables(
 
 
 def release(name: str, rows: DataFrame, findings: DataFrame, output_dir: str, mode: str = FULL) -> Outcome:
-    """Mask ``rows`` by ``findings`` and write all three parts."""
+    """Mask ``rows`` by ``findings`` and write all three parts. The report comes last and so vouches for the rest."""
     spark = rows.sparkSession
     findings = findings.withColumn("table_name", F.lit(name))
     masked = mask_table(rows, findings, mode)
-    data_path = write_csv(masked, f"{output_dir}/data")
-    findings_table(spark, output_dir).replace(findings.coalesce(1))
-
-    dataset = small_frame(
-        spark,
-        [(name, name, rows.count(), mode)],
-        "table_name string, dataset_name string, row_count bigint, mask_mode string",
+    steps = (
+        lambda: write_csv(masked, f"{output_dir}/data"),
+        lambda: _report(name, rows.count(), findings, mode),
+        lambda: save_findings(findings, output_dir),
     )
-    report = compliance_reports(dataset, findings.withColumn("mask_mode", F.lit(mode)), "table_name")
+    data_path, report, _ = map_together(spark, lambda step: step(), steps)
     return Outcome(masked, data_path, findings, write_reports(report, f"{output_dir}/report"))
 
 
+def _report(name: str, row_count: int, findings: DataFrame, mode: str) -> DataFrame:
+    schema = "table_name string, dataset_name string, row_count bigint, mask_mode string"
+    dataset = small_frame(findings.sparkSession, [(name, name, row_count, mode)], schema)
+    return compliance_reports(dataset, findings.withColumn("mask_mode", F.lit(mode)), "table_name")
+
+
+def save_findings(findings: DataFrame, output_dir: str) -> None:
+    """Keep a table's findings in an output folder. With one row per column, they go into a single file."""
+    findings_table(findings.sparkSession, output_dir).replace(findings.coalesce(1))
+
+
 def findings_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """The findings kept in an output folder, to be reviewed or applied to later data."""
     schema = f"table_name string, column_no int, column_name string, {FINDING_DDL}"

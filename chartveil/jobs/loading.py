@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from chartveil.jobs.together import map_together
 from chartveil.operators.changes import deciding_changes
-from chartveil.operators.constraints import enforce_foreign_key, enforce_primary_key
+from chartveil.operators.constraints import enforce_foreign_key, enforce_primary_key, unknown_parent
 from chartveil.operators.landing import data_lines, typed_lines
 from chartveil.operators.numbering import assign_serial
 from chartveil.operators.skew import lookup
 from chartveil.schemas import CHILD_TABLES, PATIENTS, RAW_TABLES, TableSpec
 from chartveil.sources.inbox import land_files
 from chartveil.sources.scratch import materialize
-from chartveil.sources.store import DELETED, StoredTable
+from chartveil.sources.store import DELETED
 from chartveil.sources.tables import union_all
 from chartveil.sources.zones import Warehouse
 
@@ -45,20 +45,23 @@ def load_table(warehouse: Warehouse, table: TableSpec, lines: DataFrame) -> None
     """Append the landed lines meant for ``table`` that meet its types and keys; quarantine the others.
 
     A serial key goes on without gaps from the highest stored one, in ``line_id`` order. Each row is stored
-    together with its ``line_id``, so a rerun or restart loads no line twice. A quarantined line is tried again
-    when it is offered again, and leaves the quarantine if it then loads, as when its patient has arrived.
+    together with its ``line_id``, so a rerun or restart loads no line twice. A rejection is final, except for
+    an unknown patient: such a line loads, and leaves the quarantine, when it is offered after its patient.
     """
-    target = warehouse.raw_table(table)
-    stored = target.read()
+    target, quarantine = warehouse.raw_table(table), warehouse.quarantine(table)
+    stored, held = target.read(), quarantine.read()
+    final = held.where(F.col("reason") != unknown_parent(PATIENTS.key))
+    settled = union_all(rows.select("line_id") for rows in (stored, warehouse.applied_changes().read(), final))
     offered = data_lines(lines.where(F.col("target_table") == table.name))
-    loaded = stored.select("line_id").union(warehouse.applied_changes().read().select("line_id"))
-    checked = materialize(typed_lines(offered.join(loaded, "line_id", "left_anti"), table))
+    checked = materialize(typed_lines(offered.join(settled, "line_id", "left_anti"), table))
     if table.serial is None:
         judged = enforce_primary_key(checked, table.key, stored)
     else:
         judged = enforce_foreign_key(checked, PATIENTS.key, warehouse.raw_rows(PATIENTS))
 
-    _update_quarantine(warehouse.quarantine(table), judged)
+    outcomes = judged.join(held.selectExpr("line_id", "true AS was_held"), "line_id", "left")
+    quarantine.merge(outcomes.where("reason IS NOT NULL OR was_held").withColumn(DELETED, F.isnull("reason")))
+
     accepted = judged.where("reason IS NULL").select("line_id", *table.field_names)
     if table.serial is not None:
         highest = stored.agg(F.max(table.serial)).first()[0] if target.commits() else None
@@ -67,12 +70,6 @@ def load_table(warehouse: Warehouse, table: TableSpec, lines: DataFrame) -> None
     warehouse.raw.expose(table.name, target, table.columns)
 
 
-def _update_quarantine(quarantine: StoredTable, judged: DataFrame) -> None:
-    held = quarantine.read().select("line_id", F.lit(True).alias("held"))
-    changes = judged.join(held, "line_id", "left").where("reason IS NOT NULL OR held")
-    quarantine.merge(changes.withColumn(DELETED, F.isnull("reason")))
-
-
 def load_account(warehouse: Warehouse) -> DataFrame:
     """What became of the landed lines: their number per table and ``outcome``, ``loaded`` or a reason."""
     loaded = (

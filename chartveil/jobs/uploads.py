@@ -42,7 +42,7 @@ class UploadArchive:
             return
         unscanned = uploads.headers.where("size(column_names) > 0").join(self.findings.read(), "upload_id", "left_anti")
         if not unscanned.isEmpty():
-            self.findings.merge(uploads.of(unscanned).within_headers().findings(rules))
+            self.findings.append(uploads.of(unscanned).within_headers().findings(rules))
 
     def apply_reviews(self, reviews: DataFrame) -> None:
         """Merge the stewards' verdicts into the stored findings. They hold for uploads masked from now on."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chartveil.functions.draws import Draws
 from chartveil.operators.numbering import running_total
+from chartveil.operators.skew import parallelism
 
 FACTORS = {"person": ("birth_year", "gender"), "place": ("state", "zip_region")}
 
@@ -38,7 +39,8 @@ def draw_patients(distribution: Mapping[str, DataFrame], count: int | None = Non
     if count and not learned_from:
         raise ValueError("nothing can be drawn from an empty register")
     spark = distribution["person"].sparkSession
-    rows = spark.range(1, (learned_from if count is None else count) + 1).toDF("synthetic_id")
+    last_id = learned_from if count is None else count
+    rows = spark.range(1, last_id + 1, numPartitions=parallelism(spark)).toDF("synthetic_id")
     for factor, (entries, _) in sizes.items():
         ticket = Draws(seed, "synthetic_id").integer(factor, 1, max(learned_from, 1))
         block_size = learned_from // max(entries, _MIN_BLOCKS) + 1

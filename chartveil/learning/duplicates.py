@@ -37,8 +37,9 @@ BLOCKING_KEYS = (
     ("first_name", "address"),
 )
 
-# The first guess at how registrations of one person compare, by level.
-_FIRST_GUESS = (0.05, 0.05, 0.9)
+# First guesses at how registrations compare, by level.
+_SAME_PERSON_GUESS = (0.05, 0.05, 0.9)
+_STRANGERS_GUESS = (0.9, 0.05, 0.05)
 _EM_STEPS = 100
 
 
@@ -168,13 +169,13 @@ def _fit(
     """Expectation maximization over all pairs of the register, those outside the blocks being strangers."""
     patterns, pairs = candidates
     all_pairs = max(population * (population - 1) / 2, 1)
-    strangers = _level_shares(*random_pairs, imagined_pair=_FIRST_GUESS[::-1])
-    same_person, matches = np.tile(_FIRST_GUESS, (len(COMPARISONS), 1)), pairs / 2
+    strangers = _level_shares(*random_pairs, _STRANGERS_GUESS)
+    same_person, matches = np.tile(_SAME_PERSON_GUESS, (len(COMPARISONS), 1)), pairs / 2
     for _ in range(_EM_STEPS):
         prior_odds = max(matches.sum(), 1e-3) / all_pairs
         odds = prior_odds * np.exp(np.tensordot(patterns, np.log(same_person / strangers)))
         matches = pairs * odds / (1 + odds)
-        same_person = _level_shares(patterns, matches, _FIRST_GUESS)
+        same_person = _level_shares(patterns, matches, _SAME_PERSON_GUESS)
     return MatchModel(
         dict(zip(COMPARISONS, same_person.tolist())), dict(zip(COMPARISONS, strangers.tolist())), float(prior_odds)
     )

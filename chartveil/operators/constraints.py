@@ -43,5 +43,10 @@ def enforce_primary_key(lines: DataFrame, key: str, stored: DataFrame) -> DataFr
 def enforce_foreign_key(lines: DataFrame, key: str, parents: DataFrame) -> DataFrame:
     """Give a ``reason`` to sound lines whose non-null key names none of the ``parents``."""
     marked = mark_known_parents(lines, parents, key, "line_id")
-    problem = F.when(F.isnotnull(key) & ~F.col("has_parent"), f"{key}: unknown")
+    problem = F.when(F.isnotnull(key) & ~F.col("has_parent"), unknown_parent(key))
     return marked.withColumn("reason", F.coalesce("reason", problem)).drop("has_parent")
+
+
+def unknown_parent(key: str) -> str:
+    """The reason that ``enforce_foreign_key`` gives."""
+    return f"{key}: unknown"

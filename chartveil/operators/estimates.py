@@ -12,6 +12,7 @@ from chartveil.functions.periods import period_year
 from chartveil.functions.text import normalize_text
 from chartveil.functions.tokens import token_sha256
 from chartveil.operators.detection import count_matches, pattern_hits
+from chartveil.operators.skew import parallelism
 from chartveil.operators.table_scan import text_values
 from chartveil.operators.uploads import UPLOAD_COLUMN, Uploads
 from chartveil.rules import DEFAULT_RULES, RuleSet
@@ -83,12 +84,12 @@ def distinct_patients(sketches: DataFrame) -> DataFrame:
 def frequent_tokens(identifiers: DataFrame, share: float = 0.01) -> DataFrame:
     """The tokens of values on more than ``share`` of their column's rows, and of none on fewer than half that.
 
-    One pass with a frequent-items sketch per core. Its counts are off by less than a tenth of ``share``,
+    One pass fills a fixed number of frequent-items sketches. Counts are off by less than a tenth of ``share``,
     so a cut halfway between the two bounds keeps both. Only the values that make the cut are hashed.
     """
     top = F.call_function("approx_top_k", F.col("value"), F.lit(round(2 / share)), F.lit(round(40 / share)))
     return (
-        identifiers.coalesce(identifiers.sparkSession.sparkContext.defaultParallelism)
+        identifiers.coalesce(parallelism(identifiers.sparkSession))
         .groupBy("id_column")
         .agg(F.count("*").alias("total"), top.alias("top"))
         .select("id_column", "total", F.inline("top"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.sources.tables import small_frame
@@ -52,14 +52,18 @@ def lookup(
     return _salted_join(facts, dimension, keys, spread_by, slices, how) if slices else facts.join(dimension, keys, how)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """A number of tasks that fills the cluster, also while it has yet to be given its executors."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def hot_keys(facts: DataFrame, keys: Sequence[str], sample_share: float = 1.0) -> dict[int, int]:
     """The number of slices that each hot key needs, by the hash of the key.
 
     Shares add up to one, so there are at most ``1 / HOT_PART_OF_PARTITION`` hot keys per shuffle partition,
     whatever the size of the data. The sample steers only how rows are spread, never which rows are kept.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = math.ceil(partitions / HOT_PART_OF_PARTITION)
+    most = math.ceil(parallelism(facts.sparkSession) / HOT_PART_OF_PARTITION)
     sampled = facts.select(F.xxhash64(*keys).alias("key_hash")).sample(sample_share, seed=0)
     frequent = sampled.rollup("key_hash").count().where(F.col("count") > MIN_SAMPLED_ROWS)
     counts = dict(frequent.orderBy(F.desc("count")).take(most + 1))

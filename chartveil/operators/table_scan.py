@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType, StructField
 
 from chartveil.functions.text import as_text, missing_to_null, quoted
 from chartveil.operators.detection import count_matches, judge_columns, sample_of
+from chartveil.operators.skew import parallelism
 from chartveil.rules import DEFAULT_RULES, RuleSet
 from chartveil.sources.tables import small_frame, union_all
 
@@ -112,10 +113,10 @@ def _evidence(
 def _first_rows(rows: DataFrame, count: int) -> DataFrame:
     """The ``count`` rows with the lowest ``_position``.
 
-    One candidate list per core keeps the final merge independent of the size of the table. An integer key is
+    A fixed number of tasks keeps the final merge independent of the size of the table. An integer key is
     ranked on its own and then pushed into the scan, so the other columns are read only where they are needed.
     """
-    first = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).orderBy("_position").limit(count)
+    first = rows.coalesce(parallelism(rows.sparkSession)).orderBy("_position").limit(count)
     if isinstance(rows.schema["_position"].dataType, IntegralType):
         return rows.where(F.col("_position") <= first.select(F.max("_position")).scalar())
     return first

@@ -1,36 +1,51 @@
-"""Queries that replay a table through a streaming job, with a restart between batches, and return its output."""
+"""Queries that feed a table through a streaming job in several batches, and return the job's output.
+
+The ``inbox`` folder of a run holds raw rows as they arrived, and needs the protection of the raw zone.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartveil import schemas
 from chartveil.functions.text import MISSING_MARKERS
-from chartveil.jobs.deidentify import findings_table
+from chartveil.jobs.deidentify import findings_table, save_findings
 from chartveil.jobs.publishing import masked_table
 from chartveil.operators.table_scan import Dataset, scan_datasets
 from chartveil.operators.views import MASKED_PATIENTS, MASKED_RECORDS
 from chartveil.plans.inputs import Inputs, output_folder
+from chartveil.sources.tables import read_table, table_path
 from chartveil.streaming.analytics import append_masked_records, maintain_masked_patients
 from chartveil.streaming.forms import FormMasking, PatternMonitor
 from chartveil.streaming.landing import LandingValidation
-from chartveil.streaming.replay import replay
+from chartveil.streaming.replay import StreamJob, backfill
 from chartveil.streaming.uploads import UploadScores
 
+# The declared schema of each table that can be streamed, and the columns that identify its rows.
+_FEEDS = {
+    "intake_forms": (schemas.INTAKE_FORMS_DDL, ["form_no"]),
+    "medical_records": (schemas.MEDICAL_RECORDS.ddl, ["record_id"]),
+    "patient_changes": (schemas.PATIENT_CHANGES_DDL, ["change_id"]),
+    "landing_lines": (schemas.LANDING_LINES_DDL, ["line_id"]),
+    "upload_rows": (schemas.UPLOAD_ROWS_DDL, ["upload_id", "row_no"]),
+}
+
 
 def stream_deidentify_forms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The intake forms masked in Full mode as they arrive, by findings stored beforehand."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    job = FormMasking(_stored_form_findings(inputs, folder), folder)
-    replay(inputs["intake_forms"], schemas.INTAKE_FORMS_DDL, ["form_no"], job, f"{folder}/inbox")
+    folder = output_folder(spark, output_dir)
+    job = FormMasking(_stored_form_findings(spark, data_dir, folder), folder)
+    _feed(spark, data_dir, "intake_forms", job, folder)
     return job.read()
 
 
 def stream_pattern_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily pattern counts of the arriving forms, with alerts for clean columns that start to hold identifiers."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    job = PatternMonitor(_stored_form_findings(inputs, folder), folder)
-    replay(inputs["intake_forms"], schemas.INTAKE_FORMS_DDL, ["form_no"], job, f"{folder}/inbox")
+    folder = output_folder(spark, output_dir)
+    job = PatternMonitor(_stored_form_findings(spark, data_dir, folder), folder)
+    _feed(spark, data_dir, "intake_forms", job, folder)
     return job.counts.read()
 
 
@@ -38,13 +53,8 @@ def stream_masked_records(spark: SparkSession, data_dir: str, output_dir: str |
     """The analytics zone's admissions after they were masked and appended as they arrived."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(output_dir)
-    replay(
-        inputs["medical_records"],
-        schemas.MEDICAL_RECORDS.ddl,
-        ["record_id"],
-        lambda records: append_masked_records(records, lambda: inputs["patients"], warehouse),
-        f"{warehouse.raw.folder}/inbox/medical_records",
-    )
+    job = partial(append_masked_records, patients=lambda: inputs["patients"], warehouse=warehouse)
+    _feed(spark, data_dir, "medical_records", job, warehouse.raw.folder)
     return masked_table(warehouse, MASKED_RECORDS).read()
 
 
@@ -55,13 +65,8 @@ def stream_masked_patients(spark: SparkSession, data_dir: str, output_dir: str |
     table = masked_table(warehouse, MASKED_PATIENTS)
     if not table.commits():
         table.replace(inputs.masked_patients())
-    replay(
-        inputs["patient_changes"],
-        schemas.PATIENT_CHANGES_DDL,
-        ["change_id"],
-        lambda changes: maintain_masked_patients(changes, warehouse),
-        f"{warehouse.raw.folder}/inbox/patient_changes",
-    )
+    job = partial(maintain_masked_patients, warehouse=warehouse)
+    _feed(spark, data_dir, "patient_changes", job, warehouse.raw.folder)
     return table.read()
 
 
@@ -69,22 +74,28 @@ def stream_landing_validation(spark: SparkSession, data_dir: str, output_dir: st
     """Valid, invalid and malformed lines per landed file, after they were routed apart as they arrived."""
     folder = output_folder(spark, output_dir)
     job = LandingValidation(spark, folder)
-    replay(Inputs(spark, data_dir)["landing_lines"], schemas.LANDING_LINES_DDL, ["line_id"], job, f"{folder}/inbox")
+    _feed(spark, data_dir, "landing_lines", job, folder)
     return job.counts()
 
 
 def stream_upload_findings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every upload's score, kept current while its rows arrived out of order."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    job = UploadScores(inputs["uploads"], folder)
-    replay(inputs["upload_rows"], schemas.UPLOAD_ROWS_DDL, ["upload_id", "row_no"], job, f"{folder}/inbox")
+    folder = output_folder(spark, output_dir)
+    job = UploadScores(read_table(spark, data_dir, "uploads"), folder)
+    _feed(spark, data_dir, "upload_rows", job, folder)
     return job.scores.read()
 
 
-def _stored_form_findings(inputs: Inputs, folder: str) -> DataFrame:
+def _feed(spark: SparkSession, data_dir: str, table: str, job: StreamJob, folder: str) -> None:
+    schema, row_key = _FEEDS[table]
+    backfill(spark, table_path(data_dir, table), schema, row_key, job, f"{folder}/inbox/{table}")
+
+
+def _stored_form_findings(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The forms' findings, worked out from the table at rest unless they are stored already."""
-    forms = Dataset("intake_forms", inputs["intake_forms"], "form_no", ["form_no", "submitted_at"], MISSING_MARKERS)
-    table = findings_table(forms.rows.sparkSession, folder)
+    table = findings_table(spark, folder)
     if not table.commits():
-        table.replace(scan_datasets([forms]).coalesce(1))
+        rows = read_table(spark, data_dir, "intake_forms")
+        forms = Dataset("intake_forms", rows, "form_no", ["form_no", "submitted_at"], MISSING_MARKERS)
+        save_findings(scan_datasets([forms]), folder)
     return table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.functions.masks import SSN_PREFIX
-from chartveil.jobs.deidentify import Outcome, deidentify_csv, deidentify_tables, findings_table
+from chartveil.jobs.deidentify import Outcome, deidentify_csv, deidentify_tables, save_findings
 from chartveil.operators import policies
 from chartveil.operators.actions import mask_table
 from chartveil.operators.detection import FINDING_COLUMNS, flatten_findings
@@ -43,7 +43,7 @@ def deidentify_patients(spark: SparkSession, data_dir: str, output_dir: str | No
     """A shareable copy of the patient table with no configuration. The findings are kept for review."""
     (patients,) = _datasets(spark, data_dir, ["patients"])
     findings = scan_datasets([patients])
-    findings_table(spark, output_folder(spark, output_dir)).replace(findings.coalesce(1))
+    save_findings(findings, output_folder(spark, output_dir))
     return mask_table(patients.rows, findings)
 
 
@@ -94,7 +94,7 @@ def detect_catalog(
     inventory = flatten_findings(score_datasets(findings, findings, "table_name")).select(
         "table_name", "column_name", "column_no", *FINDING_COLUMNS, F.col("score").alias("table_score")
     )
-    return save_table(inventory.coalesce(1), f"{output_folder(spark, output_dir)}/inventory")
+    return save_table(inventory, f"{output_folder(spark, output_dir)}/inventory")
 
 
 def apply_policy(spark: SparkSession, data_dir: str, policy: Sequence[PolicyEntry] = FORM_POLICY) -> DataFrame:

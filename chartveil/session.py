@@ -17,7 +17,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not compile longer methods, so Spark should not fuse wide policies into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the Python call site of every column expression triples the time it takes to build wide plans.
+    # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

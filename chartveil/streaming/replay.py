@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,12 +14,29 @@ from chartveil.sources.tables import as_struct
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
+MAX_FILES_PER_BATCH = 10_000
+
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Start a job from its checkpoint, let it process everything that has arrived, and wait until it stops."""
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def backfill(
+    spark: SparkSession, path: str, schema: str, split_by: Sequence[str], job: StreamJob, inbox: str, batches: int = 3
+) -> None:
+    """Feed the Parquet table at ``path`` to ``job`` in at least ``batches`` batches.
+
+    A table of enough files is streamed from where it lies. Any other is dealt into files by ``replay``.
+    """
+    rows = spark.read.parquet(path)
+    files_per_batch = min(len(rows.inputFiles()) // batches, MAX_FILES_PER_BATCH)
+    if files_per_batch:
+        catch_up(job(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)))
+    else:
+        replay(rows, schema, split_by, job, inbox, batches)
+
+
 def replay(
     rows: DataFrame, schema: str, split_by: Sequence[str], job: StreamJob, inbox: str, deliveries: int = 3
 ) -> None:

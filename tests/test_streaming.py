@@ -14,7 +14,7 @@ from chartveil.sources.zones import Zone
 from chartveil.streaming.analytics import append_masked_records, maintain_masked_patients
 from chartveil.streaming.forms import FormMasking, PatternMonitor
 from chartveil.streaming.landing import LandingValidation
-from chartveil.streaming.replay import catch_up, replay
+from chartveil.streaming.replay import backfill, catch_up, replay
 from chartveil.streaming.uploads import UploadScores
 from tests.helpers import lines_of, rows_of, sha256, sparse_frame, stop, uploads_of
 
@@ -55,6 +55,16 @@ def test_forms_are_masked_by_the_stored_findings_and_a_repeated_replay_adds_noth
         assert rows_of(job.read()) == [(1, "REDACTED", "box"), (2, None, "box"), (3, "REDACTED", SSN)]
 
 
+def test_a_table_of_many_files_is_streamed_in_place_in_several_batches(spark, tmp_path, findings):
+    forms = spark.range(0, 40, 1, 4).selectExpr("id AS form_no", "now() AS submitted_at", "'Ada' AS name", "'x' AS ref")
+    forms.write.parquet(f"{tmp_path}/forms")
+    job = FormMasking(findings, str(tmp_path))
+    backfill(spark, f"{tmp_path}/forms", FORMS, ["form_no"], job, f"{tmp_path}/inbox")
+    assert rows_of(job.read()) == [(number, "REDACTED", "x") for number in range(40)]
+    assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]"))) == 4
+    assert not (tmp_path / "inbox").exists()
+
+
 def test_a_very_late_form_counts_on_its_own_day(spark, tmp_path, deliver, first_forms, findings):
     job = PatternMonitor(findings, str(tmp_path))
     deliver(first_forms, job)

@@ -95,7 +95,7 @@ def test_a_rerun_after_a_stop_exports_everything_once(spark, warehouse, tmp_path
 
 
 def test_older_changes_and_reruns_of_a_load_do_not_undo_newer_changes(spark, warehouse):
-    lines = lines_of(spark, "patients", {1: patient_line(1), 2: patient_line(2), 3: patient_line(3)})
+    lines = lines_of(spark, "patients", dict(enumerate(map(patient_line, [1, 2, 3, 1]), 1)))
     loading.load_table(warehouse, PATIENTS, lines)
     loading.merge_patient_changes(warehouse, feed(spark, (1, 1, "delete", 9, None), (2, 2, "update", 9, "New")))
     late = feed(spark, (3, 1, "update", 2, "Stale"), (4, 2, "update", 2, "Stale"), (5, 4, "insert", 2, "Added"))
