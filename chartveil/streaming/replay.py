@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,26 @@ def replay(
     files.make_folder(spark, f"{inbox}/arrived")
     writer = job(spark.readStream.schema(struct).option("recursiveFileLookup", True).parquet(f"{inbox}/arrived"))
     undelivered = files.glob(spark, f"{waiting}/delivery=*")
-    for delivery in undelivered:
-        files.move(spark, delivery, f"{inbox}/arrived/{delivery.rpartition('=')[2]}")
-        catch_up(writer)
-    if not undelivered:
-        catch_up(writer)
+    with _one_partition_per_core(spark):
+        for delivery in undelivered:
+            files.move(spark, delivery, f"{inbox}/arrived/{delivery.rpartition('=')[2]}")
+            catch_up(writer)
+        if not undelivered:
+            catch_up(writer)
+
+
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Stands in for Spark's default of 200 shuffle partitions, unless the session has chosen a number.
+
+    A stream cannot coalesce the partitions of its state, and each costs several files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
