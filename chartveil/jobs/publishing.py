@@ -37,7 +37,8 @@ def publish(warehouse: Warehouse) -> None:
         warehouse.analytics.expose(relation.name, table)
 
     map_together(warehouse.spark, write, MASKED_RELATIONS)
-    strays = set(warehouse.analytics.relations()) - {relation.name for relation in MASKED_RELATIONS}
+    found = {*warehouse.analytics.relations(), *warehouse.analytics.stored_names()}
+    strays = found - {relation.name for relation in MASKED_RELATIONS}
     if strays:
         raise RuntimeError(f"{warehouse.analytics.name} holds more than the masked relations: {sorted(strays)}")
 

@@ -62,9 +62,8 @@ def predict_frequent_admission(patients: DataFrame, records: DataFrame, held_out
 
 def _fit(training: DataFrame, training_size: int, inputs: Sequence[str]) -> LogisticRegressionModel:
     """Equal examples are counted first, so the iterations run over the distinct profiles and not the patients."""
-    profiles = training.groupBy(*inputs, F.col("frequent").cast("double").alias("label")).agg(
-        F.count("*").alias("weight")
-    )
+    label = F.col("frequent").cast("double").alias("label")
+    profiles = training.groupBy(*inputs, label).agg(F.count("*").alias("weight"))
     return fit_logistic(_with_features(profiles, inputs), training_size, "binomial", PENALTY, ITERATIONS)
 
 

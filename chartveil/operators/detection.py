@@ -64,7 +64,7 @@ def pattern_hits(columns: DataFrame, evidence: DataFrame, column_key: Sequence[s
     return per_pattern(columns.join(evidence, list(column_key), "left"), column_key, rules)
 
 
-def judge_columns(columns: DataFrame, evidence: DataFrame, column_key: Sequence[str], rules: RuleSet) -> DataFrame:
+def assess_columns(columns: DataFrame, evidence: DataFrame, column_key: Sequence[str], rules: RuleSet) -> DataFrame:
     """``columns``, which carry a ``column_name``, with their findings and ``sample_size``.
 
     Confidence is High when both the name and the values point to an identifier, even to different kinds,

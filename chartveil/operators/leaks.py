@@ -1,4 +1,4 @@
-"""Audits of the ways in which people can still be found after masking. They never show what leaked."""
+"""The ways in which people can still be found after masking. The audits never show what leaked."""
 
 from __future__ import annotations
 
@@ -107,7 +107,8 @@ def locate_patients(wanted: DataFrame, tables: Mapping[str, DataFrame], uploads:
         .groupBy("patient_id", "found_in", "upload_id")
         .agg(F.count("*").alias("row_count"))
     )
-    return lookup(mentions, wanted.select("patient_id"), "patient_id", spread_by="upload_id", how="inner")
+    # If few patients are wanted, Spark moves a semi join below the count, and only their mentions are shuffled.
+    return lookup(mentions, wanted.select("patient_id"), "patient_id", spread_by="upload_id", how="left_semi")
 
 
 def _patient_id(table: DataFrame) -> Column:

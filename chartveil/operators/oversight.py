@@ -10,7 +10,7 @@ from chartveil.functions.patterns import matches_any
 from chartveil.functions.text import normalize_text
 from chartveil.operators.actions import NO_ACTION, PASSTHROUGH, apply_action, resolve_actions
 from chartveil.operators.components import connected_groups, links_by_shared_key
-from chartveil.operators.detection import count_matches, judge_columns, sample_of
+from chartveil.operators.detection import assess_columns, count_matches, sample_of
 from chartveil.operators.numbering import assign_serial
 from chartveil.operators.scoring import UNSHAREABLE_GRADES, column_points, score_after_deducting, score_datasets
 from chartveil.operators.skew import lookup
@@ -139,7 +139,7 @@ def findings_after_masking(uploads: Uploads, findings: DataFrame, rules: RuleSet
     evidence = count_matches(sample.withColumn("value", masked), UPLOAD_COLUMN, rules)
     deductions = F.sum(column_points()).over(Window.partitionBy("upload_id"))
     return (
-        judge_columns(uploads.columns(), evidence, UPLOAD_COLUMN, rules.values_only())
+        assess_columns(uploads.columns(), evidence, UPLOAD_COLUMN, rules.values_only())
         .withColumn("deductions", deductions)
         .withColumn("measured_score", score_after_deducting(F.col("deductions")))
         .drop("deductions")

@@ -28,8 +28,8 @@ def lookup(
 ) -> DataFrame:
     """Give each row of ``facts`` the columns of its row in ``dimension``, which has one row per key.
 
-    The result is always that of a plain ``left`` or ``inner`` join. How it is reached depends on the sizes,
-    small meaning within ``spark.sql.autoBroadcastJoinThreshold``:
+    The result is always that of a plain ``left``, ``inner`` or ``left_semi`` join. How it is reached depends on
+    the sizes, small meaning within ``spark.sql.autoBroadcastJoinThreshold``:
 
     - Small facts cannot overload a task, so they are simply joined.
     - A small dimension is broadcast, once its real size has been measured too: Spark's estimate is that of
@@ -37,8 +37,8 @@ def lookup(
     - Otherwise the rows of each hot key, null included, are spread over several tasks by the hash of
       ``spread_by``, a column that tells them apart. Only the dimension rows of hot keys are repeated.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
+    if how not in ("left", "inner", "left_semi"):
+        raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     small = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     stored = _stored_bytes(facts)

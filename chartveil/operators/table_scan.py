@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from chartveil.functions.text import as_text, missing_to_null, quoted
-from chartveil.operators.detection import count_matches, judge_columns, sample_of
+from chartveil.operators.detection import assess_columns, count_matches, sample_of
 from chartveil.operators.skew import parallelism
 from chartveil.rules import DEFAULT_RULES, RuleSet
 from chartveil.sources.tables import small_frame, union_all
@@ -81,7 +81,7 @@ def scan_datasets(datasets: Sequence[Dataset], rules: RuleSet = DEFAULT_RULES) -
         [(dataset.name, no, field.name) for dataset in datasets for no, field in dataset.fields.items()],
         "table_name string, column_no int, column_name string",
     )
-    findings = judge_columns(columns, union_all(evidence), TABLE_COLUMN, rules)
+    findings = assess_columns(columns, union_all(evidence), TABLE_COLUMN, rules)
     return small_frame(spark, findings.collect(), findings.schema)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartveil.functions.patterns import pattern_categories
 from chartveil.functions.text import MISSING_MARKERS, missing_to_null, normalize_text
 from chartveil.operators.actions import TOKEN_ACTIONS, apply_action, resolve_actions
-from chartveil.operators.detection import FINDING_DDL, count_matches, first_values, judge_columns, sample_of
+from chartveil.operators.detection import FINDING_DDL, assess_columns, count_matches, first_values, sample_of
 from chartveil.operators.skew import lookup
 from chartveil.rules import DEFAULT_RULES, RuleSet
 from chartveil.sources.tables import union_all
@@ -94,7 +94,7 @@ class Uploads:
 
     def findings(self, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
         """The findings for every header position, also of uploads without rows."""
-        return judge_columns(self.columns(), self.evidence(rules), UPLOAD_COLUMN, rules)
+        return assess_columns(self.columns(), self.evidence(rules), UPLOAD_COLUMN, rules)
 
     def masked(self, findings: DataFrame, in_order: bool = False) -> Uploads:
         """Every upload masked by its findings in its own mode.

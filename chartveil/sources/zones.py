@@ -37,6 +37,10 @@ class Zone:
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
+    def stored_names(self) -> list[str]:
+        """What lies in this zone's folder, whether or not the catalog names it."""
+        return [path.rpartition("/")[2] for path in files.glob(self.spark, f"{self.folder}/*")]
+
     def _qualified(self, relation: str) -> str:
         return f"{quoted(self.name)}.{quoted(relation)}"
 

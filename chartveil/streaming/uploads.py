@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chartveil.functions.patterns import matches
 from chartveil.functions.text import normalize_text
-from chartveil.operators.detection import first_values, judge_columns
+from chartveil.operators.detection import assess_columns, first_values
 from chartveil.operators.scoring import score_datasets
 from chartveil.operators.uploads import UPLOAD_COLUMN, Uploads, header_columns
 from chartveil.rules import DEFAULT_RULES, RuleSet
@@ -78,5 +78,5 @@ class UploadScores:
             .join(self.scores.read().select("upload_id", "row_count"), "upload_id", "left")
             .withColumn("row_count", F.expr("count + zeroifnull(row_count)"))
         )
-        findings = judge_columns(header_columns(touched), self._samples.read(), UPLOAD_COLUMN, self._rules)
+        findings = assess_columns(header_columns(touched), self._samples.read(), UPLOAD_COLUMN, self._rules)
         return score_datasets(touched, findings, "upload_id")

@@ -37,7 +37,7 @@ def dimension(spark):
     return spark.range(4000).selectExpr("id AS key", "id * 2 AS value")
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_lookup_spreads_hot_keys_and_equals_a_plain_join(facts, dimension, no_broadcast, many_partitions, how):
     plain, spread = facts.join(dimension, "key", how), lookup(facts, dimension, "key", "id", how)
     assert spread.columns == plain.columns and rows_of(spread) == rows_of(plain)

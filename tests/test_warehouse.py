@@ -136,7 +136,8 @@ def test_a_refresh_equals_publishing_afresh_and_a_second_one_changes_nothing(spa
 
 def test_publishing_refuses_a_zone_that_holds_anything_else(spark, warehouse):
     warehouse.analytics.expose("leftover", StoredTable(spark, f"{warehouse.root}/leftover", "ssn string"))
-    with pytest.raises(RuntimeError, match="leftover"):
+    spark.range(1).write.parquet(f"{warehouse.analytics.folder}/unnamed")
+    with pytest.raises(RuntimeError, match="leftover.*unnamed"):
         publishing.publish(warehouse)
 
 
