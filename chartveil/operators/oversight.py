@@ -110,7 +110,8 @@ def _successive_deliveries(headers: DataFrame) -> DataFrame:
 
 def residual_exposure(uploads: Uploads, findings: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """What masking leaves readable: flagged columns without a mask, and stray identifiers in clean columns."""
-    values = uploads.values().withColumn("shaped", matches_any(normalize_text(F.col("value")), rules))
+    stripped = uploads.values().withColumn("value", normalize_text(F.col("value")))
+    values = stripped.withColumn("shaped", matches_any(F.col("value"), rules))
     tallies = values.groupBy(*UPLOAD_COLUMN).agg(
         F.expr("struct(count(*) AS exposed_cells, min(row_no) AS first_row_no) AS every"),
         F.expr("struct(count_if(shaped) AS exposed_cells, min(row_no) FILTER (WHERE shaped) AS first_row_no) AS stray"),
