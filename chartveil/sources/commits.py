@@ -72,12 +72,16 @@ def latest_or_same(spark: SparkSession, path: str) -> str:
 
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:
-    """Replaced commits and abandoned attempts, for a retention job to remove once no reader needs them."""
+    """Replaced commits and abandoned attempts, for a retention job to remove once no reader needs them.
+
+    The last labelled commit is never among them, since a stopped job may yet repeat that piece of work.
+    """
     live = current(spark, folder)
+    last_labelled = [done for done in finished(spark, folder) if done.label][-1:]
     newest = live[-1].number if live else 0
     names = (_NAME.fullmatch(path.split("/")[-1]) for path in files.glob(spark, f"{folder}/*"))
     older = {f"{folder}/{name[0]}" for name in names if name and int(name[1]) <= newest}
-    return sorted(older - {commit.path for commit in live})
+    return sorted(older - {kept.path for kept in (*live, *last_labelled)})
 
 
 def commit(

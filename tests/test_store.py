@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from chartveil.sources.commits import FOLDED, superseded
 from chartveil.sources.scratch import materialize, shared_folder
 from chartveil.sources.store import StoredTable
 from chartveil.sources.tables import small_frame
@@ -60,6 +61,14 @@ def test_merges_upsert_and_delete_whether_or_not_they_are_folded(spark, tmp_path
     assert rows_of(reader) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_retention_spares_the_label_that_a_restart_would_look_for(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], max_merges=1)
+    for label in ("one", "two"):
+        table.merge(changes(spark, (1, label, False)), label)
+    assert [part.kind for part in table.commits()] == [FOLDED]
+    assert [path.rpartition("-")[2] for path in superseded(spark, str(tmp_path))] == ["one"]
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     pinned = materialize(spark.range(5).selectExpr("rand() AS draw"))
     assert all(shared_folder(spark).removeprefix("file:") in path for path in pinned.inputFiles())

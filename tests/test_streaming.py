@@ -16,7 +16,7 @@ from chartveil.streaming.forms import FormMasking, PatternMonitor
 from chartveil.streaming.landing import LandingValidation
 from chartveil.streaming.replay import backfill, catch_up, replay
 from chartveil.streaming.uploads import UploadScores
-from tests.helpers import lines_of, rows_of, sha256, sparse_frame, stop, uploads_of
+from tests.helpers import lines_of, rows_of, settings, sha256, sparse_frame, stop, uploads_of
 
 SSN = "900-12-3456"
 FORMS = "form_no bigint, submitted_at timestamp_ntz, name string, ref string"
@@ -65,6 +65,15 @@ def test_a_table_of_many_files_is_streamed_in_place_in_several_batches(spark, tm
     assert not (tmp_path / "inbox").exists()
 
 
+def test_a_replay_fits_its_state_to_the_cores_and_leaves_the_session_as_it_was(spark, tmp_path, first_forms, findings):
+    setting = "spark.sql.shuffle.partitions"
+    with settings(spark, {setting: "1"}):
+        spark.conf.unset(setting)
+        replay(first_forms, FORMS, ["form_no"], PatternMonitor(findings, str(tmp_path)), f"{tmp_path}/inbox", 1)
+        assert spark.conf.get(setting, None) is None
+    assert len(list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
 def test_a_very_late_form_counts_on_its_own_day(spark, tmp_path, deliver, first_forms, findings):
     job = PatternMonitor(findings, str(tmp_path))
     deliver(first_forms, job)
