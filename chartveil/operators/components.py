@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from chartveil.operators.skew import lookup
 from chartveil.sources.scratch import materialize
 
+# Ranks are drawn anew after this many steps. With the same ranks, a star of any size collapses in two.
+STEPS_PER_DRAW = 4
+
 
 def links_by_shared_key(holders: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
     """Links ``(a, b)`` that connect all nodes holding the same key.
@@ -46,12 +49,19 @@ def connected_groups(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame
     )
 
 
+def lowest_in_group(links: DataFrame) -> DataFrame:
+    """Every ``node`` that ``links`` (``a``, ``b``) joins to another, with the lowest one of its group as ``group_id``."""
+    roots = _roots(links)
+    groups = roots.groupBy("root").agg(F.min("node").alias("group_id"))
+    return materialize(lookup(roots, groups, "root", spread_by="node").select("node", "group_id"))
+
+
 def _roots(links: DataFrame) -> DataFrame:
     """Every linked ``node`` with a ``root`` that it shares with exactly the nodes of its group."""
     steps = []
     edges = materialize(_both_ways(links))
     while not steps or not edges.isEmpty():
-        leaders = _choose_leaders(edges, seed=len(steps))
+        leaders = _choose_leaders(edges, seed=len(steps) // STEPS_PER_DRAW)
         steps.append(leaders)
         edges = materialize(_both_ways(_contract(edges, leaders)))
 

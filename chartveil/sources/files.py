@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+OWNER_ONLY = 0o700
+
 
 class Access(NamedTuple):
     """Who owns a path, and its permission bits."""
@@ -21,6 +25,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def literal(location: str) -> str:
+    """A pattern that matches this one location, whatever signs its name holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its file system spelled out, so that it means the same to every session."""
     system, path = resolve(spark, location)
@@ -32,6 +41,28 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
+def make_private_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder that only its owner can enter. One that exists keeps its permissions."""
+    system, path = resolve(spark, folder)
+    if not system.exists(path):
+        system.mkdirs(path)
+        set_access(spark, folder, OWNER_ONLY)
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    system, path = resolve(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a small file. It is an error if there already is one."""
+    system, path = resolve(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, path = resolve(spark, source)
     if not system.rename(path, resolve(spark, target)[1]):

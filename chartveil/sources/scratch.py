@@ -27,16 +27,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/chartveil/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder for data that may hold identifiers: owner-only, and removed when the application ends."""
+    own_folder = new_folder(spark, purpose)
+    files.make_private_folder(spark, own_folder)
+    system, path = files.resolve(spark, own_folder)
+    system.deleteOnExit(path)
+    return own_folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, and return that table.
 
     The result outlives any executor and carries no lineage. Unlike a checkpoint it can be read column
-    by column, and Spark knows its true size when it chooses a join. It may hold identifiers, so the folder
-    that is made for it here is removed when the application ends.
+    by column, and Spark knows its true size when it chooses a join. It lasts until the application ends.
     """
     spark = df.sparkSession
-    own_folder = new_folder(spark, "staged")
-    df.write.parquet(own_folder)
-    system, path = files.resolve(spark, own_folder)
-    system.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(own_folder)
+    table = f"{temporary_folder(spark, 'staged')}/rows"
+    df.write.parquet(table)
+    return spark.read.schema(df.schema).parquet(table)
