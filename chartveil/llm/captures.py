@@ -135,6 +135,7 @@ def _transaction(date: str) -> Column:
 
 def _record_id(page_key: Column, number: int) -> Column:
     """A UUID of the custom version 8, from a page's hash and the record's number within its capture."""
-    first, second, third, fourth, last = (page_key.substr(*part) for part in ((1, 8), (9, 4), (13, 3), (16, 3), (19, 11)))
+    places = (1, 8), (9, 4), (13, 3), (16, 3), (19, 11)
+    first, second, third, fourth, last = (page_key.substr(*place) for place in places)
     groups = first, F.lit("-"), second, F.lit("-8"), third, F.lit("-8"), fourth, F.lit("-"), last
     return F.concat(F.lit("<urn:uuid:"), *groups, F.lit(f"{number}>"))

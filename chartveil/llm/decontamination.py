@@ -88,7 +88,8 @@ def _scanned(documents: DataFrame, benchmark: DataFrame, window_words: int, max_
     earlier = hits.groupBy("digest").agg(
         *(F.flatten(F.collect_list(f"found.{field}")).alias(field) for field in ("spans", "item_ids"))
     )
-    last = lookup(keyed, earlier, "digest", "doc_id").withColumn("found", scan(last_share, F.coalesce("spans", nothing)))
+    with_earlier = lookup(keyed, earlier, "digest", spread_by="doc_id")
+    last = with_earlier.withColumn("found", scan(last_share, F.coalesce("spans", nothing)))
     item_ids = F.sort_array(F.array_union("found.item_ids", F.coalesce("item_ids", F.array())))
     return last.select("row", F.col("found").withField("item_ids", item_ids).alias("found"))
 
@@ -135,14 +136,14 @@ class _WindowSet:
         """Each text's number of words, its spans including the earlier ones, and the items found in it."""
         words = texts.words(ALPHANUMERIC)
         firsts, windows = self._verified(words, *self._hits(words))
-        rows = words.rows(firsts)
+        rows, ends = words.rows(firsts), firsts + self.widths[windows]
         item_ids = self._items_by_row(rows, windows, len(texts))
 
         earlier, earlier_rows = earlier_spans.flatten(), owners(earlier_spans.value_lengths().to_numpy())
         rows, firsts, ends = merge_spans(
             np.append(rows, earlier_rows),
             np.append(firsts, earlier.field("first_word").to_numpy() + words.offsets[earlier_rows]),
-            np.append(firsts + self.widths[windows], earlier.field("end_word").to_numpy() + words.offsets[earlier_rows]),
+            np.append(ends, earlier.field("end_word").to_numpy() + words.offsets[earlier_rows]),
         )
         spans = structs(
             first_word=firsts - words.offsets[rows],

@@ -54,7 +54,7 @@ NOTICES = (
         for kind in ("nc", "nd", "sa", "nc-nd", "nc-sa")
     ),
     Template("cc0-notice", "cc0-1.0", f"CC0 1.0 {_optional('Universal')} {_optional('Public Domain Dedication')}"),
-    Template("unlicense-notice", "unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("unlicense-notice", "unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
 _BSD_TWO_CLAUSES = f"""

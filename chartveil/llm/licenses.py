@@ -45,7 +45,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
             first_word=starts - words.offsets[rows],
             end_word=ends - words.offsets[rows],
         )
-        return pa.table({"doc_id": batch["doc_id"], "n_words": words.counts, "matches": lists(matches, rows, len(batch))})
+        by_row = lists(matches, rows, len(batch))
+        return pa.table({"doc_id": batch["doc_id"], "n_words": words.counts, "matches": by_row})
 
     return map_slices(id_and_text(documents), scan, RESULT_DDL)
 

@@ -71,7 +71,8 @@ class QuotientFilter:
         lengths = np.minimum(ends - quotients, np.diff(ends, prepend=0))
         used = ranges(ends - lengths, lengths)
         heads = np.flatnonzero(~self.is_counter[used])
-        fingerprints = np.repeat(quotients, lengths)[heads].astype(np.uint64) << remainder_bits | self.slots[used[heads]]
+        homes = np.repeat(quotients, lengths)[heads].astype(np.uint64)
+        fingerprints = homes << remainder_bits | self.slots[used[heads]]
 
         digits, counts = np.diff(heads, append=len(used)) - 1, np.ones(len(heads), np.int64)
         shifted = self.slots[self.is_counter].astype(np.int64) << ranges(0, digits) * remainder_bits

@@ -58,12 +58,13 @@ def assign_shards(
     sizes = dict(keys.groupBy(run).count().collect())
     *rows_before, total = accumulate((sizes.get(number, 0) for number in range(run_count)), initial=0)
 
+    first_place = F.lit(rows_before).cast("array<long>")[F.col("run")]
     along_curve = Window.partitionBy("run").orderBy("key", "row.doc_id", "row.text")
     placed = (
         rows.select("row", key.alias("key"))
         .withColumn("run", run)
         .repartitionById(run_count, "run")
-        .withColumn("place", F.lit(rows_before).cast("array<long>")[F.col("run")] + F.row_number().over(along_curve) - 1)
+        .withColumn("place", first_place + F.row_number().over(along_curve) - 1)
         .withColumn("shard", F.expr(f"place * {shard_count} DIV {max(total, 1)}"))
     )
     added = {

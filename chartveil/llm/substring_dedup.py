@@ -41,6 +41,7 @@ from chartveil.llm.suffix_sort import KEY_BYTES, rank_suffixes
 from chartveil.llm.texts import Texts, limbs, span_hashes
 
 RESULT_DDL = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+_SEGMENTS_DDL = f"{ADDRESS_DDL}, data binary, windows binary, ids binary"
 
 SEGMENT_WINDOWS = 32
 # An anchor is hot when it occurs more often than once per so many bytes of one block.
@@ -66,9 +67,7 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50, block_by
     plan = partial(_BlockPlan, window=min_bytes, hot_count=max(8, blocks.mean_bytes // HOT_ANCHOR_SPACING))
 
     anchors = blocks.tally(lambda texts: _anchored_runs(texts, min_bytes)[2])
-    segments = blocks.map(
-        lambda block: plan(block).questions(), f"{ADDRESS_DDL}, data binary, windows binary, ids binary", anchors=anchors
-    )
+    segments = blocks.map(lambda block: plan(block).questions(), _SEGMENTS_DDL, anchors=anchors)
     verdicts = segments.groupBy("bucket").applyInArrow(_judge(min_bytes), ANSWERS_DDL)
     return blocks.map(lambda block: plan(block).cut(), RESULT_DDL, anchors=anchors, verdicts=verdicts)
 
@@ -143,11 +142,13 @@ class _BlockPlan:
     def questions(self) -> pa.Table:
         sent = self.sent.segments
         buckets = bucket_of(sent.routes, self.block.bucket_count)
-        return parcels(self.block.number, buckets, data=sent.texts(), windows=sent.windows.astype(np.uint8), ids=sent.ids)
+        windows = sent.windows.astype(np.uint8)
+        return parcels(self.block.number, buckets, data=sent.texts(), windows=windows, ids=sent.ids)
 
     def cut(self) -> pa.Table:
         texts = self.block.texts
-        repeated = self.by_anchor.verdicts_for_copies(self.sent.verdicts_for_copies(self.block.answers("verdicts", bool)))
+        verdicts = self.block.answers("verdicts", bool)
+        repeated = self.by_anchor.verdicts_for_copies(self.sent.verdicts_for_copies(verdicts))
         starts = ranges(self.candidates.starts, self.candidates.windows)[repeated]
         rows, starts, ends = merge_spans(self._rows_at(starts), starts, starts + self.window)
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from chartveil.llm.tasks import SLICE_BYTES, supply_package, text_function
 from chartveil.llm.texts import Texts
 from chartveil.sources import files
-from chartveil.sources.tables import as_struct
+from chartveil.sources.tables import as_struct, union_all
 
 # The header fields that occur once in a record, by their column.
 FIELDS = {
@@ -83,8 +83,8 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["archive"].to_pylist(), Texts.of(batch["piece"])))
         records, size = [], 0
-        for archive, pieces in groupby(rows, itemgetter(0)):
-            for record in parse_records(archive, map(itemgetter(1), pieces)):
+        for archive, own_rows in groupby(rows, itemgetter(0)):
+            for record in parse_records(archive, map(itemgetter(1), own_rows)):
                 records.append(record)
                 size += record["size"]
                 if size >= 8 * SLICE_BYTES:
@@ -96,8 +96,8 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
         spark.read.text(location, lineSep=_MAGIC, pathGlobFilter="*.warc.gz"),
         spark.read.text(location, wholetext=True, pathGlobFilter="*.warc"),
     )
-    compressed, plain = (part.selectExpr("_metadata.file_path AS archive", "binary(value) AS piece") for part in sources)
-    return compressed.union(plain).mapInArrow(parse, ddl)
+    pieces = union_all(part.selectExpr("_metadata.file_path AS archive", "binary(value) AS piece") for part in sources)
+    return pieces.mapInArrow(parse, ddl)
 
 
 def parse_records(archive: str, pieces: Iterable[bytes]) -> Iterator[dict]:

@@ -35,7 +35,8 @@ def test_filters_of_any_sizes_merge_without_loss(data, bits):
     multisets = st.dictionaries(st.integers(0, 2**bits - 1), st.sampled_from([1, 1, 2, 3, 257, 10**12]), max_size=40)
     parts = data.draw(st.lists(multisets, min_size=1, max_size=4))
     merged = QuotientFilter.merge([QuotientFilter.from_bytes(filter_of(part, bits).to_bytes()) for part in parts])
-    assert list(zip(*(column.tolist() for column in merged.counts()))) == sorted(sum(map(Counter, parts), Counter()).items())
+    expected = sum(map(Counter, parts), Counter())
+    assert list(zip(*(column.tolist() for column in merged.counts()))) == sorted(expected.items())
 
 
 def test_a_filter_is_smaller_than_its_fingerprints():

@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, Rows, counted, documents_of, edited, nu
 
 def set_of(text: str | None, width: int) -> frozenset:
     words = (text or "").encode().lower().split()
-    return frozenset(b" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(b" ".join(words[start : start + width]) for start in starts)
 
 
 def similar(one: frozenset, other: frozenset, threshold: Fraction) -> bool:
@@ -60,7 +61,9 @@ def test_every_similar_pair_shares_a_signature_within_reach(threshold, class_lim
         assert any(reaches[a][one] >= len(sets[b]) and reaches[b][one] >= len(sets[a]) for one in shared)
 
 
-@pytest.mark.parametrize(("width", "threshold", "pairs_per_holder"), [(4, Fraction(17, 20), 16), (5, Fraction(4, 5), 0)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "pairs_per_holder"), [(4, Fraction(17, 20), 16), (5, Fraction(4, 5), 0)]
+)
 def test_groups_equal_brute_force(spark, monkeypatch, width, threshold, pairs_per_holder):
     monkeypatch.setattr(jaccard_join, "SLICE_HOLDERS", 3)
     monkeypatch.setattr(jaccard_join, "PAIRS_PER_HOLDER", pairs_per_holder)

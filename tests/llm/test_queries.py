@@ -35,7 +35,8 @@ def write_corpus(folder: Path, texts: list, qualities: list, items: list) -> str
     def write(name: str, key: str, **columns: pa.Array) -> None:
         count = len(next(iter(columns.values())))
         extra = {clash: pa.array([clash] * count, pa.string()) for clash in CLASHING_NAMES}
-        pq.write_table(pa.table({key: pa.array(range(count), pa.int64())} | columns | extra), folder / f"{name}.parquet")
+        ids = {key: pa.array(range(count), pa.int64())}
+        pq.write_table(pa.table(ids | columns | extra), folder / f"{name}.parquet")
 
     text, unknown = pa.array(texts, pa.string()), pa.nulls(len(texts), pa.string())
     write("documents", "doc_id", text=text, lang=unknown, source=unknown, n_chars=unknown.cast(pa.int64()))
@@ -81,7 +82,8 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
 def test_the_written_shards_hold_every_text(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert counted(queries.curve_shards(spark, data_dir), "doc_id", "size", "text_crc32", "law") == Counter(
-        (doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows") for doc_id, text in texts_in(data_dir).items()
+        (doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows")
+        for doc_id, text in texts_in(data_dir).items()
     )
 
 

@@ -28,7 +28,7 @@ def test_the_curve_visits_every_cell_in_steps_to_a_neighbour(spark, width, bits)
 def test_shards_are_even_gapless_runs_of_the_curve(spark, tmp_path, count):
     draw = random.Random(count)
     rows = [
-        (number, draw.choice(ODD_TEXTS), draw.choice(["en", "de", None]), draw.choice(["a", None]), draw.choice([1, None]))
+        (number, *map(draw.choice, (ODD_TEXTS, ["en", "de", None], ["a", None], [1, None, 70])))
         for number in range(count)
     ]
     rows += [(None, "x" * 500_000, None, None, None), *rows[:1] * (count // 3)] if count else []

@@ -15,7 +15,10 @@ from tests.helpers import sparse_frame
 from tests.llm.corpora import counted
 
 # All addresses and records here are made up for the tests.
-RECORD = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <a>\r\nX-Note: one\r\n two\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+RECORD = (
+    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <a>\r\nX-Note: one\r\n two\r\nContent-Length: 2\r\n\r\n"
+    b"hi\r\n\r\n"
+)
 
 
 def members_of(content: bytes) -> list[bytes]:
@@ -38,7 +41,8 @@ def test_any_payload_makes_the_round_trip(spark, tmp_path):
 def test_pages_become_standard_archives_with_revisits(spark, tmp_path):
     long, short = "é" * 50, "x" * 99
     rows = [(5, "http://a.example/p?q#f", long), (3, "http://b.example/\r\nWARC-Type: x", long), (None, None, long)]
-    pages = small_frame(spark, [*rows, (7, "", short), (8, "u v", short), (9, "u", None)], "page_id int, url string, html string")
+    rows += [(7, "", short), (8, "u v", short), (9, "u", None)]
+    pages = small_frame(spark, rows, "page_id int, url string, html string")
     write_archives(record_pages(pages.selectExpr("*", "1 AS digest", "2 AS uri")), str(tmp_path / "out"))
 
     members = [member for path in (tmp_path / "out").glob("*.warc.gz") for member in members_of(path.read_bytes())]
@@ -95,5 +99,10 @@ def test_links_in_either_direction_and_through_a_companion_are_followed(spark):
     frame = small_frame(spark, records, "record_id string, record_type string, concurrent_to array<string>")
     captures = assemble_captures(frame.selectExpr("*", "1 AS capture_id", "2 AS other", "3 AS record"))
     assert counted(captures, "capture_id", "response.record_id", "requests.record_id", "metadata.record_id") == Counter(
-        [("r1", "r1", ("q1",), ("m1", "m2")), ("r2", "r2", ("q2",), ("m2",)), ("r3", "r3", (), ()), ("lost", None, ("lost",), ())]
+        [
+            ("r1", "r1", ("q1",), ("m1", "m2")),
+            ("r2", "r2", ("q2",), ("m2",)),
+            ("r3", "r3", (), ()),
+            ("lost", None, ("lost",), ()),
+        ]
     )
