@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.functions.tokens import shorten, token_sha256
-from chartveil.operators.skew import lookup
+from chartveil.operators.skew import lookup, narrowed
 from chartveil.operators.uploads import Uploads
 from chartveil.sources.scratch import materialize
 from chartveil.sources.store import StoredTable
@@ -22,24 +22,26 @@ class TokenCrosswalk:
     """One row per tokenized identifier, kept in the raw zone.
 
     Beside it lies the list of sightings, one per identifier and upload. Counts are taken from that list and
-    never added up, so batches may overlap, come in any order or be repeated after a stop.
+    never added up, so batches may overlap, come in any order or be repeated after a stop. Only the sightings
+    of a batch's own identifiers are shuffled.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._zone = warehouse.raw
-        self._table = StoredTable(warehouse.spark, f"{self._zone.folder}/{RELATION}", _CROSSWALK_DDL, ["token"])
-        self._sightings = StoredTable(warehouse.spark, f"{self._zone.folder}/token_sightings", _SIGHTINGS_DDL)
+        self._table = StoredTable(warehouse.spark, self._zone.path(RELATION), _CROSSWALK_DDL, ["token"])
+        self._sightings = StoredTable(warehouse.spark, self._zone.path("token_sightings"), _SIGHTINGS_DDL)
 
     def merge(self, uploads: Uploads, findings: DataFrame) -> None:
         """Upsert the identifiers that masking ``uploads`` by ``findings`` turns into tokens."""
         times = uploads.headers.select("upload_id", "uploaded_at")
         batch = materialize(uploads.tokenized_identifiers(findings))
-        unseen = batch.join(self._sightings.read(), ["identifier", "upload_id"], "left_anti")
+        of_batch = narrowed(batch.select("identifier"))
+        unseen = batch.join(of_batch(self._sightings.read()), ["identifier", "upload_id"], "left_anti")
         self._sightings.append(lookup(unseen, times, "upload_id", spread_by="identifier"))
 
         first_upload = F.min_by("upload_id", F.struct("uploaded_at", "upload_id"))
         entries = (
-            self._sightings.read()
+            of_batch(self._sightings.read())
             .groupBy("identifier")
             .agg(F.count("*").alias("upload_count"), first_upload.alias("first_upload_id"))
             .join(batch.select("identifier").distinct(), "identifier")

@@ -24,7 +24,7 @@ from chartveil.sources.zones import Warehouse, Zone
 
 def masked_table(warehouse: Warehouse, relation: MaskedRelation) -> StoredTable:
     """Where a masked relation is stored."""
-    return StoredTable(warehouse.spark, f"{warehouse.analytics.folder}/{relation.name}", relation.ddl, [relation.token])
+    return StoredTable(warehouse.spark, warehouse.analytics.path(relation.name), relation.ddl, [relation.token])
 
 
 def publish(warehouse: Warehouse) -> None:

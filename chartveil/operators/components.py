@@ -50,7 +50,7 @@ def connected_groups(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame
 
 
 def lowest_in_group(links: DataFrame) -> DataFrame:
-    """Every ``node`` that ``links`` (``a``, ``b``) joins to another, with the lowest one of its group as ``group_id``."""
+    """Every ``node`` that ``links`` (``a``, ``b``) joins to another, with the lowest of its group as ``group_id``."""
     roots = _roots(links)
     groups = roots.groupBy("root").agg(F.min("node").alias("group_id"))
     return materialize(lookup(roots, groups, "root", spread_by="node").select("node", "group_id"))

@@ -1,18 +1,23 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and broadcast only what was measured."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartveil.functions.text import quoted
 from chartveil.sources.tables import small_frame
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 # The most that is broadcast, measured after decompression, and what a row costs there beyond its content.
 MAX_BROADCAST_BYTES = 256 << 20
 ROW_OVERHEAD_BYTES = 48
+# The most that is broadcast in order to spare a shuffle of rows that no key asks for.
+MAX_FILTER_BYTES = 32 << 20
 
 # A key is hot when it would fill more than this part of an average shuffle partition.
 HOT_PART_OF_PARTITION = 0.25
@@ -40,7 +45,7 @@ def lookup(
     if how not in ("left", "inner", "left_semi"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    small = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    small = _broadcast_threshold(facts.sparkSession)
     stored = _stored_bytes(facts)
     if stored <= small:
         return facts.join(dimension, keys, how)
@@ -52,6 +57,27 @@ def lookup(
     return _salted_join(facts, dimension, keys, spread_by, slices, how) if slices else facts.join(dimension, keys, how)
 
 
+def narrowed(keys: DataFrame) -> RowFilter:
+    """A filter that drops, without a shuffle, the rows that match none of ``keys`` in its columns.
+
+    It is meant for a large table that is about to be joined with a batch. If the batch's keys measure too large
+    to broadcast, the filter lets everything through, and that join does the work.
+    """
+    distinct = keys.distinct()
+    if _measured_bytes(distinct) > MAX_FILTER_BYTES:
+        return all_rows
+    return lambda rows: rows.join(F.broadcast(distinct), keys.columns, "left_semi").select(*map(quoted, rows.columns))
+
+
+def all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether all that ``df`` reads is within the size that Spark would broadcast."""
+    return _stored_bytes(df) <= _broadcast_threshold(df.sparkSession)
+
+
 def parallelism(spark: SparkSession) -> int:
     """A number of tasks that fills the cluster, also while it has yet to be given its executors."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -92,6 +118,10 @@ def _salted_join(
     return spread.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

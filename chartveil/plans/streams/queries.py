@@ -1,6 +1,7 @@
 """Queries that feed a table through a streaming job in several batches, and return the job's output.
 
-The ``inbox`` folder of a run holds raw rows as they arrived, and needs the protection of the raw zone.
+Run again with the same ``output_dir``, a query takes in the files that its table has gained meanwhile. The ``inbox``
+folder there holds raw rows as they arrived, and is closed to all but its owner.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def stream_deidentify_forms(spark: SparkSession, data_dir: str, output_dir: str
     """The intake forms masked in Full mode as they arrive, by findings stored beforehand."""
     folder = output_folder(spark, output_dir)
     job = FormMasking(_stored_form_findings(spark, data_dir, folder), folder)
-    _feed(spark, data_dir, "intake_forms", job, folder)
+    _feed(spark, data_dir, "intake_forms", job, f"{folder}/inbox")
     return job.read()
 
 
@@ -45,7 +46,7 @@ def stream_pattern_monitor(spark: SparkSession, data_dir: str, output_dir: str |
     """Daily pattern counts of the arriving forms, with alerts for clean columns that start to hold identifiers."""
     folder = output_folder(spark, output_dir)
     job = PatternMonitor(_stored_form_findings(spark, data_dir, folder), folder)
-    _feed(spark, data_dir, "intake_forms", job, folder)
+    _feed(spark, data_dir, "intake_forms", job, f"{folder}/inbox")
     return job.counts.read()
 
 
@@ -54,7 +55,7 @@ def stream_masked_records(spark: SparkSession, data_dir: str, output_dir: str |
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(output_dir)
     job = partial(append_masked_records, patients=lambda: inputs["patients"], warehouse=warehouse)
-    _feed(spark, data_dir, "medical_records", job, warehouse.raw.folder)
+    _feed(spark, data_dir, "medical_records", job, warehouse.raw.path("inbox"))
     return masked_table(warehouse, MASKED_RECORDS).read()
 
 
@@ -66,7 +67,7 @@ def stream_masked_patients(spark: SparkSession, data_dir: str, output_dir: str |
     if not table.commits():
         table.replace(inputs.masked_patients())
     job = partial(maintain_masked_patients, warehouse=warehouse)
-    _feed(spark, data_dir, "patient_changes", job, warehouse.raw.folder)
+    _feed(spark, data_dir, "patient_changes", job, warehouse.raw.path("inbox"))
     return table.read()
 
 
@@ -74,7 +75,7 @@ def stream_landing_validation(spark: SparkSession, data_dir: str, output_dir: st
     """Valid, invalid and malformed lines per landed file, after they were routed apart as they arrived."""
     folder = output_folder(spark, output_dir)
     job = LandingValidation(spark, folder)
-    _feed(spark, data_dir, "landing_lines", job, folder)
+    _feed(spark, data_dir, "landing_lines", job, f"{folder}/inbox")
     return job.counts()
 
 
@@ -82,13 +83,13 @@ def stream_upload_findings(spark: SparkSession, data_dir: str, output_dir: str |
     """Every upload's score, kept current while its rows arrived out of order."""
     folder = output_folder(spark, output_dir)
     job = UploadScores(read_table(spark, data_dir, "uploads"), folder)
-    _feed(spark, data_dir, "upload_rows", job, folder)
+    _feed(spark, data_dir, "upload_rows", job, f"{folder}/inbox")
     return job.scores.read()
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str, job: StreamJob, folder: str) -> None:
+def _feed(spark: SparkSession, data_dir: str, table: str, job: StreamJob, inbox: str) -> None:
     schema, row_key = _FEEDS[table]
-    backfill(spark, table_path(data_dir, table), schema, row_key, job, f"{folder}/inbox/{table}")
+    backfill(spark, table_path(data_dir, table), schema, row_key, job, f"{inbox}/{table}")
 
 
 def _stored_form_findings(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

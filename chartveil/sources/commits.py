@@ -8,6 +8,7 @@ stopped job leaves behind is ignored. Nothing is overwritten or deleted. A folde
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
@@ -16,39 +17,44 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from chartveil.sources import files
 
-# What a commit holds: everything; new rows; changed rows; or all rows changed since the first merge.
+# What a commit holds: everything; new rows; changed rows; or the changed rows of several merges.
 WHOLE = "whole"
 ADDED = "added"
 MERGED = "merged"
 FOLDED = "folded"
 
-_NAME = re.compile(rf"(\d+)-[0-9a-f]+-({WHOLE}|{ADDED}|{MERGED}|{FOLDED})(?:-(\w+))?", re.ASCII)
+_NAME = re.compile(rf"(\d+)-[0-9a-f]+-({WHOLE}|{ADDED}|{MERGED}|{FOLDED})(?:\.(\d+))?(?:-(\w+))?", re.ASCII)
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One finished write. It takes the place of the earlier commits from the number ``first`` on, if any."""
 
     number: int
     kind: str
     label: str | None
     path: str
+    first: int
 
 
-def finished(spark: SparkSession, folder: str) -> list[Commit]:
-    """Every finished commit in ``folder``, oldest first."""
-    names = (marker.split("/")[-2] for marker in files.glob(spark, f"{folder}/*/_SUCCESS"))
-    found = filter(None, map(_NAME.fullmatch, names))
-    return [Commit(int(name[1]), name[2], name[3], f"{folder}/{name[0]}") for name in found]
+def finished(spark: SparkSession, folder: str, after: int = 0) -> list[Commit]:
+    """The finished commits in ``folder`` with a number above ``after``, oldest first. No other is looked into."""
+    digits = f"{after:08d}"
+    later = ",".join(f"{digits[:place]}[{int(digit) + 1}-9]" for place, digit in enumerate(digits) if digit != "9")
+    names = (marker.split("/")[-2] for marker in files.glob(spark, f"{folder}/{{{later}}}*/_SUCCESS"))
+    found = []
+    for name in filter(None, map(_NAME.fullmatch, names)):
+        number, kind, first, label = name.groups()
+        first = 0 if kind == WHOLE else int(first or number)
+        found.append(Commit(int(number), kind, label, f"{folder}/{name[0]}", first))
+    return found
 
 
-def current(spark: SparkSession, folder: str) -> list[Commit]:
-    """The commits that make up the present content, oldest first."""
+def current(history: Sequence[Commit]) -> list[Commit]:
+    """Those of a folder's finished commits that make up its present content, oldest first."""
     live: list[Commit] = []
-    for done in finished(spark, folder):
-        if done.kind == WHOLE:
-            live = []
-        elif done.kind == FOLDED:
-            live = before_merges(live)
+    for done in history:
+        while live and live[-1].number >= done.first:
+            live.pop()
         live.append(done)
     return live
 
@@ -76,8 +82,8 @@ def superseded(spark: SparkSession, folder: str) -> list[str]:
 
     The last labelled commit is never among them, since a stopped job may yet repeat that piece of work.
     """
-    live = current(spark, folder)
-    last_labelled = [done for done in finished(spark, folder) if done.label][-1:]
+    history = finished(spark, folder)
+    live, last_labelled = current(history), [done for done in history if done.label][-1:]
     newest = live[-1].number if live else 0
     names = (_NAME.fullmatch(path.split("/")[-1]) for path in files.glob(spark, f"{folder}/*"))
     older = {f"{folder}/{name[0]}" for name in names if name and int(name[1]) <= newest}
@@ -85,19 +91,27 @@ def superseded(spark: SparkSession, folder: str) -> list[str]:
 
 
 def commit(
-    spark: SparkSession, writer: DataFrameWriter, folder: str, kind: str = WHOLE, label: str | None = None
+    spark: SparkSession,
+    writer: DataFrameWriter,
+    folder: str,
+    kind: str = WHOLE,
+    label: str | None = None,
+    *,
+    first: int | None = None,
+    history: Sequence[Commit] | None = None,
 ) -> str:
     """Run ``writer`` as the next commit of ``folder`` and return the commit's path.
 
     A ``label`` names the piece of work, such as a micro-batch. A label that has been committed before is
-    not written again, which makes it safe to repeat the work.
+    not written again, which makes it safe to repeat the work. ``history`` spares listing the folder.
     """
-    earlier = finished(spark, folder)
+    earlier = finished(spark, folder) if history is None else history
     for done in earlier:
         if label is not None and done.label == label:
             return done.path
     number = earlier[-1].number + 1 if earlier else 1
-    name = "-".join(filter(None, (f"{number:08d}", uuid4().hex[:8], kind, label)))
+    content = kind if first is None else f"{kind}.{first}"
+    name = "-".join(filter(None, (f"{number:08d}", uuid4().hex[:8], content, label)))
     if not _NAME.fullmatch(name):
         raise ValueError(f"a label holds only ASCII letters, digits and underscores: {label!r}")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(f"{folder}/{name}")

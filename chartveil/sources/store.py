@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chartveil.functions.text import quoted
+from chartveil.operators.skew import RowFilter, all_rows
 from chartveil.sources import commits
 from chartveil.sources.commits import ADDED, FOLDED, MERGED, WHOLE, Commit
 from chartveil.sources.tables import as_struct, small_frame, union_all
@@ -21,18 +22,26 @@ class StoredTable:
     """A table with a declared schema. It reads as empty until something is written to it.
 
     A table with a ``key`` also takes merges. A merge writes only the changed rows, and readers lay them over
-    the rest. More than ``max_merges`` are folded into one, so the cost of writing follows the changes and
-    never the size of the table.
+    the rest. Beyond ``max_merges`` or ``max_appends`` commits, the newest are folded into one, so readers open few
+    and the cost of writing follows the changes. With ``max_appends`` None, appends stay readable by label.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str] = (), max_merges: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        max_merges: int = 16,
+        max_appends: int | None = 16,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = as_struct(schema).toNullable()
         self.key = list(key)
         self.max_merges = max_merges
+        self.max_appends = max_appends
+        self._known: list[Commit] = []
         self._change_schema = StructType([*self.schema, StructField(DELETED, BooleanType())])
 
     def replace(self, rows: DataFrame) -> None:
@@ -41,6 +50,11 @@ class StoredTable:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, whose keys are new, unless ``label`` has been committed before."""
         self._write(rows, self.schema, ADDED, label)
+        base, overlay = self._layers()
+        if overlay:
+            self._fold_merges(overlay)
+        elif newest := _to_fold([part for part in base if part.kind == ADDED], self.max_appends):
+            self._write(self._read(newest, self.schema), self.schema, ADDED, first=newest[0].first)
 
     def merge(self, changes: DataFrame, label: str | None = None) -> None:
         """Upsert ``changes``, one row per non-null key. A true ``deleted`` column removes the key instead."""
@@ -49,28 +63,35 @@ class StoredTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         self._write(changes, self._change_schema, MERGED, label)
-        _, overlay = self._layers()
-        if len(overlay) > self.max_merges:
-            self._write(self._newest(overlay), self._change_schema, FOLDED)
+        self._fold_merges(self._layers()[1])
 
     def compact(self) -> None:
         """Write the table whole again. Reading then needs no join, and deleted rows are in no current file."""
         self.replace(self.read())
 
+    def history(self) -> list[Commit]:
+        """Every finished commit. Only those that are new since the last call are looked into."""
+        known = self._known
+        self._known = known = known + commits.finished(self.spark, self.folder, known[-1].number if known else 0)
+        return known
+
     def commits(self) -> list[Commit]:
-        return commits.current(self.spark, self.folder)
+        return commits.current(self.history())
 
     def has_label(self, label: str) -> bool:
-        return any(part.label == label for part in commits.finished(self.spark, self.folder))
+        return any(part.label == label for part in self.history())
+
+    def read(self, narrow: RowFilter = all_rows) -> DataFrame:
+        """The present content. Later writes do not change what the returned frame holds.
 
-    def read(self) -> DataFrame:
-        """The present content. Later writes do not change what the returned frame holds."""
+        ``narrow`` chooses rows by their key. It is applied before anything is shuffled.
+        """
         base, overlay = self._layers()
-        rows = self._read(base, self.schema)
+        rows = narrow(self._read(base, self.schema))
         if not overlay:
             return rows
-        untouched = rows.join(self._read(overlay, self.schema), self.key, "left_anti")
-        changed = self._newest(overlay).where(_ALIVE)
+        untouched = rows.join(narrow(self._read(overlay, self.schema)), self.key, "left_anti")
+        changed = self._newest(overlay, narrow).where(_ALIVE)
         return untouched.select(*self.schema.names).union(changed.select(*self.schema.names))
 
     def read_labelled(self, labels: Collection[str]) -> DataFrame:
@@ -101,14 +122,14 @@ class StoredTable:
         base = commits.before_merges(parts)
         return base, parts[len(base) :]
 
-    def _newest(self, overlay: Sequence[Commit]) -> DataFrame:
+    def _newest(self, overlay: Sequence[Commit], narrow: RowFilter = all_rows) -> DataFrame:
         """The newest version of each key in ``overlay``, deleted ones included."""
         if len(overlay) == 1:
-            return self._read(overlay, self._change_schema)
+            return narrow(self._read(overlay, self._change_schema))
         versions = union_all(
             self._read([part], self._change_schema).withColumn("_version", F.lit(part.number)) for part in overlay
         )
-        return versions.groupBy(*self.key).agg(*map(F.expr, self._newest_values()))
+        return narrow(versions).groupBy(*self.key).agg(*map(F.expr, self._newest_values()))
 
     def _newest_values(self) -> list[str]:
         """Aggregates that pick a key's newest version, column by column so that unused ones are not read."""
@@ -127,9 +148,15 @@ class StoredTable:
         names = ",".join(part.path.rpartition("/")[2] for part in parts)
         return "parquet." + quoted(f"{self.folder}/{{{names}}}")
 
-    def _write(self, rows: DataFrame, schema: StructType, kind: str, label: str | None = None) -> None:
+    def _fold_merges(self, overlay: Sequence[Commit]) -> None:
+        if newest := _to_fold(overlay, self.max_merges):
+            self._write(self._newest(newest), self._change_schema, FOLDED, first=newest[0].first)
+
+    def _write(
+        self, rows: DataFrame, schema: StructType, kind: str, label: str | None = None, first: int | None = None
+    ) -> None:
         writer = rows.select(*schema.names).to(schema).write.format("parquet")
-        commits.commit(self.spark, writer, self.folder, kind, label)
+        commits.commit(self.spark, writer, self.folder, kind, label, first=first, history=self.history())
 
 
 def save_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -144,5 +171,18 @@ def open_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(commits.latest(spark, folder))
 
 
+def _to_fold(parts: Sequence[Commit], most: int | None) -> Sequence[Commit]:
+    """Nothing if ``parts`` are few enough; else the last two, and each before them that stands for no more writes.
+
+    Large folds are thus left alone until as much again has been written, and a row is rewritten only a few times.
+    """
+    if most is None or len(parts) <= most:
+        return []
+    start = len(parts) - 2
+    while start > 0 and parts[start - 1].number - parts[start - 1].first <= parts[-1].number - parts[start].first:
+        start -= 1
+    return parts[start:]
+
+
 def _listed(names: Sequence[str]) -> str:
     return ", ".join(map(quoted, names))

@@ -1,7 +1,7 @@
 """The raw zone and the analytics zone: two catalog namespaces, each stored in a folder of its own.
 
 Masked relations are written out in the analytics folder. A view over the raw tables would need its readers
-to have access to the raw files.
+to have access to the raw files. The raw folder is closed to all but its owner before anything is put there.
 """
 
 from __future__ import annotations
@@ -22,6 +22,13 @@ class Zone:
     spark: SparkSession
     name: str
     folder: str
+    is_private: bool = False
+
+    def path(self, name: str) -> str:
+        """Where this zone keeps something."""
+        if self.is_private:
+            files.make_private_folder(self.spark, self.folder)
+        return f"{self.folder}/{name}"
 
     def expose(self, relation: str, table: StoredTable, columns: Sequence[str] | None = None) -> None:
         """Make the table's present content queryable as ``<zone>.<relation>``, switching over in one step."""
@@ -51,26 +58,26 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, raw: str = "raw_data", analytics: str = "analytics") -> None:
         self.spark = spark
         self.root = files.absolute(spark, root)
-        self.raw = Zone(spark, raw, f"{self.root}/{raw}")
+        self.raw = Zone(spark, raw, f"{self.root}/{raw}", is_private=True)
         self.analytics = Zone(spark, analytics, f"{self.root}/{analytics}")
 
     def raw_table(self, table: TableSpec) -> StoredTable:
         """A raw table in its declared schema. Each row also remembers the landed line it came from, if any."""
-        return StoredTable(self.spark, f"{self.raw.folder}/{table.name}", f"{table.ddl}, line_id bigint", [table.key])
+        return StoredTable(self.spark, self.raw.path(table.name), f"{table.ddl}, line_id bigint", [table.key])
 
     def raw_rows(self, table: TableSpec) -> DataFrame:
         return self.raw_table(table).read().select(*table.columns)
 
     def landed_lines(self) -> StoredTable:
         """Every record of every CSV file that was sent in for loading."""
-        return StoredTable(self.spark, f"{self.raw.folder}/landed_lines", LANDING_LINES_DDL)
+        return StoredTable(self.spark, self.raw.path("landed_lines"), LANDING_LINES_DDL)
 
     def applied_changes(self) -> StoredTable:
         """Per changed patient: the change that decided, and the landed line of the row that it replaced."""
         schema = "patient_id bigint, changed_at timestamp_ntz, change_id bigint, line_id bigint"
-        return StoredTable(self.spark, f"{self.raw.folder}/applied_changes", schema, ["patient_id"])
+        return StoredTable(self.spark, self.raw.path("applied_changes"), schema, ["patient_id"])
 
     def quarantine(self, table: TableSpec) -> StoredTable:
         """The lines rejected for a table. They hold identifiers, so they stay in the raw zone's folder."""
-        folder = f"{self.raw.folder}/quarantine/{table.name}"
+        folder = self.raw.path(f"quarantine/{table.name}")
         return StoredTable(self.spark, folder, f"{LANDING_LINES_DDL}, reason string", ["line_id"])

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from chartveil.jobs.publishing import masked_table
 from chartveil.operators.changes import deciding_changes
 from chartveil.operators.policies import PolicyEntry, apply_policy
+from chartveil.operators.skew import is_small, narrowed
 from chartveil.operators.views import MASKED_PATIENTS, MASKED_RECORDS
 from chartveil.sources.zones import Warehouse
 from chartveil.streaming.sinks import each_batch
@@ -20,13 +21,16 @@ def append_masked_records(
 ) -> DataStreamWriter:
     """Append arriving admissions to the masked relation.
 
-    ``patients`` reads the register. It is called for every batch, so patients added meanwhile are known,
-    and the join chooses anew between broadcasting and spreading hot keys.
+    ``patients`` reads the register. It is called for every batch, so patients added meanwhile are known.
+    A large register is cut down to the batch's patients before the join, so it is read but not shuffled.
     """
     table = masked_table(warehouse, MASKED_RECORDS)
 
     def write(batch: DataFrame, label: str) -> None:
-        table.append(MASKED_RECORDS.over(batch, patients()), label)
+        register = patients()
+        if not is_small(register):
+            register = narrowed(batch.select("patient_id"))(register)
+        table.append(MASKED_RECORDS.over(batch, register), label)
         warehouse.analytics.expose(MASKED_RECORDS.name, table)
 
     return each_batch(records, f"{warehouse.root}/checkpoints/{MASKED_RECORDS.name}", write, table)

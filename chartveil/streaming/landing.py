@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chartveil.operators.landing import MALFORMED, check_lines, data_lines
 from chartveil.schemas import LANDING_LINES_DDL
+from chartveil.sources import files
 from chartveil.sources.store import StoredTable
 from chartveil.streaming.sinks import each_batch
 
@@ -28,6 +29,7 @@ class LandingValidation:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        files.make_private_folder(spark, folder)
         self.staging = StoredTable(spark, f"{folder}/staging", LANDING_LINES_DDL)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{LANDING_LINES_DDL}, reason string")
         columns = [f"{name} string" for name in _FILE] + [f"{name} bigint" for name in _TALLIES]

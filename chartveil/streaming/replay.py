@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chartveil.sources import files
-from chartveil.sources.commits import commit
+from chartveil.sources import commits, files
 from chartveil.sources.tables import as_struct
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
-MAX_FILES_PER_BATCH = 10_000
-
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Start a job from its checkpoint, let it process everything that has arrived, and wait until it stops."""
@@ -26,37 +25,55 @@ def catch_up(writer: DataStreamWriter) -> None:
 def backfill(
     spark: SparkSession, path: str, schema: str, split_by: Sequence[str], job: StreamJob, inbox: str, batches: int = 3
 ) -> None:
-    """Feed the Parquet table at ``path`` to ``job`` in at least ``batches`` batches.
+    """Feed ``job`` the files of the Parquet table at ``path`` that no earlier call with this ``inbox`` has fed.
 
-    A table of enough files is streamed from where it lies. Any other is dealt into files by ``replay``.
+    However many they are, their rows go through ``replay`` in so many ``batches``. A job thus has one source for
+    the life of its checkpoint, while the table may grow. For a stream of files as they lie, use ``catch_up``.
     """
-    rows = spark.read.parquet(path)
-    files_per_batch = min(len(rows.inputFiles()) // batches, MAX_FILES_PER_BATCH)
-    if files_per_batch:
-        catch_up(job(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)))
-    else:
-        replay(rows, schema, split_by, job, inbox, batches)
+    files.make_private_folder(spark, inbox)
+    lists = (f"{inbox}/sources/{done.label}" for done in commits.finished(spark, f"{inbox}/waiting"))
+    fed = {name for listed in lists for name in json.loads(files.read_bytes(spark, listed))}
+    rows, file_name = spark.read.parquet(path), F.col("_metadata.file_path")
+    if new := sorted({name for (name,) in rows.select(file_name).distinct().collect()} - fed):
+        # The list counts only once the commit with its label is finished.
+        label = uuid4().hex
+        files.write_bytes(spark, f"{inbox}/sources/{label}", json.dumps(new).encode())
+        _deal(rows.where(file_name.isin(new)), schema, split_by, inbox, batches, label)
+    _deliver(spark, schema, job, inbox)
 
 
 def replay(
     rows: DataFrame, schema: str, split_by: Sequence[str], job: StreamJob, inbox: str, deliveries: int = 3
 ) -> None:
-    """Feed all ``rows`` to ``job`` as a file stream with the declared ``schema``, through the folder ``inbox``.
+    """Feed all ``rows`` to ``job`` as a file stream with the declared ``schema``, through the private ``inbox``.
 
     The rows are dealt into ``deliveries`` by the hash of ``split_by``, so they arrive out of order. The job
     stops after each delivery and starts again from its checkpoint for the next, as a scheduled one does.
     A replay that is run again with the same ``inbox`` carries on and delivers nothing twice.
     """
-    spark, struct = rows.sparkSession, as_struct(schema)
-    number = F.pmod(F.xxhash64(*split_by), F.lit(deliveries))
-    dealt = rows.select(*struct.names).to(struct).withColumn("delivery", number)
-    waiting = commit(spark, dealt.write.format("parquet").partitionBy("delivery"), f"{inbox}/waiting", label="dealt")
-    files.make_folder(spark, f"{inbox}/arrived")
-    writer = job(spark.readStream.schema(struct).option("recursiveFileLookup", True).parquet(f"{inbox}/arrived"))
-    undelivered = files.glob(spark, f"{waiting}/delivery=*")
+    files.make_private_folder(rows.sparkSession, inbox)
+    _deal(rows, schema, split_by, inbox, deliveries, label="dealt")
+    _deliver(rows.sparkSession, schema, job, inbox)
+
+
+def _deal(rows: DataFrame, schema: str, split_by: Sequence[str], inbox: str, deliveries: int, label: str) -> None:
+    struct, number = as_struct(schema), F.pmod(F.xxhash64(*split_by), F.lit(deliveries))
+    writer = rows.select(*struct.names).to(struct).withColumn("delivery", number).write.partitionBy("delivery")
+    commits.commit(rows.sparkSession, writer.format("parquet"), f"{inbox}/waiting", commits.ADDED, label)
+
+
+def _deliver(spark: SparkSession, schema: str, job: StreamJob, inbox: str) -> None:
+    arrived = f"{inbox}/arrived"
+    files.make_folder(spark, arrived)
+    writer = job(spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(arrived))
+    undelivered = {
+        delivery: f"{arrived}/{dealt.number}-{delivery.rpartition('=')[2]}"
+        for dealt in commits.finished(spark, f"{inbox}/waiting")
+        for delivery in files.glob(spark, f"{dealt.path}/delivery=*")
+    }
     with _one_partition_per_core(spark):
-        for delivery in undelivered:
-            files.move(spark, delivery, f"{inbox}/arrived/{delivery.rpartition('=')[2]}")
+        for delivery, target in undelivered.items():
+            files.move(spark, delivery, target)
             catch_up(writer)
         if not undelivered:
             catch_up(writer)

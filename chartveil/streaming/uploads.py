@@ -10,6 +10,7 @@ from chartveil.functions.patterns import matches
 from chartveil.functions.text import normalize_text
 from chartveil.operators.detection import assess_columns, first_values
 from chartveil.operators.scoring import score_datasets
+from chartveil.operators.skew import RowFilter, narrowed
 from chartveil.operators.uploads import UPLOAD_COLUMN, Uploads, header_columns
 from chartveil.rules import DEFAULT_RULES, RuleSet
 from chartveil.sources.store import StoredTable
@@ -17,11 +18,9 @@ from chartveil.streaming.sinks import each_batch
 
 _SCORES_DDL = "upload_id bigint, row_count bigint, high_count int, medium_count int, score int, grade string"
 _SAMPLES_DDL = """
-    upload_id bigint, column_no int, sample array<struct<row_no: bigint, matched: bigint>>,
+    upload_id bigint, column_no int, sample array<struct<row_no: bigint, matched: array<int>>>,
     sample_size int, match_counts array<int>
 """
-# The patterns that a value matched are kept as the bits of one integer.
-_MAX_PATTERNS = 63
 
 
 class UploadScores:
@@ -33,8 +32,8 @@ class UploadScores:
     """
 
     def __init__(self, headers: DataFrame, folder: str, rules: RuleSet = DEFAULT_RULES) -> None:
-        if rules.sample_size is None or len(rules.patterns) > _MAX_PATTERNS:
-            raise ValueError(f"the rules need a sample size, and can have at most {_MAX_PATTERNS} patterns")
+        if rules.sample_size is None:
+            raise ValueError("the rules need a sample size")
         self.scores = StoredTable(headers.sparkSession, f"{folder}/scores", _SCORES_DDL, ["upload_id"])
         self._samples = StoredTable(headers.sparkSession, f"{folder}/samples", _SAMPLES_DDL, UPLOAD_COLUMN)
         self._checkpoint = f"{folder}/checkpoint"
@@ -45,38 +44,39 @@ class UploadScores:
         return each_batch(rows, self._checkpoint, self._update, self.scores)
 
     def _update(self, batch: DataFrame, label: str) -> None:
-        self._samples.merge(self._resample(batch), label)
-        self.scores.merge(self._rescore(batch), label)
+        touched = narrowed(batch.select("upload_id"))
+        self._samples.merge(self._resample(batch, touched), label)
+        self.scores.merge(self._rescore(batch, touched), label)
 
-    def _resample(self, batch: DataFrame) -> DataFrame:
+    def _resample(self, batch: DataFrame, touched: RowFilter) -> DataFrame:
         """The columns that got values in this batch, with their new sample and its evidence."""
         size, value = self._rules.sample_size, F.col("value")
         patterns = list(enumerate(self._rules.patterns.values()))
-        matched = sum((F.when(matches(value, pattern), 1 << bit).otherwise(0) for bit, pattern in patterns), F.lit(0))
+        matched = F.array_compact(F.array(*(F.when(matches(value, pattern), number) for number, pattern in patterns)))
         arrived = (
             first_values(Uploads(self._headers, batch).values(), UPLOAD_COLUMN, "row_no", size)
             .withColumn("value", normalize_text(value))
-            .select(*UPLOAD_COLUMN, F.struct("row_no", matched.cast("bigint").alias("matched")).alias("entry"))
+            .select(*UPLOAD_COLUMN, F.struct("row_no", matched.cast("array<int>").alias("matched")).alias("entry"))
             .groupBy(*UPLOAD_COLUMN)
             .agg(F.collect_list("entry").alias("arrived"))
         )
         counts = F.array(
-            *(F.expr(f"size(filter(sample, entry -> getbit(entry.matched, {bit}) = 1))") for bit, _ in patterns)
+            *(F.expr(f"size(filter(sample, entry -> array_contains(entry.matched, {no})))") for no, _ in patterns)
         )
         return (
-            arrived.join(self._samples.read(), list(UPLOAD_COLUMN), "left")
+            arrived.join(self._samples.read(touched), list(UPLOAD_COLUMN), "left")
             .withColumn("sample", F.expr(f"slice(sort_array(concat(arrived, coalesce(sample, array()))), 1, {size})"))
             .withColumns({"sample_size": F.size("sample"), "match_counts": counts})
         )
 
-    def _rescore(self, batch: DataFrame) -> DataFrame:
+    def _rescore(self, batch: DataFrame, touched: RowFilter) -> DataFrame:
         """The known uploads that got rows in this batch, with their new row count and score."""
-        touched = (
+        counted = (
             batch.groupBy("upload_id")
             .count()
-            .join(self._headers, "upload_id")
-            .join(self.scores.read().select("upload_id", "row_count"), "upload_id", "left")
+            .join(touched(self._headers), "upload_id")
+            .join(self.scores.read(touched).select("upload_id", "row_count"), "upload_id", "left")
             .withColumn("row_count", F.expr("count + zeroifnull(row_count)"))
         )
-        findings = assess_columns(header_columns(touched), self._samples.read(), UPLOAD_COLUMN, self._rules)
-        return score_datasets(touched, findings, "upload_id")
+        findings = assess_columns(header_columns(counted), self._samples.read(touched), UPLOAD_COLUMN, self._rules)
+        return score_datasets(counted, findings, "upload_id")

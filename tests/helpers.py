@@ -5,12 +5,15 @@ import hashlib
 import io
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from datetime import datetime
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +71,7 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], values:
 def uploads_of(spark: SparkSession, *files: tuple[str | None, Sequence, Sequence[Sequence]]) -> Uploads:
     """Uploads numbered from 1, each given as its mode, header and rows."""
     headers = [
-        (number, f"file{number}.csv", None, mode, datetime(2025, 1, number), header)
+        (number, f"file{number}.csv", None, mode, datetime(2024, 12, 31) + timedelta(number), header)
         for number, (mode, header, _) in enumerate(files, 1)
     ]
     rows = [(number, *row) for number, (_, _, cells) in enumerate(files, 1) for row in enumerate(cells, 1)]
@@ -113,6 +116,36 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@dataclass
+class Work:
+    most_tasks: int = 0
+    shuffled_rows: int = 0
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Work]:
+    """What Spark's stages did within the block, filled in when it ends."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    tracker = spark.sparkContext.statusTracker()
+
+    def next_stage() -> int:
+        group = uuid4().hex
+        spark.sparkContext.setJobGroup(group, "marks a point in time")
+        spark.range(0, 1, 1, 1).collect()
+        context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        return tracker.getJobInfo(*tracker.getJobIdsForGroup(group)).stageIds[0]
+
+    first = next_stage() + 1
+    yield work
+    for stage_id in range(first, next_stage()):
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            work.most_tasks = max(work.most_tasks, stage.numCompleteTasks())
+            work.shuffled_rows += stage.shuffleWriteRecords()
+
+
 class Stop(Exception):
     """Stands for the loss of a job at an awkward moment."""
 

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from chartveil.sources import files
 from chartveil.sources.commits import FOLDED, superseded
-from chartveil.sources.scratch import materialize, shared_folder
+from chartveil.sources.scratch import materialize, shared_folder, temporary_folder
 from chartveil.sources.store import StoredTable
 from chartveil.sources.tables import small_frame
 from tests.helpers import rows_of
@@ -69,6 +71,26 @@ def test_retention_spares_the_label_that_a_restart_would_look_for(spark, tmp_pat
     assert [path.rpartition("-")[2] for path in superseded(spark, str(tmp_path))] == ["one"]
 
 
+@pytest.mark.parametrize("write", [StoredTable.append, StoredTable.merge])
+def test_a_batch_costs_no_more_after_many_earlier_ones(spark, tmp_path, monkeypatch, write):
+    table, listed, glob = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], 4, 4), [], files.glob
+    monkeypatch.setattr(files, "glob", lambda *arguments: listed.append(glob(*arguments)) or listed[-1])
+    for number in range(30):
+        write(table, changes(spark, (number, "x", False)), f"batch_{number}")
+        assert len(table.commits()) <= 4
+    write(table, changes(spark, (-1, "repeated", False)), "batch_0")
+    assert max(map(len, listed)) == 1
+    assert spark.read.parquet(f"{tmp_path}/*").count() < 4 * 30
+    assert content(StoredTable(spark, str(tmp_path), SCHEMA, ["key"])) == [(number, "x") for number in range(30)]
+
+
+def test_a_temporary_folder_is_private_and_ends_with_the_application(spark):
+    folder = temporary_folder(spark, "raw")
+    system, path = files.resolve(spark, folder)
+    assert Path(folder.removeprefix("file:")).stat().st_mode & 0o777 == 0o700
+    assert system.cancelDeleteOnExit(path)
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     pinned = materialize(spark.range(5).selectExpr("rand() AS draw"))
     assert all(shared_folder(spark).removeprefix("file:") in path for path in pinned.inputFiles())
