@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import csv
 import json
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from inspect import signature
+from itertools import groupby
+from operator import attrgetter
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chartveil.functions.tokens import salted, token_sha256
 from chartveil.jobs.access import grant_analysts
-from chartveil.jobs.deidentify import deidentify_csv, findings_table, write_reports
+from chartveil.jobs.deidentify import ScannedCsv, findings_table, write_reports
 from chartveil.jobs.exporting import export_synthetic_register
 from chartveil.jobs.loading import land_new_files, load_account
 from chartveil.jobs.publishing import attach, load_and_publish
@@ -22,7 +26,7 @@ from chartveil.jobs.uploads import UploadArchive
 from chartveil.operators.policies import PolicyEntry, apply_policy
 from chartveil.operators.reports import report_text
 from chartveil.plans.catalog import all_queries
-from chartveil.rules import DEFAULT_RULES, FULL, MODES, RuleSet
+from chartveil.rules import AUDIT, DEFAULT_RULES, FULL, GENERALIZE, MODES, RuleSet
 from chartveil.schemas import RAW_TABLES
 from chartveil.session import build_session
 from chartveil.sources.commits import commit
@@ -39,26 +43,41 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _deidentify(spark: SparkSession, args: Namespace) -> None:
     """Detect and mask the identifying columns of a CSV file, and print the report."""
-    outcome = deidentify_csv(
-        spark,
-        args.input,
-        args.output,
-        args.mode,
-        row_key=args.row_key,
-        rules=_rules(args),
-        findings=findings_table(spark, args.findings_from).read() if args.findings_from else None,
-    )
-    document = outcome.report.select(report_text())
-    commit(spark, document.write.format("text"), f"{args.output}/report_text")
-    print(document.first()[0])
+    findings = findings_table(spark, args.findings_from).read() if args.findings_from else None
+    scanned = ScannedCsv(spark, args.input, row_key=args.row_key, rules=_rules(args), findings=findings)
+    outcome = scanned.release(args.output, args.mode)
+    _print_report(outcome.report, args.output)
     if args.preview:
-        outcome.masked.show(5)
+        _print_preview(scanned, [] if args.mode == AUDIT else [args.mode])
     print(f"\nThe copy is in {outcome.data_path}")
 
 
+def _review(spark: SparkSession, args: Namespace) -> None:
+    """Print a CSV file's sharing verdict and its first five rows as each mode would mask them. No copy is made."""
+    scanned = ScannedCsv(spark, args.input, row_key=args.row_key, rules=_rules(args))
+    _print_report(scanned.review(args.output), args.output)
+    _print_preview(scanned, [GENERALIZE, FULL])
+
+
+def _print_report(report: DataFrame, output_dir: str) -> None:
+    document = report.select(report_text())
+    commit(report.sparkSession, document.write.format("text"), f"{output_dir}/report_text")
+    print(document.first()[0])
+
+
+def _print_preview(scanned: ScannedCsv, modes: Sequence[str]) -> None:
+    cells = scanned.preview().orderBy("row_key", "column_no").collect()
+    rows = [list(row) for _, row in groupby(cells, attrgetter("row_key"))]
+    for title, value in [("Before masking", "value_before"), *((f"In {mode} mode", f"value_{mode}") for mode in modes)]:
+        print(f"\n{title}:")
+        writer = csv.writer(sys.stdout, lineterminator="\n")
+        writer.writerows([cell.column_name for cell in row] for row in rows[:1])
+        writer.writerows([cell[value] for cell in row] for row in rows)
+
+
 def _mask_uploads(spark: SparkSession, args: Namespace) -> None:
-    """Mask a folder of CSV files with different layouts into an archive. Finished files are skipped."""
-    uploads = read_upload_files(spark, args.input, args.mode, args.max_columns)
+    """Mask a folder of CSV files with different layouts into an archive. Files finished in this mode are skipped."""
+    uploads = read_upload_files(spark, args.input, args.mode)
     archive = UploadArchive(spark, args.archive)
     archive.scan(uploads, _rules(args))
     archive.mask(uploads, args.waves)
@@ -123,25 +142,30 @@ def _parser() -> ArgumentParser:
 
     scanning = ArgumentParser(add_help=False)
     scanning.add_argument("input", help="a CSV file, a folder or a glob")
-    scanning.add_argument("--mode", choices=MODES, default=FULL)
     scanning.add_argument("--rules", type=Path, help="JSON with drop_keywords, add_keywords and add_patterns")
     scanning.add_argument("--sample-size", type=int, default=DEFAULT_RULES.sample_size, help="0 tests every value")
 
+    masking = ArgumentParser(add_help=False)
+    masking.add_argument("--mode", choices=MODES, default=FULL)
+
+    one_layout = ArgumentParser(add_help=False)
+    one_layout.add_argument("output")
+    one_layout.add_argument("--row-key", help="an integer column that gives the row order; it is not masked")
+
     def add(name: str, command: Callable[[SparkSession, Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=shared)
         subparser.set_defaults(command=command)
         return subparser
 
-    deidentify = add("deidentify", _deidentify, scanning)
-    deidentify.add_argument("output")
-    deidentify.add_argument("--row-key", help="an integer column that gives the row order; it is not masked")
+    add("review", _review, scanning, one_layout)
+
+    deidentify = add("deidentify", _deidentify, scanning, one_layout, masking)
     deidentify.add_argument("--findings-from", metavar="OUTPUT", help="mask by the findings of an earlier run")
-    deidentify.add_argument("--preview", action="store_true", help="also print five rows of the copy")
+    deidentify.add_argument("--preview", action="store_true", help="also print five rows before and after masking")
 
-    mask_uploads = add("mask-uploads", _mask_uploads, scanning)
+    mask_uploads = add("mask-uploads", _mask_uploads, scanning, masking)
     mask_uploads.add_argument("archive")
     mask_uploads.add_argument("--waves", type=int, default=1, help="a stop loses at most one wave of work")
-    mask_uploads.add_argument("--max-columns", type=int, default=256)
 
     export_upload = add("export-upload", _export_upload)
     export_upload.add_argument("archive")

@@ -1,7 +1,8 @@
-"""Strict reading of one CSV record, and of its fields against declared types.
+"""Where CSV records end, how they split into fields, and whether those fit declared types.
 
 Spark's ``from_csv`` repairs stray quotes and ``cast`` accepts partial dates. A load has to reject both,
-so the accepted shapes are spelled out here.
+so the accepted shapes are spelled out here. Files that are only masked are read loosely: a quote counts only at the
+start of a field, so that ``5ft 10"`` is an ordinary value.
 """
 
 from __future__ import annotations
@@ -12,10 +13,17 @@ from pyspark.sql import functions as F
 from chartveil.schemas import Field
 
 # The quantifiers are possessive, which keeps matching linear and off the stack at any field length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'{_QUOTED}|[^",\r\n]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _UNQUOTED_RECORD = r'\A[^"\r\n]*+\z'
 
+_LOOSE_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r]*+'
+_LOOSE_RECORD = rf"{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+"
+_ALL_CLOSED = rf"\A{_LOOSE_FIELD}(?:[,\r]{_LOOSE_FIELD})*+\z"
+_NEAT_FIELD = rf'(?:{_QUOTED}|(?!")[^,\r]*+)'
+_ALL_CLOSED_NEATLY = rf"\A{_NEAT_FIELD}(?:[,\r]{_NEAT_FIELD})*+\z"
+
 _SHAPES = {
     "bigint": r"\A *[+-]?[0-9]+ *\z",
     "date": r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z",
@@ -34,9 +42,41 @@ def split_record(record: Column) -> Column:
     return F.transform(as_written, _unquote)
 
 
-def is_whole_record(line: Column) -> Column:
-    """Whether a line of a file is a record of its own, with every quote that it opens closed again."""
-    return ~line.contains('"') | line.rlike(_RECORD)
+def split_loosely(record: Column) -> Column:
+    """The fields of a record, or null if a quoted one is not closed.
+
+    Empty fields are null, and a field with stray quotes stays as it was written.
+    """
+    as_written = F.when(~record.contains('"'), F.split(record, ",")).when(
+        record.rlike(_ALL_CLOSED), F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_LOOSE_FIELD}),"))
+    )
+
+    def value(field: Column) -> Column:
+        is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
+        return F.when(field.isin("", '""'), None).when(is_quoted, _unquote(field)).otherwise(field)
+
+    return F.transform(as_written, value)
+
+
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field goes on after this line, given whether one was going on before it."""
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), ~text.rlike(_ALL_CLOSED)).otherwise(starts_inside)
+
+
+def separate_records(lines: Column) -> Column:
+    """The records, without line ends, in one line or in several that quotes hold together.
+
+    There are several where CR alone ends a record. Lines count as held together only if each quoted field ends
+    with its closing quote. Otherwise a stray quote has swallowed them, and each is a record of its own.
+    """
+    text = F.when(lines.endswith("\r"), F.substring(lines, 1, F.length(lines) - 1)).otherwise(lines)
+    is_sound = F.when(text.contains("\n"), text.rlike(_ALL_CLOSED_NEATLY)).otherwise(text.rlike(_ALL_CLOSED))
+    return (
+        F.when(~text.contains("\r") & ~text.contains("\n"), F.array(text))
+        .when(is_sound, F.regexp_extract_all(F.concat(text, F.lit("\r")), F.lit(rf"({_LOOSE_RECORD})\r")))
+        .otherwise(F.split(text, r"\r\n?|\n"))
+    )
 
 
 def _unquote(field: Column) -> Column:

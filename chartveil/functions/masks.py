@@ -90,8 +90,10 @@ def mask_constant(_value: Column, text: str = REDACTED) -> Column:
 
 
 def date_to_year(day: Column) -> Column:
-    return F.year(day)
+    """The year of a date, timestamp or ISO text; null for other text, which an error would have to quote."""
+    return F.year(day.try_cast("date"))
 
 
 def date_to_month(day: Column) -> Column:
-    return F.date_format(F.to_date(day), "yyyy-MM")
+    """Year and month, of the same values as ``date_to_year``."""
+    return F.date_format(day.try_cast("date"), "yyyy-MM")

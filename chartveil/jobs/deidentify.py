@@ -1,26 +1,26 @@
 """From a table or CSV file to a shareable copy: detect, mask, export and report.
 
 An output folder gets three parts: ``data`` (the masked CSV), ``findings`` (Parquet) and ``report`` (JSON).
-The input is only read.
+A review gets the last two. The input is only read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.functions.text import MISSING_MARKERS, quoted
 from chartveil.jobs.together import map_together
-from chartveil.operators.actions import mask_table
+from chartveil.operators.actions import mask_table, preview_table
 from chartveil.operators.detection import FINDING_DDL
 from chartveil.operators.reports import compliance_reports
 from chartveil.operators.table_scan import Dataset, scan_datasets
-from chartveil.rules import DEFAULT_RULES, FULL, RuleSet, check_mode
+from chartveil.rules import AUDIT, DEFAULT_RULES, FULL, RuleSet, check_mode
 from chartveil.sources import commits
-from chartveil.sources.csv import null_missing, read_csv, write_csv
+from chartveil.sources.csv import header_of, null_missing, read_csv, write_csv
 from chartveil.sources.store import StoredTable
 from chartveil.sources.tables import small_frame
 
@@ -37,34 +37,55 @@ class Outcome:
     report: DataFrame
 
 
-def deidentify_csv(
-    spark: SparkSession,
-    source: str,
-    output_dir: str,
-    mode: str = FULL,
-    *,
-    row_key: str | None = None,
-    rules: RuleSet = DEFAULT_RULES,
-    findings: DataFrame | None = None,
-    name: str | None = None,
-) -> Outcome:
-    """De-identify a headered CSV file, or a folder of files with one layout.
+class ScannedCsv:
+    """A headered CSV file, or a folder of files with one layout, parsed once and with its ``findings``.
 
     Values are sampled in file order, unless ``row_key`` names an integer column that gives the order; that
-    column is kept and not scanned. Pass reviewed or earlier ``findings`` to mask by them without scanning.
+    column is kept and not scanned. Pass reviewed or earlier ``findings`` to use them without scanning.
     """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        *,
+        row_key: str | None = None,
+        rules: RuleSet = DEFAULT_RULES,
+        findings: DataFrame | None = None,
+        name: str | None = None,
+    ) -> None:
+        order = row_key or _FILE_POSITION
+        rows = read_csv(spark, source, (), position_column=None if row_key else order)
+        self._header = header_of(rows if row_key else rows.drop(order))
+        if row_key:
+            key = F.col(quoted(row_key))
+            refusal = F.raise_error(F.lit(f"the row key {row_key!r} is not an integer in every row"))
+            rows = rows.withColumn(row_key, F.coalesce(key.try_cast("bigint"), refusal))
+        dataset = Dataset(name or source.rstrip("/").rpartition("/")[2], rows, order, [order], MISSING_MARKERS)
+        self.findings = scan_datasets([dataset], rules) if findings is None else findings
+        texts = [column for column in rows.columns if column != order]
+        self._dataset = replace(dataset, rows=null_missing(rows, texts))
+
+    def preview(self, row_count: int = 5) -> DataFrame:
+        """The cells of the first rows, before masking and after it in either mode. See ``preview_table``."""
+        return preview_table(self._dataset.rows, self.findings, self._dataset.order_by, row_count)
+
+    def review(self, output_dir: str) -> DataFrame:
+        """Write the findings and an audit's report, but no copy of the data, and return the report."""
+        name = self._dataset.name
+        findings = self.findings.withColumn("table_name", F.lit(name))
+        save_findings(findings, output_dir)
+        return write_reports(_report(name, self._dataset.rows.count(), findings, AUDIT), f"{output_dir}/report")
+
+    def release(self, output_dir: str, mode: str = FULL) -> Outcome:
+        """Write the masked copy under the file's own header. Without a row key, its rows are in the file's order."""
+        return release(self._dataset, self.findings, output_dir, mode, self._header)
+
+
+def deidentify_csv(spark: SparkSession, source: str, output_dir: str, mode: str = FULL, **options) -> Outcome:
+    """De-identify a CSV file in one call. The ``options`` are those of ``ScannedCsv``."""
     check_mode(mode)
-    order = row_key or _FILE_POSITION
-    rows = read_csv(spark, source, (), position_column=None if row_key else order)
-    if row_key:
-        rows = rows.withColumn(row_key, F.col(quoted(row_key)).cast("bigint"))
-    name = name or source.rstrip("/").rpartition("/")[2]
-    texts = [column for column in rows.columns if column != order]
-    if findings is None:
-        findings = scan_datasets([Dataset(name, rows, order, [order], MISSING_MARKERS)], rules)
-    elif unjudged := set(texts) - {row.column_name for row in findings.select("column_name").collect()}:
-        raise ValueError(f"the findings say nothing about the columns {sorted(unjudged)}")
-    return release(name, null_missing(rows, texts).drop(_FILE_POSITION), findings, output_dir, mode)
+    return ScannedCsv(spark, source, **options).release(output_dir, mode)
 
 
 def deidentify_tables(
@@ -76,18 +97,22 @@ def deidentify_tables(
 
     def treat(dataset: Dataset) -> tuple[str, Outcome]:
         own = findings.where(F.col("table_name") == dataset.name)
-        return dataset.name, release(dataset.name, dataset.rows, own, f"{output_dir}/{dataset.name}", mode)
+        return dataset.name, release(dataset, own, f"{output_dir}/{dataset.name}", mode)
 
     return dict(map_together(findings.sparkSession, treat, datasets))
 
 
-def release(name: str, rows: DataFrame, findings: DataFrame, output_dir: str, mode: str = FULL) -> Outcome:
-    """Mask ``rows`` by ``findings`` and write all three parts. The report comes last and so vouches for the rest."""
-    spark = rows.sparkSession
+def release(
+    dataset: Dataset, findings: DataFrame, output_dir: str, mode: str = FULL, header: Sequence[str] | None = None
+) -> Outcome:
+    """Mask a dataset by ``findings`` and write all three parts. The report comes last and so vouches for the rest."""
+    name, rows, spark = dataset.name, dataset.rows, dataset.rows.sparkSession
     findings = findings.withColumn("table_name", F.lit(name))
-    masked = mask_table(rows, findings, mode)
+    masked = mask_table(rows, findings, mode, dataset.unscanned)
+    if dataset.order_by == _FILE_POSITION:
+        masked = masked.orderBy(_FILE_POSITION).drop(_FILE_POSITION)
     steps = (
-        lambda: write_csv(masked, f"{output_dir}/data"),
+        lambda: write_csv(masked.toDF(*header) if header else masked, f"{output_dir}/data"),
         lambda: _report(name, rows.count(), findings, mode),
         lambda: save_findings(findings, output_dir),
     )

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.functions import masks
-from chartveil.functions.text import as_text, first_match, normalize_text, switch, with_value
+from chartveil.functions.text import as_text, first_match, normalize_text, quoted, switch, with_value
 from chartveil.functions.tokens import token_sha256, token_short
 from chartveil.operators.detection import has_category
+from chartveil.operators.table_scan import first_rows
 from chartveil.rules import AUDIT, FULL, GENERALIZE, HIGH, ID_CATEGORIES, check_mode
 
 # Actions that leave a column as it is: it was not flagged, or the mode has no mask for its category.
@@ -64,11 +65,12 @@ def apply_action(text: Column, action: Column, mode: Column) -> Column:
     return F.when(action.isin(NO_ACTION, PASSTHROUGH), text).otherwise(masked)
 
 
-def mask_table(rows: DataFrame, findings: DataFrame, mode: str = FULL) -> DataFrame:
+def mask_table(rows: DataFrame, findings: DataFrame, mode: str = FULL, unscanned: Collection[str] = ()) -> DataFrame:
     """Mask a batch or streaming table by its findings, keeping column names, column order and all rows.
 
     The masks are chosen once per column, so the result is one projection without a shuffle. Masked columns
-    become text; all others keep their type and content.
+    become text; all others keep their type and content. Every column needs a finding, unless it is named as
+    ``unscanned``: nothing is passed on raw merely because nobody looked at it.
     """
     requested = F.lit(check_mode(mode))
     actions = resolve_actions(findings.withColumn("mask_mode", requested)).select("column_name", "mask_action")
@@ -76,6 +78,9 @@ def mask_table(rows: DataFrame, findings: DataFrame, mode: str = FULL) -> DataFr
     unknown = sorted(set(action_of) - set(rows.columns))
     if unknown:
         raise ValueError(f"the findings belong to another table; it has no columns {unknown}")
+    unjudged = sorted(set(rows.columns) - set(action_of) - set(unscanned))
+    if unjudged:
+        raise ValueError(f"the findings say nothing about the columns {unjudged}")
     masked = {
         field.name: _MASKS[action_of[field.name]](as_text(field), requested)
         for field in rows.schema
@@ -88,6 +93,26 @@ def mask_table(rows: DataFrame, findings: DataFrame, mode: str = FULL) -> DataFr
     return rows.withColumns(masked)
 
 
+def preview_table(rows: DataFrame, findings: DataFrame, order_by: str, row_count: int = 5) -> DataFrame:
+    """The judged cells of the first rows by the unique key ``order_by``, as they are and as each mode masks them.
+
+    The columns are ``row_key``, ``column_no``, ``column_name``, ``value_before``, ``value_generalize`` and
+    ``value_full``.
+    """
+    cells = (
+        F.struct(F.lit(field.name).alias("column_name"), as_text(field).alias("value_before"))
+        for field in rows.schema
+        if field.name != order_by
+    )
+    row_key = F.col(quoted(order_by)).alias("row_key")
+    shown = first_rows(rows, order_by, row_count).select(row_key, F.inline(F.array(*cells)))
+    modes = (GENERALIZE, FULL)
+    for mode in modes:
+        findings = resolve_actions(findings.withColumn("mask_mode", F.lit(mode))).withColumnRenamed("mask_action", mode)
+    masked = (apply_action(F.col("value_before"), F.col(mode), F.lit(mode)).alias(f"value_{mode}") for mode in modes)
+    return shown.join(findings, "column_name").select("row_key", "column_no", "column_name", "value_before", *masked)
+
+
 def _too_long_to_fuse(column_count: int, actions: list[str]) -> bool:
     """Whether the one method that Spark generates for a projection could exceed 8000 bytes.
 

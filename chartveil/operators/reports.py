@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartveil.functions.text import first_match, switch
 from chartveil.operators.actions import PASSTHROUGH, mode_used, resolve_actions
 from chartveil.operators.detection import has_category
-from chartveil.operators.scoring import compare_scores
+from chartveil.operators.scoring import compare_scores, with_risk_status
 from chartveil.rules import AUDIT, FULL, GENERALIZE, ID_CATEGORIES
 
 # An audit gives the first recommendation that applies.
@@ -38,6 +38,9 @@ NO_GENERALIZATION = "Generalize mode has no mask for this kind of identifier."
 FULL_TREATMENT = "Treated by the rules of Full mode, like every flagged column."
 UNDEFINED_TREATMENT = "The requested mode does not exist, so the rules of Full mode were used."
 
+# The fields of a report's risk section that account for its score.
+POINTS_LOST = ("high_count", "medium_count", "high_points", "medium_points", "deductions")
+
 DISCLAIMER = (
     "This report comes from automatic rules that can miss or mistake identifiers. "
     "It does not establish legal compliance and replaces no professional review."
@@ -77,7 +80,7 @@ def describe_actions(findings: DataFrame) -> DataFrame:
 def compliance_reports(
     datasets: DataFrame, findings: DataFrame, key: str, generated_at: datetime | None = None
 ) -> DataFrame:
-    """One nested row per dataset, with the sections summary, scores, findings, actions and disclaimer.
+    """One nested row per dataset, with the sections summary, risk, scores, findings, actions and disclaimer.
 
     ``datasets`` has the ``key``, ``dataset_name``, ``row_count`` and ``mask_mode``; ``findings`` carry the same
     mode. The lists in a report are as long as the dataset's header. Flagged columns that the mode leaves
@@ -92,7 +95,8 @@ def compliance_reports(
         "unmasked": _listed(F.col("mask_action") == PASSTHROUGH),
     }
     scored = compare_scores(datasets, described, key, *(columns.alias(name) for name, columns in lists.items()))
-    complete = scored.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    judged = with_risk_status(scored, "grade_before")
+    complete = judged.withColumns({name: F.coalesce(name, F.array()) for name in lists})
     mode = mode_used(F.col("mask_mode"))
     sections = {
         "generated_at": F.current_timestamp() if generated_at is None else F.lit(generated_at),
@@ -103,6 +107,7 @@ def compliance_reports(
             F.expr("size(flagged) + size(clean) AS column_count"),
             F.expr("size(flagged) AS flagged_count"),
         ),
+        "risk": F.struct("severity", "verdict", *POINTS_LOST),
         "scores": F.struct(
             "score_before",
             "grade_before",
@@ -174,6 +179,12 @@ def report_text() -> Column:
             "summary.column_count",
             "summary.flagged_count",
         ),
+        F.format_string(
+            "## Before masking\n\n%s: %s\n\n- High confidence: %d columns, -%d points"
+            "\n- Medium confidence: %d columns, -%d points",
+            F.initcap("risk.severity"),
+            *(f"risk.{name}" for name in ("verdict", "high_count", "high_points", "medium_count", "medium_points")),
+        ),
         F.format_string("## Scores\n\n%s", scores),
         F.format_string("## Findings\n\n%s", _joined(findings, "\n")),
         F.format_string("Clean columns: %s", _joined(F.col("findings.clean"), ", ")),

@@ -69,9 +69,9 @@ def score_datasets(datasets: DataFrame, findings: DataFrame, key: str, *also: Co
     )
 
 
-def with_risk_status(scores: DataFrame) -> DataFrame:
+def with_risk_status(scores: DataFrame, grade_column: str = "grade") -> DataFrame:
     """``scores`` with a ``severity`` and a ``verdict`` on sharing for their grade."""
-    letter = F.col("grade")
+    letter = F.col(grade_column)
     return scores.withColumns({"severity": switch(letter, SEVERITIES), "verdict": switch(letter, VERDICTS)})
 
 

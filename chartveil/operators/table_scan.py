@@ -91,13 +91,26 @@ def text_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) ->
     return values.where(F.isnotnull(missing_to_null()(F.col("value"))))
 
 
+def first_rows(rows: DataFrame, order_by: str, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest values of the unique key ``order_by``.
+
+    A fixed number of tasks keeps the final merge independent of the size of the table. An integer key is
+    ranked on its own and then pushed into the scan, so the other columns are read only where they are needed.
+    """
+    key = F.col(quoted(order_by))
+    first = rows.coalesce(parallelism(rows.sparkSession)).orderBy(key).limit(count)
+    if isinstance(rows.schema[order_by].dataType, IntegralType):
+        return rows.where(key <= first.select(F.max(key)).scalar())
+    return first
+
+
 def _evidence(
     dataset: Dataset, fields: Mapping[int, StructField], rules: RuleSet, leading_rows: int | None = None
 ) -> DataFrame:
     position = F.col(quoted(dataset.order_by)) if dataset.order_by else F.struct(F.monotonically_increasing_id())
     rows = dataset.rows.withColumn("_position", position)
     if leading_rows is not None:
-        rows = _first_rows(rows, leading_rows)
+        rows = first_rows(rows, "_position", leading_rows)
     texts = F.array(*map(as_text, fields.values())).cast("array<string>")
     values = rows.select("_position", F.posexplode(texts).alias("index", "value")).where(
         F.isnotnull(missing_to_null(dataset.missing_markers)(F.col("value")))
@@ -108,15 +121,3 @@ def _evidence(
         "sample_size",
         "match_counts",
     )
-
-
-def _first_rows(rows: DataFrame, count: int) -> DataFrame:
-    """The ``count`` rows with the lowest ``_position``.
-
-    A fixed number of tasks keeps the final merge independent of the size of the table. An integer key is
-    ranked on its own and then pushed into the scan, so the other columns are read only where they are needed.
-    """
-    first = rows.coalesce(parallelism(rows.sparkSession)).orderBy("_position").limit(count)
-    if isinstance(rows.schema["_position"].dataType, IntegralType):
-        return rows.where(F.col("_position") <= first.select(F.max("_position")).scalar())
-    return first

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.functions.masks import SSN_PREFIX
-from chartveil.jobs.deidentify import Outcome, deidentify_csv, deidentify_tables, save_findings
+from chartveil.jobs.deidentify import Outcome, ScannedCsv, deidentify_tables, save_findings
 from chartveil.operators import policies
 from chartveil.operators.actions import mask_table
 from chartveil.operators.detection import FINDING_COLUMNS, flatten_findings
 from chartveil.operators.policies import PolicyEntry
-from chartveil.operators.reports import advice, advice_topic
+from chartveil.operators.reports import POINTS_LOST, advice, advice_topic
 from chartveil.operators.scoring import score_datasets
 from chartveil.operators.table_scan import Dataset, scan_datasets
 from chartveil.plans.inputs import Inputs, output_folder
 from chartveil.rules import AUDIT, FULL, GENERALIZE
 from chartveil.sources import csv
-from chartveil.sources.scratch import new_folder
+from chartveil.sources.scratch import temporary_folder
 from chartveil.sources.store import save_table
 from chartveil.sources.tables import union_all
 
@@ -71,6 +71,21 @@ def deidentify_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def review_csv_before_sharing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What the owner of the forms' CSV file needs to choose a mode: its verdict, and five rows in every mode."""
+    forms = _scanned_forms(spark, data_dir)
+    report = forms.review(output_folder(spark, output_dir)).first()
+    whole_file = {
+        "row_count": F.lit(report.summary.row_count).cast("bigint"),
+        **{name: F.lit(report.risk[name]) for name in POINTS_LOST},
+        "score": F.lit(report.scores.score_before),
+        "grade": F.lit(report.scores.grade_before),
+        "severity": F.lit(report.risk.severity),
+        "verdict": F.lit(report.risk.verdict),
+    }
+    return forms.preview().withColumnRenamed("row_key", "form_no").withColumns(whole_file)
+
+
 def deidentify_linked_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mask the three raw tables separately, and count per token the rows of the written copies that it links."""
     counted_as = {"patients": "patient_rows", "medical_records": "record_rows", "insurance": "policy_rows"}
@@ -119,7 +134,11 @@ def _datasets(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[
 
 
 def _treat_forms(spark: SparkSession, data_dir: str, output_dir: str | None, mode: str) -> Outcome:
-    """Export the forms as the front desk's CSV file, apart from the output, and run the CSV job on it."""
+    return _scanned_forms(spark, data_dir).release(output_folder(spark, output_dir), mode)
+
+
+def _scanned_forms(spark: SparkSession, data_dir: str) -> ScannedCsv:
+    """The forms as the front desk's CSV file, which is private and ends with the application, read and scanned."""
     forms = Inputs(spark, data_dir)["intake_forms"].drop("submitted_at")
-    source = csv.write_csv(forms, new_folder(spark, "intake_forms"))
-    return deidentify_csv(spark, source, output_folder(spark, output_dir), mode, row_key="form_no", name="intake_forms")
+    source = csv.write_csv(forms, temporary_folder(spark, "intake_forms"))
+    return ScannedCsv(spark, source, row_key="form_no", name="intake_forms")

@@ -1,27 +1,30 @@
-"""Standard CSV (RFC 4180) in and out, without losing zeros, spaces, quotes or line breaks."""
+"""Standard CSV (RFC 4180) in and out, without losing zeros, spaces, quotes, line breaks or header names."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartveil.functions.csv_fields import is_whole_record
+from chartveil.functions.csv_fields import split_loosely
 from chartveil.functions.text import MISSING_MARKERS, missing_to_null, quoted
 from chartveil.sources import commits
+from chartveil.sources.records import read_records
+from chartveil.sources.tables import as_struct
 
-# Spark's defaults escape quotes with a backslash and trim values when writing.
-_DIALECT = {
+# Spark's defaults escape quotes with a backslash and trim values.
+_WRITE_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
 }
-_READ_OPTIONS = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
-_WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
+# The key in a column's metadata under which its name in the file is kept.
+_NAME_IN_FILE = "name_in_file"
 
 
 def read_csv(
@@ -29,54 +32,88 @@ def read_csv(
 ) -> DataFrame:
     """A CSV file, an export, or files with one header, with every field as text and missing markers as null.
 
-    ``position_column`` names an added column that sorts the rows into file order.
+    The files are parsed once, by ``read_cells``. A column whose name is empty or repeats an earlier one, in any case,
+    gets its number added, as in ``name (2)``; ``header_of`` has the original. A short row is filled with nulls. A
+    value beyond the header is an error, since that row's cells may be in the wrong columns. ``position_column``
+    names an added column that sorts the rows into file order.
     """
-    path = commits.latest_or_same(spark, path)
-    reader = reader_for(spark, path)
-    rows = reader.csv(path)
-    if len(rows.inputFiles()) > 1:
-        # By default Spark reads all files by the first header, which could put identifiers in a clean column.
-        rows = reader.csv(path, schema=rows.schema, enforceSchema=False)
-    names = rows.columns
-    if position_column is not None:
-        rows = rows.withColumn(position_column, file_position())
+    records = read_cells(spark, path)
+    headers = records.where("is_header").select("record").distinct().take(2)
+    if len(headers) != 1:
+        # Reading all files by one header could put identifiers in a clean column.
+        fault = "one header does not conform to another" if headers else "no file has a header"
+        raise ValueError(f"at {path}, {fault}")
+    header = [name or "" for name in headers[0].record]
+
+    fits = F.size("record") <= len(header)
+    surplus = F.array_compact(F.slice("record", len(header) + 1, F.size("record")))
+    checked = F.when(fits | (F.size(surplus) == 0), True).otherwise(_refusal("has more values than the header"))
+    names = _distinct_names(header, position_column)
+    columns = [
+        F.expr(f"get(record, {index})").alias(name, metadata={_NAME_IN_FILE: original})
+        for index, (name, original) in enumerate(zip(names, header))
+    ]
+    position = [] if position_column is None else [F.col("position").alias(position_column)]
+    rows = records.where("NOT is_header").where(checked).select(*columns, *position)
     return null_missing(rows, names, missing_markers)
 
 
-def reader_for(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader that shares the large files at ``path`` among many tasks, if it safely can.
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """``read_records`` without empty lines, and with each ``record`` split into an array of cells.
 
-    A file with line breaks inside its values has to be read from its start by one task. Where a file is large
-    enough for that to matter, a parallel scan of the lines finds out whether there are any.
+    A quote that opens a field and is not closed is an error, since nothing tells where that row ends.
     """
-    lines = spark.read.text(path)
-    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    all_small = lines.where(F.col("_metadata.file_size") > split_size).isEmpty()
-    whole_files = all_small or not lines.where(~is_whole_record(F.col("value"))).isEmpty()
-    return spark.read.options(**_READ_OPTIONS, multiLine=whole_files)
 
+    def cells(text: Column) -> Column:
+        return F.when(text != "", F.coalesce(split_loosely(text), _refusal("opens a quoted field that is not closed")))
 
-def file_position() -> Column:
-    """For rows just read from files: a value that sorts them by file, and within a file as they are stored."""
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return read_records(spark, path, cells).where("record IS NOT NULL")
+
+
+def header_of(rows: DataFrame) -> list[str]:
+    """The names that the columns from ``read_csv`` have in their file, and the own names of any others."""
+    return [field.metadata.get(_NAME_IN_FILE, field.name) for field in rows.schema]
 
 
 def null_missing(rows: DataFrame, columns: Sequence[str], markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """``rows`` with null in place of the missing markers in the given text columns."""
     unless_missing = missing_to_null(markers)
-    return rows.withColumns({name: unless_missing(F.col(quoted(name))) for name in columns})
+    return rows.withColumns({name: unless_missing(F.col(quoted(name))) for name in columns}) if markers else rows
 
 
 def write_csv(rows: DataFrame, folder: str) -> str:
     """Export ``rows`` as UTF-8 CSV with a header in every file, and return the folder of the files.
 
     The export replaces any earlier one in ``folder`` at the moment it is complete. Null and empty text are
-    both written as an empty field.
+    both written as an empty field, which is quoted only where the line would otherwise be empty.
     """
-    return commits.commit(rows.sparkSession, rows.write.format("csv").options(**_WRITE_OPTIONS), folder)
+    empty = ""
+    if len(rows.columns) == 1:
+        empty, (name,) = '""', rows.columns
+        rows = rows.toDF("only").selectExpr("coalesce(string(only), '')").toDF(name)
+    writer = rows.write.format("csv").options(**_WRITE_OPTIONS, emptyValue=empty)
+    return commits.commit(rows.sparkSession, writer, folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
     """What the present export in ``folder`` holds, as text unless a ``schema`` is given."""
-    reader = spark.read.options(**_READ_OPTIONS, multiLine=True, lineSep="\n")
-    return reader.csv(commits.latest(spark, folder), schema=schema)
+    rows = read_csv(spark, commits.latest(spark, folder), missing_markers=())
+    if schema is None:
+        return rows
+    fields = zip(rows.columns, as_struct(schema), strict=True)
+    return rows.select(*(F.col(quoted(name)).cast(field.dataType).alias(field.name) for name, field in fields))
+
+
+def _distinct_names(header: Sequence[str], reserved: str | None) -> list[str]:
+    names, taken = [], {"", (reserved or "").lower()}
+    for number, name in enumerate(header, 1):
+        while name.lower() in taken:
+            name = f"{name} ({number})".lstrip()
+        names.append(name)
+        taken.add(name.lower())
+    return names
+
+
+def _refusal(fault: str) -> Column:
+    """Fails the job with the place of a record, but none of its content."""
+    return F.raise_error(F.format_string(f"line %d of %s {fault}", "position.line", "file_name"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,72 +12,44 @@ from chartveil.operators.skew import lookup
 from chartveil.operators.uploads import Uploads
 from chartveil.rules import FULL, check_mode
 from chartveil.schemas import TableSpec
-from chartveil.sources.commits import latest_or_same
-from chartveil.sources.csv import file_position, reader_for
+from chartveil.sources.csv import read_cells
+from chartveil.sources.records import read_records
 from chartveil.sources.tables import union_all
 
-# With a null marker that no file holds, the reader tells a quoted empty field from an absent one.
-_RECORD_OPTIONS = {"header": False, "nullValue": "\x00", "columnNameOfCorruptRecord": "broken"}
-
 
 def land_files(spark: SparkSession, paths: Mapping[TableSpec, str], first_line_id: int = 1) -> DataFrame:
-    """The records of the headered CSV files at each table's path, as landed lines.
+    """The records of the headered CSV files at each table's path, verbatim, as landed lines.
 
     Lines are numbered from ``first_line_id`` by file and position, so the same files always get the same
-    ids. A record with the wrong number of fields is passed on as written, for the load to reject.
+    ids. Empty and malformed records are landed like any other, for the load to reject.
     """
-    landed = []
-    for table, path in paths.items():
-        fields = (F.expr(f"""coalesce('"' || replace({name}, '"', '""') || '"', '')""") for name in table.field_names)
-        records = _read_records(spark, path, [*table.field_names, "broken"])
-        landed.append(
-            records.select(
-                file_position().alias("position"),
-                F.lit(table.name).alias("target_table"),
-                F.coalesce("broken", F.concat_ws(",", *fields)).alias("csv_text"),
-            )
-        )
-    lines = _number_lines(union_all(landed), first_line_id)
-    return lines.select("line_id", "file_name", "target_table", "line_no", "csv_text")
+    records = union_all(
+        read_records(spark, path).withColumn("target_table", F.lit(table.name)) for table, path in paths.items()
+    )
+    lines = _number_lines(records, first_line_id)
+    return lines.selectExpr("line_id", "file_name", "target_table", "line_no", "record AS csv_text")
 
 
-def read_upload_files(spark: SparkSession, path: str, mode: str = FULL, max_columns: int = 256) -> Uploads:
-    """Headered CSV files of any layouts as uploads to be treated in ``mode``.
+def read_upload_files(spark: SparkSession, path: str, mode: str = FULL) -> Uploads:
+    """Headered CSV files of any layouts and widths as uploads to be treated in ``mode``.
 
-    An ``upload_id`` is a hash of the file's path, so it stays the same when more files arrive. A header of
-    more than ``max_columns`` names fails the job.
+    An ``upload_id`` is a hash of the file's path, so it stays the same when more files arrive.
     """
-    names = [f"c{index}" for index in range(max_columns + 1)]
-    records = _read_records(spark, path, names)
-    width = "coalesce(array_max(transform(cells, (cell, index) -> if(cell IS NULL, NULL, index + 1))), 0)"
-    cells = records.select(
-        file_position().alias("position"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        F.expr(f"array({', '.join(names)}) AS cells"),
-    ).withColumn("cells", F.expr(f"slice(cells, 1, {width})"))
-    lines = _number_lines(cells).withColumn("upload_id", F.xxhash64("file_name"))
-
-    too_wide = F.raise_error(F.concat(F.lit(f"more than {max_columns} columns in "), "file_name"))
-    headers = lines.where("line_no = 1").select(
+    lines = _number_lines(read_cells(spark, path)).withColumn("upload_id", F.xxhash64("file_name"))
+    headers = lines.where("is_header").select(
         "upload_id",
         "file_name",
         F.lit(None).cast("string").alias("department"),
         F.lit(check_mode(mode)).alias("mask_mode"),
-        "uploaded_at",
-        F.when(F.size("cells") > max_columns, too_wide).otherwise(F.col("cells")).alias("column_names"),
+        F.col("modified_at").alias("uploaded_at"),
+        F.col("record").alias("column_names"),
     )
-    return Uploads(headers, lines.where("line_no > 1").selectExpr("upload_id", "line_no - 1 AS row_no", "cells"))
-
-
-def _read_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    path = latest_or_same(spark, path)
-    schema = ", ".join(f"{name} string" for name in names)
-    return reader_for(spark, path).options(**_RECORD_OPTIONS).csv(path, schema=schema)
+    rows = lines.where("NOT is_header").selectExpr("upload_id", "line_no - 1 AS row_no", "record AS cells")
+    return Uploads(headers, rows)
 
 
 def _number_lines(records: DataFrame, first_line_id: int = 1) -> DataFrame:
-    """``records`` with their ``file_name``, a ``line_id`` over all files and a ``line_no`` within each."""
-    numbered = assign_serial(records, ["position"], "line_id", first_line_id)
-    lines = numbered.withColumn("file_name", F.col("position.file_path")).drop("position")
+    """``records`` with a ``line_id`` over all files and a ``line_no`` within each."""
+    lines = assign_serial(records, ["file_name", "position"], "line_id", first_line_id)
     starts = lines.groupBy("file_name").agg(F.min("line_id").alias("start"))
     return lookup(lines, starts, "file_name", spread_by="line_id").withColumn("line_no", F.expr("line_id - start + 1"))

@@ -35,7 +35,7 @@ class FormMasking:
 
     def __call__(self, forms: DataFrame) -> DataStreamWriter:
         texts = null_missing(forms.select("form_no", *self._columns), self._columns)
-        writer = mask_table(texts, self._findings, self._mode).writeStream.format("parquet")
+        writer = mask_table(texts, self._findings, self._mode, unscanned=["form_no"]).writeStream.format("parquet")
         return writer.options(path=f"{self._folder}/masked", checkpointLocation=f"{self._folder}/checkpoint")
 
     def read(self) -> DataFrame:

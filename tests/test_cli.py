@@ -45,14 +45,26 @@ def test_a_file_is_deidentified_under_a_sites_rules(run, tmp_path):
     assert data_rows(printed[-1].split()[-1]) == [["1984", "East"]]
 
 
+def test_a_preview_shows_the_first_five_rows_before_and_after(run, tmp_path):
+    (tmp_path / "in.csv").write_text("name,n\n" + "".join(f"Ada,{n}\n" for n in range(9, 0, -1)))
+    names = "Ada", "A***", "REDACTED"
+    before, generalized, full = (["name,n", *(f"{name},{n}" for n in range(9, 4, -1))] for name in names)
+    printed = run("deidentify", tmp_path / "in.csv", tmp_path / "out", "--preview")
+    assert printed[-17:-2] == ["Before masking:", *before, "", "In full mode:", *full]
+    printed = run("review", tmp_path / "in.csv", tmp_path / "review")
+    assert printed[-15:] == ["In generalize mode:", *generalized, "", "In full mode:", *full]
+    assert "Success: Little or nothing in this dataset looks sensitive." in printed
+    assert "- Medium confidence: 1 columns, -5 points" in printed
+
+
 def test_a_policy_is_applied_under_a_salt(run, tmp_path):
-    (tmp_path / "in.csv").write_text("id,seen,notes\n7,2024-05-06,dropped\n")
+    (tmp_path / "in.csv").write_text("id,seen,notes\n7,2024-05-06,dropped\n8,03/07/1984,no ISO date\n")
     (tmp_path / "salt").write_text("pepper\n")
     policy = [{"source": "id", "mask": "token"}, {"source": "seen", "mask": "month", "output": "period"}]
     (tmp_path / "policy.json").write_text(json.dumps(policy))
     arguments = (tmp_path / "in.csv", tmp_path / "policy.json", tmp_path / "out", "--salt-file", tmp_path / "salt")
     (folder,) = run("apply-policy", *arguments)
-    assert csv_files(folder) == [[["id", "period"], [sha256("pepper:7"), "2024-05"]]]
+    assert csv_files(folder) == [[["id", "period"], [sha256("pepper:7"), "2024-05"], [sha256("pepper:8"), ""]]]
 
 
 def test_a_folder_of_uploads_is_masked_and_one_is_exported(spark, run, tmp_path):

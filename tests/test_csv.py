@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 from datetime import date
 from pathlib import Path
@@ -10,14 +12,14 @@ from random import Random
 import pytest
 
 from chartveil.functions.csv_fields import field_problem, split_record, typed_value
-from chartveil.jobs.deidentify import deidentify_csv, findings_table
+from chartveil.jobs.deidentify import ScannedCsv, deidentify_csv, findings_table
 from chartveil.operators.landing import check_lines
 from chartveil.schemas import MEDICAL_RECORDS, Field
 from chartveil.sources import commits
 from chartveil.sources.csv import read_csv, read_export, write_csv
 from chartveil.sources.inbox import land_files, read_upload_files
 from chartveil.sources.tables import small_frame
-from tests.helpers import csv_files, evaluate, rows_of, settings
+from tests.helpers import csv_files, evaluate, rows_of, settings, work_done
 
 PIECES = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "007", "#", "\x00", "\ufeff", "é", "\U0001f600", "NA"]
 
@@ -70,13 +72,55 @@ def test_files_read_together_must_have_the_same_header(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('"a ""b"", c"', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_if_that_is_safe_and_keeps_its_order(spark, tmp_path, note, is_split):
-    (tmp_path / "in.csv").write_text("n,note\n" + "".join(f"{n},{note if n == 2500 else ''}\n" for n in range(3000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+def split_size(spark, size: int):
+    return settings(spark, {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "0"})
+
+
+@pytest.mark.parametrize("size", [700, 1 << 27])
+def test_any_split_size_gives_the_rows_that_python_reads(spark, tmp_path, size):
+    random, long = Random(4), '"' + "a,b\n" * 700 + '"'
+    cells = ["x", "", "   ", '5ft 10"', '"a ""b"", c"', '"two\nlines"', '"\n"', '"\r\n,\r"', '",\n\n"""', '""', "é"]
+    rows = [f"{n},{long if n == 300 else random.choice(cells)},{random.choice(cells)}" for n in range(900)]
+    content = "".join(row + random.choice(["\n", "\r\n", "\r", "\n\n"]) for row in ["", "n,a,b", *rows]) + "900,end"
+    (tmp_path / "in.csv").write_bytes(content.encode())
+    with split_size(spark, size), work_done(spark) as work:
         frame = read_csv(spark, str(tmp_path / "in.csv"), position_column="position")
-        assert (frame.select("position.file_block_start").distinct().count() > 5) == is_split
-        assert [int(row.n) for row in frame.orderBy("position").collect()] == list(range(3000))
+    expected = [row + [""] * (3 - len(row)) for row in csv.reader(io.StringIO(content, newline="")) if row][1:]
+    assert [[cell or "" for cell in row[:3]] for row in frame.orderBy("position").collect()] == expected
+    assert work.most_tasks >= len(content) // size
+
+
+@pytest.mark.parametrize("size", [100, 1 << 27])
+def test_a_file_of_one_column_keeps_every_row(spark, tmp_path, size):
+    (tmp_path / "in.csv").write_text("note\n" + '  \nNA\n""\nword\n' * 50)
+    with split_size(spark, size):
+        outcome = deidentify_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+    assert csv_files(outcome.data_path) == [[["note"], *[["  "], [""], [""], ["word"]] * 50]]
+
+
+@pytest.mark.parametrize(
+    ("content", "fault"),
+    [
+        ('note,ssn\n"cut,900-12-0001\nb,900-12-0002\n', "line 2 of .* not closed"),
+        ('note,ssn\n"cut,900-12-0001\nb,900-12-0002\n"c",900-12-0003\n', "line 2 of .* not closed"),
+        ("ssn,note\n,,\nQuill, Ada,900-12-0001\n", "line 3 of .* more values"),
+    ],
+)
+def test_rows_whose_cells_cannot_be_placed_are_refused_without_being_shown(spark, tmp_path, content, fault):
+    (tmp_path / "in.csv").write_text(content)
+    with pytest.raises(Exception, match=fault) as refusal:
+        read_csv(spark, str(tmp_path / "in.csv")).collect()
+    assert "900-12" not in str(refusal.value)
+
+
+def test_the_copy_has_the_header_of_its_source(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("name,Name,,pulse,name (2),_file_position,\nAda,Bo,900-12-3456,61,Cy,a,last\n")
+    assert csv_files(deidentify_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out")).data_path) == [
+        [
+            ["name", "Name", "", "pulse", "name (2)", "_file_position", ""],
+            ["REDACTED", "REDACTED", "XXX-XX-3456", "61", "REDACTED", "a", "last"],
+        ]
+    ]
 
 
 def test_quoted_fields_split_back_into_what_was_quoted(spark):
@@ -121,6 +165,17 @@ def test_landing_a_file_keeps_its_values_and_its_faults(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("size", [16, 1 << 27])
+def test_malformed_and_empty_lines_land_verbatim_and_swallow_no_other(spark, tmp_path, size):
+    sound = '1,,"two\r\nlines",,'
+    texts = ['1,,a"b,,', '1,,"a"b,,', '1,, "a",,', "", sound, '1,,"cut', "1,,,,", '1,,"x",,', '1,,"cut again', "2,,,,"]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(["h1,h2,h3,h4,h5", *texts, ""]).encode())
+    with split_size(spark, size):
+        lines = land_files(spark, {MEDICAL_RECORDS: str(tmp_path)}).where("line_no > 1")
+    reasons = [*["malformed"] * 4, None, "malformed", None, None, "malformed", None]
+    assert rows_of(check_lines(lines), "line_no", "csv_text", "reason") == list(zip(range(2, 12), texts, reasons))
+
+
 def test_files_of_different_layouts_become_uploads(spark, tmp_path):
     (tmp_path / "a.csv").write_text("ssn,,ssn\n1,2,3\n4\n")
     (tmp_path / "b.csv").write_text('"x,y"\n')
@@ -129,8 +184,15 @@ def test_files_of_different_layouts_become_uploads(spark, tmp_path):
         (["ssn", None, "ssn"], "audit"), (["x,y"], "audit")
     ]
     assert rows_of(uploads.rows, "row_no", "cells") == [(1, ["1", "2", "3"]), (2, ["4"])]
-    with pytest.raises(Exception, match="more than 2 columns"):
-        read_upload_files(spark, str(tmp_path), max_columns=2).headers.collect()
+
+
+def test_uploads_keep_unnamed_last_columns_and_have_any_width(spark, tmp_path):
+    wide = [f"c{number}" for number in range(300)]
+    (tmp_path / "a.csv").write_text("name,pulse,\nAda,61,kept\n")
+    (tmp_path / "b.csv").write_text(f"{','.join(wide)}\n" * 2)
+    uploads = read_upload_files(spark, str(tmp_path))
+    assert rows_of(uploads.headers, "column_names") == [(wide,), (["name", "pulse", None],)]
+    assert rows_of(uploads.within_headers().rows, "cells") == [(["Ada", "61", "kept"],), (wide,)]
 
 
 @pytest.fixture
@@ -158,6 +220,23 @@ def test_a_csv_file_is_masked_in_file_order_and_reported_without_its_values(spar
     assert source.read_bytes() == before
 
 
+def test_a_review_gives_the_verdict_and_the_first_rows_from_one_read_of_the_file(spark, tmp_path, source):
+    scanned = ScannedCsv(spark, str(source))
+    source.write_text("nothing reads this")
+    report = scanned.review(str(tmp_path / "out")).first()
+    assert tuple(report.risk) == ("info", "Have the flagged columns looked over before sharing.", 1, 1, 10, 5, 15)
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"findings", "report"}
+    cells = rows_of(scanned.preview())
+    assert len(cells) == 15 and [cell[1:] for cell in cells[:5]] == [
+        (1, "first_name", "Quillon", "Q***", "REDACTED"),
+        (2, "zip", "02134", "021", "021"),
+        (3, "ref", "box", "box", "box"),
+        (1, "first_name", "Quillon", "Q***", "REDACTED"),
+        (2, "zip", None, None, None),
+    ]
+    assert scanned.release(str(tmp_path / "out")).masked.count() == 150
+
+
 def test_stored_findings_mask_a_later_file_but_not_one_with_new_columns(spark, tmp_path, source):
     audit = deidentify_csv(spark, str(source), str(tmp_path / "audit"), "audit")
     assert csv_files(audit.data_path)[0][1] == ["Quillon", "02134", "box"]

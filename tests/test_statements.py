@@ -13,11 +13,12 @@ from tests.helpers import assert_same_table, plan_of, run_sql, settings
 
 QUERIES = all_queries()
 
-# These queries also return wording or a run number, which their statements leave out.
+# These queries also return wording, a run number or a second mode, which their statements leave out.
 PARTLY_STATED = {
     "deidentify_audit": "form_audit",
     "describe_actions": "action_topics",
     "resume_upload_batch": "upload_manifest",
+    "review_csv_before_sharing": "form_preview",
 }
 STATED = sorted([*filter(has_statement, QUERIES), *PARTLY_STATED])
 

@@ -4,19 +4,34 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartveil import schemas
 from chartveil.operators.table_scan import Dataset, scan_datasets
+from chartveil.plans.catalog import all_queries
+from chartveil.plans.statements import statement
+from chartveil.rules import DEFAULT_RULES
 from chartveil.sources.tables import small_frame
 from chartveil.sources.zones import Zone
 from chartveil.streaming.analytics import append_masked_records, maintain_masked_patients
 from chartveil.streaming.forms import FormMasking, PatternMonitor
 from chartveil.streaming.landing import LandingValidation
-from chartveil.streaming.replay import backfill, catch_up, replay
+from chartveil.streaming.replay import catch_up, replay
 from chartveil.streaming.uploads import UploadScores
-from tests.helpers import lines_of, rows_of, settings, sha256, sparse_frame, stop, uploads_of
+from tests.helpers import (
+    assert_same_table,
+    lines_of,
+    rows_of,
+    run_sql,
+    settings,
+    sha256,
+    sparse_frame,
+    stop,
+    uploads_of,
+    work_done,
+)
 
 SSN = "900-12-3456"
 FORMS = "form_no bigint, submitted_at timestamp_ntz, name string, ref string"
@@ -55,14 +70,31 @@ def test_forms_are_masked_by_the_stored_findings_and_a_repeated_replay_adds_noth
         assert rows_of(job.read()) == [(1, "REDACTED", "box"), (2, None, "box"), (3, "REDACTED", SSN)]
 
 
-def test_a_table_of_many_files_is_streamed_in_place_in_several_batches(spark, tmp_path, findings):
-    forms = spark.range(0, 40, 1, 4).selectExpr("id AS form_no", "now() AS submitted_at", "'Ada' AS name", "'x' AS ref")
-    forms.write.parquet(f"{tmp_path}/forms")
-    job = FormMasking(findings, str(tmp_path))
-    backfill(spark, f"{tmp_path}/forms", FORMS, ["form_no"], job, f"{tmp_path}/inbox")
-    assert rows_of(job.read()) == [(number, "REDACTED", "x") for number in range(40)]
-    assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]"))) == 4
-    assert not (tmp_path / "inbox").exists()
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_deidentify_forms", "intake_forms"),
+        ("stream_pattern_monitor", "intake_forms"),
+        ("stream_masked_records", "medical_records"),
+        ("stream_masked_patients", "patient_changes"),
+        ("stream_landing_validation", "landing_lines"),
+        ("stream_upload_findings", "upload_rows"),
+    ],
+)
+def test_a_table_that_grows_from_one_file_to_four_loses_and_repeats_nothing(spark, small_dir, tmp_path, name, table):
+    rows, growing = pq.read_table(f"{small_dir}/{table}.parquet"), tmp_path / f"{table}.parquet"
+    growing.mkdir()
+    for other in ("patients", "uploads"):
+        (tmp_path / f"{other}.parquet").symlink_to(f"{small_dir}/{other}.parquet")
+    if table == "intake_forms":
+        all_queries()["review_csv_before_sharing"](spark, small_dir, str(tmp_path / "out"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        for parts in ([0], [1, 2, 3]):
+            for part in parts:
+                pq.write_table(rows[part::4], growing / f"part {part}.parquet")
+            result = all_queries()[name](spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_table(result, run_sql(statement(name), small_dir))
+    assert {path.stat().st_mode & 0o777 for path in tmp_path.glob(f"out/**/inbox/{table}")} == {0o700}
 
 
 def test_a_replay_fits_its_state_to_the_cores_and_leaves_the_session_as_it_was(spark, tmp_path, first_forms, findings):
@@ -133,6 +165,28 @@ def test_each_batch_of_admissions_sees_the_register_of_its_time(spark, warehouse
     ]
 
 
+def test_a_small_batch_of_admissions_does_not_shuffle_the_register(spark, warehouse, deliver, no_broadcast):
+    register = spark.range(50_000).toDF("patient_id")
+    with work_done(spark) as work:
+        deliver(
+            sparse_frame(spark, schemas.MEDICAL_RECORDS.ddl, [{"record_id": 1, "patient_id": 7}]),
+            lambda records: append_masked_records(records, lambda: register, warehouse),
+        )
+    assert rows_of(warehouse.analytics.read("medical_records"), "patient_token") == [(sha256(7),)]
+    assert 0 < work.shuffled_rows < 50
+
+
+def test_a_small_batch_of_rows_does_not_shuffle_the_stored_samples(spark, tmp_path, deliver, no_broadcast):
+    uploads = uploads_of(spark, *[("full", ["ref"], [["box"]])] * 1000)
+    rules = DEFAULT_RULES.edited(add_patterns={f"Code {number}": f"code{number}" for number in range(60)})
+    job = UploadScores(uploads.headers, str(tmp_path), rules)
+    deliver(uploads.rows, job)
+    with work_done(spark) as work:
+        deliver(small_frame(spark, [(1, 2, ["code59"])], schemas.UPLOAD_ROWS_DDL), job)
+    assert rows_of(job.scores.read().where("score < 100")) == [(1, 2, 0, 1, 95, "A")]
+    assert 0 < work.shuffled_rows < 100
+
+
 def test_late_rows_with_low_numbers_displace_the_sample_also_after_a_failed_batch(
     spark, tmp_path, deliver, monkeypatch
 ):
