@@ -7,67 +7,18 @@ folders the same grants in its own access policy.
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
-from itertools import product
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from chartveil.schemas import RAW_TABLES
 from chartveil.sources import files
-from chartveil.sources.tables import small_frame, union_all
-from chartveil.sources.zones import Warehouse, Zone
+from chartveil.sources.zones import Warehouse
 
-_OWNER_ONLY = 0o700
 _OWNER_AND_READING_GROUP = 0o750
-_READ_AND_ENTER = 0o5
-
 
-@dataclass(frozen=True)
-class Role:
-    """A user of the file system and the groups they belong to."""
 
-    user: str
-    groups: Collection[str] = ()
-
-
-def grant_analysts(warehouse: Warehouse, group: str | None = None) -> Role:
+def grant_analysts(warehouse: Warehouse, group: str | None = None) -> None:
     """Open the analytics zone to ``group`` for reading, and close the raw zone to all but its owner.
 
-    Without a ``group``, the one that the analytics folder already has is used. Returns an analyst's role.
+    Without a ``group``, the one that the analytics folder already has is used.
     """
     for zone in (warehouse.raw, warehouse.analytics):
         files.make_folder(warehouse.spark, zone.folder)
-    files.set_access(warehouse.spark, warehouse.raw.folder, _OWNER_ONLY)
+    files.set_access(warehouse.spark, warehouse.raw.folder, files.OWNER_ONLY)
     files.set_access(warehouse.spark, warehouse.analytics.folder, _OWNER_AND_READING_GROUP, group)
-    return Role("analyst", [files.get_access(warehouse.spark, warehouse.analytics.folder).group])
-
-
-def may_read(role: Role, zone: Zone) -> bool:
-    """Whether the permissions now on the zone's folder admit ``role``. Extended ACLs are not consulted."""
-    access = files.get_access(zone.spark, zone.folder)
-    shift = 6 if role.user == access.owner else 3 if access.group in role.groups else 0
-    return (access.bits >> shift) & _READ_AND_ENTER == _READ_AND_ENTER
-
-
-def read_as(role: Role, zone: Zone, relation: str) -> DataFrame:
-    """Read on behalf of ``role``, for services that themselves run with wider rights."""
-    if not may_read(role, zone):
-        raise PermissionError(f"{role.user} may not read {zone.name}.{relation}")
-    return zone.read(relation)
-
-
-def access_audit(warehouse: Warehouse, role: Role) -> DataFrame:
-    """Try the three relations in both zones as ``role``: the rows it could read, or the ``refusal`` it met."""
-    refusals, reads = [], []
-    for zone, table in product((warehouse.raw, warehouse.analytics), RAW_TABLES):
-        try:
-            rows = read_as(role, zone, table.name)
-        except PermissionError as refusal:
-            refusals.append((zone.name, table.name, False, None, str(refusal)))
-        else:
-            attempt = {"zone": F.lit(zone.name), "relation_name": F.lit(table.name), "allowed": F.lit(True)}
-            reads.append(rows.agg(F.count("*").alias("rows_read")).withColumns(attempt))
-    schema = "zone string, relation_name string, allowed boolean, rows_read bigint, refusal string"
-    return union_all([small_frame(warehouse.spark, refusals, schema), *reads])

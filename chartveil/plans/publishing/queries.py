@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartveil.jobs import access, publishing
+from chartveil.jobs import publishing
 from chartveil.operators.anonymity import strict_release
 from chartveil.operators.leaks import scrub_free_text
 from chartveil.operators.research import linked_records
@@ -61,13 +61,6 @@ def publish_zone(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return publishing.zone_profile(warehouse.analytics)
 
 
-def analyst_access_control(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish, grant analysts the analytics zone alone, and list what an analyst can read and is refused."""
-    warehouse = Inputs(spark, data_dir).warehouse(output_dir, *RAW_TABLES)
-    publishing.publish(warehouse)
-    return access.access_audit(warehouse, access.grant_analysts(warehouse))
-
-
 def load_and_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from landed files to the three CSV exports, and return what a recipient gets by linking them."""
     inputs = Inputs(spark, data_dir)

@@ -11,7 +11,6 @@ from chartveil.functions.tokens import token_md5
 from chartveil.jobs import access, loading, publishing
 from chartveil.operators.changes import apply_changes
 from chartveil.operators.views import MASKED_RELATIONS, view_medical_records
-from chartveil.plans.publishing.queries import analyst_access_control
 from chartveil.schemas import INSURANCE, MEDICAL_RECORDS, PATIENT_CHANGES_DDL, PATIENTS
 from chartveil.sources.store import StoredTable, open_table
 from tests.helpers import Stop, csv_files, files_under, lines_of, rows_of, sha256, sparse_frame, stop
@@ -141,24 +140,18 @@ def test_publishing_refuses_a_zone_that_holds_anything_else(spark, warehouse):
         publishing.publish(warehouse)
 
 
-def test_only_the_analysts_group_reads_analytics_and_only_the_owner_the_raw_zone(warehouse):
-    analyst = access.grant_analysts(warehouse)
-    raw = Path(warehouse.raw.folder.removeprefix("file:"))
-    roles = (access.Role(raw.owner()), analyst, access.Role("visitor", ["guests"]))
-    assert raw.stat().st_mode & 0o777 == 0o700
-    assert [access.may_read(role, warehouse.raw) for role in roles] == [True, False, False]
-    assert [access.may_read(role, warehouse.analytics) for role in roles] == [True, True, False]
-    with pytest.raises(PermissionError):
-        access.read_as(analyst, warehouse.raw, "patients")
-
-
-def test_the_access_audit_reads_the_masked_relations_and_is_refused_the_raw_ones(spark, odd_dir):
-    audit = analyst_access_control(spark, odd_dir)
-    assert rows_of(audit.where("allowed"), "zone", "rows_read") == [
-        ("analytics", 155), ("analytics", 200), ("analytics", 500)
-    ]
-    assert rows_of(audit.where("refusal IS NOT NULL"), "zone", "allowed") == [("raw_data", False)] * 3
-    assert all("/analytics/" in path for path in spark.table("analytics.medical_records").inputFiles())
+def test_the_raw_zone_is_private_from_the_start_and_analysts_get_only_the_other(spark, warehouse, patients, records):
+    def permissions(zone) -> int:
+        return Path(zone.folder.removeprefix("file:")).stat().st_mode & 0o777
+
+    loading.store_table(warehouse, PATIENTS, patients)
+    assert permissions(warehouse.raw) == 0o700
+    loading.store_table(warehouse, MEDICAL_RECORDS, records)
+    publishing.publish(warehouse)
+    access.grant_analysts(warehouse)
+    assert (permissions(warehouse.raw), permissions(warehouse.analytics)) == (0o700, 0o750)
+    read_by_analysts = warehouse.analytics.read("medical_records").inputFiles()
+    assert read_by_analysts and all(f"/{warehouse.analytics.name}/" in path for path in read_by_analysts)
 
 
 def test_salted_releases_join_within_and_share_nothing(spark, tmp_path, patients, records):
