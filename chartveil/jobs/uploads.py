@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from chartveil.operators.actions import mode_used
 from chartveil.operators.reports import compliance_reports
 from chartveil.operators.reviews import corrected_findings, latest_verdicts
-from chartveil.operators.uploads import UPLOAD_COLUMN, UPLOAD_FINDINGS_DDL, Uploads
+from chartveil.operators.skew import lookup
+from chartveil.operators.uploads import UPLOAD_COLUMN, UPLOAD_FINDINGS_DDL, Uploads, in_modes_of, layouts_of
 from chartveil.rules import DEFAULT_RULES, RuleSet
 from chartveil.schemas import UPLOAD_ROWS_DDL
+from chartveil.sources import commits, files
 from chartveil.sources.scratch import materialize
 from chartveil.sources.store import StoredTable
 
+_ROWS_DDL = f"{UPLOAD_ROWS_DDL}, cells_changed int, wave string"
 _MANIFEST_DDL = """
     upload_id bigint, file_name string, column_names array<string>, mask_mode string, mode_used string,
-    rows_written bigint, cells_changed bigint, run_no int, wave string
+    rows_written bigint, cells_changed bigint, run_no int, wave string, treatment string
 """
 
 
@@ -27,13 +30,17 @@ class UploadArchive:
     """Masked uploads, the findings they were masked by, and a manifest of the finished ones.
 
     A wave writes its rows first and its manifest entries last, under the same label. Readers take only the
-    rows of waves in the manifest, so output that a stop left unlisted is never seen and is written anew.
+    rows of the wave that the manifest names for an upload, so output that a stop left unlisted is never seen.
+
+    An entry's ``treatment`` is a digest of the mode and the actions that its rows were masked by. An upload is
+    finished as long as that still holds. When it is masked again, its earlier rows are no longer shown, but stay
+    in their files: hand out what ``fetch`` returns, not the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.findings = StoredTable(spark, f"{folder}/findings", UPLOAD_FINDINGS_DDL, UPLOAD_COLUMN)
-        self.manifest = StoredTable(spark, f"{folder}/manifest", _MANIFEST_DDL)
-        self._rows = StoredTable(spark, f"{folder}/rows", f"{UPLOAD_ROWS_DDL}, cells_changed int")
+        self.manifest = StoredTable(spark, f"{folder}/manifest", _MANIFEST_DDL, ["upload_id"])
+        self._rows = StoredTable(spark, f"{folder}/rows", _ROWS_DDL, max_appends=None)
 
     def scan(self, uploads: Uploads, rules: RuleSet = DEFAULT_RULES) -> None:
         """Store the findings of the uploads that have none yet."""
@@ -45,31 +52,42 @@ class UploadArchive:
             self.findings.append(uploads.of(unscanned).within_headers().findings(rules))
 
     def apply_reviews(self, reviews: DataFrame) -> None:
-        """Merge the stewards' verdicts into the stored findings. They hold for uploads masked from now on."""
+        """Merge the stewards' verdicts into the findings. The next ``mask`` applies them to finished uploads too."""
         self.findings.merge(corrected_findings(self.findings.read(), latest_verdicts(reviews)))
 
     def mask(self, uploads: Uploads, waves: int = 1, stop_after: int | None = None) -> None:
-        """Mask the scanned uploads that are not in the manifest yet, by their stored findings.
+        """Mask the scanned uploads that are not in the manifest yet, or whose mode or actions have changed.
 
         The work is cut into ``waves`` ranges of ids, and each is finished before the next begins.
         ``stop_after`` ends the run after that many waves, as at the end of a maintenance window.
         """
-        finished, findings = self.manifest.read(), self.findings.read()
-        scanned = findings.where("column_no = 1").selectExpr("upload_id", "true AS scanned")
-        unfinished = uploads.headers.join(finished, "upload_id", "left_anti").join(scanned, "upload_id", "left")
-        pending = uploads.of(materialize(unfinished.where("scanned OR size(column_names) = 0")))
+        finished = self.manifest.read()
+        planned = self._with_treatment(uploads.headers).join(
+            finished.selectExpr("upload_id", "treatment AS earlier_treatment", "true AS is_listed"), "upload_id", "left"
+        )
+        pending = uploads.of(materialize(planned.where("treatment IS DISTINCT FROM earlier_treatment")))
         last_run = finished.agg(F.max("run_no")).first()[0] if self.manifest.commits() else None
         for in_wave in id_ranges(pending.headers, waves)[:stop_after]:
-            self._finish(pending.where(in_wave), findings.where(in_wave), (last_run or 0) + 1)
+            self._finish(pending.where(in_wave), (last_run or 0) + 1)
 
     def rows(self) -> DataFrame:
         """The masked rows of all finished uploads."""
-        return self._rows.read_labelled({wave.label for wave in self.manifest.commits()})
+        history = self.manifest.history()
+        rows = self._rows.read_labelled({wave.label for wave in history})
+        if any(wave.kind == commits.MERGED for wave in history):
+            listed = self.manifest.read().select("upload_id", "wave")
+            rows = lookup(rows, listed, listed.columns, spread_by="row_no", how="left_semi")
+        return rows.drop("wave")
 
     def reports(self) -> DataFrame:
-        """The compliance report of every finished upload, from the manifest and the findings alone."""
-        datasets = self.manifest.read().withColumnsRenamed({"file_name": "dataset_name", "rows_written": "row_count"})
-        return compliance_reports(datasets, self.findings.read(), "upload_id")
+        """The compliance report of every finished upload, from the manifest and the findings alone.
+
+        An upload whose actions a review has changed gets none until it is masked again.
+        """
+        entries = self.manifest.read().withColumnRenamed("treatment", "applied")
+        finished = self._with_treatment(entries).where("treatment = applied")
+        datasets = finished.withColumnsRenamed({"file_name": "dataset_name", "rows_written": "row_count"})
+        return compliance_reports(datasets, in_modes_of(finished, self.findings.read()), "upload_id")
 
     def fetch(self, upload_id: int) -> DataFrame:
         """One masked upload as a table with its own header and row order. Other uploads' data is skipped."""
@@ -81,10 +99,17 @@ class UploadArchive:
         columns = (cells[index].alias(name or "") for index, name in enumerate(entry.column_names))
         return self._rows.read_labelled([entry.wave]).where(wanted).orderBy("row_no").select(*columns)
 
-    def _finish(self, uploads: Uploads, findings: DataFrame, run_no: int) -> None:
+    def _with_treatment(self, headers: DataFrame) -> DataFrame:
+        """The ``headers`` that can be masked, with the ``layout`` and ``treatment`` that they would get now."""
+        treatment = F.sha2(F.to_json(F.struct("mask_mode", "layout.mask_action")), 256)
+        planned = layouts_of(headers, self.findings.read()).drop("mask_mode")
+        return headers.join(planned, "upload_id").withColumn("treatment", treatment)
+
+    def _finish(self, uploads: Uploads, run_no: int) -> None:
         wave = uuid4().hex
-        own_findings = findings.join(uploads.headers, "upload_id", "left_semi")
-        self._rows.append(uploads.masked(own_findings, in_order=True).rows, wave)
+        # An audited upload is stored as it came.
+        files.make_private_folder(self._rows.spark, self._rows.folder)
+        self._rows.append(uploads.masked_by(uploads.headers, in_order=True).rows.withColumn("wave", F.lit(wave)), wave)
         written = (
             self._rows.read_labelled([wave])
             .groupBy("upload_id")
@@ -95,7 +120,8 @@ class UploadArchive:
             .fillna(0, ["rows_written", "cells_changed"])
             .withColumns({"mode_used": mode_used(F.col("mask_mode")), "run_no": F.lit(run_no), "wave": F.lit(wave)})
         )
-        self.manifest.append(entries, wave)
+        all_new = run_no == 1 or uploads.headers.where("is_listed").isEmpty()
+        (self.manifest.append if all_new else self.manifest.merge)(entries, wave)
 
 
 def id_ranges(headers: DataFrame, count: int) -> list[Column]:
@@ -105,6 +131,8 @@ def id_ranges(headers: DataFrame, count: int) -> list[Column]:
     """
     if count < 1:
         raise ValueError("the uploads cannot be cut into fewer than one range")
+    if count == 1:
+        return [] if headers.isEmpty() else [F.lit(True)]
     shares = [(number + 1) / count for number in range(count)]
     borders, highest = headers.agg(F.percentile_approx("upload_id", shares), F.max("upload_id")).first()
     if highest is None:

@@ -96,15 +96,19 @@ class Uploads:
         """The findings for every header position, also of uploads without rows."""
         return assess_columns(self.columns(), self.evidence(rules), UPLOAD_COLUMN, rules)
 
-    def masked(self, findings: DataFrame, in_order: bool = False) -> Uploads:
-        """Every upload masked by its findings in its own mode.
+    def masked(self, findings: DataFrame) -> Uploads:
+        """Every upload masked by its findings, in the mode of its header."""
+        return self.masked_by(layouts_of(self.headers, findings))
+
+    def masked_by(self, layouts: DataFrame, in_order: bool = False) -> Uploads:
+        """The uploads masked as their ``layouts`` say.
 
         The rows are as wide as their header, with null for missing cells, and count their ``cells_changed``.
-        ``in_order`` sorts them by upload and row, which is cheaper before masking than after it.
+        ``in_order`` sorts each partition by upload and row, which is cheaper before masking than after it.
         """
-        rows = self._rows_with(self._layouts(findings))
+        rows = self._rows_with(layouts.select("upload_id", "mask_mode", "layout"))
         if in_order:
-            rows = rows.repartitionByRange("upload_id", "row_no").sortWithinPartitions("upload_id", "row_no")
+            rows = rows.sortWithinPartitions("upload_id", "row_no")
         changed = "size(filter(zip_with(before, after, (was, now) -> was <> now), differs -> differs))"
         masked = self._before_and_after(rows).selectExpr(
             "upload_id", "row_no", "after AS cells", f"{changed} AS cells_changed"
@@ -114,7 +118,7 @@ class Uploads:
     def preview(self, findings: DataFrame, row_count: int = 5) -> DataFrame:
         """The cells of each upload's first rows, before and after masking."""
         first_rows = replace(self, rows=first_values(self.rows, ["upload_id"], "row_no", row_count))
-        rows = self._before_and_after(first_rows._rows_with(self._layouts(findings, "column_name")))
+        rows = self._before_and_after(first_rows._rows_with(layouts_of(self.headers, findings, "column_name")))
         triples = F.arrays_zip(
             F.col("layout.column_name").alias("column_name"),
             F.col("before").alias("value_before"),
@@ -124,25 +128,13 @@ class Uploads:
 
     def tokenized_identifiers(self, findings: DataFrame) -> DataFrame:
         """The distinct pairs of ``upload_id`` and stripped ``identifier`` that masking turns into tokens."""
-        tokenized = resolve_actions(findings).where(F.col("mask_action").isin(*TOKEN_ACTIONS))
+        actions = resolve_actions(in_modes_of(self.headers, findings))
+        tokenized = actions.where(F.col("mask_action").isin(*TOKEN_ACTIONS))
         positions = tokenized.groupBy("upload_id").agg(F.collect_list("column_no").alias("positions"))
         cells = self._rows_with(positions).select("upload_id", "cells", F.explode("positions").alias("column_no"))
         value = missing_to_null(self.missing_markers)(F.try_element_at("cells", "column_no"))
         return cells.where(F.isnotnull(value)).select("upload_id", normalize_text(value).alias("identifier")).distinct()
 
-    def _layouts(self, findings: DataFrame, *carried: str) -> DataFrame:
-        """One row per upload with its ``layout``: an array with the action of each column, in header order."""
-        columns = resolve_actions(findings).select(
-            "upload_id", "mask_mode", F.struct("column_no", "mask_action", *carried).alias("column")
-        )
-        without_columns = self.headers.where("size(column_names) = 0").select("upload_id", "mask_mode")
-        layout = F.sort_array(F.collect_list("column"))
-        # With a position left out, every later column would get its neighbour's mask.
-        has_gap = F.max("column.column_no") != F.count("column")
-        gap = F.raise_error(F.format_string("the findings of upload %d do not cover each column once", "upload_id"))
-        per_upload = union_all([columns, without_columns]).groupBy("upload_id", "mask_mode")
-        return per_upload.agg(F.when(has_gap, gap).otherwise(layout).alias("layout"))
-
     def _before_and_after(self, rows: DataFrame) -> DataFrame:
         """Rows that carry their ``layout``, with one cell per column ``before`` and ``after`` masking."""
         cells, mode, unless_missing = F.col("cells"), F.col("mask_mode"), missing_to_null(self.missing_markers)
@@ -159,6 +151,25 @@ def header_columns(headers: DataFrame) -> DataFrame:
     return _by_position(headers, ["upload_id", "mask_mode"], F.col("column_names"), "column_name")
 
 
+def in_modes_of(headers: DataFrame, findings: DataFrame) -> DataFrame:
+    """The findings of these uploads, with the mode that each header asks for now, not the one it was scanned in."""
+    return findings.drop("mask_mode").join(headers.select("upload_id", "mask_mode"), "upload_id")
+
+
+def layouts_of(headers: DataFrame, findings: DataFrame, *carried: str) -> DataFrame:
+    """Per upload with findings or without columns: its ``mask_mode``, and as ``layout`` its columns' actions."""
+    columns = resolve_actions(in_modes_of(headers, findings)).select(
+        "upload_id", "mask_mode", F.struct("column_no", "mask_action", *carried).alias("column")
+    )
+    without_columns = headers.where("size(column_names) = 0").select("upload_id", "mask_mode")
+    layout = F.sort_array(F.collect_list("column"))
+    # With a position left out, every later column would get its neighbour's mask.
+    has_gap = F.max("column.column_no") != F.count("column")
+    gap = F.raise_error(F.format_string("the findings of upload %d do not cover each column once", "upload_id"))
+    per_upload = union_all([columns, without_columns]).groupBy("upload_id", "mask_mode")
+    return per_upload.agg(F.when(has_gap, gap).otherwise(layout).alias("layout"))
+
+
 def cell_rows(rows: DataFrame, name: str, *carried: str) -> DataFrame:
     """Rows with ``cells`` as one row per cell, null ones included, with the cell in the column ``name``."""
     return _by_position(rows, ["upload_id", "row_no", *carried], F.col("cells"), name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartveil.jobs.crosswalk import TokenCrosswalk
 from chartveil.jobs.uploads import UploadArchive
-from tests.helpers import Stop, files_under, rows_of, sha256, stop, uploads_of
+from tests.helpers import Stop, files_under, rows_of, sha256, stop, uploads_of, work_done
 
 MASKED = [
     (1, 1, [sha256("A-1"), "REDACTED"]),
@@ -68,6 +68,44 @@ def test_uploads_wait_for_their_findings_and_can_then_be_fetched_alone(spark, tm
     assert (fetched.columns, [list(row) for row in fetched.collect()]) == (["name", "mrn", "name"], [MASKED[2][2]])
 
 
+def test_the_mode_of_the_header_decides_also_after_a_scan_or_a_run_in_another(spark, tmp_path, uploads):
+    archive = UploadArchive(spark, str(tmp_path))
+    audited = uploads.of(uploads.headers.withColumn("mask_mode", F.lit("audit")))
+    archive.scan(audited)
+    archive.mask(audited.where(F.col("upload_id").isin(1, 4)))
+    archive.mask(uploads)
+    assert rows_of(archive.rows(), "upload_id", "row_no", "cells") == MASKED
+    assert rows_of(archive.manifest.read(), "upload_id", "mode_used", "run_no") == [
+        (1, "full", 2), (2, "generalize", 2), (3, "full", 2), (4, "audit", 1)
+    ]
+    report = archive.reports().where("upload_id = 1").first()
+    assert [column.mask_action for column in report.actions.columns] == ["token_full", "redact"]
+
+
+def test_a_review_reaches_finished_uploads_and_rewrites_no_other(spark, tmp_path, uploads):
+    archive = UploadArchive(spark, str(tmp_path))
+    archive.scan(uploads)
+    archive.mask(uploads)
+    verdicts = "VALUES (1, 2, 'none'), (2, 1, 'Name') AS (upload_id, column_no, category)"
+    archive.apply_reviews(spark.sql(f"SELECT *, 1 AS review_id, now() AS reviewed_at FROM {verdicts}"))
+    assert rows_of(archive.reports(), "upload_id") == [(2,), (3,), (4,)]
+
+    archive.mask(uploads)
+    reviewed = [sha256("A-1"), "Ada"]
+    assert rows_of(archive.rows(), "upload_id", "row_no", "cells") == [(1, 1, reviewed), *MASKED[1:]]
+    assert list(archive.fetch(1).first()) == reviewed
+    assert rows_of(archive.manifest.read().where("run_no = 2"), "upload_id") == [(1,)]
+
+
+def test_a_small_batch_does_not_shuffle_the_history_of_the_crosswalk(spark, warehouse, uploads, no_broadcast):
+    crosswalk = TokenCrosswalk(warehouse)
+    large = uploads_of(spark, ("full", ["mrn"], [[f"B-{n}"] for n in range(2000)]))
+    crosswalk.merge(large, large.findings())
+    with work_done(spark) as work:
+        crosswalk.merge(uploads, uploads.findings())
+    assert 0 < work.shuffled_rows < 300 and crosswalk.read().count() == 2002
+
+
 def test_findings_with_a_gap_are_refused_instead_of_shifting_the_masks(uploads):
     with pytest.raises(Exception, match="do not cover each column"):
         uploads.masked(uploads.findings().where("column_no > 1")).rows.collect()
