@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.functions.masks import HIDDEN_REST, PHONE_PREFIX, first_year, last_four_digits, zip_prefix
-from chartveil.functions.text import WHITE_SPACE, labels_where, missing_to_null, normalize_text, with_value
+from chartveil.functions.text import WHITE_SPACE, labels_where, missing_to_null, normalize_text
 from chartveil.functions.tokens import token_sha256
 from chartveil.operators.anonymity import QUASI_IDENTIFIERS
 from chartveil.operators.skew import lookup
@@ -25,6 +25,27 @@ LEAK_SHAPES = {
     "date_shape": "(?<![0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])",
 }
 
+_MONTH = r"\b(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?|sep(?:t|tember)?"
+_MONTH += r"|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)\b\.?"
+_DAY = r"\d{1,2}(?:st|nd|rd|th)?\b"
+_COMPACT_MONTH, _COMPACT_DAY = "(?:0[1-9]|1[0-2])", "(?:0[1-9]|[12][0-9]|3[01])"
+
+# What scrubbing blanks wherever it stands in a text, in any case and with digits of any script.
+ADDRESS_SHAPES = {
+    "url": r"\b(?:https?://|www\.)\S*[^\s.,;:!?)]",
+    "email": r"(?<![\w.%+'-])[\w.%+'-]++@[\w-]++(?:\.[\w-]++)++",
+}
+NUMBER_SHAPES = {
+    "ssn": r"(?<![0-9])\d{3}[-. ]\d{2}[-. ]\d{4}(?![0-9])|(?<![\w.])\d{9}(?!\w)",
+    "phone": r"(?<!\d)(?:\+?1[-. ]?)?(?:\(\d{3}\) ?|\d{3}[-. ]?)\d{3}[-. ]?\d{4}(?!\d)(?: ?(?:x|ext\.? ?)\d+)?",
+    "foreign_phone": r"\+\d(?:[-. ]?\d){7,14}(?!\d)",
+    "ip_address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d)",
+    "date_from_year": r"(?<![0-9])\d{4}(?<a>[-/.])\d{1,2}\k<a>\d{1,2}(?![0-9])(?:[ T]\d{2}:\d{2}(?::\d{2})?)?",
+    "date_to_year": r"(?<![\d-])\d{1,2}(?<b>[-/.])\d{1,2}\k<b>(?:\d{4}|\d{2})(?!\d)",
+    "compact_date": rf"\b(?:(?:19|20)\d\d{_COMPACT_MONTH}{_COMPACT_DAY}|{_COMPACT_MONTH}{_COMPACT_DAY}(?:19|20)\d\d)\b",
+    "worded_date": rf"(?:{_MONTH} {_DAY}|\b{_DAY}[- ](?:of )?{_MONTH}),?[- ]\d{{4}}(?!\d)",
+}
+
 
 def free_text_leaks(records: DataFrame, patients: DataFrame) -> DataFrame:
     """One row per ``record_token`` and kind of ``leak`` anywhere in its diagnosis, which is published verbatim."""
@@ -34,22 +55,29 @@ def free_text_leaks(records: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def scrub_free_text(records: DataFrame, patients: DataFrame) -> DataFrame:
-    """``records`` with everything that ``free_text_leaks`` finds in a diagnosis blanked out.
+    """``records`` with the patient's own details and all identifying shapes blanked out of the diagnosis.
 
-    Only the few diagnoses with a leak are rewritten. Should one still leak afterwards, it is blanked whole.
+    Only those spans go, and they include whatever ``free_text_leaks`` finds. Numbers are looked for once more at the
+    end, because blanking a detail can uncover one.
     """
-    diagnosis = F.col("diagnosis")
-    literals = (F.regexp_replace(name, r"([^\p{L}\p{N}])", r"\\$1") for name in OWN_DETAILS)
-    any_leak = F.concat(F.lit("(?iu)"), F.concat_ws("|", *literals, *map(F.lit, LEAK_SHAPES.values())))
-
-    def blank_if_leaking(text: Column) -> Column:
-        return F.when(F.size(_leaks_in(F.lower(text))) > 0, HIDDEN_REST).otherwise(text)
-
-    scrubbed = with_value(F.regexp_replace(diagnosis, any_leak, F.lit(HIDDEN_REST)), blank_if_leaking)
+    diagnosis, lowered, blank = F.col("diagnosis"), F.col("lowered"), F.lit(HIDDEN_REST)
+    addresses, numbers = ("|".join(shapes.values()) for shapes in (ADDRESS_SHAPES, NUMBER_SHAPES))
+
+    def literal(name: str) -> Column:
+        escaped = F.regexp_replace(name, r"([^\p{L}\p{N}])", r"\\$1")
+        # Lower-casing gives a capital İ a combining dot, which the text has only if it is in lower case itself.
+        return F.when(F.contains(lowered, name), F.replace(escaped, F.lit("\u0307"), F.lit("\u0307?")))
+
+    # The pattern holds only the details that occur, so it is the same for most rows and is compiled once for them.
+    details = F.nullif(F.concat_ws("|", *map(literal, OWN_DETAILS)), F.lit(""))
+    anything = F.concat_ws("|", F.lit(f"(?iU){addresses}"), "details", F.lit(numbers))
+    scrubbed = F.regexp_replace(F.regexp_replace(diagnosis, anything, blank), F.lit(f"(?iU){numbers}"), blank)
+    is_suspect = F.isnotnull("details") | lowered.rlike(r"[\p{Nd}@]|://|www\.")
     return (
         _with_own_details(records, patients)
         .withColumn("lowered", F.lower(diagnosis))
-        .withColumn("diagnosis", F.when(F.size(_leaks_in(F.col("lowered"))) > 0, scrubbed).otherwise(diagnosis))
+        .withColumn("details", details)
+        .withColumn("diagnosis", F.when(is_suspect, scrubbed).otherwise(diagnosis))
         .select(*records.columns)
     )
 

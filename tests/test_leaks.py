@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from chartveil.operators.leaks import free_text_leaks, scrub_free_text
@@ -11,6 +13,24 @@ from chartveil.plans.statements import statement
 from chartveil.schemas import MEDICAL_RECORDS, PATIENTS
 from tests.helpers import rows_of, run_sql, sparse_frame
 
+# A second, coarser opinion on what is left: a mail or web address, or as many digits in a row as a personal number.
+CONTACT = re.compile(r"\w@\w|https?://|www\.|(?<!\d)\d{3}\W{0,2}\d{2,3}\W?\d{4}(?!\d)")
+
+
+def test_every_shape_is_blanked_and_clinical_wording_stays(spark):
+    identifiers = [
+        *("(555) 010-0199", "(555)010-0199", "555.010.0199", "+1-555-010-0199", "+1 5550100199", "555-010-0199 x12"),
+        *("+44 20 7946 0000", "900 12 3456", "900123456", "９００-１２-３４５６", "192.0.2.17"),
+        *("o'quill+1@mail.example.org", "HTTPS://portal.example/p?id=7", "www.example.org/a"),
+        *("03/07/1984", "3-7-84", "15.12.91", "1984/3/7", "1984-03-07 10:30:00", "19840307", "03071984"),
+        *("March 7th, 1984", "7 Mar. 1984", "07-MAR-1984"),
+    ]
+    clinical = "Type 2, BP 120/80, 1-2 tablets of 500 mg, 1-0-1, ICD E11.9, pH 7.35-7.45, platelets 250000, may return"
+    cases = {f"Marnitis ({one}), see {one}.": "Marnitis (***), see ***." for one in identifiers} | {clinical: clinical}
+    rows = [{"record_id": number, "diagnosis": text} for number, text in enumerate(cases)]
+    scrubbed = scrub_free_text(sparse_frame(spark, MEDICAL_RECORDS.ddl, rows), sparse_frame(spark, PATIENTS.ddl, []))
+    assert rows_of(scrubbed, "record_id", "diagnosis") == list(enumerate(cases.values()))
+
 
 def test_own_details_are_blanked_as_literal_text_in_any_case(spark):
     details = {"patient_id": 1, "last_name": " Thornby", "phone": "(555) 010-0001", "address": "a.*\\E|b", "ssn": "12x"}
@@ -18,7 +38,7 @@ def test_own_details_are_blanked_as_literal_text_in_any_case(spark):
     cases = [
         (1, "Mr THORNBY, call (555) 010-0001; thornby agreed", "Mr ***, call ***; *** agreed"),
         (1, "lives at A.*\\E|B, dose 12x", "lives at ***, dose 12x"),
-        (2, "seen with İZMIRLI and İzmirli", "***"),
+        (2, "seen with İZMIRLI and İzmirli", "seen with *** and ***"),
         (9, "Thornby, 900-12-3456 on 2024-01-02, lot 1900-12-3456", "Thornby, *** on ***, lot 1900-12-3456"),
         (1, None, None),
     ]
@@ -28,13 +48,15 @@ def test_own_details_are_blanked_as_literal_text_in_any_case(spark):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_scrubbing_changes_exactly_the_leaking_records_and_leaves_no_leak(spark, request, folder):
+def test_scrubbing_changes_exactly_the_records_with_identifiers_and_leaves_none(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     published = {row["record_token"]: row for row in run_sql(statement("view_medical_records"), data_dir).to_pylist()}
     leaking = set(run_sql(statement("free_text_leak_audit"), data_dir)["record_token"].to_pylist())
     scrubbed = scrubbed_medical_records(spark, data_dir).toArrow().to_pylist()
     assert leaking and len(scrubbed) == len(published)
+    leaking |= {token for token, row in published.items() if CONTACT.search(row["diagnosis"] or "")}
     assert {row["record_token"] for row in scrubbed if row != published[row["record_token"]]} == leaking
+    assert not [row["diagnosis"] for row in scrubbed if CONTACT.search(row["diagnosis"] or "")]
 
     inputs = Inputs(spark, data_dir)
     assert free_text_leaks(scrub_free_text(inputs["medical_records"], inputs["patients"]), inputs["patients"]).isEmpty()
