@@ -15,7 +15,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartveil.operators.components import links_by_shared_key
 from chartveil.operators.identity import usable_phone, usable_ssn
 from chartveil.operators.skew import lookup
 from chartveil.sources.scratch import materialize
@@ -24,18 +23,24 @@ from chartveil.sources.tables import small_frame
 LEVELS = ("different", "close", "equal")
 COMPARISONS = ("first_name", "last_name", "dob", "ssn", "contact")
 
-# Registrations are compared if they agree in one of these. No single slip or change breaks them all, and
-# none of them holds for a household as such.
+# Registrations are compared if they agree in one of these. No two slips or changes break them all, and none of
+# them holds for a household as such. A name or a birth date alone is shared by ever more people as a register
+# grows, so each key has a number, an address, or a part of the other name as well.
 BLOCKING_KEYS = (
     ("ssn",),
-    ("first_name", "last_name", "dob"),
-    ("first_name", "dob"),
-    ("last_name", "dob"),
+    ("first_name", "dob", "left(last_name, 2)"),
+    ("first_name", "dob", "right(last_name, 2)"),
+    ("last_name", "dob", "left(first_name, 1)"),
+    ("last_name", "dob", "right(first_name, 2)"),
+    ("dob", "left(ssn, 5)"),
+    ("dob", "right(ssn, 4)"),
     ("phone", "dob"),
     ("address", "dob"),
     ("first_name", "phone"),
     ("first_name", "address"),
 )
+# The pairs of a large block are shared among tasks in tiles of about this many registrations a side.
+TILE_SIDE = 200
 
 # First guesses at how registrations compare, by level.
 _SAME_PERSON_GUESS = (0.05, 0.05, 0.9)
@@ -70,22 +75,28 @@ class MatchModel:
         )
 
 
-def learn_matches(patients: DataFrame) -> tuple[MatchModel, DataFrame]:
-    """The learned model, and the candidate pairs of patient ids ``a < b`` with their ``match_probability``.
+def learn_matches(patients: DataFrame, threshold: float = 0.9) -> tuple[MatchModel, DataFrame]:
+    """The learned model, and pairs of patient ids ``a < b`` with their ``match_probability``.
 
-    A registration is compared with the first one of each of its blocks, so the pairs grow with the register
-    and not with the square of a block.
+    Registrations with identical details are compared with the first of them, which stands for all. Every two
+    others that share a block are scored. Only pairs from ``threshold`` up, and the best of each id, are returned.
     """
     people = materialize(patients.select("patient_id", _details().alias("details")))
     population = people.count()
-    keys = F.array(*(_block(fields) for fields in BLOCKING_KEYS))
-    holders = people.select("patient_id", F.explode(keys).alias("block")).where("block IS NOT NULL")
-    pairs = links_by_shared_key(holders, "patient_id", ["block"]).distinct()
-    with_first = lookup(pairs, people.toDF("a", "one"), "a", spread_by="b", how="inner")
-    candidates = materialize(with_first.join(people.toDF("b", "other"), "b").select("a", "b", *_compare()))
+    blocks = F.array_compact(F.array(*(_block(fields) for fields in BLOCKING_KEYS)))
+    distinct = people.groupBy("details").agg(F.min("patient_id").alias("first_id")).select("*", "details.*")
+    distinct = materialize(distinct.select("first_id", "details", blocks.alias("blocks")).where("size(blocks) > 0"))
 
+    copies = lookup(people, distinct.drop("blocks"), "details", spread_by="patient_id", how="inner")
+    copies = copies.selectExpr("first_id AS a", "patient_id AS b", "details AS one", "details AS other").where("a < b")
+    candidates = copies.union(_pairs_in_blocks(distinct)).select("a", "b", *_compare())
     model = _fit(_tally(candidates), _tally(_random_pairs(people, population).select(*_compare())), population)
-    return model, candidates.select("a", "b", model.probability().alias("match_probability"))
+
+    scored = candidates.select("a", "b", model.probability().alias("match_probability"))
+    best = best_matches(scored).selectExpr(
+        "least(patient_id, best_match_id)", "greatest(patient_id, best_match_id)", "match_probability"
+    )
+    return model, materialize(scored.where(F.col("match_probability") >= threshold).union(best).distinct())
 
 
 def best_matches(pairs: DataFrame) -> DataFrame:
@@ -111,10 +122,25 @@ def _details() -> Column:
     )
 
 
-def _block(fields: tuple[str, ...]) -> Column:
-    values = [f"details.{name}" for name in fields]
+def _block(values: tuple[str, ...]) -> Column:
     present = F.expr(" AND ".join(f"{value} IS NOT NULL" for value in values))
-    return F.when(present, F.xxhash64(F.lit(",".join(fields)), *values))
+    return F.when(present, F.xxhash64(F.lit(",".join(values)), *map(F.expr, values)))
+
+
+def _pairs_in_blocks(distinct: DataFrame) -> DataFrame:
+    """The ids ``a < b`` and details ``one`` and ``other`` of all that share a block, in the first block they share."""
+    holders = distinct.withColumn("block", F.explode("blocks"))
+    sizes = holders.groupBy("block").count().where("count > 1")
+    members = materialize(lookup(holders, sizes, "block", spread_by="first_id", how="inner"))
+    sides = F.ceil(F.col("count") / TILE_SIDE)
+    own, every = F.pmod(F.xxhash64("first_id"), sides), F.explode(F.sequence(F.lit(0), sides - 1))
+    one = members.withColumn("tile_row", own).withColumn("tile_column", every).alias("one")
+    other = members.withColumn("tile_row", every).withColumn("tile_column", own).alias("other")
+    return (
+        one.join(other, ["block", "tile_row", "tile_column"])
+        .where("one.first_id < other.first_id AND block = get(array_intersect(one.blocks, other.blocks), 0)")
+        .selectExpr("one.first_id AS a", "other.first_id AS b", "one.details AS one", "other.details AS other")
+    )
 
 
 def _compare() -> list[Column]:

@@ -16,20 +16,34 @@ from pyspark.sql import functions as F
 
 from chartveil.functions.patterns import keyword_categories, matches
 from chartveil.functions.text import labels_where, normalize_text
+from chartveil.operators.skew import parallelism
 from chartveil.rules import HIGH, LOW, MEDIUM, RuleSet
 
 FINDING_DDL = "phi_types array<string>, methods array<string>, confidence string, flagged boolean"
 FINDING_COLUMNS = ("phi_types", "methods", "confidence", "flagged")
 
+_EARLY_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+_SMALL_SAMPLE = 1000
+
 
 def first_values(values: DataFrame, column_key: Sequence[str], order_by: str, count: int) -> DataFrame:
     """The first ``count`` values of each column, numbered in ``sample_no``.
 
-    Spark applies the limit inside each task before the shuffle, so a column of any length sends at most
-    ``count`` values per task. That holds up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
+    Spark applies the limit inside each task before the shuffle, so a column of any length sends at most ``count``
+    values per task. It does so only up to a threshold of the session, which a larger ``count`` raises. Such a
+    sample is also cut down in several slices first, lest one task get that many values from all the others.
     """
-    sample_no = F.row_number().over(Window.partitionBy(*column_key).orderBy(order_by))
-    return values.withColumn("sample_no", sample_no).where(F.col("sample_no") <= count)
+
+    def first(rows: DataFrame, *also_by: Column) -> DataFrame:
+        sample_no = F.row_number().over(Window.partitionBy(*column_key, *also_by).orderBy(order_by))
+        return rows.withColumn("sample_no", sample_no).where(F.col("sample_no") <= count)
+
+    spark = values.sparkSession
+    if count > int(spark.conf.get(_EARLY_LIMIT_THRESHOLD)):
+        spark.conf.set(_EARLY_LIMIT_THRESHOLD, count)
+    if count > _SMALL_SAMPLE:
+        values = first(values, F.spark_partition_id() % parallelism(spark))
+    return first(values)
 
 
 def sample_of(values: DataFrame, column_key: Sequence[str], order_by: str, rules: RuleSet) -> DataFrame:

@@ -56,7 +56,7 @@ def learn_duplicate_patients(
 ) -> DataFrame:
     """Every registration with its likeliest match, and the person that matches from ``threshold`` up make it."""
     patients, folder = Inputs(spark, data_dir)["patients"], output_folder(spark, output_dir)
-    model, pairs = duplicates.learn_matches(patients)
+    model, pairs = duplicates.learn_matches(patients, threshold)
     save_table(model.as_table(spark), f"{folder}/model")
     grouped = persons(patients, pairs.where(F.col("match_probability") >= threshold))
     return grouped.join(duplicates.best_matches(pairs), "patient_id", "left")

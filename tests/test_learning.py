@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from chartveil.learning import duplicates
 from chartveil.learning.column_classifier import ColumnClassifier, describe_columns
 from chartveil.learning.demographics import draw_patients, learn_distribution
 from chartveil.learning.duplicates import learn_matches
@@ -132,6 +133,22 @@ def same_person_pairs(person_of: dict[int, int]) -> set[tuple[int, int]]:
     return {pair for _, members in groups for pair in combinations(sorted(members), 2)}
 
 
+@pytest.mark.parametrize("tile_side", [1, 200])
+def test_repeats_meet_although_their_only_block_starts_with_a_stranger(spark, monkeypatch, tile_side):
+    monkeypatch.setattr(duplicates, "TILE_SIDE", tile_side)
+    person = {"first_name": "Odalys", "last_name": "Quillon", "dob": date(1984, 3, 7), "ssn": "899-12-3456"}
+    planted = [
+        {"patient_id": -3, "first_name": "Bo", "last_name": "Thornby", "dob": date(1950, 11, 22), "ssn": person["ssn"]},
+        person | {"patient_id": -2},
+        person | {"patient_id": -1, "first_name": "Odaly", "dob": date(1984, 3, 8)},
+        *(person | {"patient_id": number} for number in range(20_000, 20_050)),
+    ]
+    patients = sparse_frame(spark, PATIENTS.ddl, [*registrations(spark)[0], *planted])
+    _, pairs = learn_matches(patients)
+    matches = rows_of(pairs.where("(a < 0 OR b >= 20000) AND match_probability >= 0.9"), "a", "b")
+    assert matches == [(-2, other) for other in (-1, *range(20_000, 20_050))]
+
+
 def test_mistyped_repeats_are_found_and_households_kept_apart(spark):
     people, person_of = registrations(spark)
     patients = sparse_frame(spark, PATIENTS.ddl, people)

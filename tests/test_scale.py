@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chartveil.operators import skew
 from chartveil.operators.actions import mask_table
 from chartveil.operators.components import connected_groups, links_by_shared_key
+from chartveil.operators.detection import first_values
 from chartveil.operators.numbering import assign_serial, running_total
 from chartveil.operators.skew import lookup
 from chartveil.operators.table_scan import scan_table
@@ -104,6 +105,13 @@ def test_a_large_group_is_cut_down_before_the_shuffle(spark, small_dir, name, li
     assert f"row_number(), {limit}, Partial" in plan_of(all_queries()[name](spark, small_dir))
 
 
+def test_a_large_sample_is_cut_down_before_the_shuffle_too(spark):
+    values = spark.range(0, 30_000, 1, 3).selectExpr("-id AS position", "id % 2 AS column")
+    sample = first_values(values, ["column"], "position", 5000)
+    assert "row_number(), 5000, Partial" in plan_of(sample, "simple").rpartition("Exchange")[2]
+    assert rows_of(sample, "position", "sample_no") == [(place - 29_999, place // 2 + 1) for place in range(10_000)]
+
+
 @pytest.mark.parametrize("width", [8, 11, 14, 60])
 @pytest.mark.parametrize("kinds", [("ssn", "dob", "name", "mrn", "phone", "zip"), ("ssn",)])
 def test_masking_generates_no_method_too_long_for_the_jvm_to_compile(spark, kinds, width):
