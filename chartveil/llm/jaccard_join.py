@@ -1,11 +1,11 @@
-"""Groups of near-duplicate documents: the exact components of a Jaccard self-join on word shingles.
+"""An exact Jaccard self-join on word shingles, and the groups of near duplicates that it implies.
 
-1. Shingles are counted over the corpus, and each document gets its ``prefix_signatures``. Copies are folded
-   into their smallest id.
-2. The holders of a signature are compared with one of them, the hub. A family of near copies is linked up by
-   this with a few comparisons per member, however large it is.
-3. Holders of a signature that are still in different groups are compared pair by pair, in slices. Pairs inside
-   a group cannot change the groups and are never formed.
+Shingles are counted over the corpus, and each document gets its ``prefix_signatures``. Copies are folded into their
+smallest id. ``join_similar`` then compares the holders of each signature pair by pair, in slices.
+
+A family of n near copies has n * n / 2 links, so ``find_near_duplicates``, which needs only the groups, first
+compares the holders of a signature with one of them, the hub. That links up a family with a few comparisons per
+member. Only holders that are then still in different groups are paired, since no other pair can change a group.
 
 Every comparison is made on the words themselves.
 """
@@ -16,7 +16,6 @@ import hashlib
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -45,11 +44,12 @@ _SIGNED_DDL = (
 _LINK_COLUMNS = ("a", "b", "intersection", "union")
 
 
-class NearDuplicates(NamedTuple):
-    """``documents`` has ``doc_id``, ``n_shingles`` and ``component_id`` for every input row.
+class Linked(NamedTuple):
+    """A row in ``documents`` for every input row, and the verified ``links`` between different texts.
 
-    ``links`` are verified pairs ``a < b`` of different texts, each under its smallest id, with the sizes of their
-    ``intersection`` and ``union``. They hold every group together, but are not all of its pairs.
+    ``documents`` has ``doc_id``, ``n_shingles``, ``component_id``, the smallest id that links reach, and ``copy_of``,
+    the smallest id with the same words. ``links`` are pairs ``a < b`` of such ids, with the sizes of their
+    ``intersection`` and ``union``.
     """
 
     documents: DataFrame
@@ -62,37 +62,40 @@ def find_near_duplicates(
     threshold: float = 0.8,
     class_limits: Sequence[int] = CLASS_LIMITS,
     block_bytes: int = BLOCK_BYTES,
-) -> NearDuplicates:
+) -> Linked:
     """Group documents linked by a Jaccard similarity of at least ``threshold``, directly or through others.
 
     Words are separated by ASCII white space, with A-Z in lower case. A text's set is its distinct runs of
-    ``shingle_words`` words, or all its words as one if it has fewer. ``component_id`` is a group's smallest id.
-    ``n_shingles`` counts 64-bit hashes. ``class_limits`` and ``block_bytes`` change only the cost.
+    ``shingle_words`` words, or all its words as one if it has fewer. The groups are exact, and the links are enough
+    to hold each together. ``n_shingles`` counts 64-bit hashes. The last two arguments change only the cost.
 
-    A null text, or one without words, has an empty set and links with nothing. Rows with the same id are one
-    document, which each of its texts can link. A row with a null id links with nothing and has a null group.
+    A null text, or one without words, has an empty set and links with nothing. Repeated rows are copies, and
+    different texts under one id share their links. A row with a null id links with nothing and has a null group.
     Texts of any length are used whole.
     """
-    if not 0.001 <= threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold lies between 0.001 and 1, and a shingle has at least one word")
-    scheme = SignatureScheme(Fraction(threshold).limit_denominator(1_000_000), tuple(sorted(class_limits)))
-    blocks = Blocks(documents, block_bytes)
-    frequencies = blocks.tally(lambda texts: shingle_hashes(texts, shingle_words)[1])
-    signed = stage(blocks.map(lambda block: _sign(block, shingle_words, scheme), _SIGNED_DDL, frequencies=frequencies))
-
-    hopeful = signed.where("digest IS NOT NULL")
-    distinct = stage(
-        hopeful.groupBy("digest").agg(
-            F.min("doc_id").alias("node"), *(F.first(name).alias(name) for name in ("size", "text", "signatures"))
-        )
-    )
-    links, groups = _link(distinct, _Verifier(distinct, shingle_words, scheme.threshold, blocks.count))
+    sets = _Sets(documents, shingle_words, threshold, class_limits, block_bytes)
+    links, groups = _spanning_links(sets)
+    return Linked(sets.documents_in(groups), links)
+
+
+def join_similar(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    class_limits: Sequence[int] = CLASS_LIMITS,
+    block_bytes: int = BLOCK_BYTES,
+) -> Linked:
+    """``find_near_duplicates`` with every link, and with each row's ``n_links`` to other rows, copies included."""
+    sets = _Sets(documents, shingle_words, threshold, class_limits, block_bytes)
+    links = sets.verified(_pairs_across_groups(stage(_unsettled(sets.holders()))))
+    rows = stage(sets.documents_in(lowest_in_group(links)))
 
-    roots = _with_groups(distinct, groups).select("digest", "group_id")
-    grouped = lookup(hopeful.select("doc_id", "size", "digest"), roots, "digest", spread_by="doc_id")
-    loners = signed.where("digest IS NULL").select("doc_id", "size", "doc_id")
-    result = grouped.select("doc_id", "size", "group_id").union(loners)
-    return NearDuplicates(result.toDF("doc_id", "n_shingles", "component_id"), links)
+    copies = rows.where("n_shingles > 0").groupBy("copy_of").count()
+    ends = links.select("a", "b").distinct().selectExpr("stack(2, a, b, b, a) AS (node, copy_of)")
+    reached = lookup(ends, copies, "copy_of", spread_by="node").select("node", "count")
+    totals = copies.union(reached).groupBy("copy_of").agg((F.sum("count") - 1).alias("n_links"))
+    counted = lookup(rows, totals, "copy_of", spread_by="doc_id")
+    return Linked(counted.select(*rows.columns, F.zeroifnull("n_links").alias("n_links")), links)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -101,6 +104,59 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     return keep_documents(documents, grouped.selectExpr("doc_id", "doc_id = component_id AS kept"))
 
 
+class _Sets:
+    """The signed shingle sets of a corpus. Each distinct text that may have a partner is a ``node``."""
+
+    def __init__(
+        self, documents: DataFrame, shingle_words: int, threshold: float, class_limits: Sequence[int], block_bytes: int
+    ) -> None:
+        if not 0.001 <= threshold <= 1 or shingle_words < 1:
+            raise ValueError("the threshold lies between 0.001 and 1, and a shingle has at least one word")
+        scheme = SignatureScheme(Fraction(threshold).limit_denominator(1_000_000), tuple(sorted(class_limits)))
+        blocks = Blocks(documents, block_bytes)
+        self._shingle_words, self._threshold, self._block_count = shingle_words, scheme.threshold, blocks.count
+
+        frequencies = blocks.tally(lambda texts: shingle_hashes(texts, shingle_words)[1])
+        signed = blocks.map(lambda block: _sign(block, shingle_words, scheme), _SIGNED_DDL, frequencies=frequencies)
+        self._signed = stage(signed)
+        any_copy = (F.first(name).alias(name) for name in ("size", "text", "signatures"))
+        by_words = self._signed.where("digest IS NOT NULL").groupBy("digest")
+        self._nodes = stage(by_words.agg(F.min("doc_id").alias("node"), *any_copy))
+
+    def holders(self) -> DataFrame:
+        """A row per node and ``signature``, with every node in a group of its own."""
+        return self._nodes.select("node", F.col("node").alias("group_id"), "size", F.inline("signatures"))
+
+    def documents_in(self, groups: DataFrame) -> DataFrame:
+        """The ``documents`` of ``Linked``, given the ``group_id`` of each linked ``node``."""
+        roots = _with_groups(self._nodes, groups).select("digest", "group_id", "node")
+        rows = self._signed.select("doc_id", "size", "digest")
+        linkable = lookup(rows.where("digest IS NOT NULL"), roots, "digest", spread_by="doc_id").drop("digest")
+        loners = rows.where("digest IS NULL").select("doc_id", "size", "doc_id", "doc_id")
+        return linkable.union(loners).toDF("doc_id", "n_shingles", "component_id", "copy_of")
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of nodes ``(host, guest)`` that are similar enough, found without sending two texts per pair.
+
+        Hosts are dealt into blocks, whose sets a task holds in memory. A guest is sent once to each block in which
+        it has hosts, and streams past them.
+        """
+        visits = (
+            pairs.withColumn("block", F.pmod(F.xxhash64("host"), F.lit(self._block_count)))
+            .selectExpr("block", "stack(2, host, false, NULL, guest, true, host) AS (node, is_guest, host)")
+            .groupBy("block", "node", "is_guest")
+            .agg(F.collect_set("host").alias("hosts"))
+        )
+        in_order = (
+            visits.join(self._nodes.select("node", "text").hint("merge"), "node")
+            .repartition("block")
+            .sortWithinPartitions("block", "is_guest")
+        )
+        shingle_words, threshold = self._shingle_words, self._threshold
+        schema = ", ".join(f"`{name}` long" for name in _LINK_COLUMNS)
+        return stage(in_order.mapInArrow(lambda batches: _compare(batches, shingle_words, threshold), schema))
+
+
 def _sign(block: Block, shingle_words: int, scheme: SignatureScheme) -> pa.Table:
     """Every row's set size. Only a row with an id and signatures keeps its text, and gets a digest of its words."""
     count = len(block.texts)
@@ -122,24 +178,23 @@ def _sign(block: Block, shingle_words: int, scheme: SignatureScheme) -> pa.Table
     )
 
 
-def _link(distinct: DataFrame, verifier: _Verifier) -> tuple[DataFrame, DataFrame]:
+def _spanning_links(sets: _Sets) -> tuple[DataFrame, DataFrame]:
     """Verified links that span every group, and the ``group_id`` of each linked ``node``."""
-    holders = distinct.select("node", F.col("node").alias("group_id"), "size", F.inline("signatures"))
-    holders, links, pairs_before = holders.withColumn("outside", F.lit(True)), None, math.inf
+    holders, links, pairs_before = sets.holders().withColumn("outside", F.lit(True)), None, math.inf
     while True:
         holders = stage(_with_hubs(holders))
         fits_hub = holders.where("group_id <> hub.group_id AND size <= hub.reach AND hub.size <= reach")
-        found = verifier.links(fits_hub.selectExpr("node AS host", "hub.node AS guest"))
+        found = sets.verified(fits_hub.selectExpr("node AS host", "hub.node AS guest"))
         links = found if links is None else links.union(found)
         groups = lowest_in_group(links)
         # A hub has now met every holder of its signature.
-        holders = stage(_unsettled(holders.where("node <> hub.node").drop("hub", "group_id"), groups))
+        holders = stage(_unsettled(_with_groups(holders.where("node <> hub.node").drop("hub", "group_id"), groups)))
         count, pairs = holders.selectExpr("count(*)", "coalesce(sum(if(outside, holders, 0)), 0)").first()
         if pairs <= PAIRS_PER_HOLDER * count or 2 * pairs > pairs_before:
             break
         holders, pairs_before = holders.drop("holders"), pairs
 
-    if pairs and not (found := verifier.links(_pairs_across_groups(holders))).isEmpty():
+    if pairs and not (found := sets.verified(_pairs_across_groups(holders))).isEmpty():
         links = links.union(found)
         groups = lowest_in_group(groups.toDF("a", "b").union(found.select("a", "b")))
     return links.distinct(), groups
@@ -164,17 +219,16 @@ def _with_hubs(holders: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled(holders: DataFrame, groups: DataFrame) -> DataFrame:
+def _unsettled(holders: DataFrame) -> DataFrame:
     """The holders of signatures that span several groups, with their number and who is ``outside`` the largest."""
-    grouped = _with_groups(holders, groups)
     signatures = (
-        grouped.groupBy("signature", "group_id")
+        holders.groupBy("signature", "group_id")
         .count()
         .groupBy("signature")
         .agg(F.max(F.struct("count", "group_id")).alias("largest"), F.sum("count").alias("holders"))
         .where("holders > largest.count")
     )
-    joined = lookup(grouped, signatures, "signature", spread_by="node", how="inner")
+    joined = lookup(holders, signatures, "signature", spread_by="node", how="inner")
     return joined.withColumn("outside", F.col("group_id") != F.col("largest.group_id")).drop("largest")
 
 
@@ -187,8 +241,9 @@ def _pairs_across_groups(holders: DataFrame) -> DataFrame:
         hosts.alias("h")
         .join(guests.alias("g"), ["signature", "slice"])
         .where("(NOT h.outside OR h.group_id < g.group_id) AND h.size <= g.reach AND g.size <= h.reach")
-        .selectExpr("h.node AS host", "g.node AS guest")
-        .distinct()
+        .groupBy(F.least("h.node", "g.node").alias("a"), F.greatest("h.node", "g.node").alias("b"))
+        .agg(F.min("h.node").alias("host"))
+        .selectExpr("host", "if(host = a, b, a) AS guest")
     )
 
 
@@ -196,37 +251,6 @@ def _with_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return nodes.join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
 
 
-@dataclass(frozen=True)
-class _Verifier:
-    """Compares pairs of texts without sending two texts for every pair.
-
-    Hosts are dealt into blocks, whose sets a task holds in memory. A guest is sent once to each block in which it
-    has hosts, and streams past them.
-    """
-
-    texts: DataFrame
-    shingle_words: int
-    threshold: Fraction
-    block_count: int
-
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``(host, guest)`` that are similar enough."""
-        visits = (
-            pairs.withColumn("block", F.pmod(F.xxhash64("host"), F.lit(self.block_count)))
-            .selectExpr("block", "stack(2, host, false, NULL, guest, true, host) AS (node, is_guest, host)")
-            .groupBy("block", "node", "is_guest")
-            .agg(F.collect_set("host").alias("hosts"))
-        )
-        in_order = (
-            visits.join(self.texts.select("node", "text").hint("merge"), "node")
-            .repartition("block")
-            .sortWithinPartitions("block", "is_guest")
-        )
-        shingle_words, threshold = self.shingle_words, self.threshold
-        schema = ", ".join(f"`{name}` long" for name in _LINK_COLUMNS)
-        return stage(in_order.mapInArrow(lambda batches: _compare(batches, shingle_words, threshold), schema))
-
-
 def _compare(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
     current_block, host_sets = None, defaultdict(list)
     for batch in batches:

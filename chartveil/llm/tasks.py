@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -69,7 +70,7 @@ def supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{temporary_folder(spark, 'package')}/chartveil-tasks.zip"
+    path = f"{temporary_folder(spark, 'package')}/chartveil-{uuid4().hex}.zip"
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.absolute(spark, path))
     _supplied.add(spark.sparkContext)

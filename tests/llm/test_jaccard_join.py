@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from chartveil.llm import jaccard_join
-from chartveil.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
+from chartveil.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, join_similar
 from chartveil.llm.prefix_signatures import SignatureScheme, shingle_hashes
 from tests.llm.corpora import ODD_TEXTS, Rows, counted, documents_of, edited, numbered, prose, texts_of
 
@@ -71,12 +71,25 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, threshold, pairs_pe
     chain = [" ".join(drifting[start : start + 100]) for start in range(0, 150, 6)]
     rows = numbered([*ODD_TEXTS, *ODD_TEXTS, *families(7), *chain, long, edited(long, 0, 100)])
     found = find_near_duplicates(documents_of(spark, rows), width, float(threshold), (4, 12), block_bytes=50_000)
-    assert counted(found.documents) == by_brute_force(rows, width, threshold)
+    assert counted(found.documents.drop("copy_of")) == by_brute_force(rows, width, threshold)
     sets = {doc_id: set_of(text, width) for doc_id, text in rows}
     for a, b, intersection, union in found.links.collect():
         assert (intersection, union) == (len(sets[a] & sets[b]), len(sets[a] | sets[b]))
 
 
+def test_the_join_has_every_link_between_different_texts_and_counts_those_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SLICE_HOLDERS", 3)
+    rows = numbered([*ODD_TEXTS, *ODD_TEXTS, *families(9)])
+    sets = {doc_id: set_of(text, 5) for doc_id, text in rows}
+    pairs = [(a, b) for a, b in combinations(sorted(sets), 2) if similar(sets[a], sets[b], Fraction(4, 5))]
+    joined = join_similar(documents_of(spark, rows), class_limits=(4, 12))
+
+    copy_of = dict(joined.documents.select("doc_id", "copy_of").collect())
+    assert counted(joined.links, "a", "b") == Counter((a, b) for a, b in pairs if (copy_of[a], copy_of[b]) == (a, b))
+    degrees = Counter(doc_id for pair in pairs for doc_id in pair)
+    assert counted(joined.documents, "doc_id", "n_links") == Counter((doc_id, degrees[doc_id]) for doc_id in sets)
+
+
 def test_a_large_family_takes_few_comparisons_per_member(spark, no_broadcast):
     original = prose(0, 200)
     found = find_near_duplicates(documents_of(spark, [(n, f"{original} end{n}") for n in range(600)]))
