@@ -10,7 +10,7 @@ from chartveil.functions.patterns import matches_any
 from chartveil.functions.text import normalize_text
 from chartveil.operators.actions import NO_ACTION, PASSTHROUGH, apply_action, resolve_actions
 from chartveil.operators.components import connected_groups, links_by_shared_key
-from chartveil.operators.detection import assess_columns, count_matches, sample_of
+from chartveil.operators.detection import assess_columns, count_matches
 from chartveil.operators.numbering import assign_serial
 from chartveil.operators.scoring import UNSHAREABLE_GRADES, column_points, score_after_deducting, score_datasets
 from chartveil.operators.skew import lookup
@@ -136,7 +136,7 @@ def findings_after_masking(uploads: Uploads, findings: DataFrame, rules: RuleSet
     """
     actions = resolve_actions(findings).select(*UPLOAD_COLUMN, "mask_action", "mask_mode")
     masked = apply_action(F.col("value"), F.col("mask_action"), F.col("mask_mode"))
-    sample = sample_of(uploads.values(), UPLOAD_COLUMN, "row_no", rules).join(actions, list(UPLOAD_COLUMN), "left")
+    sample = uploads.sample(rules).join(actions, list(UPLOAD_COLUMN), "left")
     evidence = count_matches(sample.withColumn("value", masked), UPLOAD_COLUMN, rules)
     deductions = F.sum(column_points()).over(Window.partitionBy("upload_id"))
     return (

@@ -62,7 +62,7 @@ def _packed(relation: DataFrame) -> DataFrame:
 def patient_summary(patients: DataFrame, records: DataFrame, policies: DataFrame) -> DataFrame:
     """One row per patient with their admissions and insurance summed up."""
     admissions = (
-        records.where("patient_token IS NOT NULL")
+        _packed(records.where("patient_token IS NOT NULL"))
         .groupBy("patient_token")
         .agg(
             F.count("*").alias("record_count"),
@@ -73,15 +73,16 @@ def patient_summary(patients: DataFrame, records: DataFrame, policies: DataFrame
     )
     newest_first = F.expr("struct(policy_effective_year IS NULL, -policy_effective_year, insurance_token)")
     cover = (
-        policies.where("patient_token IS NOT NULL")
+        _packed(policies.where("patient_token IS NOT NULL"))
         .groupBy("patient_token")
         .agg(F.count("*").alias("policy_count"), F.min_by("insurance_provider", newest_first).alias("latest_provider"))
     )
     return (
-        patients.select("patient_token", "birth_year", "gender", "zip_region")
+        _packed(patients.select("patient_token", "birth_year", "gender", "zip_region"))
         .join(admissions, "patient_token", "left")
         .join(cover, "patient_token", "left")
         .fillna(0, ["record_count", "diagnosis_count", "policy_count"])
+        .withColumn("patient_token", F.lower(F.hex("patient_token")))
     )
 
 

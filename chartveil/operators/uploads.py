@@ -18,6 +18,7 @@ from chartveil.operators.actions import TOKEN_ACTIONS, apply_action, resolve_act
 from chartveil.operators.detection import FINDING_DDL, assess_columns, count_matches, first_values, sample_of
 from chartveil.operators.skew import lookup
 from chartveil.rules import DEFAULT_RULES, RuleSet
+from chartveil.sources.scratch import materialize
 from chartveil.sources.tables import union_all
 
 UPLOAD_COLUMN = ("upload_id", "column_no")
@@ -35,6 +36,7 @@ class Uploads:
     headers: DataFrame
     rows: DataFrame
     missing_markers: Sequence[str] = MISSING_MARKERS
+    staged_sample: tuple[int, DataFrame] | None = None
 
     def of(self, headers: DataFrame) -> Uploads:
         """Only the uploads in ``headers``."""
@@ -89,8 +91,20 @@ class Uploads:
         category = F.explode(pattern_categories(F.col("value"), rules))
         return stripped.select("upload_id", "row_no", "column_no", category.alias("category"))
 
+    def sample(self, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+        """The values that ``rules`` test."""
+        if self.staged_sample is not None and self.staged_sample[0] == rules.sample_size:
+            return self.staged_sample[1]
+        return sample_of(self.values(), UPLOAD_COLUMN, "row_no", rules)
+
+    def sampled_once(self, rules: RuleSet = DEFAULT_RULES) -> Uploads:
+        """These uploads with their sample staged, so that all scans with this sample size share one pass."""
+        if rules.sample_size is None:
+            return self
+        return replace(self, staged_sample=(rules.sample_size, materialize(self.sample(rules))))
+
     def evidence(self, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
-        return count_matches(sample_of(self.values(), UPLOAD_COLUMN, "row_no", rules), UPLOAD_COLUMN, rules)
+        return count_matches(self.sample(rules), UPLOAD_COLUMN, rules)
 
     def findings(self, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
         """The findings for every header position, also of uploads without rows."""

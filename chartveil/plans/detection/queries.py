@@ -83,13 +83,13 @@ def detect_columns_full_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_custom_rules(spark: SparkSession, data_dir: str, rules: RuleSet = SITE_RULES) -> DataFrame:
     """Findings under a site's own ``rules``, marked where they differ from those of the default rules."""
-    uploads = Inputs(spark, data_dir).uploads()
+    uploads = Inputs(spark, data_dir).uploads().sampled_once()
     compared = detection.mark_differences(uploads.findings(rules), uploads.findings(), UPLOAD_COLUMN, "changed")
     return flatten_findings(compared).select(*UPLOAD_COLUMN, *FINDING_COLUMNS, "changed")
 
 
 def detect_values_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """What still looks identifying in the masked uploads, judged by values alone."""
-    uploads = Inputs(spark, data_dir).uploads()
+    uploads = Inputs(spark, data_dir).uploads().sampled_once()
     rescanned = oversight.findings_after_masking(uploads, uploads.findings())
     return flatten_findings(rescanned).select(*UPLOAD_COLUMN, "phi_types", "confidence", "flagged", "measured_score")
