@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of Parquet tables, one package per area.
 
 Every query is a function ``(spark, data_dir) -> DataFrame`` in its area's ``queries`` module. One that writes
-also takes an ``output_dir``, which defaults to a new folder under ``spark.checkpoint.dir``. Where a result can
+also takes an ``output_dir``; without one, its output is private and ends with the application. Where a result can
 be stated in SQL, a file of the same name lies beside the query; see ``chartveil.plans.statements``.
 """

@@ -10,7 +10,7 @@ from chartveil.operators import views
 from chartveil.operators.token_audits import identifier_values
 from chartveil.operators.uploads import Uploads
 from chartveil.schemas import TableSpec
-from chartveil.sources.scratch import new_folder
+from chartveil.sources.scratch import temporary_folder
 from chartveil.sources.tables import read_table
 from chartveil.sources.zones import Warehouse
 
@@ -54,4 +54,4 @@ class Inputs:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    return output_dir or new_folder(spark, "output")
+    return output_dir or temporary_folder(spark, "output")

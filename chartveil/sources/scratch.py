@@ -22,14 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used, grouped by application for easy clean-up."""
-    return f"{shared_folder(spark)}/chartveil/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
-
-
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder for data that may hold identifiers: owner-only, and removed when the application ends."""
-    own_folder = new_folder(spark, purpose)
+    own_folder = f"{shared_folder(spark)}/chartveil/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
     files.make_private_folder(spark, own_folder)
     system, path = files.resolve(spark, own_folder)
     system.deleteOnExit(path)
