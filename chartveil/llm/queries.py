@@ -164,7 +164,8 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where a link is a Jaccard similarity of 0.85 on shingles of four words."""
-    return find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85).documents
+    found = find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    return found.documents.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
