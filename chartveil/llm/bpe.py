@@ -10,10 +10,24 @@ worked out again only until it agrees with the old table.
 from __future__ import annotations
 
 import base64
-import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from chartveil.llm.arrays import offsets_of, pack
+from chartveil.llm.texts import Texts
+
+# The tables of pieces up to this length are filled side by side. A longer one gets a ``PrefixTable`` of its own.
+SIDE_BY_SIDE_BYTES = 96
+
+_NO_TOKEN = -1
+# The rank of two tokens that do not merge.
+_NEVER = 1 << 62
+
 
 class Vocabulary:
     """Tokens by rank. A token's rank is its id, and of two possible merges the one of lower rank comes first."""
@@ -23,12 +37,12 @@ class Vocabulary:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self.ranks = dict(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._halves = {rank: halves for token, rank in ranks.items() if (halves := self._last_merge(token))}
-        if any(half > rank and half in self._halves for rank, pair in self._halves.items() for half in pair):
+        self.halves = {rank: halves for token, rank in ranks.items() if (halves := self._last_merge(token))}
+        if any(half > rank and half in self.halves for rank, pair in self.halves.items() for half in pair):
             raise ValueError("the ranks are not in the order of the merges")
         # Every ending of a token that merges can make, with its rank if it is such a token itself.
-        made = {token: rank for token, rank in ranks.items() if len(token) == 1 or rank in self._halves}
-        self.endings = {token[start:]: None for token in made for start in range(1, len(token))} | made
+        made = {token: rank for token, rank in ranks.items() if len(token) == 1 or rank in self.halves}
+        self.endings = {token[start:]: _NO_TOKEN for token in made for start in range(1, len(token))} | made
         self.longest = max(map(len, made))
 
     @classmethod
@@ -42,12 +56,12 @@ class Vocabulary:
         Their merges are undone, the latest first. If the two parts that then meet at the border could have merged
         before the step just undone, they would have. Of equal ranks, the leftmost merge comes first.
         """
-        undone = math.inf
-        while self.ranks.get(self.tokens[left] + self.tokens[right], math.inf) >= undone:
-            if right in self._halves and (right >= left or left not in self._halves):
-                undone, right = right + 1, self._halves[right][0]
-            elif left in self._halves:
-                undone, left = left, self._halves[left][1]
+        undone = _NEVER
+        while self.ranks.get(self.tokens[left] + self.tokens[right], _NEVER) >= undone:
+            if right in self.halves and (right >= left or left not in self.halves):
+                undone, right = right + 1, self.halves[right][0]
+            elif left in self.halves:
+                undone, left = left, self.halves[left][1]
             else:
                 return True
         return False
@@ -56,8 +70,8 @@ class Vocabulary:
         """The two tokens from which merging makes this one, if it does."""
         parts = [token[start : start + 1] for start in range(len(token))]
         while len(parts) > 2:
-            rank, at = min((self.ranks.get(parts[at] + parts[at + 1], math.inf), at) for at in range(len(parts) - 1))
-            if rank == math.inf:
+            rank, at = min((self.ranks.get(parts[at] + parts[at + 1], _NEVER), at) for at in range(len(parts) - 1))
+            if rank == _NEVER:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
@@ -108,7 +122,95 @@ class PrefixTable:
             earliest -= 1
         for start in range(earliest, end - 1):
             token = endings[data[start:end]]
-            if token is not None and (start == 0 or self.vocabulary.may_follow(self.last[start - 1], token)):
+            if token != _NO_TOKEN and (start == 0 or self.vocabulary.may_follow(self.last[start - 1], token)):
                 return token
         # One token is valid, so if no longer one is, it is the last byte alone.
         return endings[data[end - 1 : end]]
+
+
+class PieceEncoder:
+    """The tables of many pieces, filled side by side with numpy: all prefixes of one length in one step."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        ranks, endings, ids = vocabulary.ranks, vocabulary.endings, range(max(vocabulary.tokens) + 1)
+        self._lengths = np.array([len(vocabulary.tokens.get(rank, b"")) for rank in ids])
+        self._halves = np.array([vocabulary.halves.get(rank, (_NO_TOKEN, _NO_TOKEN)) for rank in ids]).T.copy()
+        never_made = [token for token, rank in ranks.items() if token and endings.get(token) != rank]
+        self._never_made = pa.array(never_made, pa.binary())
+
+        cuts = ((token[:at], token[at:], rank) for token, rank in ranks.items() for at in range(1, len(token)))
+        merges = {ranks[left] << 32 | ranks[right]: rank for left, right, rank in cuts if {left, right} <= ranks.keys()}
+        self._pairs = pd.Index(list(merges), dtype=np.int64)
+        self._pair_ranks = np.array([*merges.values(), _NEVER])
+
+        # A trie of the endings, read backwards. Each is known by its first byte and the number of its rest.
+        numbers = {ending: number for number, ending in enumerate([b"", *endings])}
+        self._trie = pd.Index([numbers[ending[1:]] << 8 | ending[0] for ending in endings], dtype=np.int64)
+        self._trie_tokens = np.array([_NO_TOKEN, *endings.values()])
+
+    def encode(self, pieces: Texts) -> pa.ListArray:
+        """The ids of each piece. A piece that is a token is that token, even if no merges lead to it."""
+        is_odd_token = pc.is_in(pack(pieces.data, pieces.offsets), self._never_made).to_numpy(zero_copy_only=False)
+        alone = is_odd_token | (pieces.lengths > SIDE_BY_SIDE_BYTES)
+        starts, ends = pieces.offsets[:-1][~alone], pieces.offsets[1:][~alone]
+        last = self._last_tokens(pieces.data, starts, ends)
+
+        ends_token = np.zeros(len(last), bool)
+        while len(going_on := np.flatnonzero(ends > starts)):
+            starts, ends = starts[going_on], ends[going_on]
+            ends_token[ends - 1] = True
+            ends = ends - self._lengths[last[ends - 1]]
+        for start, end in zip(pieces.offsets[:-1][alone], pieces.offsets[1:][alone]):
+            piece, ranks = pieces.data[start:end].tobytes(), self._vocabulary.ranks
+            ids = [ranks[piece]] if piece in ranks else PrefixTable(self._vocabulary).append(piece).ids()
+            places = start - 1 + np.cumsum(self._lengths[ids])
+            last[places], ends_token[places] = ids, True
+        return pa.ListArray.from_arrays(offsets_of(ends_token)[pieces.offsets].astype(np.int32), last[ends_token])
+
+    def _last_tokens(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """At each byte of these pieces, the last token of the prefix that ends there. Equal prefixes count once."""
+        last, prefixes = np.zeros(len(data), np.int32), np.zeros(len(starts), np.int64)
+        for length in range(1, (ends - starts).max(initial=0) + 1):
+            long_enough = np.flatnonzero(ends - starts >= length)
+            starts, ends = starts[long_enough], ends[long_enough]
+            places = starts + length - 1
+            prefixes, distinct = pd.factorize(prefixes[long_enough] << 8 | data[places])
+            examples = np.zeros(len(distinct), np.int64)
+            examples[prefixes] = places
+
+            at, tokens = self._tokens_ending(data, examples, length)
+            lengths = self._lengths[tokens]
+            valid, inner = lengths == length, np.flatnonzero((lengths > 1) & (lengths < length))
+            valid[inner] = self._may_follow(last[at[inner] - lengths[inner]].astype(np.int64), tokens[inner])
+            # One token is valid, so if no longer one is, it is the last byte alone.
+            last[examples] = tokens[: len(examples)]
+            last[at[valid]] = tokens[valid]
+            last[places] = last[examples][prefixes]
+        return last
+
+    def _tokens_ending(self, data: np.ndarray, places: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each of ``places`` with every token of up to ``longest`` bytes that ends there, shorter tokens first."""
+        nodes, found = np.zeros(len(places), np.int64), []
+        while len(found) < longest and len(places):
+            nodes = self._trie.get_indexer(nodes << 8 | data[places - len(found)]) + 1
+            known = np.flatnonzero(nodes)
+            nodes, places = nodes[known], places[known]
+            found.append(np.stack([places, self._trie_tokens[nodes]]))
+        places, tokens = np.hstack(found)
+        return places[tokens != _NO_TOKEN], tokens[tokens != _NO_TOKEN]
+
+    def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``Vocabulary.may_follow``, for the distinct ones of many pairs."""
+        which, pairs = pd.factorize(left << 32 | right)
+        left, right, undone = pairs >> 32, pairs & 0xFFFFFFFF, np.full(len(pairs), _NEVER)
+        allowed, undecided = np.ones(len(pairs), bool), np.arange(len(pairs))
+        while len(undecided):
+            would_merge = self._pair_ranks[self._pairs.get_indexer(left << 32 | right)] < undone
+            allowed[undecided[would_merge]] = False
+            inner_left, inner_right = self._halves[1][left], self._halves[0][right]
+            right_is_later = (inner_right >= 0) & ((right >= left) | (inner_left < 0))
+            earlier = np.where(right_is_later, [left, inner_right, right + 1], [inner_left, right, left])
+            going_on = np.flatnonzero(~would_merge & (right_is_later | (inner_left >= 0)))
+            undecided, (left, right, undone) = undecided[going_on], earlier[:, going_on]
+        return allowed[which]

@@ -1,49 +1,33 @@
 """Turning documents into token ids and back, with the results of the tiktoken library.
 
-A text is split into pieces by a pattern, and each piece is encoded by its ``bpe.PrefixTable``. The vocabulary is
-broadcast, each Python worker remembers the pieces it has met, and nothing is shuffled.
+A text is split into ``pieces``, and the distinct pieces of a few megabytes are encoded together from their
+prefixes (``bpe``). The vocabulary is broadcast, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import os
-import re
-import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.llm.arrays import offsets_of, pack
-from chartveil.llm.bpe import PrefixTable, Vocabulary
+from chartveil.llm.bpe import PieceEncoder, Vocabulary
+from chartveil.llm.pieces import SPLIT_PATTERN, split_pieces
 from chartveil.llm.tasks import even_slices, id_and_text, map_slices, supply_package
 from chartveil.llm.texts import Texts
 from chartveil.sources import files
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# The pieces of a text for that vocabulary: contractions, letters, digits, other signs, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A worker remembers the ids of so many pieces of at most so many characters.
-REMEMBERED_PIECES, REMEMBERED_LENGTH = 1 << 19, 48
-
-# The letters and digits added after Unicode 16.0. To tiktoken they are mere signs, so they are split as signs.
-_NEWER_CHARACTERS = re.compile(
-    "[՘-\U0003fc3f](?<=["
-    "՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢꟱꭬꭭"
-    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
-    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
-    "\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
-    "\U00018d80-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001dfff"
-    "\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003fc3f"
-    "])"
-)
-_ID = np.dtype("<i4")
+IDS_DDL = "doc_id long, ids array<int>"
+# So much text is encoded at once. The more it is, the more of its pieces and prefixes repeat.
+BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -57,41 +41,44 @@ class Tokenizer:
         location = rank_file or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{RANK_FILE}"
         return cls(Vocabulary.from_lines(files.read_bytes(spark, location).decode().splitlines()), pattern)
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
-        return b"".join(map(self._pieces.__getitem__, self._split(text or "")))
-
-    def reencode(self, old_ids: Sequence[int], text: str | None) -> bytes:
-        """The same as ``encode``, but the pieces before and after an edit keep their ``old_ids``."""
-        tokens = [self.vocabulary.tokens[token] for token in old_ids]
-        old, new = self._split(b"".join(tokens).decode()), self._split(text or "")
-        before = len(os.path.commonprefix([old, new]))
-        after = len(os.path.commonprefix([old[before:][::-1], new[before:][::-1]]))
-        borders = [len("".join(old[:count]).encode()) for count in (before, len(old) - after)]
-        start, end = np.searchsorted(offsets_of(np.fromiter(map(len, tokens), np.int64)), borders)
-        edited = b"".join(map(self._pieces.__getitem__, new[before : len(new) - after]))
-        return _packed(old_ids[:start]) + edited + _packed(old_ids[end:])
+    def encode(self, texts: Texts) -> pa.ListArray:
+        pieces, firsts = split_pieces(texts, self.pattern)
+        distinct = pc.dictionary_encode(pack(pieces.data, pieces.offsets))
+        by_piece = self._encoder.encode(Texts.of(distinct.dictionary)).take(distinct.indices)
+        return pa.ListArray.from_arrays(by_piece.offsets.take(firsts), by_piece.values)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        tokens = self._tokens_by_id.take(ids.flatten())
-        if tokens.null_count:
-            raise ValueError("an id is null or not in the vocabulary")
-        spelled = Texts.of(tokens)
+        spelled = self._spelled(ids.flatten())
         return pack(spelled.data, spelled.offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
 
-    def _split(self, text: str) -> list[str]:
-        masked, replaced = _NEWER_CHARACTERS.subn("\N{REPLACEMENT CHARACTER}", text)
-        if replaced or self._compiled.groups:
-            return [text[match.start() : match.end()] for match in self._compiled.finditer(masked)]
-        return self._compiled.findall(text)
-
-    @cached_property
-    def _compiled(self) -> regex.Pattern:
-        return regex.compile(self.pattern)
+    def around_edit(
+        self, ids: list[int], start: int | None, end: int | None, replacement: bytes
+    ) -> tuple[list[int], bytes, list[int]]:
+        """The ids that stay before an edit, the edited bytes to be encoded anew, and the ids that stay after them.
+
+        No piece reaches from a visible character over a space, so the nearest such places shield the rest.
+        """
+        spelled = self._spelled(pa.array(ids, pa.int32()))
+        data, offsets = spelled.data, spelled.offsets
+        start, end = (len(data) if place is None else place for place in (start, end))
+        if not 0 <= start <= end <= len(data):
+            raise ValueError(f"cannot replace the bytes {start} to {end} of a text of {len(data)}")
+        borders = offsets[1:-1]
+        shields = 1 + np.flatnonzero((data[borders] == 0x20) & (data[borders - 1] > 0x20) & (data[borders - 1] < 0x7F))
+        left = shields[offsets[shields] < start].max(initial=0)
+        right = shields[offsets[shields] > end].min(initial=len(ids))
+        edited = data[offsets[left] : start].tobytes() + replacement + data[end : offsets[right]].tobytes()
+        return ids[:left], edited, ids[right:]
+
+    def _spelled(self, ids: pa.Array) -> Texts:
+        tokens = self._tokens_by_id.take(ids)
+        if tokens.null_count:
+            raise ValueError("an id is null or not in the vocabulary")
+        return Texts.of(tokens)
 
     @cached_property
-    def _pieces(self) -> _PieceIds:
-        return _PieceIds(self.vocabulary)
+    def _encoder(self) -> PieceEncoder:
+        return PieceEncoder(self.vocabulary)
 
     @cached_property
     def _tokens_by_id(self) -> pa.Array:
@@ -99,51 +86,41 @@ class Tokenizer:
         return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
 
-class _PieceIds(dict):
-    """The packed ids of each piece, worked out when first asked for. A piece that is a token is that token."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        whole = self.vocabulary.ranks.get(data)
-        ids = _packed(PrefixTable(self.vocabulary).append(data).ids() if whole is None else [whole])
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``doc_id`` and the ``ids`` of the whole text, for every input row.
 
-    There are no special tokens: their spelling is ordinary text. A null or empty text has no ids. The time is
-    linear in a text's length, even without any space in it. Null and repeated ids are passed through.
+    There are no special tokens: their spelling is ordinary text. A null or empty text has no ids, and bytes that are
+    no UTF-8 count as U+FFFD. The time is linear in a text's length, even without any space in it. Null and repeated
+    ids are passed through.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batch: pa.RecordBatch) -> pa.Table:
-        return _with_ids(batch, [shared.value.encode(text) for text in batch["text"].to_pylist()])
+        return pa.table({"doc_id": batch["doc_id"], "ids": shared.value.encode(Texts.of(batch["text"]))})
 
-    return map_slices(id_and_text(documents), encode, "doc_id long, ids array<int>")
+    rows = id_and_text(documents).withColumn("text", F.make_valid_utf8("text"))
+    return map_slices(rows, encode, IDS_DDL, BATCH_BYTES)
 
 
-def reencode_documents(edited: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``encode_documents`` for rows that have a new ``text`` beside the ``ids`` that it gave for their old one.
+def edit_documents(edits: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``doc_id`` and ``ids`` after an edit, exactly as if encoded afresh, but with only the words near it encoded.
 
-    Only the pieces from the first change to the last are encoded again. Null ``ids`` stand for a new document.
+    A row has the old ``ids``, and the ``text`` that replaces the UTF-8 bytes from ``start`` to ``end``. A null offset
+    is the end of the old text, so two nulls append. Null ids or text are empty. An offset outside the text or inside
+    a character is an error.
     """
-    shared = edited.sparkSession.sparkContext.broadcast(tokenizer)
+    supply_package(edits.sparkSession)
+    shared = edits.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def reencode(batch: pa.RecordBatch) -> pa.Table:
-        rows = zip(batch["ids"].to_pylist(), batch["text"].to_pylist())
-        return _with_ids(batch, [shared.value.reencode(ids or [], text) for ids, text in rows])
+    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in even_slices(batch["ids"].value_lengths())):
+            fields = zip(*(rows[name].to_pylist() for name in ("ids", "start", "end")), Texts.of(rows["text"]))
+            parts = [shared.value.around_edit(ids or [], *change) for ids, *change in fields]
+            middles = shared.value.encode(Texts.of(pa.array([middle for _, middle, _ in parts], pa.binary())))
+            ids = [before + middle + after for (before, _, after), middle in zip(parts, middles.to_pylist())]
+            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": pa.array(ids, middles.type)})
 
-    rows = edited.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "ids")
-    return map_slices(rows, reencode, "doc_id long, ids array<int>")
+    return edits.selectExpr("bigint(doc_id) AS doc_id", "ids", "start", "`end`", "text").mapInArrow(edit, IDS_DDL)
 
 
 def decoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[Column | str], Column]:
@@ -155,13 +132,3 @@ def decoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[Column | str
         return pa.concat_arrays([shared.value.decode(ids[part]) for part in even_slices(ids.value_lengths())])
 
     return F.arrow_udf(decode, "binary")
-
-
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}i", *ids)
-
-
-def _with_ids(batch: pa.RecordBatch, packed: list[bytes]) -> pa.Table:
-    offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // _ID.itemsize
-    ids = pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), _ID))
-    return pa.table({"doc_id": batch["doc_id"], "ids": ids})

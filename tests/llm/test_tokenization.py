@@ -2,25 +2,28 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartveil.llm.bpe import PrefixTable, Vocabulary
-from chartveil.llm.tokenization import Tokenizer, decoder, encode_documents, reencode_documents
-from tests.llm.corpora import ODD_TEXTS, counted, documents_of, numbered, prose
+from chartveil.llm.bpe import PieceEncoder, PrefixTable, Vocabulary
+from chartveil.llm.pieces import SPLIT_PATTERN, split_pieces
+from chartveil.llm.tokenization import Tokenizer, decoder, edit_documents, encode_documents
+from chartveil.sources.tables import small_frame
+from tests.llm.corpora import ODD_TEXTS, counted, documents_of, numbered, prose, texts_of
 
 FRAGMENTS = ["a", "aa", "e", "the", " ", "\n", "'s", "0", "00", "=", "-", "é", "日本", "🙂", "\x1c", "\x85", "ing"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
-def library_encoding(tokenizer: Tokenizer, pattern: str | None = None) -> tiktoken.Encoding:
+def library_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
     ranks = tokenizer.vocabulary.ranks
-    return tiktoken.Encoding("own", pat_str=pattern or tokenizer.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=tokenizer.pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -34,20 +37,40 @@ def library(tokenizer) -> tiktoken.Encoding:
 
 
 @pytest.fixture(scope="module")
-def unsplit_library(tokenizer) -> tiktoken.Encoding:
-    return library_encoding(tokenizer, r"(?s).+")
+def unsplit_tokenizer(tokenizer) -> Tokenizer:
+    return Tokenizer(tokenizer.vocabulary, r"(?s).+")
+
+
+@pytest.fixture(scope="module")
+def unsplit_library(unsplit_tokenizer) -> tiktoken.Encoding:
+    return library_encoding(unsplit_tokenizer)
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=TEXTS | st.text())
-def test_ids_are_those_of_the_library(tokenizer, library, text):
-    assert np.frombuffer(tokenizer.encode(text), "<i4").tolist() == library.encode_ordinary(text)
+@given(texts=st.lists(TEXTS | st.text(), max_size=4))
+def test_ids_are_those_of_the_library(tokenizer, library, texts):
+    assert tokenizer.encode(texts_of(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("'' stremlvdS1.\n\xa0é", max_size=12), max_size=6))
+def test_pieces_are_the_matches_of_the_pattern(texts):
+    pieces, offsets = split_pieces(texts_of(texts))
+    spelled = [piece.decode() for piece in pieces]
+    assert [spelled[start:end] for start, end in pairwise(offsets)] == [regex.findall(SPLIT_PATTERN, t) for t in texts]
+
+
+@settings(deadline=None)
+@given(texts=st.lists(TEXTS, max_size=3))
+def test_another_pattern_can_be_given(unsplit_tokenizer, unsplit_library, texts):
+    ids = unsplit_tokenizer.encode(texts_of(texts))
+    assert ids.to_pylist() == list(map(unsplit_library.encode_ordinary, texts))
 
 
 def test_every_character_is_classed_as_the_library_classes_it(tokenizer, library):
     points = [point for point in range(0x32400) if not 0xD800 <= point < 0xE000]
     text = "".join(f"{chr(point)}'s " for point in points[:0x3400] + points[0x3400::7])
-    assert np.array_equal(np.frombuffer(tokenizer.encode(text), "<i4"), library.encode_ordinary(text))
+    assert tokenizer.encode(texts_of([text])).equals(pa.array([library.encode_ordinary(text)], pa.list_(pa.int32())))
 
 
 @settings(deadline=None)
@@ -62,13 +85,14 @@ def test_appending_gives_the_encoding_of_every_prefix(tokenizer, unsplit_library
 
 @settings(deadline=None)
 @given(before=TEXTS, old=TEXTS, new=TEXTS, after=TEXTS)
-def test_an_edit_gives_what_encoding_afresh_gives(tokenizer, before, old, new, after):
+def test_an_edit_gives_what_encoding_afresh_gives(tokenizer, library, before, old, new, after):
     old_text, new_text = (before + middle + after * 8 for middle in (old, new))
     table = PrefixTable(tokenizer.vocabulary).append(old_text.encode())
-    table.replace(len(before.encode()), len((before + old).encode()), new.encode())
+    change = len(before.encode()), len((before + old).encode()), new.encode()
+    table.replace(*change)
     assert table.last == PrefixTable(tokenizer.vocabulary).append(new_text.encode()).last
-    old_ids = np.frombuffer(tokenizer.encode(old_text), "<i4").tolist()
-    assert tokenizer.reencode(old_ids, new_text) == tokenizer.encode(new_text)
+    head, middle, tail = tokenizer.around_edit(library.encode_ordinary(old_text), *change)
+    assert head + library.encode_ordinary(middle.decode()) + tail == library.encode_ordinary(new_text)
 
 
 def test_an_edit_costs_no_work_far_from_it(tokenizer, monkeypatch):
@@ -76,6 +100,8 @@ def test_an_edit_costs_no_work_far_from_it(tokenizer, monkeypatch):
     monkeypatch.setattr(PrefixTable, "_next_entry", lambda self: calls.append(1) or work(self))
     table.replace(100, 103, b"edit")
     assert len(calls) < tokenizer.vocabulary.longest + 20
+    (ids,) = tokenizer.encode(texts_of(["one two three four five"])).to_pylist()
+    assert tokenizer.around_edit(ids, 9, 10, b"") == (ids[:2], b" tree", ids[3:])
 
 
 def test_documents_make_the_round_trip(spark, tokenizer, library):
@@ -84,8 +110,20 @@ def test_documents_make_the_round_trip(spark, tokenizer, library):
     assert counted(encoded.withColumn("decoded", decoder(spark, tokenizer)("ids"))) == Counter(
         (doc_id, tuple(library.encode_ordinary(text or "")), (text or "").encode()) for doc_id, text in rows
     )
-    edited = encoded.selectExpr("doc_id", "if(doc_id IS NULL, NULL, ids) AS ids", "'x and more' AS text")
-    assert set(counted(reencode_documents(edited, tokenizer), "ids")) == {(tuple(library.encode("x and more")),)}
+
+
+def test_stored_ids_can_be_edited_and_appended_to(spark, tokenizer, library):
+    old = library.encode("the cat sat on the mat")
+    edits = [(1, old, 4, 7, "é"), (2, old, None, None, "tress"), (3, old, 3, None, None), (None, None, None, None, "a")]
+    rows = small_frame(spark, edits, "doc_id int, ids array<int>, start int, end int, text string")
+    edited = edit_documents(rows, tokenizer)
+    expected = {1: "the é sat on the mat", 2: "the cat sat on the mattress", 3: "the", None: "a"}
+    assert dict(edited.collect()) == {doc_id: library.encode(text) for doc_id, text in expected.items()}
+
+
+def test_a_token_that_no_merges_make_counts_only_as_a_whole_piece():
+    vocabulary = Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"abc": 256})
+    assert PieceEncoder(vocabulary).encode(texts_of(["abc", "abca"])).to_pylist() == [[256], list(b"abca")]
 
 
 def test_bad_ids_and_bad_vocabularies_are_refused(tokenizer):
