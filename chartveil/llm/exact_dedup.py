@@ -15,13 +15,14 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.llm.arrays import run_offsets, structs
 from chartveil.llm.quotient_filter import QuotientFilter
-from chartveil.llm.tasks import id_and_text, keep_documents, stage, supply_package, text_function
+from chartveil.llm.tasks import even_slices, id_and_text, keep_documents, stage, supply_package, text_function
 from chartveil.llm.texts import Texts
 from chartveil.operators.skew import lookup, parallelism
 
@@ -81,7 +82,8 @@ def _repeated_fingerprints(rows: DataFrame, bits: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
         for batch in batches:
-            waiting.append(_fingerprints(Texts.of(batch["text"]).lowered(), bits))
+            parts = even_slices(pc.binary_length(batch["text"]))
+            waiting += [_fingerprints(Texts.of(batch["text"][part]).lowered(), bits) for part in parts]
             if sum(map(len, waiting)) >= MAX_FILTER_KEYS:
                 yield _filters_by_range(np.concatenate(waiting), stored_bits)
                 waiting.clear()

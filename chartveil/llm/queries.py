@@ -6,10 +6,6 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +21,7 @@ from chartveil.llm.quality import ACCEPTED_FROM, score_quality, train_quality_mo
 from chartveil.llm.sharding import assign_shards, write_shards
 from chartveil.llm.substring_dedup import remove_repeated_passages
 from chartveil.llm.tasks import stage
-from chartveil.llm.tokenization import Tokenizer, decoder, encode_documents
+from chartveil.llm.tokenization import Tokenizer, encode_documents
 from chartveil.llm.warc import read_archives, write_archives
 from chartveil.operators.skew import lookup
 from chartveil.sources.scratch import temporary_folder
@@ -133,11 +129,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = Tokenizer.load(spark, rank_file)
-    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
+    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer, packed=True, decode_again=True).select(
         "doc_id",
-        _size("ids").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(decoder(spark, tokenizer)("ids"), 256).alias("decoded_sha256"),
+        F.expr("octet_length(ids) DIV 4 AS n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -198,8 +194,3 @@ def _size(array: str) -> Column:
 
 def _total_length(spans: str, start: str, end: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span[end] - span[start])
-
-
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    rows = np.split(ids.flatten().to_numpy().astype("<i4", copy=False), np.cumsum(ids.value_lengths()))[:-1]
-    return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())

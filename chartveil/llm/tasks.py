@@ -90,7 +90,9 @@ def text_function(spark: SparkSession, function: Callable[..., pa.Array], return
     def apply(*columns: pa.Array) -> pa.Array:
         text, *others = columns
         parts = even_slices(pc.binary_length(text))
-        return pa.concat_arrays([function(Texts.of(text[part]), *(other[part] for other in others)) for part in parts])
+        results = [function(Texts.of(text[part]), *(other[part] for other in others)) for part in parts]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, returns)
 
@@ -105,5 +107,12 @@ def map_slices(
         for batch in batches:
             for part in even_slices(pc.binary_length(batch["text"]), size):
                 yield from function(batch[part]).to_batches()
+            _release_memory()
 
     return rows.mapInArrow(apply, schema)
+
+
+def _release_memory() -> None:
+    """Give freed memory back. A worker outlives its task, and Arrow and numpy cannot reuse what the other holds."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

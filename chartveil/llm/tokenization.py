@@ -86,9 +86,14 @@ class Tokenizer:
         return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
 
-def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, tokenizer: Tokenizer, packed: bool = False, decode_again: bool = False
+) -> DataFrame:
     """``doc_id`` and the ``ids`` of the whole text, for every input row.
 
+    ``packed`` ids are one binary value of little-endian 32-bit integers instead of an array. ``decode_again`` adds
+    the bytes that the ids give as ``decoded``. That takes half as many Python workers as applying ``decoder``.
+
     There are no special tokens: their spelling is ordinary text. A null or empty text has no ids, and bytes that are
     no UTF-8 count as U+FFFD. The time is linear in a text's length, even without any space in it. Null and repeated
     ids are passed through.
@@ -96,10 +101,13 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batch: pa.RecordBatch) -> pa.Table:
-        return pa.table({"doc_id": batch["doc_id"], "ids": shared.value.encode(Texts.of(batch["text"]))})
+        ids = shared.value.encode(Texts.of(batch["text"]))
+        stored = pack(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy().astype(np.int64)) if packed else ids
+        rows = pa.table({"doc_id": batch["doc_id"], "ids": stored})
+        return rows.append_column("decoded", shared.value.decode(ids)) if decode_again else rows
 
-    rows = id_and_text(documents).withColumn("text", F.make_valid_utf8("text"))
-    return map_slices(rows, encode, IDS_DDL, BATCH_BYTES)
+    schema = ("doc_id long, ids binary" if packed else IDS_DDL) + (", decoded binary" if decode_again else "")
+    return map_slices(id_and_text(documents).withColumn("text", F.make_valid_utf8("text")), encode, schema, BATCH_BYTES)
 
 
 def edit_documents(edits: DataFrame, tokenizer: Tokenizer) -> DataFrame:
