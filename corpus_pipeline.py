@@ -8,7 +8,6 @@ The operators' docstrings define what happens to null, empty and repeated rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartveil.llm.decontamination import drop_contaminated
 from chartveil.llm.exact_dedup import drop_copies
@@ -16,7 +15,7 @@ from chartveil.llm.jaccard_join import drop_near_duplicates
 from chartveil.llm.quality import drop_low_quality
 from chartveil.llm.queries import quality_model
 from chartveil.llm.tasks import stage
-from chartveil.llm.tokenization import Tokenizer, decoder, encode_documents
+from chartveil.llm.tokenization import Tokenizer, encode_documents
 from chartveil.sources.tables import read_table
 
 
@@ -42,10 +41,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids`` and their number, with the digest of what they decode to."""
-    tokenizer = Tokenizer.load(spark)
-    return encode_documents(docs, tokenizer).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(decoder(spark, tokenizer)("ids"), 256)}
-    )
+    encoded = encode_documents(docs, Tokenizer.load(spark), decode_again=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
