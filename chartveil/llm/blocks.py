@@ -18,7 +18,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.llm.arrays import pack, run_offsets
@@ -31,7 +31,7 @@ BLOCK_BYTES = 4 << 20
 # A small corpus gets smaller blocks, down to this size, so that every core has some.
 MIN_BLOCK_BYTES = 128 << 10
 
-ADDRESS_DDL = "block long, bucket long"
+ADDRESS_DDL = "block int, bucket int"
 ANSWERS_DDL = f"{ADDRESS_DDL}, answers binary"
 
 
@@ -67,7 +67,7 @@ class Blocks:
         total = text_bytes(rows)
         self.count = block_count(rows.sparkSession, total, block_bytes)
         self.mean_bytes = total // self.count
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
+        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int"))
 
     def map(self, function: Callable[[Block], pa.Table], schema: str, **answers: DataFrame) -> DataFrame:
         """The rows that ``function`` makes of each block, which is handed its ``answers`` by topic."""
@@ -79,11 +79,11 @@ class Blocks:
         def answered(key: tuple[pa.Scalar, ...], rows: pa.Table, replies: pa.Table) -> pa.Table:
             return function(Block(key[0].as_py(), count, rows.sort_by(in_order), replies))
 
-        blocks = self._rows.groupBy("block")
+        blocks = dealt(self._rows, "block", count)
         if not answers:
             return blocks.applyInArrow(alone, schema)
         replies = union_all(frame.withColumn("topic", F.lit(topic)) for topic, frame in answers.items())
-        return blocks.cogroup(replies.groupBy("block")).applyInArrow(answered, schema)
+        return blocks.cogroup(dealt(replies, "block", count)).applyInArrow(answered, schema)
 
     def tally(self, hashes_of: Callable[[Texts], np.ndarray]) -> DataFrame:
         """Count 64-bit hashes over the whole corpus; the answers are read with ``Block.totals``.
@@ -97,12 +97,19 @@ class Blocks:
             return parcels(block.number, keys >> 32, keys=keys.astype(np.uint32), counts=counts.astype(np.uint32))
 
         questions = self.map(ask, f"{ADDRESS_DDL}, keys binary, counts binary")
-        return questions.groupBy("bucket").applyInArrow(_add_up, ANSWERS_DDL)
+        return dealt(questions, "bucket", self.count).applyInArrow(_add_up, ANSWERS_DDL)
 
 
 def block_count(spark: SparkSession, total_bytes: int, block_bytes: int) -> int:
-    """The number of blocks, and of buckets, for a corpus of this size."""
-    return max(1, math.ceil(total_bytes / block_bytes), min(parallelism(spark), total_bytes // MIN_BLOCK_BYTES))
+    """The number of blocks, and of buckets, for a corpus of this size: equally many for every task."""
+    needed = max(1, math.ceil(total_bytes / block_bytes))
+    tasks = min(parallelism(spark), max(needed, total_bytes // MIN_BLOCK_BYTES))
+    return math.ceil(needed / tasks) * tasks
+
+
+def dealt(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """``rows`` grouped by a ``number`` below ``count``. Tasks take the groups in turn, more evenly than by hash."""
+    return rows.repartitionById(min(parallelism(rows.sparkSession), count), number).groupBy(number)
 
 
 def bucket_of(hashes: np.ndarray, bucket_count: int) -> np.ndarray:
@@ -112,7 +119,7 @@ def bucket_of(hashes: np.ndarray, bucket_count: int) -> np.ndarray:
 
 def bucket_column(hashes: Column, bucket_count: int) -> Column:
     """``bucket_of`` for hashes that are stored as signed integers."""
-    return F.shiftright(F.shiftrightunsigned(hashes, 33) * bucket_count, 31)
+    return F.shiftright(F.shiftrightunsigned(hashes, 33) * bucket_count, 31).cast("int")
 
 
 def parcels(block: int, buckets: np.ndarray, **fields: np.ndarray | Texts) -> pa.Table:
@@ -122,8 +129,8 @@ def parcels(block: int, buckets: np.ndarray, **fields: np.ndarray | Texts) -> pa
         name: pack(field.data, field.offsets[offsets]) if isinstance(field, Texts) else pack(field, offsets)
         for name, field in fields.items()
     }
-    addresses = buckets[offsets[:-1]].astype(np.int64)
-    return pa.table({"block": np.full(len(addresses), block, np.int64), "bucket": addresses, **packed})
+    addresses = buckets[offsets[:-1]].astype(np.int32)
+    return pa.table({"block": np.full(len(addresses), block, np.int32), "bucket": addresses, **packed})
 
 
 def unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:

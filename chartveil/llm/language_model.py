@@ -36,6 +36,7 @@ from chartveil.llm.blocks import (
     block_count,
     bucket_column,
     bucket_of,
+    dealt,
     entry_offsets,
     parcels,
     reply,
@@ -121,7 +122,8 @@ def score_documents(documents: DataFrame, model: SuffixTree, block_bytes: int =
 
     questions = blocks.map(ask, f"{ADDRESS_DDL}, keys binary")
     known = model.counts.withColumn("bucket", bucket_column(F.col("key"), buckets))
-    answers = questions.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_look_up, ANSWERS_DDL)
+    both = dealt(questions, "bucket", buckets).cogroup(dealt(known, "bucket", buckets))
+    answers = both.applyInArrow(_look_up, ANSWERS_DDL)
     return blocks.map(lambda block: tree.value.score(block), SCORES_DDL, counts=answers)
 
 
@@ -238,7 +240,7 @@ def _follower_counts(texts: DataFrame, candidates: pd.DataFrame, slice_bytes: in
         return pa.table({"key": keys.view(np.int64), "state": states, "count": counts})
 
     parts = map_slices(texts, count_here, f"{ADDRESS_DDL}, keys binary, states binary, counts binary", slice_bytes)
-    return parts.groupBy("bucket").applyInArrow(add_up, "key long, state long, count long")
+    return dealt(parts, "bucket", buckets).applyInArrow(add_up, "key long, state long, count long")
 
 
 def _with_divergence(candidates: pd.DataFrame, counts: DataFrame) -> pd.DataFrame:

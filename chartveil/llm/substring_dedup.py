@@ -32,6 +32,7 @@ from chartveil.llm.blocks import (
     Block,
     Blocks,
     bucket_of,
+    dealt,
     entry_offsets,
     parcels,
     reply,
@@ -68,7 +69,7 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 50, block_by
 
     anchors = blocks.tally(lambda texts: _anchored_runs(texts, min_bytes)[2])
     segments = blocks.map(lambda block: plan(block).questions(), _SEGMENTS_DDL, anchors=anchors)
-    verdicts = segments.groupBy("bucket").applyInArrow(_judge(min_bytes), ANSWERS_DDL)
+    verdicts = dealt(segments, "bucket", blocks.count).applyInArrow(_judge(min_bytes), ANSWERS_DDL)
     return blocks.map(lambda block: plan(block).cut(), RESULT_DDL, anchors=anchors, verdicts=verdicts)
 
 
