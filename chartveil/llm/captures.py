@@ -13,6 +13,8 @@ from chartveil.sources.tables import as_struct
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The date of captures whose time is not known.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+# One row nests about this many requests and metadata records at most.
+PART_RECORDS = 1000
 
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 # A URI's authority, and its path with the query.
@@ -48,7 +50,7 @@ def record_pages(pages: DataFrame, min_revisit_bytes: int = 100, date: str = UNK
     return lookup(described, originals, "digest", spread_by="page_key").select(F.inline(_transaction(date)))
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, part_records: int = PART_RECORDS) -> DataFrame:
     """One nested row per capture: ``capture_id``, the ``response``, and arrays of ``requests`` and ``metadata``.
 
     ``records`` needs ``record_id``, ``record_type`` and ``concurrent_to``, and all its columns go into the nested
@@ -56,29 +58,29 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     metadata record joins the captures that it names or that name it, from any file, or failing that those of a
     request or metadata record linked with it. One that finds none is a capture of its own, with a null response.
 
+    The column ``part`` is 0, except that a capture with more than ``part_records`` requests and metadata records goes
+    on in further rows of about that many, so that no task has to hold it whole. Only part 0 has the response.
+
     Records with one id count once. Records without an id, and those of other types, are left out.
     """
+    if part_records < 1:
+        raise ValueError("a part holds at least one record")
     types = F.col("record_type")
     nodes = stage(
         records.where(F.col("record_id").isNotNull() & types.isin("response", "revisit", "request", "metadata"))
         .select("record_id", types.isin("response", "revisit").alias("is_response"), F.struct("*").alias("record"))
         .dropDuplicates(["record_id"])
     )
-    named = nodes.select("record_id", F.explode("record.concurrent_to").alias("other"))
-    links = named.selectExpr("stack(2, record_id, other, other, record_id) AS (record_id, other)")
-    responses = nodes.where("is_response").selectExpr("record_id AS other", "record_id AS capture_id")
-    companions = nodes.where("NOT is_response").select("record_id")
-
-    direct = stage(_follow(links.join(companions, "record_id", "left_semi"), responses))
-    unplaced = companions.join(direct, "record_id", "left_anti")
-    indirect = _follow(links.join(unplaced, "record_id", "left_semi"), direct.toDF("other", "capture_id"))
+    members, companions = _members(nodes), nodes.where("NOT is_response")
+    attached = lookup(_in_parts(members, part_records), companions, "record_id", spread_by="capture_id", how="inner")
+    strays = companions.join(members.select("record_id").distinct(), "record_id", "left_anti")
+    heads = nodes.where("is_response").unionByName(strays).selectExpr("*", "record_id AS capture_id", "0 AS part")
 
     def of_type(record_type: str) -> Column:
         found = F.collect_list(F.when(F.col("record.record_type") == record_type, F.col("record")))
         return F.array_sort(found, lambda left, right: F.when(left.record_id < right.record_id, -1).otherwise(1))
 
-    placed = nodes.join(direct.union(indirect), "record_id", "left")
-    return placed.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id")).agg(
+    return heads.unionByName(attached).groupBy("capture_id", "part").agg(
         F.first(F.when(F.col("is_response"), F.col("record")), ignorenulls=True).alias("response"),
         of_type("request").alias("requests"),
         of_type("metadata").alias("metadata"),
@@ -90,9 +92,29 @@ def metadata_field(payload: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(payload.cast("string"), rf"(?im)^\Q{name}\E:[ \t]*(.*)$", 1), F.lit(""))
 
 
-def _follow(links: DataFrame, captures: DataFrame) -> DataFrame:
-    """Each ``record_id`` with the ``capture_id`` of the ``other`` records that it is linked with."""
-    return links.join(captures, "other").select("record_id", "capture_id").distinct()
+def _members(nodes: DataFrame) -> DataFrame:
+    """The ``record_id`` of every request and metadata record, once with each ``capture_id`` that it belongs to."""
+    named = nodes.select("record_id", "is_response", F.explode("record.concurrent_to").alias("other"))
+    kinds = nodes.selectExpr("record_id AS other", "is_response AS to_response")
+    links = stage(lookup(named, kinds, "other", spread_by="record_id", how="inner"))
+    ends = "if(is_response, other, record_id) AS record_id", "if(is_response, record_id, other) AS capture_id"
+    direct = stage(links.where("is_response <> to_response").selectExpr(*ends).distinct())
+
+    among_companions = links.where("NOT is_response AND NOT to_response")
+    if among_companions.isEmpty():
+        return direct
+    both_ways = among_companions.selectExpr("stack(2, record_id, other, other, record_id) AS (record_id, other)")
+    placed = direct.selectExpr("record_id", "true AS placed").distinct()
+    unplaced = lookup(both_ways, placed, "record_id", spread_by="other").where("placed IS NULL")
+    reached = lookup(unplaced, direct.toDF("other", "capture_id"), "other", spread_by="record_id", how="inner")
+    return direct.union(stage(reached.select("record_id", "capture_id").distinct()))
+
+
+def _in_parts(members: DataFrame, part_records: int) -> DataFrame:
+    """``members`` with the ``part`` of its capture that each is dealt into."""
+    sizes = members.groupBy("capture_id").agg(F.ceil(F.count("*") / part_records).alias("parts"))
+    sized = lookup(members, stage(sizes.where("parts > 1")), "capture_id", spread_by="record_id")
+    return sized.selectExpr("record_id", "capture_id", "int(zeroifnull(pmod(xxhash64(record_id), parts))) AS part")
 
 
 def _transaction(date: str) -> Column:

@@ -106,3 +106,19 @@ def test_links_in_either_direction_and_through_a_companion_are_followed(spark):
             ("lost", None, ("lost",), ()),
         ]
     )
+
+
+def test_records_that_very_many_others_name_make_no_huge_row_and_lose_nothing(spark, no_broadcast):
+    records = [("hot", "response", []), ("ask", "request", ["hot"]), ("shared", "metadata", [])]
+    records += [(f"m{number}", "metadata", ["hot" if number % 2 else "ask"]) for number in range(600)]
+    records += [(f"r{number}", "response", ["shared"]) for number in range(300)]
+    frame = small_frame(spark, records, "record_id string, record_type string, concurrent_to array<string>")
+    rows = assemble_captures(frame, part_records=50).collect()
+
+    assert max(len(row.metadata) for row in rows) < 100
+    assert Counter((row.capture_id, row.part) for row in rows if row.response) == Counter(
+        (record_id, 0) for record_id, record_type, _ in records if record_type == "response"
+    )
+    assert Counter((row.capture_id, one.record_id) for row in rows for one in row.requests + row.metadata) == Counter(
+        [("hot", "ask"), *(("hot", f"m{n}") for n in range(600)), *((f"r{n}", "shared") for n in range(300))]
+    )
