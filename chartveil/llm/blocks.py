@@ -30,6 +30,8 @@ from chartveil.sources.tables import union_all
 BLOCK_BYTES = 4 << 20
 # A small corpus gets smaller blocks, down to this size, so that every core has some.
 MIN_BLOCK_BYTES = 128 << 10
+# A task gets at most this many blocks or buckets, so a larger corpus makes more tasks and not longer ones.
+BLOCKS_PER_TASK = 64
 
 ADDRESS_DDL = "block int, bucket int"
 ANSWERS_DDL = f"{ADDRESS_DDL}, answers binary"
@@ -109,7 +111,8 @@ def block_count(spark: SparkSession, total_bytes: int, block_bytes: int) -> int:
 
 def dealt(rows: DataFrame, number: str, count: int) -> GroupedData:
     """``rows`` grouped by a ``number`` below ``count``. Tasks take the groups in turn, more evenly than by hash."""
-    return rows.repartitionById(min(parallelism(rows.sparkSession), count), number).groupBy(number)
+    tasks = max(min(parallelism(rows.sparkSession), count), math.ceil(count / BLOCKS_PER_TASK))
+    return rows.repartitionById(tasks, number).groupBy(number)
 
 
 def bucket_of(hashes: np.ndarray, bucket_count: int) -> np.ndarray:

@@ -9,6 +9,7 @@ into as many runs as it needs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -24,6 +25,8 @@ from chartveil.operators.skew import parallelism
 DIMENSIONS = ("lang", "source", "n_chars")
 # A sort key is the curve index followed by this many bits of the id's hash, which order the rows of one cell.
 TIE_BITS = 24
+# A task sorts about this much text at most, so a larger corpus makes more runs and not longer ones.
+RUN_BYTES = 1 << 30
 
 
 def assign_shards(
@@ -53,7 +56,8 @@ def assign_shards(
     key = F.shiftleft(curve_index, TIE_BITS) + F.col("tie")
 
     keys = stage(narrow.select(key.alias("key"), "bytes"))
-    run_count = parallelism(spark)
+    total_bytes = keys.agg(F.sum("bytes")).first()[0] or 0
+    run_count = max(parallelism(spark), math.ceil(total_bytes / RUN_BYTES))
     run = _count_up_to(F.col("key"), _borders(keys, "key", run_count, F.col("bytes")))
     sizes = dict(keys.groupBy(run).count().collect())
     *rows_before, total = accumulate((sizes.get(number, 0) for number in range(run_count)), initial=0)

@@ -7,6 +7,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from chartveil.llm import sharding
 from chartveil.llm.sharding import assign_shards, hilbert_index, shard_ranges, write_shards
 from chartveil.sources.tables import small_frame
 from tests.helpers import plan_of, rows_of, settings
@@ -54,3 +55,11 @@ def test_a_filter_on_any_dimension_skips_most_shards_whatever_the_partitioning(s
     assert plan_of(assigned, "simple").count("Exchange") == 1
     with settings(spark, {"spark.sql.shuffle.partitions": "19"}):
         assert counted(assign_shards(grid.repartition(3), 16, ["x", "y"], bits=4)) == counted(assigned)
+
+
+def test_a_large_corpus_is_sorted_in_more_runs_even_within_one_cell(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RUN_BYTES", 50_000)
+    documents = spark.range(2000).selectExpr("id AS doc_id", "repeat('t', 936) AS text", "'en' AS lang")
+    assigned = assign_shards(documents, 4, ["lang"]).select("shard", "slot", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in assigned) == list(product(range(4), range(500)))
+    assert max(Counter(row[2] for row in assigned).values()) <= 52
