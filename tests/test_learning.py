@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chartveil.learning import duplicates
+from chartveil.learning import column_classifier, duplicates
 from chartveil.learning.column_classifier import ColumnClassifier, describe_columns
 from chartveil.learning.demographics import draw_patients, learn_distribution
 from chartveil.learning.duplicates import learn_matches
@@ -60,6 +60,17 @@ def test_the_classifier_copes_with_one_label_or_none(spark, tmp_path, verdict, e
     assert rows_of(predicted, "predicted_category") == [(expected,)] * 2
 
 
+def test_the_classifier_tells_more_than_a_thousand_categories_apart(spark, monkeypatch):
+    monkeypatch.setattr(column_classifier, "HASH_BUCKETS", 256)
+    monkeypatch.setattr(column_classifier, "ITERATIONS", 3)
+    described = spark.range(0, 1100, 1, 1).selectExpr(
+        "array('name' || id) AS name_terms", "array('value' || id) AS value_terms", "'category' || id AS verdict"
+    )
+    classifier = ColumnClassifier.train(described)
+    assert len(classifier.categories) == 1100
+    assert classifier.predict(described).where("predicted_category = verdict").count() > 1000
+
+
 def area_under_curve(scores: pd.Series, positive: pd.Series) -> float:
     hits, misses = positive.sum(), (~positive).sum()
     return (scores.rank()[positive].sum() - hits * (hits + 1) / 2) / (hits * misses)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -75,13 +76,15 @@ def test_retention_spares_the_label_that_a_restart_would_look_for(spark, tmp_pat
 def test_a_batch_costs_no_more_after_many_earlier_ones(spark, tmp_path, monkeypatch, write):
     table, listed, glob = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], 4, 4), [], files.glob
     monkeypatch.setattr(files, "glob", lambda *arguments: listed.append(glob(*arguments)) or listed[-1])
-    for number in range(30):
+    for number in range(100):
         write(table, changes(spark, (number, "x", False)), f"batch_{number}")
         assert len(table.commits()) <= 4
+        if number + 1 == 30:
+            assert spark.read.parquet(f"{tmp_path}/*").count() < 4 * 30
     write(table, changes(spark, (-1, "repeated", False)), "batch_0")
     assert max(map(len, listed)) == 1
-    assert spark.read.parquet(f"{tmp_path}/*").count() < 4 * 30
-    assert content(StoredTable(spark, str(tmp_path), SCHEMA, ["key"])) == [(number, "x") for number in range(30)]
+    assert spark.read.parquet(f"{tmp_path}/*").count() < 100 * math.log2(100)
+    assert content(StoredTable(spark, str(tmp_path), SCHEMA, ["key"])) == [(number, "x") for number in range(100)]
 
 
 def test_a_temporary_folder_is_private_and_ends_with_the_application(spark):
