@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,8 @@ def lookup(
 ) -> DataFrame:
     """Give each row of ``facts`` the columns of its row in ``dimension``, which has one row per key.
 
-    The result is always that of a plain ``left``, ``inner`` or ``left_semi`` join. How it is reached depends on
-    the sizes, small meaning within ``spark.sql.autoBroadcastJoinThreshold``:
+    The result is always that of a plain ``left``, ``inner``, ``left_semi`` or ``left_anti`` join. How it is reached
+    depends on the sizes, small meaning within ``spark.sql.autoBroadcastJoinThreshold``:
 
     - Small facts cannot overload a task, so they are simply joined.
     - A small dimension is broadcast, once its real size has been measured too: Spark's estimate is that of
@@ -42,7 +42,7 @@ def lookup(
     - Otherwise the rows of each hot key, null included, are spread over several tasks by the hash of
       ``spread_by``, a column that tells them apart. Only the dimension rows of hot keys are repeated.
     """
-    if how not in ("left", "inner", "left_semi"):
+    if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     small = _broadcast_threshold(facts.sparkSession)
@@ -101,21 +101,29 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], sample_share: float = 1.0) -
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, slices: Mapping[int, int], how: str
 ) -> DataFrame:
-    hot = F.broadcast(small_frame(facts.sparkSession, slices.items(), "_key_hash bigint, _slices bigint"))
-    count = F.coalesce("_slices", F.lit(1))
+    taken = {name.lower() for name in (*facts.columns, *dimension.columns)}
+    key_hash, slice_count, slice_no = (_unused(name, taken) for name in ("_key_hash", "_slices", "_slice"))
+    hot = F.broadcast(small_frame(facts.sparkSession, slices.items(), f"{key_hash} bigint, {slice_count} bigint"))
+    count = F.coalesce(slice_count, F.lit(1))
     # Equal keys hash alike only if they have the same type.
     dimension_keys = (F.col(key).try_cast(facts.schema[key].dataType) for key in keys)
     spread = (
-        facts.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left")
-        .withColumn("_slice", F.pmod(F.xxhash64(spread_by), count))
+        facts.join(hot, F.xxhash64(*keys) == F.col(key_hash), "left")
+        .withColumn(slice_no, F.pmod(F.xxhash64(spread_by), count))
         .drop(*hot.columns)
     )
     repeated = (
-        dimension.join(hot, F.xxhash64(*dimension_keys) == F.col("_key_hash"), "left")
-        .withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1)))
+        dimension.join(hot, F.xxhash64(*dimension_keys) == F.col(key_hash), "left")
+        .withColumn(slice_no, F.explode(F.sequence(F.lit(0), count - 1)))
         .drop(*hot.columns)
     )
-    return spread.join(repeated, [*keys, "_slice"], how).drop("_slice")
+    return spread.join(repeated, [*keys, slice_no], how).drop(slice_no)
+
+
+def _unused(name: str, taken: Collection[str]) -> str:
+    while name in taken:
+        name += "_"
+    return name
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

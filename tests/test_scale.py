@@ -38,13 +38,18 @@ def dimension(spark):
     return spark.range(4000).selectExpr("id AS key", "id * 2 AS value")
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_spreads_hot_keys_and_equals_a_plain_join(facts, dimension, no_broadcast, many_partitions, how):
     plain, spread = facts.join(dimension, "key", how), lookup(facts, dimension, "key", "id", how)
     assert spread.columns == plain.columns and rows_of(spread) == rows_of(plain)
     assert largest_share(plain) > 1 / 3 > largest_share(spread)
 
 
+def test_a_lookup_keeps_columns_named_like_its_own(facts, dimension, no_broadcast):
+    named = facts.withColumns({name: F.lit(name) for name in ("_key_hash", "_SLICES", "_slice", "_slice_")})
+    assert rows_of(lookup(named, dimension, "key", "id")) == rows_of(named.join(dimension, "key", "left"))
+
+
 def test_a_lookup_finds_hot_keys_across_integer_widths(facts, dimension, no_broadcast):
     narrow = dimension.withColumn("key", F.col("key").cast("int"))
     assert rows_of(lookup(facts, narrow, "key", "id")) == rows_of(facts.join(narrow, "key", "left"))
