@@ -5,7 +5,8 @@ of a few megabytes, and a block asks about each of its distinct keys once. Its q
 one row of packed arrays, and the answers come back in the same order. No document id or position is shuffled with
 a key, and a key that every document holds costs one entry per block.
 
-A row's block depends on nothing but the row, so a task that is run again asks the same questions.
+A row's block depends on nothing but the row and the number of its repeats, so a task that is run again asks the
+same questions.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.llm.arrays import pack, run_offsets
-from chartveil.llm.tasks import id_and_text, supply_package, text_bytes
+from chartveil.llm.tasks import id_and_text, row_weight, stage, supply_package
 from chartveil.llm.texts import Texts
 from chartveil.operators.skew import parallelism
 from chartveil.sources.tables import union_all
@@ -61,25 +62,33 @@ class Block:
 
 
 class Blocks:
-    """The ``doc_id`` and ``text`` of documents, dealt by hash into blocks of about ``block_bytes``."""
+    """The ``doc_id`` and ``text`` of documents, dealt by hash into blocks of about ``block_bytes``.
+
+    Rows with the same id and text hash alike. If such repeats would overfill a block, they share several.
+    """
 
     def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
         supply_package(documents.sparkSession)
         rows = id_and_text(documents)
-        total = text_bytes(rows)
+        total, most_repeated = _weights(rows)
         self.count = block_count(rows.sparkSession, total, block_bytes)
         self.mean_bytes = total // self.count
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int"))
+        if most_repeated > self.mean_bytes:
+            rows = _in_shares(rows, self.mean_bytes)
+        else:
+            rows = rows.selectExpr("*", "0L AS share", "1L AS copies")
+        block = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)) + F.col("share")) % self.count
+        self._rows = rows.withColumn("block", block.cast("int")).drop("share")
 
     def map(self, function: Callable[[Block], pa.Table], schema: str, **answers: DataFrame) -> DataFrame:
         """The rows that ``function`` makes of each block, which is handed its ``answers`` by topic."""
-        count, in_order = self.count, [("doc_id", "ascending"), ("text", "ascending")]
+        count = self.count
 
         def alone(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            return function(Block(key[0].as_py(), count, rows.sort_by(in_order)))
+            return function(Block(key[0].as_py(), count, _in_order(rows)))
 
         def answered(key: tuple[pa.Scalar, ...], rows: pa.Table, replies: pa.Table) -> pa.Table:
-            return function(Block(key[0].as_py(), count, rows.sort_by(in_order), replies))
+            return function(Block(key[0].as_py(), count, _in_order(rows), replies))
 
         blocks = dealt(self._rows, "block", count)
         if not answers:
@@ -151,6 +160,29 @@ def reply(questions: pa.Table, answers: np.ndarray, offsets: np.ndarray) -> pa.T
     return questions.select(["block", "bucket"]).append_column("answers", pack(answers, offsets))
 
 
+def _weights(rows: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most bytes that the repeats of one row add."""
+    weight = row_weight()
+    alike = rows.groupBy(F.xxhash64("doc_id", "text")).agg(F.sum(weight).alias("total"), F.max(weight).alias("one"))
+    return tuple(alike.selectExpr("zeroifnull(sum(total))", "zeroifnull(max(total - one))").first())
+
+
+def _in_shares(rows: DataFrame, share_bytes: int) -> DataFrame:
+    """Each distinct row once for every ``share`` of about ``share_bytes`` that it fills, with its ``copies`` there."""
+    folded = stage(rows.groupBy("doc_id", "text").count())
+    return (
+        folded.withColumn("shares", F.least("count", F.ceil(F.col("count") * row_weight() / share_bytes)))
+        .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+        .selectExpr("doc_id", "text", "share", "(count - share - 1) DIV shares + 1 AS copies")
+    )
+
+
+def _in_order(rows: pa.Table) -> pa.Table:
+    """A block's rows sorted, each as often as it has ``copies``."""
+    order = pc.sort_indices(rows, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    return rows.select(["doc_id", "text"]).take(np.repeat(order, rows["copies"].to_numpy()[order]))
+
+
 def _fingerprints(hashes: np.ndarray, bucket_count: int) -> np.ndarray:
     return bucket_of(hashes, bucket_count) << 32 | hashes & 0xFFFFFFFF
 

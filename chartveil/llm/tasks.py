@@ -22,6 +22,7 @@ import chartveil
 from chartveil.functions.text import quoted
 from chartveil.llm.arrays import offsets_of
 from chartveil.llm.texts import Texts
+from chartveil.operators.skew import lookup
 from chartveil.sources import files
 from chartveil.sources.scratch import materialize, temporary_folder
 
@@ -39,15 +40,22 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+def row_weight() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+
+
 def text_bytes(documents: DataFrame) -> int:
-    return documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    return documents.agg(F.sum(row_weight())).first()[0] or 0
 
 
 def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``documents`` without the ids of which ``verdicts`` has no row ``kept``, and with repeated rows once."""
-    dropped = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
-    rest = documents.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return rest.select(*map(quoted, documents.columns))
+    """``documents`` without the ids of which ``verdicts`` has no row ``kept``, and with repeated rows once.
+
+    Where many rows share an id, or have none, they are spread over several tasks by their texts.
+    """
+    dropped = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept").select("doc_id")
+    rest = lookup(documents, stage(dropped), "doc_id", spread_by="text", how="left_anti")
+    return rest.dropDuplicates(["doc_id", "text"]).select(*map(quoted, documents.columns))
 
 
 def stage(df: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from chartveil.llm import blocks
 from chartveil.llm.blocks import Blocks
-from tests.llm.corpora import documents_of, numbered, prose
+from chartveil.llm.substring_dedup import remove_repeated_passages
+from tests.llm.corpora import counted, documents_of, numbered, prose
 
 
 def test_a_large_corpus_gets_more_tasks_and_not_longer_ones(spark, monkeypatch):
@@ -17,3 +19,24 @@ def test_a_large_corpus_gets_more_tasks_and_not_longer_ones(spark, monkeypatch):
     found = sizes.withColumn("task", F.spark_partition_id()).collect()
     assert sum(row.size for row in found) == 400
     assert max(Counter(row.task for row in found).values()) <= 2
+
+
+@pytest.mark.parametrize("repeated", [(7, prose(0, 10)), (None, None)])
+def test_a_row_that_is_repeated_very_often_fills_several_blocks(spark, repeated):
+    rows = numbered(prose(seed, 10) for seed in range(2000)) + [repeated] * 1001 + [(8, "twice")] * 2
+
+    def with_size(block):
+        size = len(block.rows)
+        return block.rows.select(["doc_id", "text"]).append_column("size", pa.repeat(size, size))
+
+    corpus = Blocks(documents_of(spark, rows), block_bytes=6000)
+    dealt = corpus.map(with_size, "doc_id long, text string, size long").collect()
+    assert Counter(row[:2] for row in dealt) == Counter(rows)
+    assert max(row.size for row in dealt) < 200
+
+
+def test_repeats_in_different_blocks_get_the_same_answers(spark):
+    first, second = prose(1, 30), prose(2, 30)
+    rows = [(1, first), *[(2, first)] * 300, *[(3, second)] * 301, (4, second)]
+    kept = remove_repeated_passages(documents_of(spark, rows), block_bytes=5000).selectExpr("doc_id", "string(kept)")
+    assert counted(kept) == {(1, first): 1, (2, ""): 300, (3, second): 301, (4, ""): 1}

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chartveil.llm.exact_dedup import drop_copies, find_copies
 from chartveil.llm.quotient_filter import QuotientFilter
@@ -60,3 +61,12 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
     assert counted(kept, "doc_id", "text", "kept") == Counter(
         [(3, "A", "kept"), (5, "", "kept"), (6, "b", "kept"), (None, "c", "kept")]
     )
+
+
+@pytest.mark.parametrize("shared_id", [None, -1])
+def test_dropping_spreads_rows_that_share_an_id_or_have_none(spark, no_broadcast, many_partitions, shared_id):
+    staying = [(number if number % 2 else shared_id, f"text {number}") for number in range(3000)]
+    kept = drop_copies(documents_of(spark, [*staying, (0, "TEXT 1")]))
+    found = kept.select("doc_id", "text", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row[:2] for row in found) == Counter(staying)
+    assert max(Counter(row.task for row in found).values()) < len(staying) / 4
