@@ -2,7 +2,8 @@
 
 Every split of a file is read as lines. Whether a line ends inside a quoted field depends on whether it began
 inside one, so each split is summed up by what it does to that state. From those summaries, one per split, follows
-the state at the start of each. Lines that continue a record are then joined to it.
+the state at the start of each. Lines that continue a record are then joined to it, which shuffles only the splits
+that hold a quoted line break.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from chartveil.sources.tables import small_frame
 _SPLIT = ["file_name", "split_start"]
 _PLACES_DDL = """
     file_name string, split_start bigint, file_no int, header_line bigint, row_to_line bigint,
-    split_no int, continued_split_no int, last_continuing_row bigint
+    split_no int, continued_split_no int, last_continuing_row bigint, has_breaks boolean
 """
 _PLACE_BYTES = 128
 
@@ -50,8 +51,7 @@ def read_records(spark: SparkSession, path: str, parse: Callable[[Column], Colum
     lines.persist(StorageLevel.DISK_ONLY)
     try:
         splits = sorted(_summaries(lines).collect())
-        placed = _placed(lines, splits)
-        joined = _with_lines_joined(placed) if any(split.has_opening for split in splits) else placed
+        joined = _joined_where_broken(_placed(lines, splits), splits)
         return materialize(_separated(joined).withColumn("record", parse(F.col("record"))))
     finally:
         lines.unpersist()
@@ -97,13 +97,24 @@ def _places(splits: Sequence[Row]) -> Iterator[tuple]:
                 header_line = split.first_filled_row + row_to_line
             never_closes = split.first_closing_row is None
             continuing = None if not inside else split.last_row if never_closes else split.first_closing_row
-            yield *split[: len(_SPLIT)], file_no, header_line, row_to_line, split_no, open_since, continuing
+            has_breaks = inside or split.has_opening
+            yield *split[: len(_SPLIT)], file_no, header_line, row_to_line, split_no, open_since, continuing, has_breaks
 
             open_since = open_since if inside and never_closes else split_no
             inside = (split.settles.opens if split.settles else inside) ^ (split.flips % 2 == 1)
             line = split.last_row + row_to_line + 1
 
 
+def _joined_where_broken(lines: DataFrame, splits: Sequence[Row]) -> DataFrame:
+    """``_with_lines_joined`` for the splits with quoted line breaks. The lines of all others stay where they are."""
+    if not any(split.has_opening for split in splits):
+        return lines
+    if all(split.has_opening for split in splits):
+        return _with_lines_joined(lines)
+    joined = _with_lines_joined(lines.where("has_breaks"))
+    return joined.union(lines.where("NOT has_breaks").select(joined.columns))
+
+
 def _with_lines_joined(lines: DataFrame) -> DataFrame:
     """Every run of lines that quotes hold together as one row. The lines of a ``split_no`` begin outside quotes."""
     in_order = Window.partitionBy("split_no").orderBy("line")
@@ -119,6 +130,7 @@ def _with_lines_joined(lines: DataFrame) -> DataFrame:
             F.min("line").alias("line"),
             F.array_join(F.sort_array(F.collect_list(F.struct("line", "text")))["text"], "\n").alias("text"),
         )
+        .drop("record_no")
     )
 
 

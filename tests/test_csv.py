@@ -90,6 +90,16 @@ def test_any_split_size_gives_the_rows_that_python_reads(spark, tmp_path, size):
     assert work.most_tasks >= len(content) // size
 
 
+def test_only_the_splits_with_quoted_line_breaks_are_shuffled(spark, tmp_path):
+    plain = "".join(f"{number},plain\n" for number in range(2000))
+    (tmp_path / "a.csv").write_text(f'n,note\n{plain}x,"two\nlines"\n{plain}')
+    (tmp_path / "b.csv").write_text(f"n,note\n{plain}")
+    with split_size(spark, 4000), work_done(spark) as work:
+        frame = read_csv(spark, str(tmp_path))
+    assert rows_of(frame.groupBy("note").count()) == [("plain", 6000), ("two\nlines", 1)]
+    assert work.shuffled_rows < 1000
+
+
 @pytest.mark.parametrize("size", [100, 1 << 27])
 def test_a_file_of_one_column_keeps_every_row(spark, tmp_path, size):
     (tmp_path / "in.csv").write_text("note\n" + '  \nNA\n""\nword\n' * 50)
