@@ -2,14 +2,15 @@
 
 A state is a context of up to ``max_depth`` words, and its parent is that context without its oldest word.
 
-1. Contexts that precede at least ``min_share`` of all tokens are candidates. That bounds their number whatever the
-   size of the corpus, so the tree's shape can be broadcast.
-2. The words that follow each candidate are counted over the whole corpus. This table grows with the corpus and
-   stays distributed.
+1. Every context that occurs at least twice is a candidate. One that occurs once cannot pass the test of step 3.
+2. The words that follow each candidate are counted over the whole corpus.
 3. A candidate is retained if its next-word distribution diverges from its parent's, and so are its ancestors.
 4. A token is scored by the longest retained state that ends just before it. A state discounts each of its counts
    and shares what that frees by its parent's distribution. The root adds one to every word and to "unknown".
 
+States and counts grow with the corpus and stay distributed. Only the trunk, the most frequent contexts, is
+broadcast, and its counts are spread by key. All other states are in ``suffix_branches``.
+
 Words and contexts are known by 64-bit hashes, and a word after a context by the XOR of the two.
 """
 
@@ -19,6 +20,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartveil.llm.arrays import GOLDEN, mix, owners, ranges
+from chartveil.llm.arrays import GOLDEN, owners, ranges
 from chartveil.llm.blocks import (
     ADDRESS_DDL,
     ANSWERS_DDL,
@@ -42,66 +44,114 @@ from chartveil.llm.blocks import (
     reply,
     unpack,
 )
+from chartveil.llm.suffix_branches import (
+    BRANCHES_DDL,
+    DISCOUNT,
+    EFFECT,
+    STATE_FIELDS,
+    Windows,
+    distinct_of,
+    effects,
+    extended,
+    grow,
+)
 from chartveil.llm.tasks import id_and_text, map_slices, stage, text_bytes
 from chartveil.llm.texts import NOT_SPACE, Texts
 
 SCORES_DDL = "doc_id long, n_tokens long, n_known long, unigram_score double, score double, mean_depth double"
+STATES_DDL = "context long, depth int, total long, distinct long, divergence double"
 
-DISCOUNT = 0.9
-# The lowest share allowed, which keeps the broadcast tree under two million states per word of depth.
+# The lowest ``trunk_share`` allowed, which keeps the broadcast under two million states per word of depth.
 LEAST_SHARE = 1e-6
 # A bucket holds at most about this many of a model's counts while it answers look-ups.
 COUNTS_PER_BUCKET = 1 << 20
 
 _ROOT = 0
 _END_OF_TEXT = GOLDEN
+_WINDOWS_DDL = f"{ADDRESS_DDL}, words binary, base_depths binary"
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A trained model.
 
-    ``states`` has a row per retained context, the root first: its hash ``context``, its ``depth``, the ``total`` and
-    ``distinct`` tokens seen after it, and its ``divergence``. ``counts`` has the ``count`` of each ``key``.
+    ``trunk`` has a row per frequent context, the root first, with the columns of ``states`` and whether it is
+    ``retained``. ``counts`` has the ``count`` of each ``key`` of the trunk. ``branches`` has all other states and
+    their counts, packed, in ``branch_buckets`` buckets.
     """
 
-    states: pd.DataFrame
+    trunk: pd.DataFrame
     counts: DataFrame
+    branches: DataFrame
+    branch_buckets: int
+    max_depth: int
 
     @property
     def train_tokens(self) -> int:
-        return int(self.states["total"].iloc[_ROOT])
+        return int(self.trunk["total"].iloc[_ROOT])
+
+    @property
+    def states(self) -> DataFrame:
+        """A row per retained context.
+
+        It has its hash ``context``, its ``depth``, the ``total`` and ``distinct`` tokens seen after it, and its
+        ``divergence``.
+        """
+
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({name: unpack(batch[name], dtype) for name, dtype in STATE_FIELDS.items()})
+
+        trunk = self.trunk.loc[self.trunk["retained"], list(STATE_FIELDS)].astype(STATE_FIELDS)
+        frequent = self.counts.sparkSession.createDataFrame(pa.Table.from_pandas(trunk, preserve_index=False))
+        return frequent.union(self.branches.select(*STATE_FIELDS).mapInArrow(unpacked, STATES_DDL))
 
 
 def train_suffix_tree(
     documents: DataFrame,
     max_depth: int = 4,
-    min_share: float = 1e-4,
+    min_share: float = 0.0,
     min_divergence: float = 0.02,
     block_bytes: int = BLOCK_BYTES,
+    trunk_share: float = 1e-4,
 ) -> SuffixTree:
     """Learn from every token of ``documents``. ``min_divergence`` is in nats per token after the context.
 
+    The divergence alone decides which contexts are retained, unless a smaller model is asked for: ``min_share``
+    leaves out those that precede less than that share of all tokens. Contexts that precede ``trunk_share`` of them
+    are broadcast. That does not change the model; a lower share makes the largest branch smaller.
+
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per row. A null or empty
     text is its end alone, repeated rows count again, and ids play no part. An empty table gives a model that
     knows only "unknown", at probability one.
     """
-    if not LEAST_SHARE <= min_share <= 1 or max_depth < 1:
-        raise ValueError(f"min_share lies between {LEAST_SHARE} and 1, and max_depth is at least 1")
+    if not 0 <= min_share <= 1 or max_depth < 1:
+        raise ValueError("min_share lies between 0 and 1, and max_depth is at least 1")
+    if not LEAST_SHARE <= trunk_share <= 1:
+        raise ValueError(f"trunk_share lies between {LEAST_SHARE} and 1")
     texts = id_and_text(documents).select("text")
-    candidates = _candidates(texts, max_depth, min_share, block_bytes)
-    counts = stage(_follower_counts(texts, candidates, block_bytes))
-    states = _with_divergence(candidates, counts)
-
-    frequent = states["total"] >= min_share * states["total"][_ROOT]
-    retained = (frequent & (states["divergence"] >= min_divergence)).to_numpy(copy=True)
+    buckets = block_count(texts.sparkSession, text_bytes(texts), block_bytes)
+    frequent = _frequent_contexts(texts, max_depth, trunk_share, block_bytes)
+    counts = stage(_follower_counts(texts, frequent, buckets, block_bytes))
+    trunk = _with_divergence(frequent, counts)
+
+    # The divergence of a context that occurs once is always log(DISCOUNT), which is below zero.
+    least = max(2 if min_divergence > math.log(DISCOUNT) else 1, min_share * trunk["total"][_ROOT])
+    branches = stage(_branches(texts, trunk, counts, max_depth, least, min_divergence, buckets, block_bytes))
+    stems = branches.select(F.explode("stems").alias("context")).distinct().toArrow()["context"].to_numpy()
+
+    divergent = (trunk["total"] >= least) & (trunk["divergence"] >= min_divergence)
+    retained = (divergent | trunk["context"].isin(stems)).to_numpy(copy=True)
     retained[_ROOT] = True
     for _ in range(max_depth):
-        retained[states["parent"][retained]] = True
+        retained[trunk["parent"][retained]] = True
     numbers = texts.sparkSession.createDataFrame(pa.table({"state": np.flatnonzero(retained)}))
     return SuffixTree(
-        states[retained].drop(columns="parent").reset_index(drop=True),
+        trunk.drop(columns="parent").assign(retained=retained),
         counts.join(F.broadcast(numbers), "state", "left_semi").drop("state"),
+        branches.drop("stems"),
+        buckets,
+        max_depth,
     )
 
 
@@ -113,18 +163,37 @@ def score_documents(documents: DataFrame, model: SuffixTree, block_bytes: int =
     repeated ids are passed through.
     """
     blocks = Blocks(documents, block_bytes)
-    buckets = max(blocks.count, math.ceil(model.states["distinct"].sum() / COUNTS_PER_BUCKET))
-    tree = documents.sparkSession.sparkContext.broadcast(_Tree(model.states))
-
-    def ask(block: Block) -> pa.Table:
+    retained = model.trunk[model.trunk["retained"]]
+    buckets = max(blocks.count, math.ceil(retained["distinct"].sum() / COUNTS_PER_BUCKET))
+    tree, trunk = (documents.sparkSession.sparkContext.broadcast(_Tree(part)) for part in (retained, model.trunk))
+    max_depth, branch_buckets = model.max_depth, model.branch_buckets
+    # A corpus that is larger than the one learnt from shares its questions among copies of the branches.
+    copies = max(1, round(blocks.count / branch_buckets))
+
+    def ask_trunk(block: Block) -> pa.Table:
         keys = np.sort(pd.unique(np.concatenate([keys for _, _, keys in tree.value.walk(block.texts)])))
         return parcels(block.number, bucket_of(keys, buckets), keys=keys)
 
-    questions = blocks.map(ask, f"{ADDRESS_DDL}, keys binary")
-    known = model.counts.withColumn("bucket", bucket_column(F.col("key"), buckets))
-    both = dealt(questions, "bucket", buckets).cogroup(dealt(known, "bucket", buckets))
-    answers = both.applyInArrow(_look_up, ANSWERS_DDL)
-    return blocks.map(lambda block: tree.value.score(block), SCORES_DDL, counts=answers)
+    def ask_branches(block: Block) -> pa.Table:
+        exits = trunk.value.exits(block.texts, max_depth, branch_buckets)
+        addresses = exits.buckets + block.number % copies * branch_buckets
+        return parcels(block.number, addresses, words=exits.words, base_depths=exits.base_depths)
+
+    def apply_branches(questions: pa.Table, branches: pa.Table) -> pa.Table:
+        found = effects(Windows(questions, max_depth), branches)
+        return reply(questions, found, entry_offsets(questions["base_depths"], np.uint16))
+
+    def score(block: Block) -> pa.Table:
+        tokens, windows = trunk.value.exits(block.texts, max_depth, branch_buckets)[:2]
+        return tree.value.score(block, tokens, block.answers("effects", EFFECT)[windows])
+
+    counts = _counts_for(blocks.map(ask_trunk, f"{ADDRESS_DDL}, keys binary"), model.counts, buckets)
+    all_buckets = copies * branch_buckets
+    in_every_copy = F.explode(F.sequence("bucket", F.lit(all_buckets - 1), F.lit(branch_buckets)))
+    branches = model.branches.drop("depth", "divergence").withColumn("bucket", in_every_copy)
+    questions = dealt(blocks.map(ask_branches, _WINDOWS_DDL), "bucket", all_buckets)
+    answers = questions.cogroup(dealt(branches, "bucket", all_buckets)).applyInArrow(apply_branches, ANSWERS_DDL)
+    return blocks.map(score, SCORES_DDL, counts=counts, effects=answers)
 
 
 class _Tokens:
@@ -139,12 +208,29 @@ class _Tokens:
 
     def longer(self, contexts: np.ndarray, tokens: np.ndarray, depth: int) -> np.ndarray:
         """The contexts of ``depth`` words before these tokens, from their contexts of one word less."""
-        return mix((contexts + np.uint64(1)) * GOLDEN + self._stream[self._places[tokens] - depth])
+        return extended(contexts, self._stream[self._places[tokens] - depth])
+
+    def windows(self, tokens: np.ndarray, depth: int) -> np.ndarray:
+        """Each of these tokens and the ``depth`` words before it, newest first, as one value."""
+        places, words = self._places[tokens], np.empty((len(tokens), depth + 1), np.uint64)
+        for back in range(depth + 1):
+            words[:, back] = self._stream[places - back]
+        return words.ravel().view(f"V{words.itemsize * (depth + 1)}")
+
+
+class _Exits(NamedTuple):
+    """The ``tokens`` that leave the trunk, which of the distinct ``windows`` each has, and those in bucket order."""
+
+    tokens: np.ndarray
+    windows: np.ndarray
+    buckets: np.ndarray
+    words: np.ndarray
+    base_depths: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Tree:
-    """The states as tasks use them."""
+    """States of the trunk as tasks use them."""
 
     states: pd.DataFrame
 
@@ -165,7 +251,30 @@ class _Tree:
             tokens, contexts = tokens[found], contexts[found]
             yield tokens, states[found], stream.hashes[tokens] ^ contexts
 
-    def score(self, block: Block) -> pa.Table:
+    def totals(self, contexts: np.ndarray) -> np.ndarray:
+        return self.states["total"].to_numpy()[self._index.get_indexer(contexts)]
+
+    def exits(self, texts: Texts, max_depth: int, bucket_count: int) -> _Exits:
+        """The tokens that have a context outside these states. The shortest such context chooses the bucket."""
+        stream = _Tokens(texts, max_depth)
+        every = inside = np.arange(len(stream.hashes))
+        contexts, bases = np.zeros((2, len(every)), np.uint64)
+        base_depths = np.zeros(len(every), np.uint16)
+        for depth in range(1, max_depth + 1):
+            contexts = stream.longer(contexts, every, depth)
+            found = self._index.get_indexer(contexts[inside]) >= 0
+            leaving, inside = inside[~found], inside[found]
+            bases[leaving], base_depths[leaving] = contexts[leaving], depth
+
+        tokens = np.flatnonzero(base_depths)
+        _, which, examples = distinct_of((contexts ^ stream.hashes)[tokens])
+        buckets = bucket_of(bases[tokens[examples]], bucket_count)
+        order = np.argsort(buckets.astype(np.min_scalar_type(bucket_count)), kind="stable")
+        places, sent = np.empty_like(order), tokens[examples[order]]
+        places[order] = np.arange(len(order))
+        return _Exits(tokens, places[which], buckets[order], stream.windows(sent, max_depth), base_depths[sent])
+
+    def score(self, block: Block, leaving: np.ndarray, branch_effects: np.ndarray) -> pa.Table:
         tokens, states, keys = zip(*self.walk(block.texts))
         _, which = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.split(block.answers("counts", np.int64)[which], np.cumsum([len(level) for level in keys]))
@@ -177,6 +286,8 @@ class _Tree:
             freed = DISCOUNT * distinct[state] * chances[token]
             chances[token] = (np.maximum(count - DISCOUNT, 0) + freed) / totals[state]
             depths[token] += 1
+        chances[leaving] = branch_effects["own"] + branch_effects["weight"] * chances[leaving]
+        depths[leaving] += branch_effects["depth"]
 
         lengths = np.diff(np.flatnonzero(keys[0] == _END_OF_TEXT), prepend=-1)
         rows = owners(lengths)
@@ -192,8 +303,8 @@ class _Tree:
         )
 
 
-def _candidates(texts: DataFrame, max_depth: int, min_share: float, slice_bytes: int) -> pd.DataFrame:
-    """The root and at most ``2 / min_share`` contexts per depth, among them all that reach ``min_share``.
+def _frequent_contexts(texts: DataFrame, max_depth: int, share: float, slice_bytes: int) -> pd.DataFrame:
+    """The root and at most ``2 / share`` contexts per depth, among them all that reach ``share``.
 
     A slice reports only contexts with half that share of its own tokens. What goes unreported is less than half
     the share of all tokens, so a context that reaches the share is reported with more than the other half.
@@ -205,9 +316,9 @@ def _candidates(texts: DataFrame, max_depth: int, min_share: float, slice_bytes:
         levels = [pa.table({"depth": [0], "context": [0], "parent": [0], "count": [len(tokens)]})]
         for depth in range(1, max_depth + 1):
             contexts = stream.longer(parents, tokens, depth)
-            distinct, which, examples = _distinct(contexts)
+            distinct, which, examples = distinct_of(contexts)
             counts = np.bincount(which)
-            frequent = counts >= len(stream.hashes) * min_share / 2
+            frequent = counts >= len(stream.hashes) * share / 2
             columns = np.full(len(counts), depth), distinct.view(np.int64), parents[examples].view(np.int64), counts
             levels.append(pa.table([column[frequent] for column in columns], schema=levels[0].schema))
             tokens, parents = tokens[frequent[which]], contexts[frequent[which]]
@@ -216,25 +327,24 @@ def _candidates(texts: DataFrame, max_depth: int, min_share: float, slice_bytes:
     reports = map_slices(texts, frequent_here, "depth long, context long, parent long, count long", slice_bytes)
     reported = stage(reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count")))
     token_count = reported.agg(F.max("count")).first()[0] or 0
-    chosen = reported.where((F.col("depth") > 0) & (F.col("count") >= token_count * min_share / 2)).drop("count")
+    chosen = reported.where((F.col("depth") > 0) & (F.col("count") >= token_count * share / 2)).drop("count")
     root = pd.DataFrame({"depth": [0], "context": [0], "parent": [0]})
     states = pd.concat([root, chosen.toArrow().to_pandas()]).sort_values(["depth", "context"], ignore_index=True)
     return states.assign(parent=pd.Index(states["context"]).get_indexer(states["parent"]))
 
 
-def _follower_counts(texts: DataFrame, candidates: pd.DataFrame, slice_bytes: int) -> DataFrame:
+def _follower_counts(texts: DataFrame, candidates: pd.DataFrame, buckets: int, slice_bytes: int) -> DataFrame:
     """The ``count`` of every word after every candidate ``state``, by ``key``."""
-    buckets = block_count(texts.sparkSession, text_bytes(texts), slice_bytes)
     tree = texts.sparkSession.sparkContext.broadcast(_Tree(candidates))
 
     def count_here(batch: pa.RecordBatch) -> pa.Table:
         _, states, keys = map(np.concatenate, zip(*tree.value.walk(Texts.of(batch["text"]))))
-        keys, which, examples = _distinct(keys)
+        keys, which, examples = distinct_of(keys)
         states, counts = states[examples].astype(np.uint32), np.bincount(which).astype(np.uint32)
         return parcels(0, bucket_of(keys, buckets), keys=keys, states=states, counts=counts)
 
     def add_up(parts: pa.Table) -> pa.Table:
-        keys, which, examples = _distinct(unpack(parts["keys"], np.uint64))
+        keys, which, examples = distinct_of(unpack(parts["keys"], np.uint64))
         states = unpack(parts["states"], np.uint32)[examples].astype(np.int64)
         counts = np.bincount(which, unpack(parts["counts"], np.uint32)).astype(np.int64)
         return pa.table({"key": keys.view(np.int64), "state": states, "count": counts})
@@ -277,15 +387,46 @@ def _with_divergence(candidates: pd.DataFrame, counts: DataFrame) -> pd.DataFram
     return states.assign(divergence=(nats / states["total"]).where(states["depth"] > 0, 0.0))
 
 
+def _branches(
+    texts: DataFrame,
+    trunk: pd.DataFrame,
+    counts: DataFrame,
+    max_depth: int,
+    least: float,
+    min_divergence: float,
+    buckets: int,
+    slice_bytes: int,
+) -> DataFrame:
+    """The retained states outside the ``trunk``. Each bucket looks up the ``counts`` of its bases' parents."""
+    tree = texts.sparkSession.sparkContext.broadcast(_Tree(trunk))
+
+    def send(batch: pa.RecordBatch) -> pa.Table:
+        exits = tree.value.exits(Texts.of(batch["text"]), max_depth, buckets)
+        copies = np.bincount(exits.windows).astype(np.uint32)
+        return parcels(0, exits.buckets, words=exits.words, base_depths=exits.base_depths, copies=copies)
+
+    def ask(parts: pa.Table) -> pa.Table:
+        keys, _, _ = Windows(parts, max_depth).stem_keys()
+        return parcels(parts["bucket"][0].as_py(), bucket_of(keys, buckets), keys=keys)
+
+    def grow_here(parts: pa.Table, replies: pa.Table) -> pa.Table:
+        windows, stem_counts = Windows(parts, max_depth), unpack(replies.sort_by("bucket")["answers"], np.int64)
+        return grow(windows, stem_counts, tree.value.totals(windows.stems), least, min_divergence)
+
+    sent = dealt(map_slices(texts, send, f"{_WINDOWS_DDL}, copies binary", slice_bytes), "bucket", buckets)
+    questions = sent.applyInArrow(ask, f"{ADDRESS_DDL}, keys binary")
+    answers = _counts_for(questions, counts.where("count > 1").drop("state"), buckets)
+    return sent.cogroup(dealt(answers, "block", buckets)).applyInArrow(grow_here, BRANCHES_DDL)
+
+
+def _counts_for(questions: DataFrame, counts: DataFrame, buckets: int) -> DataFrame:
+    """The answers to ``questions`` about keys of the trunk."""
+    known = counts.withColumn("bucket", bucket_column(F.col("key"), buckets))
+    both = dealt(questions, "bucket", buckets).cogroup(dealt(known, "bucket", buckets))
+    return both.applyInArrow(_look_up, ANSWERS_DDL)
+
+
 def _look_up(questions: pa.Table, known: pa.Table) -> pa.Table:
     places = pd.Index(known["key"].to_numpy()).get_indexer(unpack(questions["keys"], np.int64))
     counts = np.append(known["count"].to_numpy(), 0)[places]
     return reply(questions, counts, entry_offsets(questions["keys"], np.int64))
-
-
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct values, which of them each value is, and where each of them is found."""
-    distinct, which = np.unique(values, return_inverse=True)
-    examples = np.zeros(len(distinct), np.int64)
-    examples[which] = np.arange(len(values))
-    return distinct, which, examples
