@@ -4,7 +4,7 @@ The markup follows that of SPDX license templates:
 
 - ``<<beginOptional>> ... <<endOptional>>`` may be left out, and may be nested.
 - ``<<var;name="...";match="...">>`` is replaceable. ``match`` lists wordings between ``|``, or allows any words:
-  ``.{m,n}`` for m to n of them, ``.+`` or ``.*`` for up to ``REPLACED_WORDS``.
+  ``.{m,n}`` for m to n of them, ``.+`` or ``.*`` for all up to the next place where the rest of the template matches.
 - Everything else is mandatory, and must match word for word. Case (A-Z), punctuation and spacing never matter.
 """
 
@@ -18,15 +18,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chartveil.llm.arrays import run_offsets
+from chartveil.llm.arrays import ranges, run_offsets
 from chartveil.llm.texts import ALPHANUMERIC, Texts, Words
 
-REPLACED_WORDS = 24
-
 _TAG = re.compile(r"<<(.*?)>>", re.DOTALL)
 _MATCH = re.compile(r'var\s*;.*?\bmatch="([^"]*)"', re.DOTALL)
 _ANY_WORDS = re.compile(r"\.\{(\d+),(\d+)\}")
-_SHORTHANDS = {".+": f".{{1,{REPLACED_WORDS}}}", ".*": f".{{0,{REPLACED_WORDS}}}"}
+_FEWEST_OF_UNBOUNDED = {".+": 1, ".*": 0}
 
 
 class Template(NamedTuple):
@@ -36,12 +34,15 @@ class Template(NamedTuple):
 
 
 class _Edge(NamedTuple):
-    """A move to a later state: over the one word numbered ``word``, or else over any ``fewest`` to ``most`` words."""
+    """A move to a later state: over the one word numbered ``word``, or else over any ``fewest`` to ``most`` words.
+
+    If ``most`` is None, only the end of the text bounds the move.
+    """
 
     target: int
     word: int | None = None
     fewest: int = 0
-    most: int = 0
+    most: int | None = 0
 
 
 class Automaton:
@@ -60,7 +61,7 @@ class Automaton:
             elif part == "endOptional" and open_regions:
                 self._add_state([open_regions.pop(), self._last])
             elif found := _MATCH.match(part):
-                self._add_replaceable(_SHORTHANDS.get(found[1], found[1]))
+                self._add_replaceable(found[1])
             else:
                 raise ValueError(f"unexpected <<{part}>> in a template")
         if open_regions:
@@ -69,31 +70,32 @@ class Automaton:
         self.mandatory_words = self._count_mandatory_words()
 
     def find(self, numbers: np.ndarray, known: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the end of each match in ``words``, taken as long as it can be.
+        """The first word and the end of each match in ``words``.
 
+        A match skips as few words in unbounded regions as it can, and is otherwise taken as long as it can be.
         ``numbers`` holds each word's number, and ``known`` the positions that have one. All attempts advance
         together, state by state, and those that reach a state at the same position go on as one.
         """
         starts = known[np.isin(numbers[known], self._first_words)]
-        arrivals = {0: [np.stack([starts, starts, words.offsets[words.rows(starts) + 1]])]}
+        arrivals = {0: [np.stack([starts, starts, words.offsets[words.rows(starts) + 1], np.zeros_like(starts)])]}
         while arrivals and (state := min(arrivals)) != self._last:
-            attempts = _earliest_by_position(arrivals.pop(state))
+            attempts = _best_by_position(arrivals.pop(state))
             for edge in self._edges[state]:
                 for moved in _moves(edge, attempts, numbers):
                     if moved.size:
                         arrivals.setdefault(edge.target, []).append(moved)
         if not arrivals:
             return starts[:0], starts[:0]
-        starts, ends, _ = _earliest_by_position(arrivals[self._last])
-        order = np.lexsort((ends, starts))
-        longest = order[run_offsets(starts[order])[1:] - 1]
-        return starts[longest], ends[longest]
+        starts, ends, _, skipped = _best_by_position(arrivals[self._last])
+        order = np.lexsort((-ends, skipped, starts))
+        best = order[run_offsets(starts[order])[:-1]]
+        return starts[best], ends[best]
 
     @property
     def _last(self) -> int:
         return len(self._edges) - 1
 
-    def _add_state(self, sources: Sequence[int], **move: int) -> int:
+    def _add_state(self, sources: Sequence[int], **move: int | None) -> int:
         self._edges.append([])
         for source in sources:
             self._edges[source].append(_Edge(self._last, **move))
@@ -108,7 +110,9 @@ class Automaton:
 
     def _add_replaceable(self, match: str) -> None:
         before = self._last
-        if counts := _ANY_WORDS.fullmatch(match):
+        if match in _FEWEST_OF_UNBOUNDED:
+            self._add_state([before], fewest=_FEWEST_OF_UNBOUNDED[match], most=None)
+        elif counts := _ANY_WORDS.fullmatch(match):
             self._add_state([before], fewest=int(counts[1]), most=int(counts[2]))
         elif set(match) & set("\\[](){}*+?"):
             raise ValueError(f"{match!r} is neither a list of wordings nor a number of words")
@@ -155,15 +159,34 @@ class TemplateSet:
         return found[:, np.argsort(found[1], kind="stable")]
 
 
-def _earliest_by_position(parts: list[np.ndarray]) -> np.ndarray:
-    """Of attempts, whose rows are start, position and end of text, the one that began first at each position."""
+def _best_by_position(parts: list[np.ndarray]) -> np.ndarray:
+    """At each position, the attempt that has skipped the fewest words, and of several the one that began first.
+
+    The rows of attempts are start, position, end of text, and the words skipped in unbounded regions.
+    """
     attempts = np.hstack(parts)
-    attempts = attempts[:, np.lexsort(attempts[:2])]
+    starts, positions, _, skipped = attempts
+    attempts = attempts[:, np.lexsort((starts, skipped, positions))]
     return attempts[:, run_offsets(attempts[1])[:-1]]
 
 
 def _moves(edge: _Edge, attempts: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
-    _, positions, text_ends = attempts
+    if edge.most is None:
+        return [_skip(attempts, edge.fewest)]
+    _, positions, text_ends, _ = attempts
     fits = True if edge.word is None else numbers.take(positions, mode="clip") == edge.word
     steps = range(edge.fewest, edge.most + 1)
-    return [attempts[:, fits & (positions + step <= text_ends)] + [[0], [step], [0]] for step in steps]
+    return [attempts[:, fits & (positions + step <= text_ends)] + [[0], [step], [0], [0]] for step in steps]
+
+
+def _skip(attempts: np.ndarray, fewest: int) -> np.ndarray:
+    """Move attempts, which are in order of position, to every later position of their texts.
+
+    A position is taken by the nearest attempt before it, so there are never more attempts than words.
+    """
+    attempts = attempts[:, attempts[1] + fewest <= attempts[2]]
+    firsts, stops = attempts[1] + fewest, attempts[2] + 1
+    stops[:-1] = np.minimum(stops[:-1], firsts[1:])
+    starts, positions, text_ends, skipped = np.repeat(attempts, stops - firsts, axis=1)
+    reached = ranges(firsts, stops - firsts)
+    return np.stack([starts, reached, text_ends, skipped + reached - positions])

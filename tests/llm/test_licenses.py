@@ -57,6 +57,27 @@ def test_matches_overlap_but_never_cross_texts():
     assert spans_of('a <<var;name="x";match=".+">> b', ["a c", "c b"]) == []
 
 
+@pytest.mark.parametrize("match", [".+", ".*"])
+@pytest.mark.parametrize("length", [25, 5000])
+def test_an_unbounded_region_runs_to_where_the_wording_goes_on(match, length):
+    markup, text = f'a <<var;name="x";match="{match}">> b c', f"a b {'x ' * (length - 1)} b c "
+    assert spans_of(markup, [text + text + "b c"]) == [(0, length + 3), (length + 3, 2 * length + 6)]
+    assert spans_of(markup.replace(match, ".{1,24}"), [text]) == []
+
+
+def test_an_unbounded_region_does_not_swallow_the_next_match():
+    markup = 'a <<beginOptional>>by <<var;name="x";match=".+">><<endOptional>> b'
+    assert spans_of(markup, ["a by x b a b"]) == [(0, 4), (4, 6)]
+
+
+def test_a_grant_is_found_however_many_holders_it_names(spark):
+    # The holders are made up for the test.
+    holders = ", ".join(f"Example Widgets {number}" for number in range(40))
+    text = BSD.replace("Example Widgets, Inc.", holders).replace("THE COPYRIGHT HOLDERS", holders)
+    scanned = scan_licenses(documents_of(spark, [(1, text)]))
+    assert scanned.select(labels_of(F.col("matches"))).first()[0] == "bsd-3-clause,reserved"
+
+
 @pytest.mark.parametrize(
     "markup",
     ["", "<<beginOptional>>a<<endOptional>>", "a <<beginOptional>>b", "a <<endOptional>>", '<<var;match=".+">> a'],
