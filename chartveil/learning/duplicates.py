@@ -25,13 +25,14 @@ COMPARISONS = ("first_name", "last_name", "dob", "ssn", "contact")
 
 # Registrations are compared if they agree in one of these. No two slips or changes break them all, and none of
 # them holds for a household as such. A name or a birth date alone is shared by ever more people as a register
-# grows, so each key has a number, an address, or a part of the other name as well.
+# grows, so each key has a number, an address, or a part of the other name as well. If that name is missing, this
+# counts as a value of its own.
 BLOCKING_KEYS = (
     ("ssn",),
-    ("first_name", "dob", "left(last_name, 2)"),
-    ("first_name", "dob", "right(last_name, 2)"),
-    ("last_name", "dob", "left(first_name, 1)"),
-    ("last_name", "dob", "right(first_name, 2)"),
+    ("first_name", "dob", "coalesce(left(last_name, 2), '')"),
+    ("first_name", "dob", "coalesce(right(last_name, 2), '')"),
+    ("last_name", "dob", "coalesce(left(first_name, 1), '')"),
+    ("last_name", "dob", "coalesce(right(first_name, 2), '')"),
     ("dob", "left(ssn, 5)"),
     ("dob", "right(ssn, 4)"),
     ("phone", "dob"),

@@ -160,6 +160,22 @@ def test_repeats_meet_although_their_only_block_starts_with_a_stranger(spark, mo
     assert matches == [(-2, other) for other in (-1, *range(20_000, 20_050))]
 
 
+def test_repeats_that_lack_a_name_meet_although_all_their_numbers_changed(spark):
+    # The people are made up for the test.
+    before = {"dob": date(1984, 3, 7), "ssn": "899-12-3456", "phone": "212-555-0101", "address": "4 Elm Row"}
+    after = {"dob": date(1984, 3, 7), "ssn": "871-65-0912", "phone": "646-555-0177", "address": "91 Quarry Lane"}
+    planted = [
+        before | {"patient_id": 1, "first_name": "Odalys"},
+        after | {"patient_id": 2, "first_name": "Odalys", "last_name": " "},
+        {"patient_id": 3, "last_name": "Thornby", "dob": date(1950, 11, 22), "address": "7 Mill Way"},
+        {"patient_id": 4, "last_name": "Thornby", "dob": date(1950, 11, 22), "address": "30 Ferry Road"},
+        {"patient_id": 5, "dob": date(1950, 11, 22), "address": "2 Kiln Court"},
+        {"patient_id": 6, "dob": date(1950, 11, 22), "address": "68 Orchard Street"},
+    ]
+    _, pairs = learn_matches(sparse_frame(spark, PATIENTS.ddl, planted), threshold=0)
+    assert rows_of(pairs, "a", "b") == [(1, 2), (3, 4)]
+
+
 def test_mistyped_repeats_are_found_and_households_kept_apart(spark):
     people, person_of = registrations(spark)
     patients = sparse_frame(spark, PATIENTS.ddl, people)
