@@ -12,10 +12,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartveil.operators.identity import usable_phone, usable_ssn
+from chartveil.operators.screening import screen
 from chartveil.operators.skew import lookup
 from chartveil.sources.scratch import materialize
 from chartveil.sources.tables import small_frame
@@ -84,12 +85,13 @@ def learn_matches(patients: DataFrame, threshold: float = 0.9) -> tuple[MatchMod
     """
     people = materialize(patients.select("patient_id", _details().alias("details")))
     population = people.count()
-    blocks = F.array_compact(F.array(*(_block(fields) for fields in BLOCKING_KEYS)))
-    distinct = people.groupBy("details").agg(F.min("patient_id").alias("first_id")).select("*", "details.*")
-    distinct = materialize(distinct.select("first_id", "details", blocks.alias("blocks")).where("size(blocks) > 0"))
+    distinct = people.groupBy("details").agg(F.min("patient_id").alias("first_id"), F.expr("count(*) > 1 AS repeated"))
+    distinct = materialize(distinct.withColumn("row", F.monotonically_increasing_id()))
 
-    copies = lookup(people, distinct.drop("blocks"), "details", spread_by="patient_id", how="inner")
-    copies = copies.selectExpr("first_id AS a", "patient_id AS b", "details AS one", "details AS other").where("a < b")
+    repeated = _with_blocks(distinct.where("repeated")).where("size(blocks) > 0").select("details", "first_id")
+    copies = lookup(screen(people, repeated, "details"), repeated, "details", spread_by="patient_id", how="inner")
+    copies = materialize(copies.where("first_id < patient_id"))
+    copies = copies.selectExpr("first_id AS a", "patient_id AS b", "details AS one", "details AS other")
     candidates = copies.union(_pairs_in_blocks(distinct)).select("a", "b", *_compare())
     model = _fit(_tally(candidates), _tally(_random_pairs(people, population).select(*_compare())), population)
 
@@ -128,18 +130,46 @@ def _block(values: tuple[str, ...]) -> Column:
     return F.when(present, F.xxhash64(F.lit(",".join(values)), *map(F.expr, values)))
 
 
+def _with_blocks(rows: DataFrame) -> DataFrame:
+    blocks = F.array_compact(F.array(*(_block(fields) for fields in BLOCKING_KEYS)))
+    return rows.select("*", "details.*").select(*rows.columns, blocks.alias("blocks"))
+
+
+def _sharing_blocks(distinct: DataFrame) -> DataFrame:
+    """The registrations that are not alone in all their blocks, with each ``shared`` block and its size, in order.
+
+    Most blocks hold one registration, so they are counted on row numbers, and only then are details fetched.
+    """
+    holders = _with_blocks(distinct).select("row", F.explode("blocks").alias("block"))
+    sized = holders.withColumn("size", F.count("*").over(Window.partitionBy("block"))).where("size > 1")
+    shared = materialize(sized.groupBy("row").agg(F.expr("sort_array(collect_list(struct(block, size))) AS shared")))
+    return materialize(screen(distinct, shared, "row").join(shared, "row").select("first_id", "details", "shared"))
+
+
 def _pairs_in_blocks(distinct: DataFrame) -> DataFrame:
     """The ids ``a < b`` and details ``one`` and ``other`` of all that share a block, in the first block they share."""
-    holders = distinct.withColumn("block", F.explode("blocks"))
-    sizes = holders.groupBy("block").count().where("count > 1")
-    members = materialize(lookup(holders, sizes, "block", spread_by="first_id", how="inner"))
-    sides = F.ceil(F.col("count") / TILE_SIDE)
-    own, every = F.pmod(F.xxhash64("first_id"), sides), F.explode(F.sequence(F.lit(0), sides - 1))
-    one = members.withColumn("tile_row", own).withColumn("tile_column", every).alias("one")
-    other = members.withColumn("tile_row", every).withColumn("tile_column", own).alias("other")
+    sides = F.ceil(F.col("own.size") / TILE_SIDE)
+    members = (
+        _sharing_blocks(distinct)
+        .select("*", F.posexplode("shared").alias("place", "own"))
+        .withColumn("side", F.pmod(F.xxhash64("first_id", "details"), sides))
+        .withColumn("other_side", F.explode(F.sequence(F.lit(0), sides - 1)))
+        .selectExpr(
+            "own.block",
+            "least(side, other_side) AS tile_row",
+            "greatest(side, other_side) AS tile_column",
+            "struct(first_id, side, details, slice(shared.block, 1, place) AS earlier) AS member",
+        )
+    )
+    tile = ["block", "tile_row", "tile_column"]
     return (
-        one.join(other, ["block", "tile_row", "tile_column"])
-        .where("one.first_id < other.first_id AND block = get(array_intersect(one.blocks, other.blocks), 0)")
+        members.repartition(*tile)
+        .groupBy(*tile)
+        .agg(F.collect_list("member").alias("members"))
+        .withColumn("one", F.explode("members"))
+        .withColumn("other", F.explode("members"))
+        .where("one.first_id < other.first_id AND (tile_row = tile_column OR one.side <> other.side)")
+        .where("NOT arrays_overlap(one.earlier, other.earlier)")
         .selectExpr("one.first_id AS a", "other.first_id AS b", "one.details AS one", "other.details AS other")
     )
 
