@@ -11,6 +11,9 @@ Tokenizer = Callable[[Column], Column]
 
 SHORT_TOKEN_LENGTH = 8
 
+# The last byte of a packed token says how the others are to be read.
+_HEX, _TEXT = b"\x00", b"\x01"
+
 
 def token_sha256(identifier: Column) -> Column:
     """Lower-case hex SHA-256 of the identifier's text. Unsalted: small id spaces can be enumerated."""
@@ -31,6 +34,19 @@ def token_md5(identifier: Column) -> Column:
     return F.md5(identifier.cast("string"))
 
 
+def pack_token(token: Column) -> Column:
+    """Any text as bytes that are equal exactly if the texts are. A hex token shrinks by half, for a shuffle."""
+    digits = F.unhex(token)
+    as_text = F.concat(token.cast("binary"), F.lit(_TEXT))
+    return F.when(F.lower(F.hex(digits)) == token, F.concat(digits, F.lit(_HEX))).otherwise(as_text)
+
+
+def unpack_token(packed: Column) -> Column:
+    """The text that ``pack_token`` was given."""
+    content = F.substring(packed, 1, F.length(packed) - 1)
+    return F.when(F.substring(packed, -1, 1) == F.lit(_HEX), F.lower(F.hex(content))).otherwise(content.cast("string"))
+
+
 def salted(salt: str) -> Tokenizer:
     """A tokenizer whose tokens cannot be guessed, or linked to other releases, without ``salt``."""
     if not salt:

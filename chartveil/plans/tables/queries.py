@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.functions.masks import SSN_PREFIX
+from chartveil.functions.tokens import pack_token, unpack_token
 from chartveil.jobs.deidentify import Outcome, ScannedCsv, deidentify_tables, save_findings
 from chartveil.operators import policies
 from chartveil.operators.actions import mask_table
@@ -92,13 +93,15 @@ def deidentify_linked_tables(spark: SparkSession, data_dir: str, output_dir: str
     folder = output_folder(spark, output_dir)
     outcomes = deidentify_tables(_datasets(spark, data_dir, list(counted_as)), folder)
     tokens = union_all(
-        csv.read_export(spark, f"{folder}/{name}/data", outcome.masked.schema).select(
-            F.col("patient_id").alias("masked_patient_id"), F.lit(name).alias("copy")
+        csv.read_export(spark, f"{folder}/{name}/data", outcome.masked.schema, ["patient_id"]).select(
+            "patient_id", F.lit(name).alias("copy")
         )
         for name, outcome in outcomes.items()
     )
     counts = (F.count_if(F.col("copy") == name).alias(column) for name, column in counted_as.items())
-    return tokens.groupBy("masked_patient_id").agg(*counts)
+    counted = tokens.groupBy(pack_token(F.col("patient_id").cast("string")).alias("packed")).agg(*counts)
+    token = unpack_token(F.col("packed")).cast(tokens.schema["patient_id"].dataType)
+    return counted.select(token.alias("masked_patient_id"), *counted_as.values())
 
 
 def detect_catalog(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +28,20 @@ _NAME_IN_FILE = "name_in_file"
 
 
 def read_csv(
-    spark: SparkSession, path: str, missing_markers: Sequence[str] = MISSING_MARKERS, position_column: str | None = None
+    spark: SparkSession,
+    path: str,
+    missing_markers: Sequence[str] = MISSING_MARKERS,
+    position_column: str | None = None,
+    blanked: Collection[int] = (),
 ) -> DataFrame:
     """A CSV file, an export, or files with one header, with every field as text and missing markers as null.
 
     The files are parsed once, by ``read_cells``. A column whose name is empty or repeats an earlier one, in any case,
     gets its number added, as in ``name (2)``; ``header_of`` has the original. A short row is filled with nulls. A
     value beyond the header is an error, since that row's cells may be in the wrong columns. ``position_column``
-    names an added column that sorts the rows into file order.
+    names an added column that sorts the rows into file order. ``blanked`` is passed to ``read_cells``.
     """
-    records = read_cells(spark, path)
+    records = read_cells(spark, path, blanked)
     headers = records.where("is_header").select("record").distinct().take(2)
     if len(headers) != 1:
         # Reading all files by one header could put identifiers in a clean column.
@@ -58,14 +62,19 @@ def read_csv(
     return null_missing(rows, names, missing_markers)
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
+def read_cells(spark: SparkSession, path: str, blanked: Collection[int] = ()) -> DataFrame:
     """``read_records`` without empty lines, and with each ``record`` split into an array of cells.
 
-    A quote that opens a field and is not closed is an error, since nothing tells where that row ends.
+    A quote that opens a field and is not closed is an error, since nothing tells where that row ends. Below the
+    header, the cells at the indexes ``blanked`` are null, which spares staging them.
     """
 
+    def unless_blanked(cell: Column, index: Column) -> Column:
+        return F.when(F.col("is_header") | ~index.isin(*blanked), cell)
+
     def cells(text: Column) -> Column:
-        return F.when(text != "", F.coalesce(split_loosely(text), _refusal("opens a quoted field that is not closed")))
+        found = F.when(text != "", F.coalesce(split_loosely(text), _refusal("opens a quoted field that is not closed")))
+        return F.transform(found, unless_blanked) if blanked else found
 
     return read_records(spark, path, cells).where("record IS NOT NULL")
 
@@ -95,13 +104,20 @@ def write_csv(rows: DataFrame, folder: str) -> str:
     return commits.commit(rows.sparkSession, writer, folder)
 
 
-def read_export(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
-    """What the present export in ``folder`` holds, as text unless a ``schema`` is given."""
-    rows = read_csv(spark, commits.latest(spark, folder), missing_markers=())
-    if schema is None:
-        return rows
-    fields = zip(rows.columns, as_struct(schema), strict=True)
-    return rows.select(*(F.col(quoted(name)).cast(field.dataType).alias(field.name) for name, field in fields))
+def read_export(
+    spark: SparkSession, folder: str, schema: StructType | str | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """What the present export in ``folder`` holds, as text unless a ``schema`` is given.
+
+    ``columns`` chooses some of its columns. With a schema, the others are not staged either.
+    """
+    fields = [] if schema is None else as_struct(schema).fields
+    blanked = [index for index, field in enumerate(fields) if columns is not None and field.name not in columns]
+    rows = read_csv(spark, commits.latest(spark, folder), missing_markers=(), blanked=blanked)
+    if schema is not None:
+        named = zip(rows.columns, fields, strict=True)
+        rows = rows.select(*(F.col(quoted(name)).cast(field.dataType).alias(field.name) for name, field in named))
+    return rows if columns is None else rows.select(*map(quoted, columns))
 
 
 def _distinct_names(header: Sequence[str], reserved: str | None) -> list[str]:

@@ -2,7 +2,7 @@
 
 Every split of a file is read as lines. Whether a line ends inside a quoted field depends on whether it began
 inside one, so each split is summed up by what it does to that state. From those summaries, one per split, follows
-the state at the start of each. Lines that continue a record are then joined to it, which shuffles only the splits
+the state at the start of each. Lines that continue a record are then joined to it, which shuffles only the records
 that hold a quoted line break.
 """
 
@@ -12,21 +12,22 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartveil.functions.csv_fields import ends_inside_quotes, separate_records
-from chartveil.operators.skew import MAX_BROADCAST_BYTES
+from chartveil.operators.skew import MAX_BROADCAST_BYTES, is_small
 from chartveil.sources.commits import latest_or_same
-from chartveil.sources.scratch import materialize
+from chartveil.sources.scratch import DENSE, materialize
 from chartveil.sources.tables import small_frame
 
 _SPLIT = ["file_name", "split_start"]
 _PLACES_DDL = """
-    file_name string, split_start bigint, file_no int, header_line bigint, row_to_line bigint,
+    file_name string, split_start bigint, file_no int, header_line bigint, last_line bigint, row_to_line bigint,
     split_no int, continued_split_no int, last_continuing_row bigint, has_breaks boolean
 """
 _PLACE_BYTES = 128
+_MARK_BYTES = 96
 
 
 def read_records(spark: SparkSession, path: str, parse: Callable[[Column], Column] = lambda text: text) -> DataFrame:
@@ -52,7 +53,7 @@ def read_records(spark: SparkSession, path: str, parse: Callable[[Column], Colum
     try:
         splits = sorted(_summaries(lines).collect())
         joined = _joined_where_broken(_placed(lines, splits), splits)
-        return materialize(_separated(joined).withColumn("record", parse(F.col("record"))))
+        return materialize(_separated(joined).withColumn("record", parse(F.col("record"))), **DENSE)
     finally:
         lines.unpersist()
 
@@ -89,7 +90,9 @@ def _placed(lines: DataFrame, splits: Sequence[Row]) -> DataFrame:
 
 def _places(splits: Sequence[Row]) -> Iterator[tuple]:
     """The rows of ``_PLACES_DDL``, from the sorted summaries."""
-    for file_no, (_, numbered) in enumerate(groupby(enumerate(splits), lambda entry: entry[1].file_name)):
+    for file_no, (_, of_file) in enumerate(groupby(enumerate(splits), lambda entry: entry[1].file_name)):
+        numbered = list(of_file)
+        last_line = sum(split.last_row - split.first_row + 1 for _, split in numbered)
         inside, open_since, header_line, line = False, None, None, 1
         for split_no, split in numbered:
             row_to_line = line - split.first_row
@@ -98,7 +101,8 @@ def _places(splits: Sequence[Row]) -> Iterator[tuple]:
             never_closes = split.first_closing_row is None
             continuing = None if not inside else split.last_row if never_closes else split.first_closing_row
             has_breaks = inside or split.has_opening
-            yield *split[: len(_SPLIT)], file_no, header_line, row_to_line, split_no, open_since, continuing, has_breaks
+            in_file = file_no, header_line, last_line, row_to_line
+            yield *split[: len(_SPLIT)], *in_file, split_no, open_since, continuing, has_breaks
 
             open_since = open_since if inside and never_closes else split_no
             inside = (split.settles.opens if split.settles else inside) ^ (split.flips % 2 == 1)
@@ -106,24 +110,56 @@ def _places(splits: Sequence[Row]) -> Iterator[tuple]:
 
 
 def _joined_where_broken(lines: DataFrame, splits: Sequence[Row]) -> DataFrame:
-    """``_with_lines_joined`` for the splits with quoted line breaks. The lines of all others stay where they are."""
+    """``_with_lines_joined`` for the records with quoted line breaks. All other lines stay where they are.
+
+    If the input is small, or the marks of such records are too many to broadcast, their whole splits are shuffled.
+    """
     if not any(split.has_opening for split in splits):
         return lines
-    if all(split.has_opening for split in splits):
+    marks = None if is_small(lines) else materialize(_marks_of_broken_records(lines))
+    if marks is not None and marks.count() * _MARK_BYTES <= MAX_BROADCAST_BYTES:
+        marked = lines.withColumn("word", F.expr("line DIV 64")).join(F.broadcast(marks), ["file_no", "word"], "left")
+        lines = marked.withColumn("has_breaks", F.expr("bit_get(marks, int(line % 64)) <=> 1"))
+    elif all(split.has_opening for split in splits):
         return _with_lines_joined(lines)
     joined = _with_lines_joined(lines.where("has_breaks"))
     return joined.union(lines.where("NOT has_breaks").select(joined.columns))
 
 
-def _with_lines_joined(lines: DataFrame) -> DataFrame:
-    """Every run of lines that quotes hold together as one row. The lines of a ``split_no`` begin outside quotes."""
-    in_order = Window.partitionBy("split_no").orderBy("line")
-    so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+def _marks_of_broken_records(lines: DataFrame) -> DataFrame:
+    """A bit for every line of a record that has several, in ``marks`` of 64 lines a ``word``.
+
+    Only lines that can open or close a quoted field are shuffled for this, and without their text.
+    """
+    return (
+        _with_closed(lines.where("has_breaks AND (opens OR NOT stays_open)"))
+        .withColumn("upto", F.coalesce(F.lead("line").over(_in_order()), "last_line"))
+        .where("NOT closed")
+        .withColumn("word", F.expr("explode(sequence(line DIV 64, upto DIV 64))"))
+        .withColumn("from_start", F.expr("shiftleft(-1L, int(greatest(line - word * 64, 0)))"))
+        .withColumn("to_end", F.expr("shiftrightunsigned(-1L, int(greatest(word * 64 + 63 - upto, 0)))"))
+        .groupBy("file_no", "word")
+        .agg(F.expr("bit_or(from_start & to_end) AS marks"))
+    )
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("split_no").orderBy("line")
+
+
+def _with_closed(lines: DataFrame) -> DataFrame:
+    """Whether all quotes are ``closed`` after each line. The lines of a ``split_no`` begin outside quotes."""
+    so_far = _in_order().rowsBetween(Window.unboundedPreceding, 0)
     flips = F.count_if(F.expr("opens AND NOT stays_open")).over(so_far)
     settled = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), ignorenulls=True).over(so_far)
+    return lines.withColumn("flips", flips).withColumn("closed", (F.zeroifnull(settled) + F.col("flips")) % 2 == 0)
+
+
+def _with_lines_joined(lines: DataFrame) -> DataFrame:
+    """Every run of lines that quotes hold together as one row."""
+    before = _in_order().rowsBetween(Window.unboundedPreceding, -1)
     return (
-        lines.withColumn("flips", flips)
-        .withColumn("closed", (F.zeroifnull(settled) + F.col("flips")) % 2 == 0)
+        _with_closed(lines)
         .withColumn("record_no", F.count_if("closed").over(before))
         .groupBy("split_no", "record_no", "file_no", "header_line", "file_name", "modified_at")
         .agg(

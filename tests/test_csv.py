@@ -12,14 +12,16 @@ from random import Random
 import pytest
 
 from chartveil.functions.csv_fields import field_problem, split_record, typed_value
+from chartveil.functions.tokens import pack_token, unpack_token
 from chartveil.jobs.deidentify import ScannedCsv, deidentify_csv, findings_table
 from chartveil.operators.landing import check_lines
 from chartveil.schemas import MEDICAL_RECORDS, Field
 from chartveil.sources import commits
 from chartveil.sources.csv import read_csv, read_export, write_csv
 from chartveil.sources.inbox import land_files, read_upload_files
+from chartveil.sources.records import read_records
 from chartveil.sources.tables import small_frame
-from tests.helpers import csv_files, evaluate, rows_of, settings, work_done
+from tests.helpers import csv_files, evaluate, rows_of, settings, sha256, work_done
 
 PIECES = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "007", "#", "\x00", "\ufeff", "é", "\U0001f600", "NA"]
 
@@ -259,3 +261,34 @@ def test_stored_findings_mask_a_later_file_but_not_one_with_new_columns(spark, t
     source.write_text("first_name,zip,ref,ssn\n")
     with pytest.raises(ValueError, match="ssn"):
         deidentify_csv(spark, str(source), str(tmp_path / "wider"), findings=findings)
+
+
+def test_a_large_export_shuffles_only_broken_records_and_stages_only_what_is_asked(spark, tmp_path, no_broadcast):
+    frame = spark.range(0, 8000, 1, 2).selectExpr(
+        "sha2(string(id), 256) AS token", "if(id % 500 = 0, 'two\\nlines', sha2(string(-id), 256)) AS note"
+    )
+    write_csv(frame, str(tmp_path))
+    with work_done(spark) as whole:
+        found = read_export(spark, str(tmp_path), frame.schema)
+    assert rows_of(found) == rows_of(frame) and whole.shuffled_rows < 200
+    with work_done(spark) as part:
+        found = read_export(spark, str(tmp_path), frame.schema, ["token"])
+    assert rows_of(found) == rows_of(frame, "token") and part.written_bytes < 50 * 8000
+
+
+@pytest.mark.parametrize("size", [700, 1 << 27])
+def test_large_and_small_inputs_are_cut_into_the_same_records(spark, tmp_path, request, size):
+    # The stray and unclosed quotes are made up for the test.
+    stray = "".join(Random(4).choices(['"', ",", "\n", "\r\n", "a", "b\n"], k=3000))
+    (tmp_path / "a.csv").write_bytes(stray.encode())
+    (tmp_path / "b.csv").write_text('n\n"' + "long\n" * 300 + '"\nplain\n"' + "never closed\n" * 100)
+    with split_size(spark, size):
+        expected = rows_of(read_records(spark, str(tmp_path)))
+        request.getfixturevalue("no_broadcast")
+        assert rows_of(read_records(spark, str(tmp_path))) == expected
+
+
+def test_packing_halves_a_token_and_keeps_any_other_text(spark):
+    texts = [sha256(1), sha256(1).upper(), "abc", "0abc", "61", "a", "é\x00", "", None]
+    assert evaluate(spark, lambda text: unpack_token(pack_token(text)), texts) == texts
+    assert len(evaluate(spark, pack_token, texts)[0]) == 33
