@@ -158,6 +158,6 @@ def migrate_release(release: DataFrame, records: DataFrame, patients: DataFrame,
 
     The written release holds no old token. The returned rows do, as the record of what became of each row.
     """
-    migrated = materialize(migrate_record_tokens(release, records, patients))
+    migrated = migrate_record_tokens(release, records, patients)
     save_table(migrated.select(*release.columns), output_dir)
     return migrated

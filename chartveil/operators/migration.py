@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartveil.functions.tokens import Tokenizer, token_md5, token_sha256
+from chartveil.functions.tokens import Tokenizer, pack_token, token_md5, token_sha256, unpack_token
 from chartveil.operators.skew import lookup
+from chartveil.sources.scratch import DENSE, materialize
 
 
 def migrate_record_tokens(
@@ -20,18 +21,27 @@ def migrate_record_tokens(
 
     A hash cannot be undone, so the known ids are hashed the old way and matched. Every released row stays.
     One whose patient is no longer known loses its patient token and is marked ``untranslated``.
+
+    Tokens are several times as large as ids. So an old one travels packed and only until it is matched, the matched
+    ids are staged in the private working space, and the tokens are made from them when the result is read.
     """
     payload = [name for name in release.columns if name not in ("record_token", "patient_token")]
     record_id, patient_id = F.col("record_id"), F.col("patient_id")
-    known_patients = patients.select(old(patient_id).alias("patient_token"), patient_id)
-    known_records = records.select(old(record_id).alias("record_token"), record_id)
-    identified = lookup(release, known_patients, "patient_token", spread_by="record_token").join(
-        known_records, "record_token", "left"
+    record_token, patient_token = F.col("record_token"), F.col("patient_token")
+    known_patients = patients.select(pack_token(old(patient_id)).alias("patient_token"), patient_id)
+    known_records = records.select(pack_token(old(record_id)).alias("record_token"), record_id)
+    packed = release.withColumns({"record_token": pack_token(record_token), "patient_token": pack_token(patient_token)})
+    with_records = packed.join(known_records, "record_token", "left").withColumn(
+        "record_token", F.when(F.isnull(record_id), record_token)
     )
+    row = F.struct(record_id, record_token)
+    with_both = lookup(with_records, known_patients, "patient_token", spread_by=row, keys_from=packed)
+    untranslated = F.isnotnull(patient_token) & F.isnull(patient_id)
+    identified = materialize(with_both.withColumn("untranslated", untranslated).drop("patient_token"), **DENSE)
     return identified.select(
-        F.col("record_token").alias("old_record_token"),
+        F.when(F.isnull(record_id), unpack_token(record_token)).otherwise(old(record_id)).alias("old_record_token"),
         new(record_id).alias("record_token"),
         new(patient_id).alias("patient_token"),
         *payload,
-        (F.isnotnull(identified.patient_token) & F.isnull(patient_id)).alias("untranslated"),
+        "untranslated",
     )

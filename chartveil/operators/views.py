@@ -11,6 +11,7 @@ from chartveil.functions.masks import PHONE_PREFIX, SSN_PREFIX
 from chartveil.functions.tokens import Tokenizer, token_sha256
 from chartveil.operators.constraints import mark_known_parents
 from chartveil.operators.policies import PolicyEntry, apply_policy
+from chartveil.operators.skew import unmatched_keys
 from chartveil.schemas import INSURANCE, MEDICAL_RECORDS, PATIENTS, TableSpec
 
 
@@ -87,7 +88,12 @@ MASKED_RELATIONS = (MASKED_PATIENTS, *MASKED_CHILDREN)
 
 def link_parent(children: DataFrame, parents: DataFrame, key: str, spread_by: str) -> DataFrame:
     """All ``children``, with a null ``key`` where it names no parent, so that no token points to nobody."""
-    marked = mark_known_parents(children, parents, key, spread_by)
+    orphans = unmatched_keys(children, parents, key)
+    if orphans is None:
+        marked = mark_known_parents(children, parents, key, spread_by)
+    else:
+        unknown = F.broadcast(orphans.withColumn("has_parent", F.lit(False)))
+        marked = children.join(unknown, key, "left").fillna(True, "has_parent")
     return marked.withColumn(key, F.when(F.col("has_parent"), F.col(key))).select(*children.columns)
 
 

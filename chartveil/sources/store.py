@@ -12,6 +12,7 @@ from chartveil.functions.text import quoted
 from chartveil.operators.skew import RowFilter, all_rows
 from chartveil.sources import commits
 from chartveil.sources.commits import ADDED, FOLDED, MERGED, WHOLE, Commit
+from chartveil.sources.scratch import DENSE
 from chartveil.sources.tables import as_struct, small_frame, union_all
 
 DELETED = "deleted"
@@ -155,7 +156,7 @@ class StoredTable:
     def _write(
         self, rows: DataFrame, schema: StructType, kind: str, label: str | None = None, first: int | None = None
     ) -> None:
-        writer = rows.select(*schema.names).to(schema).write.format("parquet")
+        writer = rows.select(*schema.names).to(schema).write.format("parquet").options(**DENSE)
         commits.commit(self.spark, writer, self.folder, kind, label, first=first, history=self.history())
 
 

@@ -9,6 +9,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from chartveil.functions.tokens import token_md5
+from chartveil.jobs.publishing import migrate_release
 from chartveil.operators import skew
 from chartveil.operators.actions import mask_table
 from chartveil.operators.components import connected_groups, links_by_shared_key
@@ -16,10 +18,11 @@ from chartveil.operators.detection import first_values
 from chartveil.operators.numbering import assign_serial, running_total
 from chartveil.operators.skew import lookup
 from chartveil.operators.table_scan import scan_table
+from chartveil.operators.views import link_parent, view_medical_records
 from chartveil.plans.catalog import all_queries
 from chartveil.sources.scratch import materialize
 from chartveil.sources.tables import small_frame
-from tests.helpers import plan_of, rows_of, settings
+from tests.helpers import plan_of, rows_of, settings, work_done
 
 
 def largest_share(frame) -> float:
@@ -138,3 +141,32 @@ def test_row_by_row_queries_do_not_shuffle(spark, small_dir, name):
 @pytest.mark.parametrize("name", ["read_csv", "check_column_types", "check_primary_key"])
 def test_a_landed_line_is_split_once(spark, small_dir, name):
     assert plan_of(all_queries()[name](spark, small_dir)).count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize("repeated", [0, 10])
+def test_large_children_are_linked_as_by_a_plain_join(facts, dimension, no_broadcast, repeated):
+    parents = dimension.union(dimension.where(F.col("key") < repeated))
+    plain = facts.join(parents, "key", "left").selectExpr("id", "if(value IS NULL, NULL, key)")
+    assert rows_of(link_parent(facts, parents, "key", "id")) == rows_of(plain)
+
+
+def test_a_migration_moves_ids_rather_than_tokens(spark, tmp_path, no_broadcast):
+    count, patients = 20_000, spark.range(3000).toDF("patient_id")
+    records = spark.range(count).selectExpr(
+        "id AS record_id",
+        "if(id % 5 = 0, 7, id % 3100) AS patient_id",
+        "date'2024-01-01' AS admissions_date",
+        *(f"'text' AS {name}" for name in ("diagnosis", "medication", "pcp_name")),
+    )
+    with work_done(spark) as work:
+        release = view_medical_records(records, patients, token_md5)
+        known = records.where("record_id >= 10"), patients.where("patient_id >= 5")
+        migrated = migrate_release(release, *known, str(tmp_path))
+    expected = records.selectExpr(
+        "md5(string(record_id))",
+        "if(record_id >= 10, sha2(string(record_id), 256), NULL)",
+        "if(patient_id BETWEEN 5 AND 2999, sha2(string(patient_id), 256), NULL)",
+        "patient_id < 5",
+    )
+    assert rows_of(migrated, "old_record_token", "record_token", "patient_token", "untranslated") == rows_of(expected)
+    assert work.shuffled_bytes + work.written_bytes < 220 * count
