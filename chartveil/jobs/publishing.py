@@ -13,6 +13,7 @@ from chartveil.jobs.loading import load_landing, merge_patient_changes
 from chartveil.jobs.together import map_together
 from chartveil.operators.migration import migrate_record_tokens
 from chartveil.operators.policies import PolicyEntry, apply_policy
+from chartveil.operators.screening import screen
 from chartveil.operators.skew import lookup
 from chartveil.operators.views import MASKED_CHILDREN, MASKED_PATIENTS, MASKED_RECORDS, MASKED_RELATIONS, MaskedRelation
 from chartveil.schemas import PATIENTS
@@ -105,7 +106,8 @@ def refresh(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 
 
 def _relink(warehouse: Warehouse, relation: MaskedRelation, presence: DataFrame) -> DataFrame:
-    affected = lookup(warehouse.raw_rows(relation.table), presence, PATIENTS.key, relation.table.key, how="inner")
+    candidates = screen(warehouse.raw_rows(relation.table), presence, PATIENTS.key)
+    affected = lookup(candidates, presence, PATIENTS.key, relation.table.key, how="inner")
     relinked = affected.withColumn(PATIENTS.key, F.when(~F.col(DELETED), F.col(PATIENTS.key)))
     remasked = materialize(apply_policy(relinked, relation.policy)).withColumn(DELETED, F.lit(False))
     return _merge_differences(warehouse, relation, remasked).select(
@@ -119,11 +121,12 @@ def _relink(warehouse: Warehouse, relation: MaskedRelation, presence: DataFrame)
 def _merge_differences(warehouse: Warehouse, relation: MaskedRelation, rows: DataFrame) -> DataFrame:
     """Merge those of ``rows`` that differ from the published ones, and return them with the row ``before``.
 
-    ``rows`` are stored, so Spark knows their size and, if they are few, spares the published table a shuffle.
+    ``rows`` are stored, and the published table is screened by their tokens, so little else of it is shuffled.
     """
     table = masked_table(warehouse, relation)
     content = F.struct(*table.schema.names)
-    published = table.read().join(rows, relation.token, "left_semi").select(relation.token, content.alias("before"))
+    candidates = table.read(lambda stored: screen(stored, rows, relation.token))
+    published = candidates.join(rows, relation.token, "left_semi").select(relation.token, content.alias("before"))
     differs = ~F.when(~F.col(DELETED), content).eqNullSafe(F.col("before"))
     changed = materialize(rows.join(published, relation.token, "left").where(differs))
     if not changed.isEmpty():

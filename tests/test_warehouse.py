@@ -13,7 +13,7 @@ from chartveil.operators.changes import apply_changes
 from chartveil.operators.views import MASKED_RELATIONS, view_medical_records
 from chartveil.schemas import INSURANCE, MEDICAL_RECORDS, PATIENT_CHANGES_DDL, PATIENTS
 from chartveil.sources.store import StoredTable, open_table
-from tests.helpers import Stop, csv_files, files_under, lines_of, rows_of, sha256, sparse_frame, stop
+from tests.helpers import Stop, csv_files, files_under, lines_of, rows_of, sha256, sparse_frame, stop, work_done
 
 
 def patient_line(patient_id: object, first_name: str = "Ada", state: str = "OH") -> str:
@@ -172,3 +172,15 @@ def test_a_migrated_release_equals_a_new_one_and_holds_no_old_token(spark, tmp_p
     )
     assert rows_of(migrated.where("untranslated"), "record_token") == [(sha256(11),)]
     assert rows_of(open_table(spark, str(tmp_path))) == rows_of(view_medical_records(records, remaining))
+
+
+def test_a_refresh_shuffles_only_the_rows_of_changed_patients(spark, warehouse, no_broadcast):
+    people = [{"patient_id": number} for number in range(1000)]
+    admissions = [{"record_id": number, "patient_id": number % 1000} for number in range(3000)]
+    for table, rows in ((PATIENTS, people), (MEDICAL_RECORDS, admissions), (INSURANCE, [])):
+        loading.store_table(warehouse, table, sparse_frame(spark, table.ddl, rows))
+    publishing.publish(warehouse)
+    with work_done(spark) as work:
+        changed = publishing.refresh(warehouse, feed(spark, (1, 2, "delete", 1, None))).collect()
+    assert sorted(changed) == sorted(("medical_records", sha256(number), sha256(2), None) for number in (2, 1002, 2002))
+    assert work.shuffled_rows < 500
